@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemalake.functions.literals import double_sql, quoted
-from hemalake.ml.features import FEATURES, FeatureModel, FeaturePreparation, assemble_features
+from hemalake.ml.features import FEATURES, FeatureModel, FeaturePreparation, assemble_features, vectorized
 from hemalake.ml.oversampling import APPROXIMATE, smote
 from hemalake.operators.metrics import predicted_class
 from hemalake.operators.sampling import class_sizes
 from hemalake.registry import LABEL, LOGISTIC_MODEL, SEED, TREE_MODEL
 from hemalake.runtime import map_concurrently, shared_folder
 
+log = logging.getLogger(__name__)
+
 WEIGHT = "weight"
+MAX_NEWTON_STEPS = 50
 # MLlib grows no tree deeper than this, so it stands for "no limit".
 DEEPEST_TREE = 30
 # A fit makes dozens of passes. Tasks with fewer feature values than the first bound spend their time on
@@ -36,19 +36,22 @@ VALUES_PER_TASK = (1_000_000, 16_000_000)
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 
 
+def tasks_per_pass(spark: SparkSession, features: FeatureModel, n_rows: int) -> int:
+    """Into how many partitions a training set is cut: one per core, as far as its size allows."""
+    most, fewest = (max(1, math.ceil(n_rows * len(features.slots) / size)) for size in VALUES_PER_TASK)
+    return max(fewest, min(most, spark.sparkContext.defaultParallelism))
+
+
 class TrainingSet:
     """Labeled, weighted feature vectors, cached for as long as the ``with`` block lasts."""
 
     def __init__(self, features: FeatureModel, assembled: DataFrame, n_rows: int, weight: str = "1.0D"):
-        n_values = n_rows * len(features.slots)
-        most, fewest = (max(1, math.ceil(n_values / size)) for size in VALUES_PER_TASK)
-        n_tasks = max(fewest, min(most, assembled.sparkSession.sparkContext.defaultParallelism))
         self.features = features
         self.n_rows = n_rows
         self.rows = (
             assembled.selectExpr(LABEL, FEATURES, f"{weight} AS {WEIGHT}")
-            .repartition(n_tasks)
-            .withColumn(FEATURES, array_to_vector(F.col(FEATURES)))
+            .repartition(tasks_per_pass(assembled.sparkSession, features, n_rows))
+            .transform(vectorized)
         )
 
     def __enter__(self) -> TrainingSet:
@@ -95,18 +98,40 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimizes ``c`` times the summed loss plus half the squared weights; the intercept is free."""
+    """Minimizes ``c`` times the summed loss plus half the squared weights; the intercept is free.
+
+    MLlib's Newton solver for generalized linear models converges in about five passes, where its
+    ``LogisticRegression`` takes a hundred on account of rare categories. The last coefficient of the
+    fitted model, that of the vector's constant, is the intercept.
+    """
 
     c: float = 1.0
-    tolerance: float = 1e-6
+    tolerance: float = 1e-3
     model_name: ClassVar[str] = LOGISTIC_MODEL
 
     def fit(self, training: TrainingSet) -> Model:
-        # MLlib averages the loss, so its penalty is 1 / (c n), not 1 / c.
-        penalty = 1 / (self.c * training.n_rows)
-        return LogisticRegression(
-            regParam=penalty, standardization=False, maxIter=1000, tol=self.tolerance, **_COLUMNS
-        ).fit(training.rows)
+        solver = GeneralizedLinearRegression(
+            family="binomial", fitIntercept=False, maxIter=MAX_NEWTON_STEPS, tol=self.tolerance, **_COLUMNS
+        )
+        model = solver.fit(training.rows.unionByName(self._prior_records(training)))
+        if model.summary.numIterations >= MAX_NEWTON_STEPS:
+            log.warning("The logistic regression with c = %s has not converged. Is one class absent?", self.c)
+        return model
+
+    def _prior_records(self, training: TrainingSet) -> DataFrame:
+        """The penalty as data (Greenland, "Bayesian perspectives for epidemiological research II", 2007).
+
+        The solver's own penalty is scaled by its working weights, so no setting of it equals a given ``c``.
+        But a record with label 1/2, one tiny feature e and weight 4 / (c e^2) has the loss w^2 / 2c in that
+        feature's coefficient w, but for a constant and a relative error of (e w)^2 / 24.
+        """
+        width, tiny = len(training.features.slots), 1e-4
+        one_feature = f"transform(sequence(0, {width}), slot -> if(slot = id, {double_sql(tiny)}, 0))"
+        return training.rows.sparkSession.range(0, width, numPartitions=1).select(
+            F.lit(0.5).alias(LABEL),
+            array_to_vector(F.expr(one_feature)).alias(FEATURES),
+            F.lit(4 / (self.c * tiny**2)).alias(WEIGHT),
+        )
 
 
 @dataclass(frozen=True)
@@ -124,7 +149,13 @@ class Tree:
 
     def fit(self, training: TrainingSet) -> Model:
         return DecisionTreeClassifier(
-            impurity=self.criterion, maxDepth=self.depth, maxBins=self.bins, seed=SEED, **_COLUMNS
+            impurity=self.criterion,
+            maxDepth=self.depth,
+            maxBins=self.bins,
+            # Otherwise every task of every level would be sent the whole tree so far.
+            cacheNodeIds=self.depth > 10,
+            seed=SEED,
+            **_COLUMNS,
         ).fit(training.rows)
 
 
@@ -193,8 +224,9 @@ def fit_pipelines(
 
 def predict_scores(model: Model, rows: DataFrame, name: str = "score") -> DataFrame:
     """Add the probability of class 1."""
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*map(quoted, rows.columns), score.alias(name))
+    scored = model.transform(rows)
+    score = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*map(quoted, rows.columns), score.alias(name))
 
 
 def predict_labels(model: Model, rows: DataFrame) -> DataFrame:

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hemalake.ml.classifiers import WEIGHT, Logistic, TrainingSet
 from hemalake.registry import LABEL
 from hemalake.runtime import literal_table
 
-# Stop only once the objective has settled to about the precision of its own sum.
-CONVERGED = 1e-11
+# Reported weights are fitted until a step moves none of them by more than this.
+CONVERGED = 1e-5
 
 
 def coefficient_table(training: TrainingSet, strengths: Sequence[float]) -> DataFrame:
@@ -24,17 +22,16 @@ def coefficient_table(training: TrainingSet, strengths: Sequence[float]) -> Data
     lines = []
     for c, model, loss in zip(strengths, models, _summed_losses(training, models)):
         weights = model.coefficients.toArray()
-        objective = c * loss + float(weights @ weights) / 2
-        lines += [(c, term, weight, objective) for term, weight in zip(terms, [*weights, model.intercept])]
+        objective = c * loss + weights[:-1] @ weights[:-1] / 2
+        lines += [(c, term, weight, objective) for term, weight in zip(terms, weights)]
     return literal_table(training.rows.sparkSession, lines, "c double, term string, weight double, objective double")
 
 
-def _summed_losses(training: TrainingSet, models: Sequence[LogisticRegressionModel]) -> Sequence[float]:
+def _summed_losses(training: TrainingSet, models: Sequence[Model]) -> Sequence[float]:
     """The weighted logistic loss of every model, from one pass and in a form that cannot overflow."""
     rows, losses = training.rows, []
     for no, model in enumerate(models):
-        odds = f"log_odds_{no}"
-        rows = model.transform(rows, {model.rawPredictionCol: odds, model.probabilityCol: "", model.predictionCol: ""})
-        rows = rows.withColumn(odds, vector_to_array(F.col(odds))[F.expr(f"1 - int({LABEL})")])
-        losses.append(f"sum({WEIGHT} * (greatest({odds}, 0) + log1p(exp(-abs({odds})))))")
+        rows = model.transform(rows, {model.linkPredictionCol: f"log_odds_{no}", model.predictionCol: ""})
+        against_truth = f"((1 - 2 * {LABEL}) * log_odds_{no})"
+        losses.append(f"sum({WEIGHT} * (greatest({against_truth}, 0) + log1p(exp(-abs({against_truth})))))")
     return rows.selectExpr(*losses).first()

@@ -29,7 +29,7 @@ from hemalake.registry import LABEL, ROW_ID, SOURCE_FILE, UNKNOWN_CATEGORY
 FEATURES = "features"
 NOT_FEATURES = (ROW_ID, SOURCE_FILE, SPLIT_SIDE, FOLD)
 # A fitted model holds every category, and feature vectors are dense, so their width needs a bound.
-MAX_FEATURES = 10_000
+MAX_FEATURES = 4000
 
 
 class NumericFeature(NamedTuple):
@@ -81,7 +81,7 @@ class FeatureModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return FeatureModel([feature._replace(mean=0.0, scale=1.0) for feature in self.numeric], self.categorical)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return assemble_features(self, dataset).withColumn(FEATURES, array_to_vector(F.col(FEATURES)))
+        return vectorized(assemble_features(self, dataset))
 
 
 class FeaturePreparation(Estimator):
@@ -157,6 +157,11 @@ def assemble_features(model: FeatureModel, rows: DataFrame) -> DataFrame:
     return rows.withColumns(positions).withColumn(FEATURES, F.expr(f"array({', '.join(values)})")).drop(*positions)
 
 
+def vectorized(assembled: DataFrame) -> DataFrame:
+    """With ``features`` as an MLlib vector. It ends in a constant 1, which carries a linear model's intercept."""
+    return assembled.withColumn(FEATURES, array_to_vector(F.expr(f"concat({FEATURES}, array(1.0D))")))
+
+
 def named_features(model: FeatureModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per input row and feature, with the feature's number, name and value."""
     assembled = assemble_features(model, rows)

@@ -59,21 +59,26 @@ def smote(rows: DataFrame, k: int = NEIGHBORS, seed: int = SEED, slack: float =
         raise ValueError(f"Oversampling needs more than {k} minority rows, but class {rare} has {n_rare}.")
 
     minority = materialize(order.numbered(rare, "id"))
-    edges = nearest_neighbors(minority, "id", FEATURES, k, slack, n_rare).withColumnRenamed("neighbor_id", "other")
+    choices = (
+        nearest_neighbors(minority, "id", FEATURES, k, slack, n_rare)
+        .groupBy("id")
+        .agg(F.array(*(F.expr(f"max(if(rank_no = {rank + 1}, neighbor_id, NULL))") for rank in range(k))).alias("near"))
+    )
     n_new = n_common - n_rare
     draws = rows.sparkSession.range(1, n_new + 1, numPartitions=1 + n_new // DRAWS_PER_TASK).select(
         F.col("id").alias("synthetic_no"),
         uniform_index("id", n_rare, seed, "parent").alias("id"),
-        (uniform_index("id", k, seed, "neighbor") + 1).cast("int").alias("rank_no"),
+        uniform_index("id", k, seed, "neighbor").alias("choice"),
         uniform_fraction("id", seed, "gap").alias("gap"),
     )
+    parents = minority.selectExpr("id", f"{ROW_ID} AS parent_id", f"{FEATURES} AS parent")
+    neighbors = minority.selectExpr("id AS chosen", f"{ROW_ID} AS neighbor_id", f"{FEATURES} AS neighbor")
     # Spark underestimates arrays, so the merge hints keep it from broadcasting tables that grow with the data.
-    parents = minority.selectExpr("id", f"{ROW_ID} AS parent_id", f"{FEATURES} AS parent").hint("merge")
-    others = minority.selectExpr("id AS other", f"{ROW_ID} AS neighbor_id", f"{FEATURES} AS neighbor").hint("merge")
     synthetic = (
-        draws.join(edges.hint("merge"), ["id", "rank_no"])
-        .join(others, "other")
-        .join(parents, "id")
+        draws.join(choices.hint("merge"), "id")
+        .join(parents.hint("merge"), "id")
+        .withColumn("chosen", F.expr("near[choice]"))
+        .join(neighbors.hint("merge"), "chosen")
         .selectExpr(
             "synthetic_no",
             f"{rare} AS {LABEL}",

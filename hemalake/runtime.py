@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_ACTIONS_SETTING = "spark.hemalake.concurrentActions"
+CONCURRENT_ACTIONS = 6
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -56,13 +56,13 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_ACTIONS
 ) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's idle cores serve the others.
 
     Results keep the order of ``items``. The actions stay in the caller's job group.
     """
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_ACTIONS_SETTING, "6"))) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
