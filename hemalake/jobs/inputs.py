@@ -28,7 +28,7 @@ from hemalake.registry import (
 )
 from hemalake.runtime import map_concurrently, run_concurrently
 from hemalake.sources.csv_files import CsvSource, multi_source_scan, read_csv_sink, read_source
-from hemalake.sources.folders import Folder, glob_escaped
+from hemalake.sources.folders import VersionedFolder, glob_escaped
 from hemalake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -99,21 +99,22 @@ def read_registry(spark: SparkSession, registry: Registry) -> tuple[list[Source]
     return sources, register
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """A training dataset with an integer label and row ids, derived from the content if it has none.
-
-    The path is a ``.parquet`` table, a ``.csv`` export, or a dataset folder of the preparation job.
-    """
-    folder = Folder(spark, path)
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A ``.csv`` export, a dataset folder of the preparation job, or else a Parquet table."""
+    folder = VersionedFolder(spark, path)
     if not folder.exists():
-        raise FileNotFoundError(f"There is no dataset at {path}")
-    if folder.path.endswith(".parquet"):
-        rows = spark.read.parquet(glob_escaped(folder.path))
-    elif folder.path.endswith(".csv"):
-        rows = _lower_cased(read_source(spark, CsvSource(folder.path, folder.path)))
-    else:
-        rows = read_csv_sink(spark, folder.path)
-    rows = require_columns(rows, [LABEL], f"The dataset at {path}").withColumn(LABEL, F.col(LABEL).cast("int"))
+        raise FileNotFoundError(f"There is no table at {path}")
+    if folder.path.lower().endswith(".csv"):
+        return _lower_cased(read_source(spark, CsvSource(folder.path, folder.path)))
+    if folder.is_started():
+        return read_csv_sink(spark, folder.path)
+    return spark.read.parquet(glob_escaped(folder.path))
+
+
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """A training dataset with an integer label and row ids, derived from the content if it has none."""
+    rows = require_columns(read_rows(spark, path), [LABEL], f"The dataset at {path}")
+    rows = rows.withColumn(LABEL, F.col(LABEL).cast("int"))
     return rows if ROW_ID in rows.columns else with_content_ids(rows, ROW_ID)
 
 

@@ -10,6 +10,7 @@ from typing import ClassVar, Protocol
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ MAX_NEWTON_STEPS = 50
 DEEPEST_TREE = 30
 # A fit makes dozens of passes. Tasks with fewer feature values than the first bound spend their time on
 # being scheduled; the second bound is about 128 MB.
-VALUES_PER_TASK = (1_000_000, 16_000_000)
+VALUES_PER_TASK = (3_000_000, 16_000_000)
 
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 
@@ -46,13 +47,17 @@ class TrainingSet:
     """Labeled, weighted feature vectors, cached for as long as the ``with`` block lasts."""
 
     def __init__(self, features: FeatureModel, assembled: DataFrame, n_rows: int, weight: str = "1.0D"):
-        self.features = features
-        self.n_rows = n_rows
-        self.rows = (
+        rows = (
             assembled.selectExpr(LABEL, FEATURES, f"{weight} AS {WEIGHT}")
             .repartition(tasks_per_pass(assembled.sparkSession, features, n_rows))
             .transform(vectorized)
+            .withMetadata(FEATURES, {"ml_attr": {"num_attrs": len(features.slots) + 1}})
         )
+        # The assembler stores a vector sparsely where that is smaller, which halves the time of a pass.
+        packed = VectorAssembler(inputCols=[FEATURES], outputCol="packed").transform(rows)
+        self.features = features
+        self.n_rows = n_rows
+        self.rows = packed.selectExpr(LABEL, f"packed AS {FEATURES}", WEIGHT)
 
     def __enter__(self) -> TrainingSet:
         shared_folder(self.rows.sparkSession)

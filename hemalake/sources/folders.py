@@ -63,6 +63,10 @@ class VersionedFolder(Folder):
         """The published versions, oldest first."""
         return [_parent(marker) for marker in self.find(f"v*/{_PUBLISHED}")]
 
+    def is_started(self) -> bool:
+        """Whether any version exists, published or not."""
+        return bool(self.find(f"v{'[0-9]' * 8}-*"))
+
     def current(self) -> str:
         versions = self.versions()
         if not versions:

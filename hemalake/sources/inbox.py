@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hemalake.functions.csv_fields import ends_inside_quotes
 from hemalake.operators.ordering import RangedOrder
+from hemalake.runtime import materialize
 from hemalake.sources.deliveries import by_separator
 from hemalake.sources.folders import Folder, glob_escaped
 from hemalake.sources.tables import ANY_FILE_AGE
@@ -60,7 +61,7 @@ def join_record_lines(text_lines: DataFrame) -> DataFrame:
         "*", f"if({ends_record}, lines_total - lines_running, NULL) AS record"
     )
     joined = F.expr("array_join(array_sort(collect_list(struct(lines_running, text))).text, '\\n')")
-    return (
+    return materialize(
         _BACKWARDS.with_running_max(ends, "record")
         .groupBy("file_name", "kind", "record_max")
         .agg(F.min("lines_running").alias("line_no"), F.regexp_replace(joined, r"\r\z", "").alias("line_text"))
