@@ -65,6 +65,8 @@ def nearest_neighbors(
         finds.selectExpr("id", "inline(arrays_zip(neighbor_id, distance))")
         .selectExpr("id", f"row_number() OVER ({nearest_first}) AS rank_no", "neighbor_id", "distance")
         .filter(f"rank_no <= {k}")
+        # Tied distances differ in their last bits, which must not make one fall from a rank to the next.
+        .withColumn("distance", F.expr("max(distance) OVER (PARTITION BY id ORDER BY rank_no)"))
     )
 
 

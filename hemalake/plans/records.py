@@ -78,8 +78,8 @@ def harmonize_sources(sources: Iterable[Source]) -> DataFrame:
 
 
 def numeric_columns(source: Source) -> DataFrame:
-    """A tagged source for summary statistics: measurements as numbers, and no identifiers or district codes."""
-    not_measured = stored_names([*registry.ID_NAMES, *registry.DISTRICT_CODE_COLUMNS])
+    """A tagged source for summary statistics: measurements as numbers, and no identifiers or codes."""
+    not_measured = stored_names([*registry.ID_NAMES, *registry.CODE_COLUMNS])
     rows = drop_id_columns(source.tagged().rows, registry.ID_PREFIXES, not_measured)
     return cleaning.coerce_numeric(rows, stored_names(source.layout.measurements))
 

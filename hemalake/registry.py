@@ -44,7 +44,7 @@ PRUNED_COLUMNS = (
 # Record numbers, export flags and codes, for which summary statistics mean nothing.
 ID_PREFIXES = ("id_",)
 ID_NAMES = ("PK_REGISTRO", "sw")
-DISTRICT_CODE_COLUMNS = ("UbigeoPN", "UbigeoREN")
+CODE_COLUMNS = ("UbigeoPN", "UbigeoREN", "Diagnostico")
 
 # The two training datasets, their stored cohorts, the national one's columns, and the model families.
 GLOBAL_DATASET = "Masivo"

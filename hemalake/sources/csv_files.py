@@ -51,7 +51,7 @@ class CsvSource:
 
 def csv_scan(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """All columns as untrimmed text, with missing-value markers as nulls."""
-    text = spark.read.options(**_DIALECT).csv(glob_escaped(str(path)), sep=separator, multiLine=True)
+    text = _read_text(spark, path, sep=separator)
     names = text.columns
     numbered = text.toDF(*(f"_{position}" for position in range(len(names))))
     return numbered.replace(list(MISSING_MARKERS), None).toDF(*names)
@@ -61,8 +61,7 @@ def read_source(spark: SparkSession, source: CsvSource) -> DataFrame:
     """A source with typed columns."""
     if source.types is None:
         return infer_types(csv_scan(spark, source.path, source.separator))
-    reader = spark.read.options(**_DIALECT, **_VERBATIM)
-    text = reader.csv(glob_escaped(str(source.path)), sep=source.separator, multiLine=True)
+    text = _read_text(spark, source.path, sep=source.separator, **_VERBATIM)
     return text.selectExpr(
         *(f"CAST({quoted(name)} AS {source.types.get(name, 'string')}) {quoted(name)}" for name in text.columns)
     )
@@ -110,3 +109,9 @@ def read_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     schema = StructType.fromJson(json.loads(Folder(spark, version).read_text(_SCHEMA_FILE)))
     reader = spark.read.schema(schema).options(**_DIALECT, **_VERBATIM)
     return reader.csv(glob_escaped(version), multiLine=True, mode="FAILFAST")
+
+
+def _read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The header is read on its own, as Spark's multi-line inference fails on brackets in a file name."""
+    reader, pattern = spark.read.options(**_DIALECT, **options), glob_escaped(str(path))
+    return reader.csv(pattern, schema=reader.csv(pattern).schema, multiLine=True)
