@@ -7,21 +7,21 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hemalake.functions.literals import constant_array
+
 # The spellings of "no value" that spreadsheet and dataframe exports use.
 MISSING_MARKERS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_ANY_MARKER = r"\A(?:" + "|".join(map(re.escape, MISSING_MARKERS)) + r")\z"
-
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
 
 
 def without_marker(field: Column) -> Column:
     """The field, or null if it is empty or exactly a missing-value marker."""
-    return F.when(~field.rlike(_ANY_MARKER), field)
+    return F.when(~F.array_contains(constant_array(MISSING_MARKERS, "string"), field), field)
 
 
 def split_fields(record: Column, separator: str) -> Column:

@@ -33,7 +33,8 @@ def inferred_type(text: Column) -> Column:
 
     A gap makes whole numbers 'float'. A group without rows is 'text'.
     """
-    width = F.when(to_integer(text).isNotNull(), 1).when(text.isNull() | is_number(text), 2).otherwise(3)
+    # Whatever a number can start with sorts before ':', so most words are settled without a pattern.
+    width = F.when(text >= ":", 3).when(to_integer(text).isNotNull(), 1).when(~is_number(text), 3).otherwise(2)
     return F.elt(F.coalesce(F.max(width), F.lit(3)), F.lit("integer"), F.lit("float"), F.lit("text"))
 
 

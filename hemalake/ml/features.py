@@ -150,11 +150,9 @@ def one_hot(model: FeatureModel, rows: DataFrame, keep: Sequence[str]) -> DataFr
 def assemble_features(model: FeatureModel, rows: DataFrame) -> DataFrame:
     """Add ``features``, the array that `FeatureModel.names` describes. An unseen category sets no indicator."""
     require_columns(rows, [*(feature.column for feature in model.numeric), *model.categorical])
-    positions, values = {}, [_scaled_number(feature) for feature in model.numeric]
-    for block, (name, categories) in enumerate(model.categorical.items()):
-        positions[f"_position_{block}"] = _category_position(name, categories)
-        values += [f"double(_position_{block} = {slot + 1})" for slot in range(len(categories))]
-    return rows.withColumns(positions).withColumn(FEATURES, F.expr(f"array({', '.join(values)})")).drop(*positions)
+    numbers = F.expr(f"CAST(array({', '.join(map(_scaled_number, model.numeric))}) AS array<double>)")
+    blocks = [_indicators(name, categories) for name, categories in model.categorical.items()]
+    return rows.withColumn(FEATURES, F.concat(numbers, *blocks))
 
 
 def vectorized(assembled: DataFrame) -> DataFrame:
@@ -221,6 +219,13 @@ def _category_position(column: str, categories: Sequence[str]) -> Column:
     return F.array_position(constant_array(categories, "string"), F.expr(filled_text(column))).cast("int")
 
 
+def _indicators(column: str, categories: Sequence[str]) -> Column:
+    """A window onto a constant that has a single 1: one small expression, however many categories there are."""
+    zeros = [0.0] * len(categories)
+    start = len(zeros) + 2 - _category_position(column, categories)
+    return F.slice(constant_array([*zeros, 1.0, *zeros], "double"), start, len(zeros))
+
+
 def _cells(rows: DataFrame, roles: FeatureRoles, *keep: str) -> DataFrame:
     """One row per cell: ``column_no``, and its ``number`` or its ``category``."""
     cells = [

@@ -87,7 +87,7 @@ def _search_cells(points: DataFrame, n_rows: int, rows_per_cell: int, k: int, sl
         finds = cells.search(residents, residents, k)
         bound = cells.to_matrix(finds["distance"])[:, -1]
         radius = np.where(bound > 0, bound / (1 + slack) + cells.TIE_MARGIN, -1.0)
-        position, cell = tree.value.cells_within(cells.to_matrix(residents["point"]), radius)
+        position, cell = cells.CellTree(*tree.value).cells_within(cells.to_matrix(residents["point"]), radius)
         away = cell != residents["cell"][0].as_py()
         visits = cells.to_lists(position[away], cell[away], len(bound))
         columns = [*finds.columns, residents["cell"], residents["point"], visits]
@@ -132,10 +132,10 @@ def _learn_cells(points: DataFrame, n_rows: int, rows_per_cell: int, k: int) ->
         if tree is cells.WHOLE_SPACE:
             sample = sample.withColumn("cell", F.lit(0))
         else:
-            sample = _located(sample, context.broadcast(tree))
+            sample = _located(sample, context.broadcast(tuple(tree)))
         schema = "cell int, axis array<int>, border array<double>, left array<int>"
         tree = _grafted(tree, sample.groupBy("cell").applyInArrow(split, schema).toArrow())
-    return context.broadcast(tree)
+    return context.broadcast(tuple(tree))
 
 
 def _grafted(tree: cells.CellTree, branches: pa.Table) -> cells.CellTree:
@@ -156,6 +156,7 @@ def _grafted(tree: cells.CellTree, branches: pa.Table) -> cells.CellTree:
 def _located(points: DataFrame, tree: Broadcast) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("cell", pa.array(tree.value.locate(cells.to_matrix(batch["point"]))))
+            found = cells.CellTree(*tree.value).locate(cells.to_matrix(batch["point"]))
+            yield batch.append_column("cell", pa.array(found))
 
     return points.mapInArrow(locate, "id bigint, point array<double>, cell int")

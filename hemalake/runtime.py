@@ -55,6 +55,15 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work on each row.
+
+    A large table has splits enough and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_ACTIONS
 ) -> list[Result]:

@@ -18,7 +18,7 @@ from hemalake.functions.literals import quoted
 from hemalake.functions.text import inferred_type
 from hemalake.operators.lookup import Lookup
 from hemalake.registry import LAYOUTS
-from hemalake.runtime import materialize
+from hemalake.runtime import materialize, spread
 
 _BYTE_ORDER_MARK = "\\A\ufeff"
 
@@ -76,7 +76,7 @@ class Deliveries:
             lambda headers: headers.select("file_name", "header_line_no", F.size("names").alias("width"), *facts)
         )
         return (
-            files.join(self._lines.filter("line_text != ''"), ["file_name"], "inner", match_nulls=False)
+            files.join(spread(self._lines).filter("line_text != ''"), ["file_name"], "inner", match_nulls=False)
             .filter("line_no > header_line_no")
             # As a generator the split runs once; as a projection Spark would repeat it in later filters.
             .select("*", F.explode(F.array(self._fields)).alias("fields"))
