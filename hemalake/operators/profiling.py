@@ -21,7 +21,7 @@ SOURCE = "source_name"
 
 
 def source_inventory(sources: Iterable[DataFrame], ignored: Collection[str] = ()) -> DataFrame:
-    """The size and ordered header of each source."""
+    """The size of each source, and the names and types of its columns in order."""
 
     def inventory(table: DataFrame) -> DataFrame:
         names = _own_columns(table, ignored)
@@ -29,6 +29,7 @@ def source_inventory(sources: Iterable[DataFrame], ignored: Collection[str] = ()
             F.count("*").alias("n_rows"),
             F.lit(len(names)).alias("n_columns"),
             F.lit("|".join(names)).alias("header"),
+            F.lit("|".join(kind for name, kind in table.dtypes if name in names)).alias("types"),
         )
 
     return union_sources(map(inventory, sources))

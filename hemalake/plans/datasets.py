@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hemalake import registry
 from hemalake.operators.cleaning import complete_cases
 from hemalake.operators.columns import MissingColumnsError, leakage_guard, prune_columns, select_present
+from hemalake.operators.profiling import SOURCE, class_balance
 from hemalake.operators.unions import union_common, union_sources
 from hemalake.plans.districts import MATCHED, DistrictRegister
 from hemalake.plans.records import DIAGNOSIS, Source, labeled_records
@@ -65,3 +66,13 @@ def global_dataset(
         if source.layout is not VISITS
     ]
     return guarded(complete_cases(union_common(parts, GLOBAL_COLUMNS), GLOBAL_COLUMNS))
+
+
+def global_row_losses(sources: Sequence[Source], register: DistrictRegister) -> DataFrame:
+    """Per source and label: the rows that reach the national dataset, and which gap costs it the others."""
+    enriched = (register.enrich(source.layout, labeled_records(source.distinct().tagged())) for source in sources)
+    no_measure = " OR ".join(f"{name} IS NULL" for name in registry.DISTRICT_MEASURES)
+    fate = f"""CASE WHEN sexo IS NULL THEN 'no_sex' WHEN NOT {MATCHED} THEN 'no_district'
+                    WHEN {no_measure} THEN 'no_measure' ELSE 'kept' END AS fate"""
+    rows = union_common(enriched, [SOURCE, MATCHED, *GLOBAL_COLUMNS]).selectExpr(SOURCE, LABEL, fate)
+    return class_balance(rows, "fate", [SOURCE, LABEL])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemalake import registry
-from hemalake.functions.text import first_matching_label
+from hemalake.functions.text import first_matching_label, normalized_name
 from hemalake.operators import cleaning
 from hemalake.operators.columns import drop_id_columns, harmonize_headers, require_columns
 from hemalake.operators.profiling import SOURCE
@@ -125,6 +125,24 @@ def diagnosis_label_map(sources: Iterable[Source]) -> DataFrame:
     return counts.select("table_name", "diagnosis", label.alias(LABEL), F.col("count").alias("n_rows"))
 
 
+def label_agreement(visits: Source) -> DataFrame:
+    """For each diagnosis, how often its label contradicts the visit's altitude-corrected hemoglobin.
+
+    The label rules match substrings, so a wording such as 'Sin anemia' gets the opposite of what it says.
+    """
+    low = f"int(hbc < {registry.ANEMIC_BELOW})"
+    return (
+        cleaning.coerce_numeric(labeled_records(visits.distinct()), ["hbc"])
+        .groupBy(normalized_name(F.col(DIAGNOSIS)).alias("diagnosis"), LABEL)
+        .agg(
+            F.expr("count(*) AS n_visits"),
+            F.expr("count(hbc) AS n_measured"),
+            F.expr(f"count_if({low} != {LABEL}) AS n_contradicted"),
+        )
+        .selectExpr("*", "try_divide(n_contradicted, n_measured) AS contradicted_share")
+    )
+
+
 def _rejection_reason(has_hemoglobin: bool) -> Column:
     age, hemoglobin = F.col(AGE), F.col(HEMOGLOBIN)
     reason = F.when(age.isNull(), "no_age").when(age > registry.MAX_AGE_MONTHS, "too_old")

@@ -11,7 +11,7 @@ from hemalake.operators.cleaning import dedup_rows
 from hemalake.operators.profiling import SOURCE
 from hemalake.operators.unions import union_common
 from hemalake.plans import records
-from hemalake.registry import LABEL
+from hemalake.registry import LABEL, VISITS
 from hemalake.runtime import new_scratch_folder
 from hemalake.sources.tables import read_table
 
@@ -52,3 +52,8 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnosis_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a diagnosis with the label it gets, for a review of the rules."""
     return records.diagnosis_label_map(RegistryTables(data_dir).sources(spark))
+
+
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each diagnosis gets a label that the measured hemoglobin contradicts."""
+    return records.label_agreement(RegistryTables(data_dir).source(spark, VISITS))

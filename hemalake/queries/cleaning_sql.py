@@ -1,6 +1,6 @@
 """The results of `hemalake.queries.cleaning` in DuckDB SQL."""
 
-from hemalake.queries.shared_sql import RECORDS
+from hemalake.queries.shared_sql import KEPT_VISITS, RECORDS, name
 
 DEDUP_VISITS = "SELECT *, count(*) AS n_copies FROM visits GROUP BY ALL"
 
@@ -39,3 +39,10 @@ FROM records WHERE copy_no = 1 AND reason IS NOT NULL"""
 DIAGNOSIS_LABEL_MAP = f"""
 WITH {RECORDS}
 SELECT table_name, dx_anemia AS diagnosis, target, count(*) AS n_rows FROM records GROUP BY ALL"""
+
+LABEL_AGREEMENT = f"""
+WITH {KEPT_VISITS}
+SELECT {name("dx_anemia")} AS diagnosis, target, count(*) AS n_visits, count(hbc) AS n_measured,
+       count(*) FILTER ((target = 1 AND hbc >= 11) OR (target = 0 AND hbc < 11)) AS n_contradicted,
+       n_contradicted / nullif(n_measured, 0) AS contradicted_share
+FROM kept_visits GROUP BY diagnosis, target"""

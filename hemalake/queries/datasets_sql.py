@@ -11,6 +11,14 @@ WITH {ENRICHED} SELECT {_REGIONAL_COLUMNS}, hemoglobina, hbc, dx_anemia, inei FR
 
 GLOBAL_DATASET = f"WITH {ENRICHED} SELECT edadmeses, sexo, target, {MEASURES} FROM complete"
 
+GLOBAL_ROW_LOSSES = f"""
+WITH {ENRICHED}
+SELECT source_name, target,
+       CASE WHEN sexo IS NULL THEN 'no_sex' WHEN NOT matched THEN 'no_district'
+            WHEN list_count([{MEASURES}]) < 5 THEN 'no_measure' ELSE 'kept' END AS fate,
+       count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY source_name, target) AS share
+FROM labeled GROUP BY source_name, target, fate"""
+
 PREVALENCE_BY_AREA = f"""
 WITH {KEPT_VISITS}, {REGISTER},
 areas AS (

@@ -85,8 +85,16 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen encoded features that matter most to the balanced regional tree."""
-    model = BalancedPipeline(Tree("gini", max_depth=10)).fit(_cohort(spark, data_dir))
-    return trees.top_importances(trees.feature_importances(spark, model))
+    return trees.top_importances(_importances(spark, data_dir, REGIONAL_DATASET))
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importance of every encoded feature to the balanced tree of each cohort."""
+
+    def importances(dataset: str) -> DataFrame:
+        return _importances(spark, data_dir, dataset).select(F.lit(dataset).alias("dataset"), "*")
+
+    return union_sources(map_concurrently(spark, importances, COHORT_TABLES))
 
 
 def balanced_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +172,11 @@ def _cohort_paths(data_dir: str) -> dict[str, str]:
     return {dataset: table_path(data_dir, table) for dataset, table in COHORT_TABLES.items()}
 
 
+def _importances(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    model = BalancedPipeline(Tree("gini", max_depth=10)).fit(_cohort(spark, data_dir, dataset))
+    return trees.feature_importances(spark, model)
+
+
 def _class_weighted_scores(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
     split = split_dataset(_cohort(spark, data_dir))
     model = BalancedPipeline(classifier, classifiers.class_weighted).fit(side_of(split, "train"))

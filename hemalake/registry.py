@@ -18,6 +18,9 @@ MAX_AGE_MONTHS = 59.99
 HEMOGLOBIN_RANGE = (4, 20)
 MONTHS_PER_AGE_UNIT = {"A": 12}
 
+# Below this altitude-corrected hemoglobin (g/dL), a child under five counts as anemic.
+ANEMIC_BELOW = 11.0
+
 # Substrings of the upper-cased diagnosis and the label they give. The first match wins.
 LABEL_RULES = (("NORMAL", 0), ("ANEMIA", 1), ("85018", 1))
 
