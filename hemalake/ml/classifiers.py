@@ -12,7 +12,7 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,7 +141,12 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Tree:
-    """A greedy binary tree whose thresholds are chosen among ``bins`` quantiles of each feature."""
+    """A greedy binary tree whose thresholds are chosen among ``bins`` quantiles of each feature.
+
+    MLlib's classifier merges sibling leaves that predict the same class, which blurs their probabilities.
+    The variance of a 0/1 label is half its Gini impurity, so a Gini tree is grown as a regression tree:
+    it has the same splits and keeps its leaves.
+    """
 
     criterion: str = "gini"
     max_depth: int | None = None
@@ -153,15 +158,10 @@ class Tree:
         return DEEPEST_TREE if self.max_depth is None else self.max_depth
 
     def fit(self, training: TrainingSet) -> Model:
-        return DecisionTreeClassifier(
-            impurity=self.criterion,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            # Otherwise every task of every level would be sent the whole tree so far.
-            cacheNodeIds=self.depth > 10,
-            seed=SEED,
-            **_COLUMNS,
-        ).fit(training.rows)
+        tree = DecisionTreeRegressor() if self.criterion == "gini" else DecisionTreeClassifier(impurity=self.criterion)
+        # Without cached node ids, every task of a deep tree's levels would be sent the whole tree so far.
+        tree.setParams(maxDepth=self.depth, maxBins=self.bins, cacheNodeIds=self.depth > 10, seed=SEED, **_COLUMNS)
+        return tree.fit(training.rows)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,6 @@ from hemalake.operators.ordering import order_by_value
 from hemalake.plans.districts import DistrictRegister
 from hemalake.plans.records import AGE
 from hemalake.registry import LABEL, SOCIAL_PROGRAMS, SOURCE_FILE, UNKNOWN_CATEGORY, VISITS
-from hemalake.runtime import materialize
 
 VISIT_DATE = "fechaatencion"
 ALTITUDE_BAND_METERS = 500

@@ -2,8 +2,8 @@
 
 Nothing is overwritten in place. A writer fills a new version folder and then marks it as published;
 readers take the highest published version. So a job that stops halfway leaves the earlier output whole,
-a reader never sees half a write, and no job deletes anything. It works on any Hadoop file system,
-object stores included, as it needs no rename. One folder takes one writer at a time.
+a reader never sees half a write, and no run deletes what another wrote. It works on any Hadoop file
+system, object stores included, as it needs no rename. One folder takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -82,6 +83,23 @@ class VersionedFolder(Folder):
         self.write_text(f"{name}/{_PUBLISHED}")
 
 
+class RollingFolder(VersionedFolder):
+    """For a writer that publishes all day: of the versions that this object wrote, only the latest few stay."""
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 10):
+        super().__init__(spark, path)
+        self._keep = keep
+        self._written: deque[str] = deque()
+
+    @contextmanager
+    def publishing(self) -> Iterator[str]:
+        with super().publishing() as version:
+            yield version
+        self._written.append(version)
+        if len(self._written) > self._keep:
+            self._files.delete(self._new_path(self._written.popleft()), True)
+
+
 class KeyedFolders(Folder):
     """One `VersionedFolder` per key, so that replacing one key's content touches no other."""
 

@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hemalake.sources.folders import glob_escaped
-from hemalake.sources.stores import publish_table, read_published
+from hemalake.sources.folders import RollingFolder, glob_escaped
+from hemalake.sources.stores import read_published
 
 # Deduplication remembers every record, which is too much for the heap. These apply unless the session
 # chooses otherwise.
@@ -44,9 +44,11 @@ def keep_current(
     finish: Callable[[DataFrame], DataFrame] = lambda table: table,
 ) -> StreamingQuery:
     """Publish a streaming aggregate, after ``finish``, whenever it changes. `read_current` reads it."""
+    snapshots = RollingFolder(totals.sparkSession, f"{folder}/current")
 
     def publish(table: DataFrame, _batch_no: int) -> None:
-        publish_table(finish(table), f"{folder}/current")
+        with snapshots.publishing() as version:
+            finish(table).write.parquet(version)
 
     return _start(totals.sparkSession, totals.writeStream.outputMode("complete").foreachBatch(publish), folder, every)
 

@@ -25,16 +25,16 @@ FILLED = {
 }
 
 NUMBER_TEXTS = ["7", " +7 ", "-1", ".5", "5.", "1e1", "4", "20", "3.99", "20.01", "59.99", "59.995", "12,5", "12d",
-                "12f", "0x1p3", "NaN", "Infinity", "", " ", "7\n", "\t7", "١٢", "1e", "."]
+                "12f", "0x1p3", "NaN", "Infinity", "", " ", "7\n", "\t7", "\u0661\u0662", "1e", "."]
 AWKWARD_TEXTS = ['a,"b";c', "line\nbreak", "cr\r\nlf", " padded ", "back\\slash\\", '"', '""', "", "NA", "null",
-                 "#hash", "tab\t", "it's", "${env:HOME}", "x" * 20_000, "é", "\U0001f9ea", "Ａ"]
+                 "#hash", "tab\t", "it's", "${env:HOME}", "x" * 20_000, "e\u0301", "\U0001f9ea", "\uff21"]
 DIAGNOSES = ["Anormal", "Sin anemia", "anemia, hoy normal", " normal ", "85018.01", "D509", "nan", ""]
 DATES = ["2024-02-29", "2023-02-29", "31/04/2024", "1/3/2024", "2024-3-01", "2024-03-31 ", "29/02/2024", "2024-03"]
 NEW_YEAR = datetime(2024, 1, 1, 0, 0, 0, 1, tzinfo=timezone.utc)
 
 AWKWARD_FILES = {
     ("_odd: 100% a+b/c.csv", "regional"): [
-        '﻿"EdadMeses",Sexo,Sexo,UbigeoREN,Dx_anemia,"a,""b""",hb_x',
+        '\ufeff"EdadMeses",Sexo,Sexo,UbigeoREN,Dx_anemia,"a,""b""",hb_x',
         "12,F,M,990101,Normal,1,x", "12.0,F,M,990101,Normal,1.0,x", '"12","F",M,990101.0,Normal,+1,"x"',
         "", "13,F,M,990101,Anemia,NA,", "13,F,M,990101,Anemia", '13,F,M,990101,Anemia,"",#N/A',
         '14," F",M,,"anemia,\nleve",-0.0,"say ""hi"""', '14," F",M,,"anemia,\nleve",0,"say ""hi"""',
@@ -43,7 +43,7 @@ AWKWARD_FILES = {
     ("header only.csv", "screenings"): ["Edad,id_ubigeo"],
     ("wide numbers.csv", "diagnoses"): [
         "EDAD_REGISTRO;DEPARTAMENTO;PROVINCIA;DISTRITO;GENERO;DIAGNOSTICO;fits;overflows",
-        "3; norte ; alto;RÍO\t;F;anemia, leve;9223372036854775807;9223372036854775808",
+        "3; norte ;\u00a0alto;RÍO\t;F;anemia, leve;9223372036854775807;9223372036854775808",
         '4;NORTE;ALTO;RIO;M;"anemia; leve"; -007 ;1',
     ],
 }
@@ -94,7 +94,7 @@ def _variants(name: str, rows: list[dict], filled: list[str]) -> list[dict]:
         ),
         "diagnoses": (
             {"edad_registro": "12", "diagnostico": "ANEMIA", "genero": "M", **place},
-            {"edad_registro": NUMBER_TEXTS, "diagnostico": DIAGNOSES, "distrito": [" río\t\n", "RIO", "R ío"]},
+            {"edad_registro": NUMBER_TEXTS, "diagnostico": DIAGNOSES, "distrito": ["\u00a0río\t\n", "RIO", "R ío"]},
         ),
         "screenings": (
             {"edad": "4", "tipo_edad": "A", "diagnostico": "85018.00", "id_ubigeo": "990101", "sexo": "F"},
@@ -104,7 +104,7 @@ def _variants(name: str, rows: list[dict], filled: list[str]) -> list[dict]:
         "global_cohort": ({"target": 1}, {"sexo": ["", "it's", "F "], "altitude": [-20.0, 500.0]}),
         "regional_cohort": ({"target": 0}, {"red": [*AWKWARD_TEXTS[-7:], "DESCONOCIDO"], "juntos": [2]}),
         "new_children": ({}, {"red": [*AWKWARD_TEXTS, "DESCONOCIDO"], "sw": [0], "alturaren": [1e9]}),
-        "past_scores": ({"target": 1}, {"score": [0.0, 0.5, 1.0], "model_name": ["", "a/b", "A/B"], "edadmeses": [-1.0]}),
+        "past_scores": ({"target": 1}, {"score": [0, 0.5, 1], "model_name": ["", "a/b", "A/B"], "edadmeses": [-1]}),
     }[name]
     base = rows[0] | sound
     added = [base | {column: value} for column, values in changes.items() for value in values]

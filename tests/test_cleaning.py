@@ -33,7 +33,7 @@ def test_nan_in_a_numeric_column_becomes_null(spark):
 
 
 def test_names_lose_case_and_outer_white_space_only(spark):
-    names = [" cusco ", " \tjunín\n", "san  juan", " " * 50_000 + "a" + " " * 50_000 + "b", None]
+    names = [" cusco ", "\u00a0\tjunín\n", "san  juan", " " * 50_000 + "a" + " " * 50_000 + "b", None]
     found = applied(spark, names, lambda table: cleaning.normalize_text(table, ["x"]))
     assert found == ["CUSCO", "JUNÍN", "SAN  JUAN", "A" + " " * 50_000 + "B", None]
 
@@ -150,5 +150,5 @@ def test_fingerprints_are_equal_exactly_when_rows_are(spark):
     rows = [(*pair, number, moment) for pair in texts for number in (0.0, -0.0, None) for moment in moments]
     table = spark.createDataFrame(rows, "a string, b string, x double, t timestamp")
     reordered = table.select("t", "x", "b", "a")
-    fingerprints = table.select(row_fingerprint(table.schema)).union(reordered.select(row_fingerprint(reordered.schema)))
-    assert fingerprints.distinct().count() == table.distinct().count() == 32
+    digests = table.select(row_fingerprint(table.schema)).union(reordered.select(row_fingerprint(reordered.schema)))
+    assert digests.distinct().count() == table.distinct().count() == 32

@@ -94,7 +94,8 @@ def test_both_commands_build_the_same_national_dataset(spark, configure, files,
     assert_same_table(read_csv_sink(spark, f"{tmp_path}/a/Masivo"), from_inbox)
     refused = read_published(spark, f"{tmp_path}/b/refused_files")
     assert rows_of(refused, "file_name", "missing_required") == [("refused.csv", "Edad")]
-    assert rows_of(read_published(spark, f"{tmp_path}/b/overlong_lines"), "file_name", "line_no") == [("refused.csv", 3)]
+    overlong = read_published(spark, f"{tmp_path}/b/overlong_lines")
+    assert rows_of(overlong, "file_name", "line_no") == [("refused.csv", 3)]
 
 
 def test_profiling_names_an_unreadable_source_and_goes_on(spark, files, tmp_path, caplog):
@@ -170,7 +171,8 @@ def test_the_whole_run_goes_on_after_a_stop(spark, awkward_dir, awkward_sql, tmp
     assert summary.count() == 4
     for line in summary.collect():
         assert_holdout_adds_up(line)
-        assert line.n_rows == read_csv_sink(spark, datasets[line.dataset]).count() and line.n_test == -(-line.n_rows // 5)
+        assert line.n_rows == read_csv_sink(spark, datasets[line.dataset]).count()
+        assert line.n_test == -(-line.n_rows // 5)
 
     # The saved statistics are those of the rows that a later job takes for the training side.
     saved = ModelStore(spark, f"{tmp_path}/models").load("Regional", "ArbolDecision").stages[0]

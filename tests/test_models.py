@@ -8,7 +8,7 @@ import pytest
 
 from hemalake.jobs.inputs import split_dataset
 from hemalake.ml import tuning
-from hemalake.ml.classifiers import BalancedPipeline, Logistic, Tree, unbalanced
+from hemalake.ml.classifiers import BalancedPipeline, Logistic, Tree, predict_scores, unbalanced
 from hemalake.operators.sampling import side_of
 from hemalake.queries import models, streams
 from hemalake.sources.tables import read_table
@@ -103,6 +103,12 @@ def test_tree_nodes_count_exactly_the_rows_that_reach_them(spark, medium_dir):
         assert n_correct / len(cohort) > np.mean(exact == target) - 0.02
 
 
+def test_a_gini_tree_keeps_leaves_that_differ_only_in_probability(spark):
+    rows = spark.range(200).selectExpr("int(id < 100) AS x", "int(id % 10 < if(id < 100, 4, 1)) AS target")
+    model = BalancedPipeline(Tree("gini", 3), unbalanced).fit(rows)
+    assert dict(predict_scores(model, rows).select("x", "score").distinct().collect()) == {0: 0.1, 1: 0.4}
+
+
 def test_every_row_meets_exactly_one_rule_as_it_is_printed(spark, medium_dir, regional):
     filled = regional.fillna(regional.median(numeric_only=True)).fillna("DESCONOCIDO")
     connection = duckdb_over(medium_dir).register("filled", filled)
@@ -142,7 +148,8 @@ def test_held_out_features_do_not_move_the_model(spark, small_dir):
     spoiled = split.selectExpr(
         "* EXCEPT (pct_pobreza_total, split_side)", "if(split_side = 'test', 1e6, pct_pobreza_total) pct_pobreza_total"
     )
-    first, second = (BalancedPipeline(Logistic()).fit(side_of(rows, "train")) for rows in (split, split_dataset(spoiled)))
+    pipeline = BalancedPipeline(Logistic())
+    first, second = (pipeline.fit(side_of(rows, "train")) for rows in (split, split_dataset(spoiled)))
     np.testing.assert_allclose(first.stages[-1].coefficients, second.stages[-1].coefficients, atol=1e-9)
 
 
@@ -166,12 +173,13 @@ def test_the_tree_search_lists_its_candidates_in_order_and_marks_one_winner(spar
     assert set(folds.candidate_no[folds.is_best]) == {candidates.mean_recall.idxmax()}
 
 
-def test_a_tree_cut_off_at_a_depth_predicts_like_one_grown_to_it(spark, medium_dir):
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_a_tree_cut_off_at_a_depth_predicts_like_one_grown_to_it(spark, medium_dir, criterion):
     cohort = read_table(spark, medium_dir, "global_cohort")
-    shallow = Tree("entropy", 4)
+    shallow, deep = Tree(criterion, 4), Tree(criterion, 12)
     alone = tuning.grid_search(cohort, [shallow], 2, unbalanced)
-    shared = tuning.grid_search(cohort, [shallow, Tree("entropy", 12)], 2, unbalanced)
-    assert alone.outcomes[shallow] == shared.outcomes[shallow] != shared.outcomes[Tree("entropy", 12)]
+    shared = tuning.grid_search(cohort, [shallow, deep], 2, unbalanced)
+    assert alone.outcomes[shallow] == shared.outcomes[shallow] != shared.outcomes[deep]
 
 
 def test_the_first_listed_candidate_wins_a_tie():

@@ -102,7 +102,8 @@ def test_synthetic_rows_lie_between_a_minority_row_and_one_of_its_nearest(spark,
     assert sorted(made.synthetic_no) == list(range(1, n_new + 1)) and (made.target == 1).all()
 
     parent, neighbor = points.loc[made.parent_id].to_numpy(), points.loc[made.neighbor_id].to_numpy()
-    np.testing.assert_allclose(np.stack(made.features), parent + made[["gap"]].to_numpy() * (neighbor - parent), atol=1e-9)
+    between = parent + made[["gap"]].to_numpy() * (neighbor - parent)
+    np.testing.assert_allclose(np.stack(made.features), between, atol=1e-9)
     nearest = brute_force.neighbor_distances(points.to_numpy(), 5)[points.index.get_indexer(made.parent_id)]
     rank = (nearest < np.linalg.norm(neighbor - parent, axis=1, keepdims=True) - 1e-9).sum(axis=1)
     assert (made.parent_id != made.neighbor_id).all() and made.gap.between(0, 1, inclusive="left").all()

@@ -16,7 +16,7 @@ from hemalake.functions.csv_fields import MISSING_MARKERS, split_fields
 from hemalake.runtime import materialize, shared_folder
 from hemalake.sources.csv_files import CsvSource, csv_scan, csv_sink, multi_source_scan, read_csv_sink
 from hemalake.sources.deliveries import Deliveries
-from hemalake.sources.folders import VersionedFolder
+from hemalake.sources.folders import RollingFolder, VersionedFolder, version_number
 from hemalake.sources.inbox import read_inbox
 from hemalake.sources.stores import KeyedTables, publish_table, read_published
 from tests.compare import rows_of
@@ -87,7 +87,7 @@ def test_a_quote_that_never_closes_loses_no_text(spark, tmp_path):
 
 def test_markers_read_as_nulls_and_other_text_stays_as_written(spark, tmp_path):
     kept = [" NA", "na", 'say "hi"', "two\nlines", "back\\slash"]
-    lines = ["﻿n;the.value", *(csv_line(pair, ";") for pair in enumerate([*MISSING_MARKERS, *kept]))]
+    lines = ["\ufeffn;the.value", *(csv_line(pair, ";") for pair in enumerate([*MISSING_MARKERS, *kept]))]
     (tmp_path / "a [1].csv").write_bytes("\r\n".join(lines).encode())
     table = csv_scan(spark, tmp_path / "a [1].csv", ";")
     assert table.columns == ["n", "the.value"]
@@ -111,7 +111,7 @@ def test_each_source_has_its_own_header_separator_and_types(spark, tmp_path):
 @given(texts=st.lists(TRICKY_TEXT, min_size=40, max_size=60))
 def test_exported_values_come_back_unchanged(spark, tmp_path_factory, texts):
     moment = datetime(2024, 3, 31, 1, 2, 3, 456789, tzinfo=timezone.utc)
-    rows = [(text, 0.1 + 0.2, moment, text) for text in [*texts, *AWKWARD_TEXTS, "﻿x", None]]
+    rows = [(text, 0.1 + 0.2, moment, text) for text in [*texts, *AWKWARD_TEXTS, "\ufeffx", None]]
     table = spark.createDataFrame(rows, "first string, number double, moment timestamp, last string")
     folder = tmp_path_factory.mktemp("export") / "new" / "folder"
     csv_sink(table, folder)
@@ -134,6 +134,16 @@ def test_a_write_that_stops_halfway_leaves_the_earlier_content(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_rolling_folder_clears_away_only_what_it_wrote_itself(spark, tmp_path):
+    publish_table(spark.range(1), tmp_path)
+    folder = RollingFolder(spark, tmp_path, keep=2)
+    for size in range(2, 6):
+        with folder.publishing() as version:
+            spark.range(size).write.parquet(version)
+    assert list(map(version_number, folder.versions())) == [1, 4, 5]
+    assert read_published(spark, tmp_path).count() == 5
+
+
 def test_replacing_one_key_leaves_look_alike_keys_alone(spark, tmp_path):
     store = KeyedTables(spark, f"{tmp_path}/store [x]")
     keys = [("a_b", "c"), ("a", "b_c"), ("A", "b_c"), ("../..", ""), ("a_b", "c")]
