@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemalake.jobs.end_to_end import raw_to_report_job
 from hemalake.jobs.evaluate import evaluate_job
+from hemalake.jobs.incremental import MergedDataset, RefreshedDataset
 from hemalake.jobs.inputs import Registry, RegistryFiles, RegistryTables, read_rows
 from hemalake.jobs.prepare import dataset_folders, delivered_files_job, etl_job, quarantine_job
 from hemalake.jobs.profile import profile_job
@@ -25,6 +26,8 @@ from hemalake.sources.deliveries import Deliveries
 from hemalake.sources.inbox import read_inbox
 from hemalake.sources.stores import ModelStore, publish_table
 from hemalake.streaming.intake import intake_ledger, start_file_intake
+from hemalake.streaming.sinks import read_appended, read_current
+from hemalake.streaming.tables import TABLE_STREAMS, retrain_and_score
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -81,6 +84,34 @@ def prepare_inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return class_balance(dataset, LABEL)
 
 
+def merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """add the unseen visits of an extract to a stored regional dataset"""
+    dataset = MergedDataset(spark, options.out, DistrictRegister(read_rows(spark, options.districts)))
+    return spark.createDataFrame([dataset.merge(read_rows(spark, options.extract))])
+
+
+def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """replace the rows of each resent file in a stored regional dataset"""
+    dataset = RefreshedDataset(spark, options.out, DistrictRegister(read_rows(spark, options.districts)))
+    for path in options.files:
+        dataset.refresh(PurePosixPath(path).name, read_rows(spark, path))
+    return dataset.sizes()
+
+
+def stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """keep a dataset or a statistic current as files are added to the tables"""
+    TABLE_STREAMS[options.what](spark, options.tables, options.out, options.every).awaitTermination()
+    if options.what == "regional-dataset":
+        return class_balance(read_appended(spark, options.out), LABEL)
+    return read_current(spark, options.out)
+
+
+def retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """republish the regional models as visits arrive, and score arriving children with the latest"""
+    scores = retrain_and_score(spark, options.tables, options.models, options.out, options.every)
+    return class_balance(scores, "prediction", ["model_version"])
+
+
 def build_parser() -> argparse.ArgumentParser:
     registry = argparse.ArgumentParser(add_help=False)
     registry.add_argument("--tables", help="folder of Parquet tables, in place of the four CSV options")
@@ -97,6 +128,10 @@ def build_parser() -> argparse.ArgumentParser:
     out = _required_option("--out", "output folder")
     models = _required_option("--models", "folder of saved models")
     inbox = _required_option("--inbox", "folder with the subfolders regional, diagnoses and screenings")
+    tables = _required_option("--tables", "folder of Parquet tables")
+    districts = _required_option("--districts", "Parquet or CSV district register")
+    every = argparse.ArgumentParser(add_help=False)
+    every.add_argument("--every", help="keep running and look for new files this often, e.g. '5 minutes'")
 
     parser = argparse.ArgumentParser(prog="hemalake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -113,8 +148,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(score, _required_option("--children", "Parquet or CSV table to score"), models, out).add_argument(
         "--model", nargs=2, default=(REGIONAL_DATASET, LOGISTIC_MODEL), metavar=("DATASET", "NAME")
     )
-    command(intake, inbox, out).add_argument("--every", help="keep running, e.g. '5 minutes'")
-    command(prepare_inbox, inbox, _required_option("--districts", "Parquet or CSV district register"), out)
+    command(intake, inbox, out, every)
+    command(prepare_inbox, inbox, districts, out)
+    command(merge, _required_option("--extract", "Parquet table of visits"), districts, out)
+    command(refresh, districts, out).add_argument("files", nargs="+", help="regional CSV files")
+    command(stream, tables, out, every).add_argument("what", choices=TABLE_STREAMS)
+    command(retrain, tables, models, out, every)
     return parser
 
 

@@ -229,9 +229,11 @@ def fit_pipelines(
 
 def predict_scores(model: Model, rows: DataFrame, name: str = "score") -> DataFrame:
     """Add the probability of class 1."""
-    scored = model.transform(rows)
-    score = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
-    return scored.select(*map(quoted, rows.columns), score.alias(name))
+    classifier = model.stages[-1] if isinstance(model, PipelineModel) else model
+    # A regression on a 0/1 label predicts the probability itself.
+    is_regression = not classifier.hasParam("probabilityCol")
+    score = F.col("prediction") if is_regression else vector_to_array(F.col("probability"))[1]
+    return model.transform(rows).select(*map(quoted, rows.columns), score.alias(name))
 
 
 def predict_labels(model: Model, rows: DataFrame) -> DataFrame:

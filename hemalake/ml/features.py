@@ -28,8 +28,8 @@ from hemalake.registry import LABEL, ROW_ID, SOURCE_FILE, UNKNOWN_CATEGORY
 
 FEATURES = "features"
 NOT_FEATURES = (ROW_ID, SOURCE_FILE, SPLIT_SIDE, FOLD)
-# A fitted model holds every category, and feature vectors are dense, so their width needs a bound.
-MAX_FEATURES = 4000
+# A fitted model holds every category. Beyond this many a column is an identifier, and fitting stops.
+MAX_FEATURES = 50_000
 
 
 class NumericFeature(NamedTuple):

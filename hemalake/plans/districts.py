@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemalake.operators.cleaning import coerce_numeric
 from hemalake.operators.enrichment import enrich_by_code, enrich_by_name, prepare_dimension
 from hemalake.operators.lookup import Lookup
 from hemalake.operators.profiling import SOURCE
@@ -20,7 +21,8 @@ MATCHED = "matched"
 
 def prepare_districts(districts: DataFrame) -> DataFrame:
     """The register's code, names and measures, normalized for matching. Nothing in it is a key."""
-    return prepare_dimension(districts, [DISTRICT_CODE], PLACE_NAMES, DISTRICT_MEASURES)
+    prepared = prepare_dimension(districts, [DISTRICT_CODE], PLACE_NAMES, DISTRICT_MEASURES)
+    return coerce_numeric(prepared, DISTRICT_MEASURES)
 
 
 class DistrictRegister:

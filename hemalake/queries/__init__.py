@@ -1,6 +1,6 @@
 """Ready-made questions over a folder of registry tables.
 
-Every query is a function ``(spark, data_dir) -> DataFrame``. One that writes files puts them in a new
-folder under ``spark.checkpoint.dir``. A module ending in ``_sql`` states the results of its neighbor in
-DuckDB SQL, which the tests use as a second opinion.
+Every query is a function ``(spark, data_dir) -> DataFrame``. Unless it is given a folder, one that writes
+files puts them in a new one under ``spark.checkpoint.dir``. A module ending in ``_sql`` states the results of
+its neighbor in DuckDB SQL, which the tests use as a second opinion.
 """

@@ -4,47 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemalake.jobs.inputs import RegistryTables
-from hemalake.plans.records import Source
 from hemalake.queries.models import saved_regional_model
-from hemalake.registry import LAYOUTS
 from hemalake.runtime import new_scratch_folder
 from hemalake.sources.tables import stream_table
-from hemalake.streaming import models, records
+from hemalake.streaming import tables
+from hemalake.streaming.models import start_scoring
 from hemalake.streaming.sinks import read_appended, read_current
 
 
 def stream_regional_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional dataset, built up as visits stream in."""
-    folder, register = new_scratch_folder(spark, "regional"), RegistryTables(data_dir).register(spark)
-    records.start_regional_dataset(stream_table(spark, data_dir, "visits"), register, folder).awaitTermination()
+    folder = new_scratch_folder(spark, "regional")
+    tables.regional_dataset(spark, data_dir, folder).awaitTermination()
     return read_appended(spark, folder)
 
 
 def stream_global_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of the national dataset, by origin, as all three sources stream in."""
-    folder, register = new_scratch_folder(spark, "balance"), RegistryTables(data_dir).register(spark)
-    sources = [Source(layout, stream_table(spark, data_dir, layout.table)) for layout in LAYOUTS]
-    records.start_global_class_balance(sources, register, folder).awaitTermination()
+    folder = new_scratch_folder(spark, "balance")
+    tables.class_balance(spark, data_dir, folder).awaitTermination()
     return read_current(spark, folder)
 
 
 def stream_monthly_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of anemic children per region and month, corrected as late records arrive."""
     folder = new_scratch_folder(spark, "prevalence")
-    records.start_monthly_prevalence(stream_table(spark, data_dir, "visits"), folder).awaitTermination()
+    tables.monthly_prevalence(spark, data_dir, folder).awaitTermination()
     return read_current(spark, folder)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new child's score, given once on arrival by a saved model."""
     folder, model = new_scratch_folder(spark, "scores"), saved_regional_model(spark, data_dir)
-    models.start_scoring(stream_table(spark, data_dir, "new_children"), model, folder).awaitTermination()
+    start_scoring(stream_table(spark, data_dir, "new_children"), model, folder).awaitTermination()
     return read_appended(spark, folder)
 
 
 def stream_model_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's missed cases and recall, as scored and confirmed cases stream in."""
     folder = new_scratch_folder(spark, "recall")
-    models.start_recall_monitor(stream_table(spark, data_dir, "past_scores"), folder).awaitTermination()
+    tables.model_recall(spark, data_dir, folder).awaitTermination()
     return read_current(spark, folder)

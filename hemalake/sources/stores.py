@@ -57,37 +57,47 @@ class KeyedTables:
 
     def read(self, name: str, keys: Sequence[Sequence[object]] | None = None) -> DataFrame:
         """The current rows of the given keys, or of all. Superseded versions are not scanned."""
+        return read_parquet(self._spark, self._paths(name, keys))
+
+    def read_each(self, name: str) -> list[DataFrame]:
+        """The current rows of each key on their own, for tables whose column types differ between keys."""
+        return map_concurrently(self._spark, lambda path: read_parquet(self._spark, [path]), self._paths(name))
+
+    def _paths(self, name: str, keys: Sequence[Sequence[object]] | None = None) -> list[str]:
         versions = self._folders.current() if keys is None else [self._folders.of(*key).current() for key in keys]
         paths = [f"{version}/{name}" for version in versions if Folder(self._spark, version).exists(name)]
         if not paths:
             raise FileNotFoundError(f"No table {name} is published in {self._folders.path}")
-        return read_parquet(self._spark, paths)
+        return paths
 
 
 class ModelStore:
-    """Whole fitted pipelines, feature preparation included, under their dataset and model name.
+    """Whole fitted pipelines, feature preparation included, each in a folder named ``<dataset>_<model>``.
 
     A model can be replaced while others score with it: they see the old one until the new one is whole.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._folders = KeyedFolders(spark, root)
+        self._spark = spark
+        self._root = root
 
     def save(self, dataset: str, model_name: str, model: PipelineModel) -> None:
-        with self._folders.of(dataset, model_name).publishing() as version:
+        with self._folder(dataset, model_name).publishing() as version:
             model.save(version)
 
     def current_version(self, dataset: str, model_name: str) -> str:
         """The path of the latest model, which ``PipelineModel.load`` reads."""
         try:
-            return self._folders.of(dataset, model_name).current()
+            return self._folder(dataset, model_name).current()
         except FileNotFoundError:
-            key = model_key(dataset, model_name)
-            raise ModelNotFoundError(f"No model {key} is saved in {self._folders.path}") from None
+            raise ModelNotFoundError(f"No model {model_key(dataset, model_name)} is saved in {self._root}") from None
 
     def load(self, dataset: str, model_name: str) -> PipelineModel:
         return PipelineModel.load(self.current_version(dataset, model_name))
 
+    def _folder(self, dataset: str, model_name: str) -> VersionedFolder:
+        return VersionedFolder(self._spark, f"{self._root}/{model_key(dataset, model_name)}")
+
 
 def model_key(dataset: str, model_name: str) -> str:
     return f"{dataset}_{model_name}"

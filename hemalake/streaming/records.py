@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hemalake.functions.hashing import row_fingerprint
+from hemalake.functions.hashing import FINGERPRINT, row_fingerprint
 from hemalake.operators.cleaning import complete_cases
 from hemalake.operators.unions import union_sources
 from hemalake.plans import prevalence
@@ -25,8 +25,6 @@ from hemalake.plans.records import Source, labeled_records
 from hemalake.registry import GLOBAL_COLUMNS, LABEL, SOURCE_FILE, VISITS
 from hemalake.streaming.sinks import append_rows, keep_current
 
-FINGERPRINT = "fingerprint"
-
 
 def start_regional_dataset(
     visits: DataFrame, register: DistrictRegister, folder: str, every: str | None = None

@@ -98,6 +98,14 @@ def test_both_commands_build_the_same_national_dataset(spark, configure, files,
     assert rows_of(overlong, "file_name", "line_no") == [("refused.csv", 3)]
 
 
+def test_the_refresh_command_names_regions_after_their_files(spark, configure, files, tmp_path, capsys):
+    configure("spark.sql.session.timeZone", "UTC")
+    north, south = (source.path for source in files.regional)
+    cli.main(["refresh", north, south, north, "--districts", files.districts.path, "--out", f"{tmp_path}/out"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|NiñosNORTE.csv|2|1|" in printed and "|NiñosSUR.csv|1|0|" in printed
+
+
 def test_profiling_names_an_unreadable_source_and_goes_on(spark, files, tmp_path, caplog):
     lost = CsvSource("Niños ESTE.csv", f"{tmp_path}/absent.csv")
     registry = RegistryFiles([files.regional[0], lost], files.diagnoses, files.screenings, files.districts)

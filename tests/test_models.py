@@ -11,6 +11,7 @@ from hemalake.ml import tuning
 from hemalake.ml.classifiers import BalancedPipeline, Logistic, Tree, predict_scores, unbalanced
 from hemalake.operators.sampling import side_of
 from hemalake.queries import models, streams
+from hemalake.registry import COHORT_TABLES
 from hemalake.sources.tables import read_table
 from tests import brute_force
 from tests.tables import duckdb_over, read_pandas
@@ -131,6 +132,14 @@ def test_the_feature_of_the_best_split_is_among_the_most_important(spark, medium
     assert features.columns[best] in list(ranking.feature_name[:3]) and 0.8 < ranking.importance.sum() <= 1 + 1e-9
 
 
+def test_importances_cover_every_feature_and_sum_to_one(spark, awkward_dir):
+    found = models.feature_importances(spark, awkward_dir).toPandas().set_index(["dataset", "feature_name"]).importance
+    for dataset, table in COHORT_TABLES.items():
+        assert sorted(found[dataset].index) == sorted(brute_force.prepared(read_pandas(awkward_dir, table)).columns)
+        assert found[dataset].sum() == pytest.approx(1)
+    assert found["Regional", "num__sw"] == 0
+
+
 def test_oversampled_models_score_real_rows_only(spark, medium_dir, regional):
     scored = models.balanced_classifier(spark, medium_dir).toPandas()
     assert scored.model_name.nunique() == 2 and (scored.groupby("row_id").split_side.nunique() == 1).all()

@@ -7,12 +7,10 @@ import pytest
 
 from hemalake.jobs.inputs import RegistryTables
 from hemalake.ml.classifiers import Logistic, predict_labels
-from hemalake.plans.records import Source
 from hemalake.queries import streams_sql
-from hemalake.registry import LAYOUTS
 from hemalake.sources.stores import ModelStore
 from hemalake.sources.tables import read_table, stream_table
-from hemalake.streaming import intake, models, records
+from hemalake.streaming import intake, models, tables
 from hemalake.streaming.sinks import STATE_ON_DISK, read_appended, read_current
 from tests.compare import assert_same_table, rows_of
 
@@ -20,9 +18,11 @@ from tests.compare import assert_same_table, rows_of
 def deliver(awkward_dir: str, arrivals: Path, *parts: int) -> None:
     """Copy some of each table's files, whose rows are shuffled, so that copies and late rows span batches."""
     for table in Path(awkward_dir).iterdir():
-        (arrivals / table.name).mkdir(parents=True, exist_ok=True)
-        for part in parts:
-            shutil.copy(table / f"part-{part}.parquet", arrivals / table.name)
+        folder = arrivals / table.name
+        folder.mkdir(parents=True, exist_ok=True)
+        for part in range(3) if table.stem == "districts" else parts:
+            name = f"part-{part}.parquet"
+            shutil.copyfile(table / name, folder / f".{name}").replace(folder / name)
 
 
 def forget_last_commit(folder: Path) -> None:
@@ -33,39 +33,42 @@ def forget_last_commit(folder: Path) -> None:
         (commits / name).unlink()
 
 
-def start_job(name: str, spark, arrivals: Path, register, folder: Path):
-    visits = stream_table(spark, arrivals, "visits")
-    if name == "STREAM_REGIONAL_DATASET":
-        return records.start_regional_dataset(visits, register, folder)
-    if name == "STREAM_MONTHLY_PREVALENCE":
-        return records.start_monthly_prevalence(visits, folder)
-    if name == "STREAM_MODEL_RECALL":
-        return models.start_recall_monitor(stream_table(spark, arrivals, "past_scores"), folder)
-    sources = [Source(layout, stream_table(spark, arrivals, layout.table)) for layout in LAYOUTS]
-    return records.start_global_class_balance(sources, register, folder)
-
-
 @pytest.mark.parametrize(
-    "name, read",
+    "start, read, statement",
     [
-        ("STREAM_REGIONAL_DATASET", read_appended),
-        ("STREAM_MONTHLY_PREVALENCE", read_current),
-        ("STREAM_GLOBAL_CLASS_BALANCE", read_current),
-        ("STREAM_MODEL_RECALL", read_current),
+        (tables.regional_dataset, read_appended, streams_sql.STREAM_REGIONAL_DATASET),
+        (tables.monthly_prevalence, read_current, streams_sql.STREAM_MONTHLY_PREVALENCE),
+        (tables.class_balance, read_current, streams_sql.STREAM_GLOBAL_CLASS_BALANCE),
+        (tables.model_recall, read_current, streams_sql.STREAM_MODEL_RECALL),
     ],
+    ids=["regional dataset", "monthly prevalence", "class balance", "model recall"],
 )
-def test_restarts_and_repeated_batches_change_nothing(spark, awkward_dir, awkward_sql, tmp_path, name, read):
-    register, arrivals, folder = RegistryTables(awkward_dir).register(spark), tmp_path / "in", tmp_path / "out"
+def test_restarts_and_replays_change_nothing(spark, awkward_dir, awkward_sql, tmp_path, start, read, statement):
+    arrivals, folder = tmp_path / "in", tmp_path / "out"
     deliver(awkward_dir, arrivals, 2)
-    start_job(name, spark, arrivals, register, folder).awaitTermination()
+    start(spark, arrivals, folder).awaitTermination()
     assert not read(spark, folder).isEmpty()
     forget_last_commit(folder)
     deliver(awkward_dir, arrivals, 0, 1)
-    start_job(name, spark, arrivals, register, folder).awaitTermination()
-    assert_same_table(read(spark, folder), awkward_sql(getattr(streams_sql, name)))
+    start(spark, arrivals, folder).awaitTermination()
+    assert_same_table(read(spark, folder), awkward_sql(statement))
     assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
 
 
+def test_a_stream_with_an_interval_keeps_publishing(spark, awkward_dir, awkward_sql, tmp_path):
+    deliver(awkward_dir, tmp_path / "in", 0)
+    query = tables.model_recall(spark, tmp_path / "in", tmp_path / "out", every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver(awkward_dir, tmp_path / "in", 1, 2)
+        # The first wait may be ended by a look at the folder that began before the files were there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_table(read_current(spark, tmp_path / "out"), awkward_sql(streams_sql.STREAM_MODEL_RECALL))
+
+
 def test_the_intake_loads_each_file_once_and_keeps_the_rest_aside(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "landing"
     (inbox / "screenings").mkdir(parents=True)
