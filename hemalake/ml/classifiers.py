@@ -115,9 +115,9 @@ class Logistic:
     model_name: ClassVar[str] = LOGISTIC_MODEL
 
     def fit(self, training: TrainingSet) -> Model:
-        solver = GeneralizedLinearRegression(
-            family="binomial", fitIntercept=False, maxIter=MAX_NEWTON_STEPS, tol=self.tolerance, **_COLUMNS
-        )
+        # The solver's own penalty is nil, but not exactly 0, of which it would warn on every pass.
+        solver = GeneralizedLinearRegression(family="binomial", fitIntercept=False, regParam=1e-300, **_COLUMNS)
+        solver.setParams(maxIter=MAX_NEWTON_STEPS, tol=self.tolerance)
         model = solver.fit(training.rows.unionByName(self._prior_records(training)))
         if model.summary.numIterations >= MAX_NEWTON_STEPS:
             log.warning("The logistic regression with c = %s has not converged. Is one class absent?", self.c)
