@@ -16,7 +16,7 @@ from hemalake.jobs.inputs import Registry, RegistryFiles, RegistryTables, read_r
 from hemalake.jobs.prepare import dataset_folders, delivered_files_job, etl_job, quarantine_job
 from hemalake.jobs.profile import profile_job
 from hemalake.jobs.train import train_job
-from hemalake.ml.classifiers import predict_labels
+from hemalake.ml.pipelines import predict_labels
 from hemalake.operators.profiling import SOURCE, class_balance
 from hemalake.plans.districts import DistrictRegister
 from hemalake.registry import DIAGNOSES, LABEL, LOGISTIC_MODEL, REGIONAL_DATASET

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemalake.jobs.inputs import read_split_datasets
-from hemalake.ml.classifiers import predict_labels
+from hemalake.ml.pipelines import predict_labels
 from hemalake.ml.trees import feature_importances, top_importances
 from hemalake.operators.metrics import OUTCOMES, classification_report, outcome_counts, with_measures
 from hemalake.operators.roc import roc_auc, roc_curve

@@ -1,98 +1,34 @@
-"""Classifiers, the training sets they learn from, and the estimator that ties both to feature preparation."""
+"""The model families, each a set of settings that knows how to fit its MLlib estimator."""
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemalake.functions.literals import double_sql, quoted
-from hemalake.ml.features import FEATURES, FeatureModel, FeaturePreparation, assemble_features, vectorized
-from hemalake.ml.oversampling import APPROXIMATE, smote
-from hemalake.operators.metrics import predicted_class
-from hemalake.operators.sampling import class_sizes
+from hemalake.functions.literals import double_sql
+from hemalake.ml.features import FEATURES
+from hemalake.ml.training_sets import WEIGHT, TrainingSet
 from hemalake.registry import LABEL, LOGISTIC_MODEL, SEED, TREE_MODEL
-from hemalake.runtime import map_concurrently, shared_folder
+from hemalake.runtime import map_concurrently
 
 log = logging.getLogger(__name__)
 
-WEIGHT = "weight"
 MAX_NEWTON_STEPS = 50
 # MLlib grows no tree deeper than this, so it stands for "no limit".
 DEEPEST_TREE = 30
-# A fit makes dozens of passes. Tasks with fewer feature values than the first bound spend their time on
-# being scheduled; the second bound is about 128 MB.
-VALUES_PER_TASK = (3_000_000, 16_000_000)
 
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 
 
-def tasks_per_pass(spark: SparkSession, features: FeatureModel, n_rows: int) -> int:
-    """Into how many partitions a training set is cut: one per core, as far as its size allows."""
-    most, fewest = (max(1, math.ceil(n_rows * len(features.slots) / size)) for size in VALUES_PER_TASK)
-    return max(fewest, min(most, spark.sparkContext.defaultParallelism))
-
-
-class TrainingSet:
-    """Labeled, weighted feature vectors, cached for as long as the ``with`` block lasts."""
-
-    def __init__(self, features: FeatureModel, assembled: DataFrame, n_rows: int, weight: str = "1.0D"):
-        rows = (
-            assembled.selectExpr(LABEL, FEATURES, f"{weight} AS {WEIGHT}")
-            .repartition(tasks_per_pass(assembled.sparkSession, features, n_rows))
-            .transform(vectorized)
-            .withMetadata(FEATURES, {"ml_attr": {"num_attrs": len(features.slots) + 1}})
-        )
-        # The assembler stores a vector sparsely where that is smaller, which halves the time of a pass.
-        packed = VectorAssembler(inputCols=[FEATURES], outputCol="packed").transform(rows)
-        self.features = features
-        self.n_rows = n_rows
-        self.rows = packed.selectExpr(LABEL, f"packed AS {FEATURES}", WEIGHT)
-
-    def __enter__(self) -> TrainingSet:
-        shared_folder(self.rows.sparkSession)
-        self.rows.persist().count()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.rows.unpersist()
-
-    def fit_all(self, classifiers: Sequence[Classifier]) -> list[Model]:
-        return map_concurrently(self.rows.sparkSession, lambda classifier: classifier.fit(self), classifiers)
-
-
-Balancing = Callable[[FeatureModel, DataFrame], TrainingSet]
-
-
-def unbalanced(features: FeatureModel, rows: DataFrame) -> TrainingSet:
-    """The rows as they are."""
-    return TrainingSet(features, assemble_features(features, rows), rows.count())
-
-
-def oversampled(features: FeatureModel, rows: DataFrame) -> TrainingSet:
-    """The rows, and synthetic minority rows that make the classes equally large."""
-    result = smote(assemble_features(features, rows), slack=APPROXIMATE)
-    return TrainingSet(features, result.balanced, result.n_rows)
-
-
-def class_weighted(features: FeatureModel, rows: DataFrame) -> TrainingSet:
-    """The rows, weighted so that each class carries half of their number."""
-    sizes = class_sizes(rows, LABEL)
-    n_rows = sum(sizes.values())
-    weight = f"{double_sql(n_rows / 2)} / if({LABEL} = 1, {sizes[1]}, {sizes[0]})"
-    return TrainingSet(features, assemble_features(features, rows), n_rows, weight)
-
-
 class Classifier(Protocol):
     """A model family with its settings. Anything of this shape can be fitted, tuned and stored."""
 
@@ -203,39 +139,6 @@ class BoostedTrees:
         ).fit(training.rows)
 
 
-class BalancedPipeline(Estimator):
-    """Feature preparation, class balancing and a classifier as one estimator.
-
-    Balancing happens inside the fit and leaves no stage behind, so scoring never adds or reweighs a row.
-    """
-
-    def __init__(self, classifier: Classifier, balancing: Balancing = oversampled):
-        super().__init__()
-        self._classifier = classifier
-        self._balancing = balancing
-
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        return fit_pipelines(dataset, [self._classifier], self._balancing)[0]
-
-
-def fit_pipelines(
-    rows: DataFrame, classifiers: Sequence[Classifier], balancing: Balancing = oversampled
-) -> list[PipelineModel]:
-    """Fit a `BalancedPipeline` for each classifier, preparing and balancing the rows only once."""
-    features = FeaturePreparation().fit(rows)
-    with balancing(features, rows) as training:
-        return [PipelineModel([features, model]) for model in training.fit_all(classifiers)]
-
-
-def predict_scores(model: Model, rows: DataFrame, name: str = "score") -> DataFrame:
-    """Add the probability of class 1."""
-    classifier = model.stages[-1] if isinstance(model, PipelineModel) else model
-    # A regression on a 0/1 label predicts the probability itself.
-    is_regression = not classifier.hasParam("probabilityCol")
-    score = F.col("prediction") if is_regression else vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*map(quoted, rows.columns), score.alias(name))
-
-
-def predict_labels(model: Model, rows: DataFrame) -> DataFrame:
-    """Add ``score`` and the likelier class, ``prediction``."""
-    return predict_scores(model, rows).withColumn("prediction", predicted_class(F.col("score")))
+def fit_all(training: TrainingSet, classifiers: Sequence[Classifier]) -> list[Model]:
+    """Fit the classifiers side by side on the same rows."""
+    return map_concurrently(training.rows.sparkSession, lambda classifier: classifier.fit(training), classifiers)

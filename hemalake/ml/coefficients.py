@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from hemalake.ml.classifiers import WEIGHT, Logistic, TrainingSet
+from hemalake.ml.classifiers import Logistic, fit_all
+from hemalake.ml.training_sets import WEIGHT, TrainingSet
 from hemalake.registry import LABEL
 from hemalake.runtime import literal_table
 
@@ -17,7 +18,7 @@ CONVERGED = 1e-5
 
 def coefficient_table(training: TrainingSet, strengths: Sequence[float]) -> DataFrame:
     """Fit to convergence for each ``c``, and list ``(c, term, weight, objective)``."""
-    models = training.fit_all([Logistic(c, CONVERGED) for c in strengths])
+    models = fit_all(training, [Logistic(c, CONVERGED) for c in strengths])
     terms = [*training.features.names, "intercept"]
     lines = []
     for c, model, loss in zip(strengths, models, _summed_losses(training, models)):

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from hemalake.jobs import end_to_end, evaluate, leakage, train
 from hemalake.jobs.inputs import RegistryTables, split_dataset
-from hemalake.ml import classifiers, trees, tuning
-from hemalake.ml.classifiers import BalancedPipeline, Classifier, Logistic, Tree, predict_labels, predict_scores
+from hemalake.ml import trees, tuning
+from hemalake.ml.classifiers import BoostedTrees, Classifier, Forest, Logistic, Tree
 from hemalake.ml.coefficients import coefficient_table
 from hemalake.ml.features import FeaturePreparation
+from hemalake.ml.pipelines import BalancedPipeline, fit_pipelines, predict_labels, predict_scores
+from hemalake.ml.training_sets import class_weighted, unbalanced
 from hemalake.operators.metrics import OUTCOMES
 from hemalake.operators.sampling import SPLIT_SIDE, side_of
 from hemalake.operators.unions import union_sources
@@ -52,14 +54,14 @@ def leakage_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the unbalanced national logistic regression at each searched strength."""
     cohort = _cohort(spark, data_dir, GLOBAL_DATASET)
-    with classifiers.unbalanced(FeaturePreparation().fit(cohort), cohort) as training:
+    with unbalanced(FeaturePreparation().fit(cohort), cohort) as training:
         return coefficient_table(training, [candidate.c for candidate in tuning.LOGISTIC_GRID])
 
 
 def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each regional feature shifts the odds of anemia, with class weights in place of oversampling."""
     cohort = _cohort(spark, data_dir)
-    with classifiers.class_weighted(FeaturePreparation().fit(cohort), cohort) as training:
+    with class_weighted(FeaturePreparation().fit(cohort), cohort) as training:
         weights = coefficient_table(training, [1.0])
     return weights.selectExpr("term", "weight", "exp(weight) AS odds_ratio", "objective")
 
@@ -68,7 +70,7 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """National trees of depth 5, by Gini impurity and by entropy, node by node and in the table's units."""
     cohort = _cohort(spark, data_dir, GLOBAL_DATASET)
     features = FeaturePreparation().fit(cohort).unscaled()
-    with classifiers.unbalanced(features, cohort) as training:
+    with unbalanced(features, cohort) as training:
 
         def nodes(criterion: str) -> DataFrame:
             pipeline = PipelineModel([features, Tree(criterion, max_depth=5, bins=256).fit(training)])
@@ -100,7 +102,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regional row's scores by two models that were oversampled and fitted on the training side."""
     split = split_dataset(_cohort(spark, data_dir))
-    models = classifiers.fit_pipelines(side_of(split, "train"), BASELINES)
+    models = fit_pipelines(side_of(split, "train"), BASELINES)
     return union_sources(
         predict_labels(model, split).select(F.lit(classifier.model_name).alias("model_name"), *_SCORED_COHORT)
         for classifier, model in zip(BASELINES, models)
@@ -109,12 +111,12 @@ def balanced_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regional row's score by a class-weighted random forest fitted on the training side."""
-    return _class_weighted_scores(spark, data_dir, classifiers.Forest())
+    return _class_weighted_scores(spark, data_dir, Forest())
 
 
 def weighted_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regional row's score by class-weighted boosted trees fitted on the training side."""
-    return _class_weighted_scores(spark, data_dir, classifiers.BoostedTrees())
+    return _class_weighted_scores(spark, data_dir, BoostedTrees())
 
 
 def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +181,7 @@ def _importances(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 def _class_weighted_scores(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
     split = split_dataset(_cohort(spark, data_dir))
-    model = BalancedPipeline(classifier, classifiers.class_weighted).fit(side_of(split, "train"))
+    model = BalancedPipeline(classifier, class_weighted).fit(side_of(split, "train"))
     return predict_labels(model, split).select(*_SCORED_COHORT)
 
 

@@ -1,7 +1,7 @@
 """CSV files in a folder, read into the table of lines that `Deliveries` takes.
 
-Files lie in ``<inbox>/<kind>/<file name>``. A large one may be a folder of parts, whose names give their
-order; it must appear in the inbox whole, by a rename.
+Files lie in ``<inbox>/<kind>/<file name>``, and no name may occur under two kinds. A large file may be a
+folder of parts, whose names give their order. Either must appear in the inbox whole, by a rename.
 
 Files are read as plain text, which Spark can split anywhere. Where a record ends is settled afterwards:
 a line break inside a quoted field ends none.
@@ -9,8 +9,6 @@ a line break inside a quoted field ends none.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +36,24 @@ def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def join_record_lines(text_lines: DataFrame) -> DataFrame:
-    """Number the text lines of each file, and join those that make up one record.
+    """Join the text lines that make up one record. Its ``line_no`` is that of the first of them."""
+    # Read backwards, the latest line that ends a record tells which record a line belongs to.
+    ends = _with_record_ends(text_lines).selectExpr("*", "if(ends_record, -line_no, NULL) AS record")
+    joined = F.expr("array_join(array_sort(collect_list(struct(line_no, text))).text, '\\n')")
+    return materialize(
+        _BACKWARDS.with_running_max(ends, "record")
+        .groupBy("file_name", "kind", "record_max")
+        .agg(F.min("line_no").alias("line_no"), F.regexp_replace(joined, r"\r\z", "").alias("line_text"))
+        .selectExpr("url_decode(replace(file_name, '+', '%2B')) AS file_name", "line_no", "kind", "line_text")
+    )
+
 
-    Each line is tried both as the start of a record and as the rest of a quoted field. Either both end
-    in the same state, which settles it, or the line keeps or flips the state before it. So the state after
-    any line follows from the latest settling line and the flips since, and both are running aggregates.
+def _with_record_ends(text_lines: DataFrame) -> DataFrame:
+    """Add each line's number in its file, and ``ends_record``: whether no quoted field is open after it.
+
+    A line is tried both as the start of a record and as the rest of a quoted field. If both end in the same
+    state, the line settles it; otherwise the line keeps or flips the state before it. So the state after any
+    line follows from the latest settling line and the flips since, and both are running aggregates.
     """
     text = F.col("text")
     has_quote, continued = text.contains('"'), F.concat(F.lit('"'), text)
@@ -50,32 +61,28 @@ def join_record_lines(text_lines: DataFrame) -> DataFrame:
         {
             "opens": has_quote & by_separator(lambda separator: ends_inside_quotes(text, separator)),
             "stays_open": ~has_quote | by_separator(lambda separator: ends_inside_quotes(continued, separator)),
+            # One task reads a block from start to end, so this rises along it, also in a retry.
+            "position": F.monotonically_increasing_id(),
         }
-    ).selectExpr("*", "monotonically_increasing_id() position", "1L lines", "bigint(opens > stays_open) flips")
+    ).selectExpr("*", "1L AS lines", "bigint(opens AND NOT stays_open) AS flips")
+    # The line number makes the latest settling line the highest. The last bit is its state, less the flips.
     counted = _FORWARDS.with_running_sums(tried, "lines", "flips").selectExpr(
         "*", "if(opens = stays_open, 2 * lines_running + (int(opens) + flips_running) % 2, 0) AS settled"
     )
-    # Read backwards, the latest line that ended a record tells which record a line belongs to.
-    ends_record = "(settled_max + flips_running) % 2 = 0 OR lines_running = lines_total"
-    ends = _FORWARDS.with_running_max(counted, "settled").selectExpr(
-        "*", f"if({ends_record}, lines_total - lines_running, NULL) AS record"
-    )
-    joined = F.expr("array_join(array_sort(collect_list(struct(lines_running, text))).text, '\\n')")
-    return materialize(
-        _BACKWARDS.with_running_max(ends, "record")
-        .groupBy("file_name", "kind", "record_max")
-        .agg(F.min("lines_running").alias("line_no"), F.regexp_replace(joined, r"\r\z", "").alias("line_text"))
-        .select("file_name", "line_no", "kind", "line_text")
+    return _FORWARDS.with_running_max(counted, "settled").selectExpr(
+        *text_lines.columns,
+        "position",
+        "lines_running AS line_no",
+        "(settled_max + flips_running) % 2 = 0 OR lines_running = lines_total AS ends_record",
     )
 
 
 def _placed(text: DataFrame, inbox: str) -> DataFrame:
-    """Each text line with its file's kind and name, and the block of the file that it came from."""
-    depth = len(re.split("/+", Folder(text.sparkSession, inbox).uri))
-    steps = "split(replace(_metadata.file_path, '+', '%2B'), '/+')"
+    """Each text line with its file's kind and percent-encoded name, and the block that it came from."""
+    depth = Folder(text.sparkSession, inbox).uri.count("/") + 1
     return text.selectExpr(
-        f"url_decode(get({steps}, {depth})) AS kind",
-        f"url_decode(get({steps}, {depth + 1})) AS file_name",
-        "struct(_metadata.file_path, _metadata.file_block_start) AS block",
+        f"substring_index(substring_index(_metadata.file_path, '/', {depth + 1}), '/', -1) AS kind",
+        f"substring_index(substring_index(_metadata.file_path, '/', {depth + 2}), '/', -1) AS file_name",
+        "struct(_metadata.file_name, _metadata.file_block_start) AS block",
         "value AS text",
     )

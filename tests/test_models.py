@@ -8,7 +8,9 @@ import pytest
 
 from hemalake.jobs.inputs import split_dataset
 from hemalake.ml import tuning
-from hemalake.ml.classifiers import BalancedPipeline, Logistic, Tree, predict_scores, unbalanced
+from hemalake.ml.classifiers import Logistic, Tree
+from hemalake.ml.pipelines import BalancedPipeline, predict_scores
+from hemalake.ml.training_sets import unbalanced
 from hemalake.operators.sampling import side_of
 from hemalake.queries import models, streams
 from hemalake.registry import COHORT_TABLES

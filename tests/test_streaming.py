@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from hemalake.jobs.inputs import RegistryTables
-from hemalake.ml.classifiers import Logistic, predict_labels
+from hemalake.ml.classifiers import Logistic
+from hemalake.ml.pipelines import predict_labels
 from hemalake.queries import streams_sql
 from hemalake.sources.stores import ModelStore
 from hemalake.sources.tables import read_table, stream_table
