@@ -6,6 +6,7 @@ to distances; it only lets a crowd of identical vectors be split over many cells
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ LEAF = -1
 # Distances that agree to this many decimals are ties, so that rounding noise never picks a neighbor.
 TIE_DECIMALS = 9
 TIE_MARGIN = 10.0**-TIE_DECIMALS
-_DISTANCES_AT_ONCE = 1 << 19
+_DISTANCES_AT_ONCE = 1 << 18
 
 
 class CellTree(NamedTuple):
@@ -96,43 +97,50 @@ def _even_cut(part: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
     return None
 
 
-def search(askers: pa.Table, residents: pa.Table, k: int) -> pa.Table:
-    """For each ``(id, point)`` that asks, the lists ``neighbor_id`` and ``distance`` among the residents."""
-    asking = askers["id"].to_numpy(), to_matrix(askers["point"])
-    found = _nearest(*asking, residents["id"].to_numpy(), to_matrix(residents["point"]), k)
-    rows = np.repeat(np.arange(len(askers)), k)
-    lists = [to_lists(rows, part.ravel(), len(askers)) for part in found]
+def search(askers: pa.Table, residents: pa.Table, k: int, radius: np.ndarray | None = None) -> pa.Table:
+    """For each ``(id, point)`` that asks, the lists ``neighbor_id`` and ``distance`` among the residents.
+
+    They hold its ``k`` nearest other than itself, ties going to lower ids, but none beyond its ``radius``.
+    """
+    asker_ids, asked = askers["id"].to_numpy(), to_matrix(askers["point"])[:, :-1]
+    ids, vectors = _without_surplus_copies(residents["id"].to_numpy(), to_matrix(residents["point"])[:, :-1], k + 1)
+    radius = np.full(len(asked), np.inf) if radius is None else radius
+    finds = [(np.empty(0, int), np.empty(0, np.int64), np.empty(0))]
+    for row, column in _shortlists(asked, vectors, k + 1, radius):
+        others = ids[column] != asker_ids[row]
+        row, column = row[others], column[others]
+        distance = np.linalg.norm(asked[row] - vectors[column], axis=1)
+        best_first = np.lexsort((ids[column], distance.round(TIE_DECIMALS), row))
+        chosen = best_first[np.arange(len(row)) - np.searchsorted(row, row) < k]
+        finds.append((row[chosen], ids[column[chosen]], distance[chosen]))
+    rows, *found = map(np.concatenate, zip(*finds))
+    lists = [to_lists(rows, values, len(askers)) for values in found]
     return pa.table([askers["id"], *lists], names=["id", "neighbor_id", "distance"])
 
 
-def _nearest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and distances of each query's ``k`` nearest points other than itself, ties going to lower ids.
+def _shortlists(
+    asked: np.ndarray, vectors: np.ndarray, size: int, radius: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of pairs, sorted by asker, that surely include each asker's ``size`` nearest within its radius.
 
-    There must be at least ``k`` such points. A matrix product shortlists them; the shortlist is then
-    measured coordinate by coordinate, which is exact for near-identical vectors too.
+    A matrix product gives squared distances fast but roughly, so every limit is widened by the noise.
     """
-    ids, vectors = _without_surplus_copies(ids, points[:, :-1], k + 1)
     center = vectors.mean(axis=0)
-    centered = vectors - center
-    norms = np.square(centered).sum(axis=1)
-    best_ids, best_distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    step = max(1, _DISTANCES_AT_ONCE // len(ids))
-    for start in range(0, len(queries), step):
-        block = slice(start, start + step)
-        asked = queries[block, :-1]
-        rough = (-2 * (asked - center)) @ centered.T
-        rough += norms
-        noise = 4 * TIE_MARGIN * (1 + norms.max() + np.square(asked - center).sum(axis=1))
-        last = min(k, len(ids) - 1)
-        row, column = np.nonzero(rough <= (np.partition(rough, last, axis=1)[:, last] + noise)[:, None])
-        distance = np.linalg.norm(asked[row] - vectors[column], axis=1)
-        is_self = ids[column] == query_ids[block][row]
-        order = np.lexsort((ids[column], distance.round(TIE_DECIMALS), is_self, row))
-        chosen = order[np.searchsorted(row, np.arange(len(asked)))[:, None] + np.arange(k)]
-        best_ids[block], best_distances[block] = ids[column[chosen]], distance[chosen]
-    return best_ids, best_distances
+    norms = np.square(vectors - center).sum(axis=1)
+    factors = np.vstack([-2 * (vectors - center).T, norms])
+    last, step = min(size, len(vectors)) - 1, max(1, _DISTANCES_AT_ONCE // len(vectors))
+    for start in range(0, len(asked), step):
+        block = asked[start : start + step] - center
+        own_norms = np.square(block).sum(axis=1)
+        noise = 4 * TIE_MARGIN * (1 + norms.max() + own_norms)
+        # The asker's own norm is the same along a row, so it is taken off the limit instead of being added.
+        rough = np.column_stack([block, np.ones(len(block))]) @ factors
+        limit = np.square(radius[start : start + step]) - own_norms
+        near = np.flatnonzero(rough.min(axis=1) <= limit + noise)
+        rough = rough[near]
+        limit = np.minimum(limit[near], np.partition(rough, last, axis=1)[:, last]) + noise[near]
+        row, column = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(vectors))
+        yield start + near[row], column
 
 
 def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:

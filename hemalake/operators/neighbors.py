@@ -16,19 +16,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hemalake.functions.hashing import uniform_fraction
 from hemalake.operators import cells
+from hemalake.operators.lookup import Lookup
 from hemalake.runtime import materialize
 
-ROWS_PER_CELL = 4096
+ROWS_PER_CELL = 2048
+# Rows that would fill no more cells than this are searched faster as one.
+FEW_CELLS = 4
 # The cell tree is broadcast and takes about 50 bytes per cell. Beyond this many, cells grow instead.
 MAX_CELLS = 2_000_000
 SAMPLE_PER_CELL = 32
 MAX_FAN_OUT = 512
 CELLS_PER_TASK = 64
+VISITORS_PER_SHIFT = 200_000
 
 _FINDS = "id bigint, neighbor_id array<bigint>, distance array<double>"
 
@@ -56,7 +60,7 @@ def nearest_neighbors(
         F.col(row_id).cast("bigint").alias("id"),
         F.array_append(features, uniform_fraction(row_id, 0, "spread")).alias("point"),
     )
-    if n_rows <= rows_per_cell:
+    if n_rows <= FEW_CELLS * rows_per_cell:
         finds = _search_single_cell(points, k)
     else:
         finds = _search_cells(points, n_rows, max(rows_per_cell, math.ceil(n_rows / MAX_CELLS)), k, slack)
@@ -78,39 +82,52 @@ def _search_single_cell(points: DataFrame, k: int) -> DataFrame:
 
 
 def _search_cells(points: DataFrame, n_rows: int, rows_per_cell: int, k: int, slack: float) -> DataFrame:
-    tree = _learn_cells(points, n_rows, rows_per_cell, k)
-    n_cells = 2 * math.ceil(n_rows / rows_per_cell)
+    n_cells = math.ceil(n_rows / rows_per_cell)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_cells, cores), n_cells // CELLS_PER_TASK)
+    n_tasks = max(min(n_cells, 3 * cores), n_cells // CELLS_PER_TASK)
+    home = materialize(_search_at_home(points, _learn_cells(points, n_rows, rows_per_cell, k), k, slack, n_tasks))
+    visitors = home.selectExpr("explode(visits) AS cell", "0L AS shift", "id", "point", "bound")
+    residents = home.selectExpr("cell", "0L AS shift", "id", "point")
+    if n_rows > VISITORS_PER_SHIFT:
+        visitors, residents = _in_shifts(visitors, residents)
 
-    def search_at_home(residents: pa.Table) -> pa.Table:
+    def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        return cells.search(guests, hosts, k, guests["bound"].to_numpy() + cells.TIE_MARGIN)
+
+    def by_shift(side: DataFrame) -> GroupedData:
+        # Both sides stem from one table; naming their columns anew keeps Spark from finding them ambiguous.
+        return side.toDF(*side.columns).repartition(n_tasks, "cell", "shift").groupBy("cell", "shift")
+
+    away = by_shift(visitors).cogroup(by_shift(residents)).applyInArrow(search, _FINDS)
+    return home.select(*away.columns).union(away)
+
+
+def _search_at_home(points: DataFrame, tree: Broadcast, k: int, slack: float, n_tasks: int) -> DataFrame:
+    """Each point's finds in its own cell, the ``bound`` that they set, and the other cells that it ``visits``."""
+
+    def search(residents: pa.Table) -> pa.Table:
         finds = cells.search(residents, residents, k)
         bound = cells.to_matrix(finds["distance"])[:, -1]
         radius = np.where(bound > 0, bound / (1 + slack) + cells.TIE_MARGIN, -1.0)
         position, cell = cells.CellTree(*tree.value).cells_within(cells.to_matrix(residents["point"]), radius)
         away = cell != residents["cell"][0].as_py()
         visits = cells.to_lists(position[away], cell[away], len(bound))
-        columns = [*finds.columns, residents["cell"], residents["point"], visits]
-        return pa.table(columns, names=[*finds.column_names, "cell", "point", "visits"])
+        columns = [*finds.columns, residents["cell"], residents["point"], bound, visits]
+        return pa.table(columns, names=[*finds.column_names, "cell", "point", "bound", "visits"])
 
-    def search_away(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return cells.search(visitors, residents, k)
+    schema = f"{_FINDS}, cell int, point array<double>, bound double, visits array<int>"
+    return _located(points, tree).repartition(n_tasks, "cell").groupBy("cell").applyInArrow(search, schema)
 
-    home = materialize(
-        _located(points, tree)
-        .repartition(n_tasks, "cell")
-        .groupBy("cell")
-        .applyInArrow(search_at_home, f"{_FINDS}, cell int, point array<double>, visits array<int>")
-    )
-    visitors = home.selectExpr("explode(visits) AS cell", "id AS id", "point AS point")
-    residents = home.select("cell", "id", "point")
-    away = (
-        visitors.repartition(n_tasks, "cell")
-        .groupBy("cell")
-        .cogroup(residents.repartition(n_tasks, "cell").groupBy("cell"))
-        .applyInArrow(search_away, _FINDS)
-    )
-    return home.select(*away.columns).union(away)
+
+def _in_shifts(visitors: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the visitors of a crowded cell into shifts, each of which meets its own copy of the residents."""
+    needed = visitors.groupBy("cell").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_SHIFT}) AS n_shifts"))
+    crowded = Lookup.measured(materialize(needed.filter("n_shifts > 1")))
+
+    def with_shift(side: DataFrame, shift: str) -> DataFrame:
+        return crowded.join(side, ["cell"]).fillna({"n_shifts": 1}).withColumn("shift", F.expr(shift)).drop("n_shifts")
+
+    return with_shift(visitors, "pmod(hash(id), n_shifts)"), with_shift(residents, "explode(sequence(0, n_shifts - 1))")
 
 
 def _learn_cells(points: DataFrame, n_rows: int, rows_per_cell: int, k: int) -> Broadcast:

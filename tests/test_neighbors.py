@@ -54,10 +54,11 @@ def test_the_search_is_exact_across_cells(spark, cloud):
     np.testing.assert_allclose(distances, brute_force.neighbor_distances(points, 5), atol=1e-9)
 
 
-def test_cells_learned_in_several_passes_give_the_same_neighbors(spark, monkeypatch):
+@pytest.mark.parametrize("limit, value", [("MAX_FAN_OUT", 3), ("VISITORS_PER_SHIFT", 25), ("MAX_CELLS", 6)])
+def test_the_measures_for_huge_inputs_give_the_same_neighbors(spark, monkeypatch, limit, value):
     points = CLOUDS["grid with ties"]
     in_one_cell = searched(spark, points)
-    monkeypatch.setattr(neighbors, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(neighbors, limit, value)
     in_many = searched(spark, points, rows_per_cell=60)
     assert sorted(in_many.itertuples(index=False)) == sorted(in_one_cell.itertuples(index=False))
 
