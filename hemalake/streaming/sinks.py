@@ -66,11 +66,15 @@ def for_each_batch(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    defaults = dict(STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged, and each is a store of its own: 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings as it starts, so they can be put back right after.
     with _settings_lock:
-        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_ON_DISK[name])
+            spark.conf.set(name, defaults[name])
         try:
             return writer.option("checkpointLocation", f"{folder}/progress").start()
         finally:
