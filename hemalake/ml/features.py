@@ -120,17 +120,23 @@ def impute_constant(rows: DataFrame, columns: Sequence[str], value: str = UNKNOW
 
 def standardize(model: FeatureModel, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill numeric columns and put them on the training scale. One without a scale becomes null."""
-    return rows.withColumns({name: F.expr(_scaled_column(model, name)) for name in columns})
+    scaled = {feature.column: _scaled_number(feature) for feature in model.numeric}
+    return rows.withColumns({name: F.expr(scaled.get(name, "double(NULL)")) for name in columns})
 
 
 def standardize_out_of_fold(models: Sequence[FeatureModel], rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`standardize` each row with the model of its own fold, which never saw it."""
+    by_fold = [{feature.column: feature for feature in model.numeric} for model in models]
 
-    def by_fold(name: str) -> Column:
-        cases = " ".join(f"WHEN {fold} THEN {_scaled_column(model, name)}" for fold, model in enumerate(models))
-        return F.expr(f"CASE {FOLD} {cases} END")
+    def of_own_fold(name: str, statistic: str) -> str:
+        values = (double_sql(getattr(known[name], statistic)) if name in known else "double(NULL)" for known in by_fold)
+        return f"array({', '.join(values)})[{FOLD}]"
 
-    return rows.withColumns({name: by_fold(name) for name in columns})
+    def scaled(name: str) -> Column:
+        median, mean, scale = (of_own_fold(name, statistic) for statistic in ("median", "mean", "scale"))
+        return F.expr(f"(coalesce({_number(name)}, {median}) - {mean}) / {scale}")
+
+    return rows.withColumns({name: scaled(name) for name in columns})
 
 
 def one_hot(model: FeatureModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -210,10 +216,6 @@ def _scaled_number(feature: NumericFeature) -> str:
     return f"({filled_number(feature)} - {double_sql(feature.mean)}) / {double_sql(feature.scale)}"
 
 
-def _scaled_column(model: FeatureModel, column: str) -> str:
-    return next((_scaled_number(each) for each in model.numeric if each.column == column), "double(NULL)")
-
-
 def _category_position(column: str, categories: Sequence[str]) -> Column:
     """The position of a row's category, from 1; 0 for one that training never saw."""
     return F.array_position(constant_array(categories, "string"), F.expr(filled_text(column))).cast("int")
