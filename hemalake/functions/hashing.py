@@ -31,7 +31,7 @@ def uniform_fraction(key: Column | str, seed: int, purpose: str) -> Column:
 
 
 def row_fingerprint(schema: StructType) -> Column:
-    """The SHA-256 digest of all columns: 32 bytes that stand for the row, whatever its column order."""
+    """The SHA-256 digest of a flat row: 32 bytes that stand for it, whatever its column order."""
     fields = sorted(schema.fields, key=lambda field: field.name)
     return F.expr(f"unhex(sha2(concat_ws('|', {', '.join(map(_unambiguous_text, fields))}), 256))")
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hemalake.functions.hashing import row_fingerprint
 from hemalake.functions.literals import quoted
 from hemalake.functions.text import first_matching_label, inferred_type, normalized_name, to_number
 
@@ -76,11 +78,15 @@ def complete_cases(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.dropna(subset=[quoted(name) for name in columns if name in table.columns])
 
 
-def dedup_rows(table: DataFrame, count_as: str | None = None) -> DataFrame:
+def dedup_rows(table: DataFrame, count_as: str | None = None, then_drop: Collection[str] = ()) -> DataFrame:
     """One row for each group of rows equal in all columns, null equal to null, optionally with its size.
 
-    Copies are merged before the shuffle, so a row cloned a billion times leaves each task once.
+    Copies are merged before the shuffle, so a row cloned a billion times leaves each task once. The columns
+    of ``then_drop`` are compared but not returned, so they cross the shuffle as one SHA-256 digest.
     """
+    if dropped := StructType([field for field in table.schema if field.name in then_drop]):
+        narrow = table.withColumn("_digest", row_fingerprint(dropped)).drop(*dropped.names)
+        return dedup_rows(narrow, count_as).drop("_digest")
     if count_as is None:
         return table.distinct()
     return table.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias(count_as))

@@ -37,7 +37,7 @@ def source_inventory(sources: Iterable[DataFrame], ignored: Collection[str] = ()
 
 def duplicate_counts(sources: Iterable[DataFrame]) -> DataFrame:
     """Rows, different rows and surplus copies of each source."""
-    copies = union_sources(dedup_rows(table, "n_copies").select(SOURCE, "n_copies") for table in sources)
+    copies = union_sources(dedup_rows(table, "n_copies", then_drop=_own_columns(table)) for table in sources)
     return copies.groupBy(SOURCE).agg(
         F.expr("sum(n_copies) AS n_rows"),
         F.expr("count(*) AS n_distinct"),
@@ -145,7 +145,7 @@ def approximate_cardinality(table: DataFrame) -> DataFrame:
     ).selectExpr("inline(arrays_zip(column_name, n_values, approx_distinct))")
 
 
-def _own_columns(table: DataFrame, ignored: Collection[str]) -> list[str]:
+def _own_columns(table: DataFrame, ignored: Collection[str] = ()) -> list[str]:
     return [name for name in table.columns if name != SOURCE and name not in ignored]
 
 

@@ -24,6 +24,7 @@ HARMONIZED_COLUMNS = (
     SOURCE, "sexo", AGE, DIAGNOSIS, "ubigeo", HEMOGLOBIN, "alturaren", "juntos", "qaliwarma", "sis",
     "departamento", "latitud_origen", "longitud_origen",
 )
+_ADMINISTRATIVE = {*stored_names(registry.PRUNED_COLUMNS), registry.RECEIVED_AT} - {*registry.VISITS.place_key}
 
 
 class Source(NamedTuple):
@@ -37,9 +38,13 @@ class Source(NamedTuple):
         name = F.col(SOURCE_FILE) if SOURCE_FILE in self.rows.columns else F.lit(self.layout.table)
         return self._replace(rows=self.rows.withColumn(SOURCE, name))
 
-    def distinct(self) -> Source:
-        """Without cloned records. The same record in two regional files is no clone."""
-        return self._replace(rows=cleaning.dedup_rows(self.rows))
+    def distinct(self, count_as: str | None = None) -> Source:
+        """Without cloned records. The same record in two regional files is no clone.
+
+        Visits lose their administrative columns here, which more than halves the shuffle.
+        """
+        unneeded = _ADMINISTRATIVE if self.layout is registry.VISITS else ()
+        return self._replace(rows=cleaning.dedup_rows(self.rows, count_as, then_drop=unneeded))
 
 
 def harmonize(source: Source) -> DataFrame:
@@ -93,13 +98,9 @@ def judged_records(source: Source) -> DataFrame:
 
 def filter_retention(sources: Iterable[Source]) -> DataFrame:
     """How many records of each source are left after each cleaning step."""
-
-    def verdicts(source: Source) -> DataFrame:
-        counted = source._replace(rows=cleaning.dedup_rows(source.rows, "n_copies"))
-        return judged_records(counted.tagged()).select(SOURCE, "n_copies", "reason")
-
+    verdicts = (judged_records(source.distinct("n_copies").tagged()) for source in sources)
     return (
-        union_sources(map(verdicts, sources))
+        union_common(verdicts, [SOURCE, "n_copies", "reason"])
         .groupBy(SOURCE, "reason")
         .agg(F.sum("n_copies").alias("n_copies"), F.count("*").alias("n"))
         .groupBy(SOURCE)

@@ -76,6 +76,13 @@ def test_copies_count_only_within_a_file(spark):
     assert rows_of(cleaning.dedup_rows(table, "n")) == [("a", None, 2), ("b", None, 1)]
 
 
+def test_columns_that_are_dropped_afterwards_still_tell_rows_apart(spark):
+    rows = [(1, "a", None), (1, "a", None), (1, None, "a"), (1, "a", ""), (2, "a", None)]
+    table = spark.createDataFrame(rows, "kept int, `first.note` string, second string")
+    distinct = cleaning.dedup_rows(table, "n", then_drop=["first.note", "second", "absent"])
+    assert rows_of(distinct) == [(1, 1), (1, 1), (1, 2), (2, 1)]
+
+
 def test_types_come_from_all_values(spark):
     names = ["whole", "gap", "decimal", "word", "empty", "too.big"]
     rows = [(" 007", "1", "1", "1", None, "1"), ("-2", None, "2.5", "12d", None, "9223372036854775808")]
