@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from hemalake.jobs.inputs import read_split_datasets
 from hemalake.ml.pipelines import predict_labels
 from hemalake.ml.trees import feature_importances, top_importances
+from hemalake.operators.columns import LeakageError
 from hemalake.operators.metrics import OUTCOMES, classification_report, outcome_counts, with_measures
 from hemalake.operators.roc import roc_auc, roc_curve
-from hemalake.operators.sampling import side_of
-from hemalake.registry import LABEL, LOGISTIC_MODEL, TREE_MODEL
+from hemalake.operators.sampling import membership_digest, side_of
+from hemalake.registry import LABEL, LOGISTIC_MODEL, ROW_ID, TREE_MODEL
 from hemalake.runtime import map_concurrently, materialize, run_concurrently
-from hemalake.sources.stores import KeyedTables, ModelNotFoundError, ModelStore
+from hemalake.sources.stores import KeyedTables, ModelNotFoundError, ModelStore, model_key
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,8 @@ def evaluate_job(
 ) -> DataFrame:
     """Evaluate the models of each dataset (name to path). A missing model is reported and skipped.
 
-    The job shares only files with training: it derives the same holdout from the dataset again.
+    The job shares only files with training: it derives the same split from the dataset again, and stops
+    if the training side is not the one that a model learned from.
     """
     models, reports = ModelStore(spark, model_dir), KeyedTables(spark, report_dir)
     splits = read_split_datasets(spark, datasets)
@@ -62,7 +64,10 @@ def evaluate_job(
         except ModelNotFoundError as problem:
             log.error("Skipping a model: %s", problem)
             return False
-        _report(reports, key, model, side_of(splits[key[0]], "test"))
+        split = splits[key[0]]
+        if models.trained_on(*key) != membership_digest(side_of(split, "train"), ROW_ID):
+            raise LeakageError(f"{model_key(*key)} was not trained on this dataset's training side. Train it again.")
+        _report(reports, key, model, side_of(split, "test"))
         return True
 
     keys = [(dataset, model_name) for dataset in splits for model_name in model_names]

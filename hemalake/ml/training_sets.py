@@ -1,9 +1,12 @@
-"""What a classifier learns from: prepared rows, with their classes balanced in one of three ways."""
+"""What a classifier learns from: prepared rows, left as they are, oversampled or weighted by class.
+
+The rows need a unique ``row_id`` and a 0/1 ``target``.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +15,7 @@ from hemalake.functions.literals import double_sql
 from hemalake.ml.features import FEATURES, FeatureModel, assemble_features, vectorized
 from hemalake.ml.oversampling import APPROXIMATE, smote
 from hemalake.operators.sampling import class_sizes
-from hemalake.registry import LABEL
+from hemalake.registry import LABEL, ROW_ID
 
 WEIGHT = "weight"
 # A fit makes dozens of passes. Tasks with fewer feature values than the first bound spend their time on
@@ -27,19 +30,30 @@ def tasks_per_pass(spark: SparkSession, features: FeatureModel, n_rows: int) ->
 
 
 class TrainingSet:
-    """Labeled, weighted feature vectors, cached for as long as the ``with`` block lasts."""
-
-    def __init__(self, features: FeatureModel, assembled: DataFrame, n_rows: int, weight: str = "1.0D"):
+    """Labeled, weighted feature vectors, cached for as long as the ``with`` block lasts.
+
+    Rows are placed and ordered by their ``ids``. MLlib pairs rows with tree nodes and bootstrap weights by
+    position, so a partition that is rebuilt after the loss of an executor has to come back the same.
+    """
+
+    def __init__(
+        self,
+        features: FeatureModel,
+        assembled: DataFrame,
+        n_rows: int,
+        weight: str = "1.0D",
+        ids: Sequence[str] = (ROW_ID,),
+    ):
         rows = (
-            assembled.selectExpr(LABEL, FEATURES, f"{weight} AS {WEIGHT}")
-            .repartition(tasks_per_pass(assembled.sparkSession, features, n_rows))
+            assembled.selectExpr(*ids, LABEL, FEATURES, f"{weight} AS {WEIGHT}")
+            .repartition(tasks_per_pass(assembled.sparkSession, features, n_rows), *ids)
+            .sortWithinPartitions(*ids)
             .transform(vectorized)
             .withMetadata(FEATURES, {"ml_attr": {"num_attrs": len(features.slots) + 1}})
         )
         # The assembler stores a vector sparsely where that is smaller, which halves the time of a pass.
         packed = VectorAssembler(inputCols=[FEATURES], outputCol="packed").transform(rows)
         self.features = features
-        self.n_rows = n_rows
         self.rows = packed.selectExpr(LABEL, f"packed AS {FEATURES}", WEIGHT)
 
     def __enter__(self) -> TrainingSet:
@@ -61,7 +75,7 @@ def unbalanced(features: FeatureModel, rows: DataFrame) -> TrainingSet:
 def oversampled(features: FeatureModel, rows: DataFrame) -> TrainingSet:
     """The rows, and synthetic minority rows that make the classes equally large."""
     result = smote(assemble_features(features, rows), slack=APPROXIMATE)
-    return TrainingSet(features, result.balanced, result.n_rows)
+    return TrainingSet(features, result.balanced, result.n_rows, ids=(ROW_ID, "synthetic_no"))
 
 
 def class_weighted(features: FeatureModel, rows: DataFrame) -> TrainingSet:

@@ -20,7 +20,7 @@ class MissingColumnsError(ValueError):
 
 
 class LeakageError(ValueError):
-    """A column that gives the label away was about to reach a model."""
+    """A model was about to be trained or judged on data that gives the label away."""
 
 
 class FeatureRoles(NamedTuple):

@@ -133,11 +133,13 @@ def approximate_quartiles(sources: Iterable[DataFrame], rank_error: float = 0.00
 def approximate_cardinality(table: DataFrame) -> DataFrame:
     """The number of values, and about how many differ, in each text column of one table.
 
-    The HyperLogLog sketches have 2^15 registers, for a standard error of 0.6%. They skip empty text,
-    so every value gets a one-character prefix.
+    The HyperLogLog sketches have 2^15 registers, for a standard error of 0.6%.
     """
     names = [name for name, kind in table.dtypes if kind == "string"]
-    estimates = _per_column("hll_sketch_estimate(hll_sketch_agg(concat('.', {}), 15))", names)
+    # A sketch skips empty text, hence the prefix. Until it has been merged, if only with itself, its
+    # estimate depends on the order of the rows.
+    sketch = "hll_sketch_agg(concat('.', {0}), 15)"
+    estimates = _per_column(f"hll_sketch_estimate(hll_union({sketch}, {sketch}))", names)
     return table.agg(
         constant_array(names, "string").alias("column_name"),
         F.expr(f"{_per_column('count({})', names)} AS n_values"),

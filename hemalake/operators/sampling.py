@@ -108,6 +108,12 @@ def side_of(split: DataFrame, side: str) -> DataFrame:
     return split.filter(F.col(SPLIT_SIDE) == side).drop(SPLIT_SIDE)
 
 
+def membership_digest(rows: DataFrame, row_id: str) -> str:
+    """A short text that differs between two sets of row ids, whatever their order."""
+    n_rows, mixed = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(row_id))).first()
+    return f"{n_rows}:{mixed}"
+
+
 def stratified_folds(rows: DataFrame, label: str, row_id: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold``, from 0 to ``k - 1``. Within a class, fold sizes differ by at most one."""
     order = ShuffledClasses(rows, label, row_id, seed, "folds")

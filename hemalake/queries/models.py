@@ -187,5 +187,5 @@ def _class_weighted_scores(spark: SparkSession, data_dir: str, classifier: Class
 
 def _search_and_refit(spark: SparkSession, data_dir: str, dataset: str, grid: tuple[Classifier, ...]) -> DataFrame:
     search = tuning.grid_search(_cohort(spark, data_dir, dataset), grid)
-    train.save_models(spark, new_scratch_folder(spark, "models"), dataset, tuning.refit_best(search))
+    train.save_models(search.rows, tuning.refit_best(search), new_scratch_folder(spark, "models"), dataset)
     return search.table()

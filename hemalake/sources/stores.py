@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hemalake.runtime import map_concurrently
 from hemalake.sources.folders import Folder, KeyedFolders, VersionedFolder, glob_escaped
 
+_TRAINED_ON = "_trained_on"
+
 
 class ModelNotFoundError(FileNotFoundError):
     """No model is saved under a key."""
@@ -81,9 +83,14 @@ class ModelStore:
         self._spark = spark
         self._root = root
 
-    def save(self, dataset: str, model_name: str, model: PipelineModel) -> None:
+    def save(self, dataset: str, model_name: str, model: PipelineModel, trained_on: str = "") -> None:
+        """Replace the model of this key. ``trained_on`` is a note that identifies its training rows."""
         with self._folder(dataset, model_name).publishing() as version:
             model.save(version)
+            Folder(self._spark, version).write_text(_TRAINED_ON, trained_on)
+
+    def trained_on(self, dataset: str, model_name: str) -> str:
+        return Folder(self._spark, self.current_version(dataset, model_name)).read_text(_TRAINED_ON)
 
     def current_version(self, dataset: str, model_name: str) -> str:
         """The path of the latest model, which ``PipelineModel.load`` reads."""

@@ -17,7 +17,7 @@ from hemalake.operators.columns import LeakageError, MissingColumnsError
 from hemalake.operators.sampling import side_of
 from hemalake.queries import models
 from hemalake.queries.datasets_sql import GLOBAL_DATASET, REGIONAL_DATASET
-from hemalake.sources.csv_files import CsvSource, read_csv_sink
+from hemalake.sources.csv_files import CsvSource, csv_sink, read_csv_sink
 from hemalake.sources.deliveries import Deliveries
 from hemalake.sources.inbox import read_inbox
 from hemalake.sources.stores import KeyedTables, ModelNotFoundError, ModelStore, read_published
@@ -196,6 +196,10 @@ def test_the_whole_run_goes_on_after_a_stop(spark, awkward_dir, awkward_sql, tmp
     assert reports.read("roc_curve").filter("point_no = 0").count() == 4
     assert rows_of(reports.read("top_importances").groupBy("model_name").count()) == [("ArbolDecision", 30)]
 
+    csv_sink(read_csv_sink(spark, datasets["Masivo"]).filter("edadmeses > 6"), datasets["Masivo"])
+    with pytest.raises(LeakageError, match="Masivo_ArbolDecision"):
+        evaluate_job(spark, {"Masivo": datasets["Masivo"]}, f"{tmp_path}/models", f"{tmp_path}/new", ["ArbolDecision"])
+
 
 def test_leaking_columns_inflate_every_model(spark, small_dir):
     lines = {(line.variant, line.model_name): line for line in models.leakage_stress_test(spark, small_dir).collect()}

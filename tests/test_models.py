@@ -9,8 +9,9 @@ import pytest
 from hemalake.jobs.inputs import split_dataset
 from hemalake.ml import tuning
 from hemalake.ml.classifiers import Logistic, Tree
+from hemalake.ml.features import FeaturePreparation
 from hemalake.ml.pipelines import BalancedPipeline, predict_scores
-from hemalake.ml.training_sets import unbalanced
+from hemalake.ml.training_sets import oversampled, unbalanced
 from hemalake.operators.sampling import side_of
 from hemalake.queries import models, streams
 from hemalake.registry import COHORT_TABLES
@@ -79,7 +80,9 @@ def test_class_weighted_weights_minimize_the_weighted_objective(spark, awkward_d
 
 
 def test_the_penalty_holds_separable_classes_to_finite_weights(spark):
-    rows = spark.range(3000).selectExpr("int(id < 400) AS target", "if(id = 9, -1e6, id) AS x", "string(id < 400) AS s")
+    rows = spark.range(3000).selectExpr(
+        "id AS row_id", "int(id < 400) AS target", "if(id = 9, -1e6, id) AS x", "string(id < 400) AS s"
+    )
     fitted = BalancedPipeline(Logistic(10.0, tolerance=1e-5), unbalanced).fit(rows).stages[-1]
     frame = rows.toPandas()
     expected = brute_force.logistic_fit(brute_force.prepared(frame).to_numpy(), frame.target.to_numpy(), 10.0)
@@ -107,7 +110,7 @@ def test_tree_nodes_count_exactly_the_rows_that_reach_them(spark, medium_dir):
 
 
 def test_a_gini_tree_keeps_leaves_that_differ_only_in_probability(spark):
-    rows = spark.range(200).selectExpr("int(id < 100) AS x", "int(id % 10 < if(id < 100, 4, 1)) AS target")
+    rows = spark.range(200).selectExpr("id AS row_id", "int(id < 100) AS x", "int(id % 10 < 1 + 3 * x) AS target")
     model = BalancedPipeline(Tree("gini", 3), unbalanced).fit(rows)
     assert dict(predict_scores(model, rows).select("x", "score").distinct().collect()) == {0: 0.1, 1: 0.4}
 
@@ -154,6 +157,13 @@ def test_class_weighted_ensembles_score_the_holdout_well(spark, medium_dir, regi
     assert_scores_the_holdout_well(query(spark, medium_dir).toPandas(), regional)
 
 
+def test_a_training_set_has_the_same_layout_however_its_rows_arrive(spark, small_dir):
+    cohort = read_table(spark, small_dir, "global_cohort")
+    features = FeaturePreparation().fit(cohort)
+    first, second = (oversampled(features, rows).rows.collect() for rows in (cohort, cohort.repartition(5, "altitude")))
+    assert first == second
+
+
 def test_held_out_features_do_not_move_the_model(spark, small_dir):
     split = split_dataset(read_table(spark, small_dir, "global_cohort"))
     spoiled = split.selectExpr(
