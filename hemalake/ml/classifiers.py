@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
@@ -20,8 +19,6 @@ from hemalake.ml.training_sets import WEIGHT, TrainingSet
 from hemalake.registry import LABEL, LOGISTIC_MODEL, SEED, TREE_MODEL
 from hemalake.runtime import map_concurrently
 
-log = logging.getLogger(__name__)
-
 MAX_NEWTON_STEPS = 50
 # MLlib grows no tree deeper than this, so it stands for "no limit".
 DEEPEST_TREE = 30
@@ -53,10 +50,16 @@ class Logistic:
     def fit(self, training: TrainingSet) -> Model:
         # The solver's own penalty is nil, but not exactly 0, of which it would warn on every pass.
         solver = GeneralizedLinearRegression(family="binomial", fitIntercept=False, regParam=1e-300, **_COLUMNS)
-        solver.setParams(maxIter=MAX_NEWTON_STEPS, tol=self.tolerance)
-        model = solver.fit(training.rows.unionByName(self._prior_records(training)))
+        # Only the penalty tells a block of indicators from the intercept, so with billions of rows the rounding
+        # of the sums keeps trading a little between them. That changes no score and must not hold up the fit.
+        rounding = 1e-15 * self.c * training.n_rows
+        solver.setParams(maxIter=MAX_NEWTON_STEPS, tol=max(self.tolerance, rounding))
+        rows = training.rows.unionByName(self._prior_records(training))
+        # Large weights make the solver start far out, from where it diverges. Shrinking them all alike moves
+        # the start to zero and leaves the minimum where it is.
+        model = solver.fit(rows.withColumn(WEIGHT, F.expr(f"{WEIGHT} * 1e-6")))
         if model.summary.numIterations >= MAX_NEWTON_STEPS:
-            log.warning("The logistic regression with c = %s has not converged. Is one class absent?", self.c)
+            raise RuntimeError(f"The logistic regression with c = {self.c} has not converged. Is one class absent?")
         return model
 
     def _prior_records(self, training: TrainingSet) -> DataFrame:

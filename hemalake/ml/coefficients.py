@@ -12,8 +12,8 @@ from hemalake.ml.training_sets import WEIGHT, TrainingSet
 from hemalake.registry import LABEL
 from hemalake.runtime import literal_table
 
-# Reported weights are fitted until a step moves none of them by more than this.
-CONVERGED = 1e-5
+# Reported weights are fitted until a step moves none of them by more than this. Its square is what then remains.
+CONVERGED = 1e-4
 
 
 def coefficient_table(training: TrainingSet, strengths: Sequence[float]) -> DataFrame:

@@ -11,7 +11,7 @@ from hemalake.ml import tuning
 from hemalake.ml.classifiers import Logistic, Tree
 from hemalake.ml.features import FeaturePreparation
 from hemalake.ml.pipelines import BalancedPipeline, predict_scores
-from hemalake.ml.training_sets import oversampled, unbalanced
+from hemalake.ml.training_sets import class_weighted, oversampled, unbalanced
 from hemalake.operators.sampling import side_of
 from hemalake.queries import models, streams
 from hemalake.registry import COHORT_TABLES
@@ -89,6 +89,19 @@ def test_the_penalty_holds_separable_classes_to_finite_weights(spark):
     np.testing.assert_allclose(fitted.coefficients.toArray(), expected, atol=1e-5)
 
 
+def test_the_fit_converges_under_huge_class_weights(spark):
+    rows = spark.range(6000).selectExpr(
+        "id AS row_id", "int(id % 750 = 0) AS target", "hash(id) / 1e9 AS x", "string(id % 7) AS s"
+    )
+    fitted = BalancedPipeline(Logistic(tolerance=1e-5), class_weighted).fit(rows).stages[-1]
+    frame = rows.toPandas()
+    target = frame.target.to_numpy()
+    expected = brute_force.logistic_fit(
+        brute_force.prepared(frame).to_numpy(), target, row_weights=brute_force.class_weights(target)
+    )
+    np.testing.assert_allclose(fitted.coefficients.toArray(), expected, atol=1e-5)
+
+
 def test_tree_nodes_count_exactly_the_rows_that_reach_them(spark, medium_dir):
     cohort = read_pandas(medium_dir, "global_cohort")
     features, target = brute_force.prepared(cohort, scaled=False), cohort.target.to_numpy()
