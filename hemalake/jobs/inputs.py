@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hemalake.operators.columns import MissingColumnsError, require_columns
 from hemalake.operators.sampling import stratified_split, with_content_ids
+from hemalake.operators.unions import union_sources
 from hemalake.plans.districts import DistrictRegister
 from hemalake.plans.records import Source
 from hemalake.registry import (
@@ -74,12 +76,16 @@ class RegistryFiles:
         return {file.name: partial(read, layout, file) for layout, file in self._records}
 
     def sources(self, spark: SparkSession) -> list[Source]:
-        """Stops, naming them, if files or required columns are absent."""
+        """Stops, naming them, if files or required columns are absent.
+
+        Regional files with the same columns and types are stacked, so that they share one shuffle.
+        """
         tables = multi_source_scan(spark, [file for _, file in self._records], SOURCE_FILE)
-        return [
-            Source(layout, require_columns(_lower_cased(rows), stored_names(layout.required), file.name))
-            for (layout, file), rows in zip(self._records, tables)
-        ]
+        alike = defaultdict(list)
+        for (layout, file), table in zip(self._records, tables):
+            rows = require_columns(_lower_cased(table), stored_names(layout.required), file.name)
+            alike[layout, frozenset(rows.dtypes)].append(rows)
+        return [Source(layout, union_sources(group)) for (layout, _), group in alike.items()]
 
     def register(self, spark: SparkSession) -> DistrictRegister:
         return DistrictRegister(_lower_cased(multi_source_scan(spark, [self.districts], SOURCE_FILE)[0]))

@@ -67,7 +67,7 @@ def stored_names(names: Iterable[str]) -> tuple[str, ...]:
     return tuple(name.lower() for name in names)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """What one of the three kinds of source looks like. Names are spelled as in its files."""
 
