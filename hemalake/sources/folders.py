@@ -17,6 +17,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from hemalake.runtime import new_scratch_folder
+
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -115,6 +117,16 @@ class KeyedFolders(Folder):
         return list({_parent(version): version for version in versions}.values())
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder. What the block writes there is removed when it ends."""
+    folder = Folder(spark, new_scratch_folder(spark, purpose))
+    try:
+        yield folder.path
+    finally:
+        folder._files.delete(folder._new_path(folder.path), True)
+
+
 def version_number(version: str) -> int:
     return int(re.search(r"/v([0-9]+)-[^/]*$", version)[1])
 
