@@ -5,7 +5,7 @@ The lists of a batch are held as one flat array and the count of items in each l
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,6 +65,10 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.as_buffer(), np.uint8), lengths
 
 
+def code_points(texts: Iterable[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one mix of unsigned 64-bit integers."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -108,9 +112,8 @@ class Words:
         return cls._encoded(words.filter(filled), counts_where(filled, lists.value_lengths().to_numpy()))
 
     @classmethod
-    def matching(cls, texts: pa.Array, pattern: re.Pattern) -> Words:
-        """The matches of a pattern, as they are written."""
-        lists = pa.array(map(pattern.findall, texts.to_pylist()), pa.list_(pa.string()))
+    def of(cls, words_by_text: Iterable[list[str]]) -> Words:
+        lists = pa.array(words_by_text, pa.list_(pa.string()))
         return cls._encoded(lists.flatten(), lists.value_lengths().to_numpy().astype(np.int64))
 
     @classmethod
