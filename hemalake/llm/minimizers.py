@@ -15,11 +15,12 @@ STRIDE = 2**15
 
 
 def segments(data: np.ndarray, lengths: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, ...]:
-    """The text, anchor, start and size of each segment. Every window of every text lies in exactly one.
+    """The text, anchor, start and size of each segment, and whether it may hold a window twice.
 
-    A window chooses its anchor among ``choices`` substrings, and a segment holds at most that many windows.
+    Every window of every text lies in exactly one segment. It chooses its anchor among ``choices`` substrings,
+    and a segment holds at most that many windows.
     """
-    changes, anchors = _anchor_changes(data, window, choices)
+    changes, anchors, echoes = _anchor_changes(data, window, choices)
     bounds = offsets_of(lengths)
     limits = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     cuts = np.sort(np.concatenate([changes, bounds, limits]))
@@ -30,19 +31,23 @@ def segments(data: np.ndarray, lengths: np.ndarray, window: int, choices: int) -
     starts = cuts[runs] + choices * ranks_of(n_segments)
     sizes = np.minimum(cuts[runs + 1] - starts, choices) + window - 1
     anchors = anchors[np.searchsorted(changes, starts, side="right") - 1]
-    return texts[runs], anchors.view(np.int64), starts - bounds[texts[runs]], sizes
+    is_periodic = np.searchsorted(echoes, starts + sizes - window) > np.searchsorted(echoes, starts)
+    return texts[runs], anchors.view(np.int64), starts - bounds[texts[runs]], sizes, is_periodic
 
 
-def _anchor_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor differs from that of the one before, and their anchors."""
-    changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+def _anchor_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, ...]:
+    """The windows whose anchor differs from that of the one before, their anchors, and the echoes.
+
+    An echo is a window that starts with its anchor and still passes it on to the next, as in periodic text.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
     for first in range(0, len(data) - window + 1, STRIDE):
-        minima, covered = window_hashes(data[first : first + STRIDE + window - 1], window - choices + 1), 1
+        hashes = window_hashes(data[first : first + STRIDE + window], window - choices + 1)
+        minima, covered = hashes, 1
         while covered < choices:
             step = min(covered, choices - covered)
             minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
         changed = np.flatnonzero(run_starts(minima))
-        changes.append(first + changed)
-        anchors.append(minima[changed])
-    changes, anchors = np.concatenate(changes), np.concatenate(anchors)
-    return changes[run_starts(anchors)], anchors[run_starts(anchors)]
+        found.append((first + changed, minima[changed], first + np.flatnonzero(hashes[: len(minima) - 1] == minima[1:])))
+    changes, anchors, echoes = map(np.concatenate, zip(*found, strict=True))
+    return changes[run_starts(anchors)], anchors[run_starts(anchors)], echoes

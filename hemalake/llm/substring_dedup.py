@@ -2,7 +2,7 @@
 
 1. Texts are cut into segments such that all copies of a window lie in segments with the same anchor.
 2. An anchor that occurs once has no repeat. Only the segments of the others are read, and equal ones merged.
-3. They are shuffled by anchor into suffix arrays of a few megabytes. Adjacent suffixes with a long enough
+3. They are shuffled by anchor into suffix arrays of one batch each. Adjacent suffixes with a long enough
    common prefix are the repeats.
 4. Where too many segments share an anchor, as at the edges of a common passage, they go through the same steps
    with longer anchors. At the last, the anchor is the window itself, and merging leaves one segment each.
@@ -72,15 +72,17 @@ def _suspected_segments(pieces: DataFrame, window: int, choices: int) -> DataFra
     """The segments whose anchor occurs again. Anchors are counted before any of the bytes are moved."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        rows, anchors, starts, sizes = minimizers.segments(*flat_bytes(batch["bytes"]), window, choices)
-        yield batch["piece"].take(rows), batch["copies"].take(rows), anchors, starts.astype(np.int32), sizes.astype(np.int32)
+        rows, anchors, starts, sizes, is_periodic = minimizers.segments(*flat_bytes(batch["bytes"]), window, choices)
+        occurrences = batch["copies"].to_numpy()[rows] + is_periodic
+        yield batch["piece"].take(rows), occurrences, anchors, starts.astype(np.int32), sizes.astype(np.int32)
 
     def excerpts(text: Column) -> Column:
         return F.transform("cuts", lambda at: at.withField("bytes", F.substring(text, at["start"] + 1, at["size"])))
 
-    schema = f"piece {pieces.schema['piece'].dataType.simpleString()}, copies bigint, anchor bigint, start int, size int"
+    key_type = pieces.schema["piece"].dataType.simpleString()
+    schema = f"piece {key_type}, occurrences bigint, anchor bigint, start int, size int"
     with staged(map_batches(pieces, cut, schema)) as cuts:
-        repeated = cuts.groupBy("anchor").agg(F.sum("copies").alias("n_segments")).where("n_segments > 1")
+        repeated = cuts.groupBy("anchor").agg(F.sum("occurrences").alias("in_all")).where("in_all > 1")
         listed = F.collect_set(F.struct("anchor", "start", "size")).alias("cuts")
         wanted = settle(cuts.join(repeated, "anchor", "semi").groupBy("piece").agg(listed))
     segments = pieces.join(broadcast_if_small(wanted), "piece").select("piece", "copies", F.inline(let(F.col("bytes"), excerpts)))
