@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from hemalake.operators.lookup import Lookup
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**18
 
 
 def text_or_empty() -> Column:
@@ -36,7 +37,12 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` over batches of bounded size."""
     _bound_batches(table.sparkSession)
-    return table.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
+        return function(batches)
+
+    return table.mapInArrow(run, schema)
 
 
 def map_batches(
@@ -66,6 +72,7 @@ def batch_function(
     fields = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _reuse_freed_memory()
         function = start_task()
         for batch in batches:
             yield pa.record_batch(list(function(batch)), schema=fields).to_struct_array()
@@ -104,6 +111,11 @@ def unused_name(table: DataFrame) -> str:
     return next(name for number in itertools.count() if (name := f"_held_{number}") not in taken)
 
 
+def _reuse_freed_memory() -> None:
+    """Once it has freed a large block, the C allocator keeps that much, and batches stop faulting their pages in anew."""
+    np.empty(31 * 2**20, np.uint8)
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """A task holds dozens of bytes per byte of its batch, so batches are small unless the session says otherwise."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:

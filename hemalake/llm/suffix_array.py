@@ -11,7 +11,8 @@ import numpy as np
 
 from hemalake.llm.arrays import offsets_of, ranges, run_starts
 
-_BYTE_WEIGHTS = np.uint64(256) ** np.arange(8, dtype=np.uint64)
+# Most suffixes part within a few bytes. Those that do not are compared in long strides.
+FIRST_STRIDE, LATER_STRIDE = 16, 128
 
 
 class SuffixArray:
@@ -19,22 +20,23 @@ class SuffixArray:
 
     def __init__(self, text: np.ndarray, depth: int):
         self.text, self.depth = text, depth
-        padded = np.concatenate([text, np.zeros(2 * depth + 16, np.uint8)])
+        padded = np.concatenate([text, np.zeros(2 * depth + LATER_STRIDE + 8, np.uint8)])
+        self._padded = padded
         self._next_eight = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,)).astype(np.uint64)
         self.order = self._induced(self._sorted_directly(self._smaller_than_successors()))
 
     def common_prefixes(self, suffixes: np.ndarray, others: np.ndarray) -> np.ndarray:
         """How many bytes, up to the depth, each suffix has in common with its counterpart."""
-        lengths = np.full(len(suffixes), self.depth)
-        open_pairs = np.arange(len(suffixes))
-        for compared in range(0, self.depth, 8):
-            if not len(open_pairs):
-                break
-            ahead = self._next_eight[compared:]
-            differences = ahead[suffixes] ^ ahead[others]
-            parted, equal = np.flatnonzero(differences), differences == 0
-            lengths[open_pairs[parted]] = compared + 8 - np.searchsorted(_BYTE_WEIGHTS, differences[parted], "right")
-            open_pairs, suffixes, others = open_pairs[equal], suffixes[equal], others[equal]
+        lengths = np.zeros(len(suffixes), np.int64)
+        open_pairs, compared, stride = np.arange(len(suffixes)), 0, FIRST_STRIDE
+        while len(open_pairs) and compared < self.depth:
+            ahead = np.ndarray(len(self._padded) - compared - stride, f"V{stride}", self._padded, compared, (1,))
+            ours, theirs = (ahead[starts[open_pairs]].view(np.uint8).reshape(-1, stride) for starts in (suffixes, others))
+            differs = ours != theirs
+            first = differs.argmax(axis=1)
+            parted = (first > 0) | differs[:, 0]
+            lengths[open_pairs] = compared + np.where(parted, first, stride)
+            open_pairs, compared, stride = open_pairs[~parted], compared + stride, LATER_STRIDE
         return np.minimum(lengths, self.depth)
 
     def _smaller_than_successors(self) -> np.ndarray:
