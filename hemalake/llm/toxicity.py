@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hemalake.llm.arrays import HASH_BASE, as_lists, code_points, offsets_of, run_starts, sums_of, window_hashes
-from hemalake.llm.documents import batch_function, map_batches, map_partitions, text_or_empty, with_fields
+from hemalake.llm.arrays import as_lists, code_points, offsets_of, owners_of, run_starts, sums_of
+from hemalake.llm.documents import batch_function, map_partitions, text_or_empty, with_fields
 from hemalake.llm.staging import settle
 
 NGRAM_SIZES = (4, 5, 6)
 BUCKET_BITS = 22
 # Characters read as a space, so that a word has the same n-grams wherever in a sentence it stands.
-WORD_BREAKS = '\t\n\r.,;:!?"()'
+WORD_BREAKS = b'\t\n\r.,;:!?"()'
+HASH_FACTOR = np.uint32(0x9E3779B1)
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 
@@ -100,16 +101,16 @@ def _telling_ngrams(rows: DataFrame, max_features: int, smoothing: float) -> tup
     """The buckets with the most evidence, and their log-count ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts_with = np.zeros((2, 2**BUCKET_BITS), np.int64)
+        texts_with = np.zeros((2, 2**BUCKET_BITS), np.int32)
         for batch in batches:
             for label in (0, 1):
                 buckets, _ = _features(batch["text"].filter(pc.equal(batch["label"], label)))
-                np.add.at(texts_with[label], buckets, 1)
+                np.add.at(texts_with[label], buckets, np.int32(1))
         seen = np.flatnonzero(texts_with.any(axis=0))
         counts = pa.table({"bucket": seen, "clean": texts_with[0, seen], "toxic": texts_with[1, seen]})
         yield from counts.to_batches(2**16)
 
-    partial = map_partitions(rows, count, "bucket bigint, clean bigint, toxic bigint")
+    partial = map_partitions(rows, count, "bucket bigint, clean int, toxic int")
     counts = settle(partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not all_clean or not all_toxic:
@@ -127,17 +128,19 @@ def _telling_ngrams(rows: DataFrame, max_features: int, smoothing: float) -> tup
 
 
 def _feature_vectors(rows: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    def vectorize(batch: pa.RecordBatch) -> Iterator[tuple]:
-        features, counts = _features(batch["text"], _slot_table(buckets))
-        sparse_vector = {
-            "type": np.zeros(len(batch), np.int8),
-            "size": np.full(len(batch), len(buckets), np.int32),
-            "indices": as_lists(features.astype(np.int32), counts),
-            "values": as_lists(ratios[features], counts),
-        }
-        yield batch["label"], pa.record_batch(sparse_vector).to_struct_array()
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = _slot_table(buckets)
+        for batch in batches:
+            features, counts = _features(batch["text"], slots)
+            sparse_vector = {
+                "type": np.zeros(len(batch), np.int8),
+                "size": np.full(len(batch), len(buckets), np.int32),
+                "indices": as_lists(features.astype(np.int32), counts),
+                "values": as_lists(ratios[features], counts),
+            }
+            yield pa.record_batch({"label": batch["label"], "features": pa.record_batch(sparse_vector).to_struct_array()})
 
-    return map_batches(rows, vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
+    return map_partitions(rows, vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
 
 
 def _slot_table(buckets: np.ndarray) -> np.ndarray:
@@ -149,17 +152,19 @@ def _slot_table(buckets: np.ndarray) -> np.ndarray:
 
 def _features(texts: pa.Array, slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct n-gram buckets of each text, or their slots, and how many each text has."""
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
-    characters = code_points(padded.to_pylist())
-    characters = np.where(np.isin(characters, code_points([WORD_BREAKS])), np.uint32(ord(" ")), characters)
-    ends = offsets_of(pc.utf8_length(padded).to_numpy())[1:]
-    pairs = []
-    for size in NGRAM_SIZES:
-        buckets = (window_hashes(characters, size) * np.uint64(HASH_BASE) >> (64 - BUCKET_BITS)).view(np.int64)
-        features = buckets if slots is None else slots[buckets]
-        starts = np.flatnonzero(features >= 0)
-        owners = np.searchsorted(ends, starts, side="right")
-        pairs.append((owners << BUCKET_BITS | features[starts])[starts + size <= ends[owners]])
+    spaces = bytes.maketrans(WORD_BREAKS, b" " * len(WORD_BREAKS))
+    padded = [f" {text.lower()} ".encode().translate(spaces).decode() for text in texts.to_pylist()]
+    lengths, characters = np.array(list(map(len, padded)), np.int64), code_points(padded)
+    owners, ends = owners_of(lengths) << BUCKET_BITS, offsets_of(lengths)[1:]
+    hashes, fits, pairs = characters * HASH_FACTOR, np.ones(len(characters), bool), []
+    for size in range(2, max(NGRAM_SIZES) + 1):
+        hashes = (hashes[:-1] + characters[size - 1 :]) * HASH_FACTOR
+        fits[np.maximum(ends - size + 1, 0)] = False
+        if size in NGRAM_SIZES:
+            buckets = (hashes >> (32 - BUCKET_BITS)).view(np.int32)
+            features = buckets if slots is None else slots.take(buckets)
+            starts = np.flatnonzero(fits[: len(features)] & (features >= 0))
+            pairs.append(owners[starts] | features[starts])
     pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[run_starts(pairs)]
     return pairs & (2**BUCKET_BITS - 1), np.bincount(pairs >> BUCKET_BITS, minlength=len(texts))
