@@ -5,7 +5,9 @@ The lists of a batch are held as one flat array and the count of items in each l
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import itertools
+import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 HASH_BASE = 0x9E3779B97F4A7C15
+REMEMBERED_WORDS = 2**18
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
@@ -95,6 +98,20 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def remembering(work_out: Callable[[list[str]], Iterable[tuple[str, object]]]) -> Callable[[list[str]], list]:
+    """Map lists of words to results, working out each new word once. The first words met, mostly common ones, are kept."""
+    known: dict[str, object] = {}
+
+    def results_of(words: list[str]) -> list:
+        known.update(work_out(list(dict.fromkeys(itertools.filterfalse(known.__contains__, words)))))
+        results = list(map(known.__getitem__, words))
+        for _ in range(len(known) - REMEMBERED_WORDS):
+            known.popitem()
+        return results
+
+    return results_of
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, as codes into its distinct words."""
@@ -112,9 +129,20 @@ class Words:
         return cls._encoded(words.filter(filled), counts_where(filled, lists.value_lengths().to_numpy()))
 
     @classmethod
-    def of(cls, words_by_text: Iterable[list[str]]) -> Words:
-        lists = pa.array(words_by_text, pa.list_(pa.string()))
-        return cls._encoded(lists.flatten(), lists.value_lengths().to_numpy().astype(np.int64))
+    def matching(cls, texts: pa.Array, pattern: re.Pattern) -> Words:
+        """The matches, as written, of a pattern that matches no white space and takes a run of letters whole.
+
+        The pattern is run only on the distinct runs between white space that hold something other than letters.
+        """
+        split = pc.ascii_split_whitespace(texts)
+        runs = cls._encoded(split.flatten(), split.value_lengths().to_numpy())
+        is_plain = np.asarray(pc.utf8_is_alpha(runs.distinct))
+        mixed = pa.array(map(pattern.findall, runs.distinct.filter(~is_plain).to_numpy(False)), pa.list_(pa.string()))
+        parts = pa.concat_arrays([runs.distinct.filter(is_plain), mixed.flatten()]).dictionary_encode()
+        n_parts = np.concatenate([np.ones(is_plain.sum(), np.int64), mixed.value_lengths().to_numpy()])
+        places = np.argsort(np.argsort(~is_plain, kind="stable"))[runs.codes]
+        codes = parts.indices.to_numpy()[ranges(offsets_of(n_parts)[places], n_parts[places])]
+        return cls(parts.dictionary, codes, np.diff(offsets_of(n_parts[places])[offsets_of(runs.counts)]))
 
     @classmethod
     def _encoded(cls, words: pa.Array, counts: np.ndarray) -> Words:

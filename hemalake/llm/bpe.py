@@ -7,13 +7,14 @@ it. A depth-first walk carries these tokens down the trie, and words share the w
 
 from __future__ import annotations
 
+import array
 import functools
 import itertools
 import json
 import math
 import re
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -25,14 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from hemalake.llm.arrays import Words, as_lists, code_points, offsets_of
+from hemalake.llm.arrays import as_lists, code_points, offsets_of, remembering
 from hemalake.llm.documents import batch_function, text_or_empty, with_fields
 
 # How byte-level tokenizers cut text into the words within which they merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes that a vocabulary file writes as themselves. The others get the code points from 256 on, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-REMEMBERED_WORDS = 2**18
 REMEMBERED_PAIRS = 2**18
 
 
@@ -137,19 +137,16 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.stay_apart = functools.lru_cache(REMEMBERED_PAIRS)(vocabulary.stay_apart)
-        self.remembered = {name.encode(): (token,) for name, token in vocabulary.special.items()}
+        self.encodings_of = remembering(self._encode_words)
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def __call__(self, texts: pa.Array) -> tuple:
-        words = Words.of(self._split(texts.to_pylist()))
-        distinct = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        remembered = self.remembered
-        new = dict(self._walk(_trie(word for word in distinct if word not in remembered)))
-        encodings = pa.array([remembered.get(word) or new[word] for word in distinct], pa.list_(pa.int32()))
-        remembered.update(itertools.islice(new.items(), max(0, REMEMBERED_WORDS - len(remembered))))
-        by_word = encodings.take(words.codes)
-        return (as_lists(by_word.flatten(), np.diff(by_word.offsets.to_numpy()[offsets_of(words.counts)])),)
+        words_by_text = list(self._split(texts.to_pylist()))
+        encodings = self.encodings_of(list(itertools.chain.from_iterable(words_by_text)))
+        bounds = itertools.pairwise(offsets_of(list(map(len, words_by_text))))
+        ids = [np.frombuffer(b"".join(encodings[start:end]), np.intc) for start, end in bounds]
+        return (as_lists(np.concatenate(ids), list(map(len, ids))),)
 
     def _split(self, texts: list[str]) -> Iterator[list[str]]:
         """Unicode versions differ on whether the newest characters are letters; the tokenizers library decides."""
@@ -157,49 +154,59 @@ class _Encoder:
         newest = {character for character in present if unicodedata.category(character) == "Cn"}
         find_words = regex.compile(WORD_PATTERN).findall
         for text in texts:
-            split: Callable = _split_by_library if newest and not newest.isdisjoint(text) else find_words
+            split = _split_by_library if newest and not newest.isdisjoint(text) else find_words
             parts = self.special_pattern.split(text)
             words = split(parts[0])
             for special, part in zip(parts[1::2], parts[2::2], strict=True):
                 words += [special, *split(part)]
             yield words
 
-    def _walk(self, trie: dict) -> Iterator[tuple[bytes, tuple[int, ...]]]:
-        """Each word of the trie with its encoding. ``last[n]`` is the last token of the path's first n bytes."""
-        tokens, token_of, stay_apart = self.vocabulary.tokens, self.vocabulary.reachable.get, self.stay_apart
-        longest = max(map(len, tokens))
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids, packed. ``last[n]`` is the last token of the first n bytes of the trie's path."""
+        tokens, special = self.vocabulary.tokens, self.vocabulary.special
+        token_of, stay_apart = self.vocabulary.reachable.get, self.stay_apart
+        yield from ((word, array.array("i", [special[word]]).tobytes()) for word in special.keys() & words)
         last: list[int | None] = [None]
-        pending = [(1, bytes([byte]), child) for byte, child in trie.items()]
-        while pending:
-            depth, tail, node = pending.pop()
-            for length in range(1, len(tail) + 1):
-                token = token_of(tail[-length:])
-                if token is not None and (length == depth or stay_apart(last[depth - length], token)):
-                    break
-            last[depth:] = (token,)
-            while node:
-                byte, child = node.popitem()
-                if byte is not None:
-                    pending.append((depth + 1, b"%b%c" % (tail[-longest:], byte), child))
-                    continue
-                backwards, rest = [], depth
-                while rest:
-                    backwards.append(last[rest])
-                    rest -= len(tokens[last[rest]])
-                yield child, tuple(reversed(backwards))
+        for word, n_shared in _depth_first(_trie(word.encode() for word in words if word not in special)):
+            del last[n_shared + 1 :]
+            for end in range(n_shared + 1, len(word) + 1):
+                for start in range(end - 1, -1, -1):
+                    token = token_of(word[start:end])
+                    if token is not None and (not start or stay_apart(last[start], token)):
+                        last.append(token)
+                        break
+            backwards, rest = [], len(word)
+            while rest:
+                backwards.append(last[rest])
+                rest -= len(tokens[last[rest]])
+            yield word.decode(), array.array("i", backwards[::-1]).tobytes()
 
 
 def _trie(words: Iterable[bytes]) -> dict:
-    """Nested dictionaries by byte. The node at which a word ends holds the word under None."""
+    """Distinct words as nested dictionaries by next byte. A branch with one word is just that word."""
     root: dict = {}
     for word in words:
-        node = root
-        for byte in word:
-            node = node.setdefault(byte, {})
-        node[None] = word
+        node, depth = root, 1
+        while (child := node.setdefault(word[depth - 1 : depth], word)) is not word:
+            if isinstance(child, bytes):
+                child = node[word[depth - 1 : depth]] = {child[depth : depth + 1]: child}
+            node, depth = child, depth + 1
     return root
 
 
+def _depth_first(trie: dict) -> Iterator[tuple[bytes, int]]:
+    """The words of a trie, each with the depth at which its path leaves that of the word before."""
+    pending, n_shared = [(0, child) for child in trie.values()], 0
+    while pending:
+        depth, node = pending.pop()
+        n_shared = min(n_shared, depth)
+        if isinstance(node, bytes):
+            yield node, n_shared
+            n_shared = depth
+        else:
+            pending += [(depth + 1, child) for child in node.values()]
+
+
 def _split_by_library(text: str) -> list[str]:
     pieces = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
     return [text[start:end] for _, (start, end) in pieces]

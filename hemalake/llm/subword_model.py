@@ -2,13 +2,13 @@
 
 A text is drawn piece by piece until an end mark is drawn, and its probability is the sum over all piece
 sequences that spell it. No piece spans two words, so that sum is a product of one lattice per word, and each
-distinct word of a batch is worked out once. Single bytes are pieces too, so every text has a finite score.
+distinct word of a task is worked out once. Single bytes are pieces too, so every text has a finite score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemalake.llm.arrays import Words, sums_of
+from hemalake.llm.arrays import Words, remembering, sums_of
 from hemalake.llm.documents import batch_function, map_partitions, text_or_empty, with_fields
 from hemalake.llm.lattice import WORD_END, WORD_START, Lattice, PieceTrie
 from hemalake.llm.word_model import END, WordCounts
@@ -83,12 +83,20 @@ def score_by_subwords(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """
     trie, log_probs, end_log_prob = PieceTrie.of(model.pieces), model.log_probs, model.end_log_prob
 
-    def score(texts: pa.Array) -> tuple:
-        words = Words.split(texts)
-        likelihoods = Lattice(words.distinct, trie).log_likelihoods(log_probs)
-        return ((sums_of(likelihoods[words.codes], words.counts) + end_log_prob) / math.log(10),)
+    def marginalize(words: list[str]) -> Iterator[tuple[str, float]]:
+        return zip(words, Lattice(pa.array(words, pa.string()), trie).log_likelihoods(log_probs).tolist(), strict=True)
 
-    scored = batch_function(docs.sparkSession, lambda: score, "score double")
+    def start_task() -> Callable:
+        likelihoods_of = remembering(marginalize)
+
+        def score(texts: pa.Array) -> tuple:
+            words = Words.split(texts)
+            likelihoods = np.array(likelihoods_of(words.distinct.to_numpy(False).tolist()))
+            return ((sums_of(likelihoods[words.codes], words.counts) + end_log_prob) / math.log(10),)
+
+        return score
+
+    scored = batch_function(docs.sparkSession, start_task, "score double")
     return with_fields(docs, scored(text_or_empty()))
 
 

@@ -51,7 +51,7 @@ class Tokens:
 
 def readings(texts: pa.Array) -> dict[str, Tokens]:
     """The texts as templates, and verbatim, which also matches a copy that has lost its capitals."""
-    words = Words.of(map(TOKEN.findall, texts.to_pylist()))
+    words = Words.matching(texts, TOKEN)
     folded = pc.utf8_lower(words.distinct)
 
     def among(listed: list[str]) -> np.ndarray:

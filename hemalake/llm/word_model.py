@@ -6,13 +6,13 @@ table. Only the most frequent words, which would be the hot keys of a join, are
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +98,7 @@ def score_by_words(docs: DataFrame, counts: WordCounts, smoothing: float = 0.1,
     return with_findings(docs, settle(means), scores)
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+def _most_frequent(counts: DataFrame, limit: int) -> dict[str, int]:
     """At most ``limit`` short words. Whole powers of two of the count are taken from the top, so nothing is sorted."""
     short = counts.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
     magnitude = F.length(F.bin("count"))
@@ -107,10 +107,11 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
         n_words += size
         if n_words <= limit:
             lowest = bits
-    return short.where(magnitude >= lowest).toArrow().combine_chunks()
+    chosen = short.where(magnitude >= lowest).toArrow()
+    return dict(zip(chosen["word"].to_numpy(), chosen["count"].to_numpy().tolist(), strict=True))
 
 
 def _frequent_counts(words: Words, frequent: Broadcast) -> np.ndarray:
     """The count of each distinct word that is among the frequent ones, and 0 for the others."""
-    rows = pc.index_in(words.distinct, frequent.value["word"])
-    return frequent.value["count"].take(rows).fill_null(0).to_numpy()
+    counts = map(frequent.value.get, words.distinct.to_numpy(False), itertools.repeat(0))
+    return np.fromiter(counts, np.int64, len(words.distinct))
