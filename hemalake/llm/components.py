@@ -17,19 +17,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where("one <> other")
     edges = settle(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
     while not _are_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
+        edges = settle(_small_star(settle(_large_star(edges))))
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the greater neighbors of each node at its least neighbor."""
-    least = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
+    least = settle(edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least")))
     return edges.join(least, F.col("root") == F.col("via"), "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbors at the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = settle(edges.groupBy("node").agg(F.min("root").alias("least")))
     return edges.join(least, "node").selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

@@ -87,16 +87,17 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column], sparse: bool = True) -> DataFrame:
     """Join a checkpointed table that has at most one row per ``row_key`` back to the documents.
 
     ``derive`` gets a document's findings as a struct, null if it has none, and gives the struct of columns to
-    add. Findings that are measured to be small are broadcast, so that no text is shuffled.
+    add. ``sparse`` findings, which few documents have, are broadcast if measured to be small, so no text is shuffled.
     """
     key = unused_name(docs)
     keyed = docs.withColumn(key, row_key())
     holder = unused_name(keyed)
-    packed = broadcast_if_small(findings).select(F.col("row_key").alias(key), F.struct("*").alias(holder))
+    hinted = broadcast_if_small(findings) if sparse else findings.hint("merge")
+    packed = hinted.select(F.col("row_key").alias(key), F.struct("*").alias(holder))
     joined = keyed.join(packed, keyed[key] == packed[key], "left")
     return with_fields(joined, derive(F.col(holder))).drop(key, holder)
 

@@ -40,7 +40,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: fl
     words, null ones too, are linked with nothing. A group in which no row has an id gets a null.
     """
     groups = _groups(docs, Similarity.of(shingle_words, threshold)).select("row_key", "n_shingles", "component_id")
-    return with_findings(docs, groups, lambda found: found.dropFields("row_key"))
+    return with_findings(docs, groups, lambda found: found.dropFields("row_key"), sparse=False)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -65,9 +65,10 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     links = members.where("is_linked").select("anchor", "set_id").union(_links_in_tiles(members, sets, similarity))
     roots = connected_components(links).withColumnRenamed("node", "set_id")
 
-    rooted = keys.where("n_shingles > 0").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    rooted = keys.where("n_shingles > 0").join(roots, "set_id", "left")
+    rooted = settle(rooted.withColumn("root", F.coalesce("root", "set_id")))
     ids_first = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
-    keepers = rooted.groupBy("root").agg(F.min(ids_first)["row_key"].alias("keeper"))
+    keepers = settle(rooted.groupBy("root").agg(F.min(ids_first)["row_key"].alias("keeper")))
     wordless = keys.where("n_shingles = 0").withColumn("keeper", F.col("row_key"))
     kept = rooted.join(keepers, "root").drop("root").unionByName(wordless)
     return settle(
@@ -117,7 +118,7 @@ def _rarest_blocks(sets: DataFrame, shared: DataFrame, similarity: Similarity, s
         yield batch["set_id"].take(sketches.owners[sketch]), sketches.bands[sketch], quotas[sketch], sketches.signatures[chosen]
 
     counted = map_batches(sets, blocks, "set_id binary, band bigint, quota bigint, signature bigint").join(
-        shared.hint("shuffle_hash"), "signature", "left"
+        shared.hint("merge"), "signature", "left"
     )
     rarest_first = Window.partitionBy("set_id", "band").orderBy(F.asc_nulls_first("frequency"), "signature")
     whole_sketch = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -129,7 +130,7 @@ def _rarest_blocks(sets: DataFrame, shared: DataFrame, similarity: Similarity, s
 
 def _verified_against_anchors(blocks: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set once for every ``anchor`` of its signatures but itself, and whether it ``is_linked`` with it."""
-    anchors = (
+    anchors = settle(
         blocks.groupBy("signature")
         .agg(F.max(F.struct("centrality", "set_id"))["set_id"].alias("anchor"), F.count("*").alias("n_sets"))
         .where("n_sets > 1")
@@ -164,7 +165,7 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity)
         return pa.table({"one": set_ids.take(ones), "other": set_ids.take(others)})
 
     linked = F.col("is_linked")
-    layouts = (
+    layouts = settle(
         members.groupBy("anchor")
         .agg(n_chunks(~linked).alias("n_loose"), n_chunks(linked).alias("n_linked"), F.count("*").alias("n_members"))
         .where("n_loose > 0 AND n_members > 1")
