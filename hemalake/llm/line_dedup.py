@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hemalake.llm import bloom
 from hemalake.llm.arrays import as_lists, owners_of, ranks_of, run_starts, string_hashes
-from hemalake.llm.documents import ROW_KEY_TYPE, map_batches, row_key, text_or_empty, with_findings
+from hemalake.llm.documents import ROW_KEY_TYPE, broadcast_if_small, map_batches, row_key, text_or_empty, with_findings
 from hemalake.llm.expressions import let
 from hemalake.llm.staging import settle, staged
 
@@ -40,7 +40,7 @@ def dedup_lines(
         holders = lines.select("line", doc_id).distinct()
         keeper = {"first": F.min, "last": F.max}[keep]("doc_id")
         repeats = holders.groupBy("line").agg(F.count("*").alias("n_documents"), keeper.alias("keeper"))
-        surplus = lines.join(repeats.where(F.col("n_documents") >= min_documents), "line")
+        surplus = lines.join(broadcast_if_small(settle(repeats.where(F.col("n_documents") >= min_documents))), "line")
         surplus = surplus.where(~doc_id.eqNullSafe(F.col("keeper")))
         dropped = settle(surplus.groupBy("row_key").agg(F.flatten(F.collect_set("numbers")).alias("numbers")))
 

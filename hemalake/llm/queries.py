@@ -94,7 +94,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
     counts = word_model.count_words(docs.where(~held_out))
     prior = subword_model.read_subword_model(tokenizer_path(SUBWORD_FILE, tokenizer_dir))
     model = subword_model.fit_subword_model(prior, counts)
-    return subword_model.score_by_subwords(word_model.score_by_words(docs, counts), model).select(
+    return word_model.score_by_words(subword_model.score_by_subwords(docs, model), counts).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

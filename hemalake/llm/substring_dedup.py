@@ -82,7 +82,7 @@ def _suspected_segments(pieces: DataFrame, window: int, choices: int) -> DataFra
     key_type = pieces.schema["piece"].dataType.simpleString()
     schema = f"piece {key_type}, occurrences bigint, anchor bigint, start int, size int"
     with staged(map_batches(pieces, cut, schema)) as cuts:
-        repeated = cuts.groupBy("anchor").agg(F.sum("occurrences").alias("in_all")).where("in_all > 1")
+        repeated = settle(cuts.groupBy("anchor").agg(F.sum("occurrences").alias("in_all")).where("in_all > 1"))
         listed = F.collect_set(F.struct("anchor", "start", "size")).alias("cuts")
         wanted = settle(cuts.join(repeated, "anchor", "semi").groupBy("piece").agg(listed))
     segments = pieces.join(broadcast_if_small(wanted), "piece").select("piece", "copies", F.inline(let(F.col("bytes"), excerpts)))

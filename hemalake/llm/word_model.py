@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemalake.llm.arrays import Words, counts_where, owners_of, sums_of
-from hemalake.llm.documents import ROW_KEY_TYPE, batch_function, map_batches, row_key, text_or_empty, with_findings
+from hemalake.llm.documents import ROW_KEY_TYPE, batch_function, map_batches, row_key, text_or_empty, unused_name, with_findings
 from hemalake.llm.staging import settle
 
 # The end mark's entry among the counts. No word is empty.
@@ -75,7 +75,7 @@ def score_by_words(docs: DataFrame, counts: WordCounts, smoothing: float = 0.1,
     rare = map_batches(docs.select(row_key(), text_or_empty()), rare_words, f"row_key {ROW_KEY_TYPE}, word string")
     # Means, unlike sums, are not thrown off by repeated rows, which share their key.
     means = (
-        rare.join(counts.table.hint("shuffle_hash"), "word", "left")
+        rare.join(counts.table.hint("merge"), "word", "left")
         .groupBy("row_key")
         .agg(
             (F.count("count") / F.count("*")).alias("known"),
@@ -83,7 +83,8 @@ def score_by_words(docs: DataFrame, counts: WordCounts, smoothing: float = 0.1,
         )
     )
     summed = batch_function(spark, lambda: sum_frequent, "n_words bigint, n_frequent bigint, log_counts double")
-    local = summed(text_or_empty())
+    holder = unused_name(docs)
+    local = F.col(holder)
 
     def scores(mean: Column) -> Column:
         n_tokens, n_rare = local["n_words"] + 1, local["n_words"] - local["n_frequent"]
@@ -95,7 +96,7 @@ def score_by_words(docs: DataFrame, counts: WordCounts, smoothing: float = 0.1,
             (log_counts - n_tokens * log_total).alias("base_score"),
         )
 
-    return with_findings(docs, settle(means), scores)
+    return with_findings(docs.withColumn(holder, summed(text_or_empty())), settle(means), scores, sparse=False).drop(holder)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> dict[str, int]:
