@@ -30,6 +30,8 @@ WORD_BREAKS = b'\t\n\r.,;:!?"()'
 HASH_FACTOR = np.uint32(0x9E3779B1)
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
+# The solver makes a hundred passes. Smaller tasks would spend their time on being scheduled.
+ROWS_PER_SOLVER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def fit_toxicity(
     weight = F.when(F.col("label") == 1, n_rows / 2 / n_toxic).otherwise(n_rows / 2 / (n_rows - n_toxic))
     vectors = settle(_feature_vectors(rows, buckets, ratios).withColumn("weight", weight))
     solver = LogisticRegression(regParam=penalty / n_rows, standardization=False, weightCol="weight", tol=1e-5)
-    fitted = solver.fit(vectors.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+    fitted = solver.fit(vectors.coalesce(math.ceil(n_rows / ROWS_PER_SOLVER_TASK)))
     return ToxicityModel(buckets, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
