@@ -33,6 +33,11 @@ class Lookup:
         row_bytes = f"octet_length(to_json(struct(*))) + {8 * len(table.columns)}"
         return cls(table, table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table for a join of one's own on keys that need no salt: to be broadcast if small, else merged."""
+        return F.broadcast(self.table) if self.broadcastable else self.table.hint("merge")
+
     def reduced(self, reduction: Callable[[DataFrame], DataFrame]) -> Lookup:
         """A projection or aggregate of the table. It has no more rows, so it needs no new measuring."""
         return replace(self, table=reduction(self.table))
