@@ -20,9 +20,7 @@ class SuffixArray:
 
     def __init__(self, text: np.ndarray, depth: int):
         self.text, self.depth = text, depth
-        padded = np.concatenate([text, np.zeros(2 * depth + LATER_STRIDE + 8, np.uint8)])
-        self._padded = padded
-        self._next_eight = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,)).astype(np.uint64)
+        self._padded = np.concatenate([text, np.zeros(depth + LATER_STRIDE, np.uint8)])
         self.order = self._induced(self._sorted_directly(self._smaller_than_successors()))
 
     def common_prefixes(self, suffixes: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -30,15 +28,19 @@ class SuffixArray:
         lengths = np.zeros(len(suffixes), np.int64)
         open_pairs, compared, stride = np.arange(len(suffixes)), 0, FIRST_STRIDE
         while len(open_pairs) and compared < self.depth:
-            ahead = np.ndarray(len(self._padded) - compared - stride, f"V{stride}", self._padded, compared, (1,))
-            ours, theirs = (ahead[starts[open_pairs]].view(np.uint8).reshape(-1, stride) for starts in (suffixes, others))
-            differs = ours != theirs
+            ahead = self._prefixes(f"V{stride}")[compared:]
+            ours, theirs = (ahead[starts[open_pairs]].view(np.uint8) for starts in (suffixes, others))
+            differs = (ours != theirs).reshape(-1, stride)
             first = differs.argmax(axis=1)
             parted = (first > 0) | differs[:, 0]
             lengths[open_pairs] = compared + np.where(parted, first, stride)
             open_pairs, compared, stride = open_pairs[~parted], compared + stride, LATER_STRIDE
         return np.minimum(lengths, self.depth)
 
+    def _prefixes(self, kind: str) -> np.ndarray:
+        """A view of the start of every suffix as one value of a fixed-width type."""
+        return np.ndarray(len(self._padded) - np.dtype(kind).itemsize + 1, kind, self._padded, strides=(1,))
+
     def _smaller_than_successors(self) -> np.ndarray:
         """Those suffixes whose first run of equal bytes is followed by a greater byte."""
         starts = np.flatnonzero(run_starts(self.text))
@@ -46,25 +48,12 @@ class SuffixArray:
         return np.flatnonzero(np.repeat(rises, np.diff(starts, append=len(self.text))))
 
     def _sorted_directly(self, suffixes: np.ndarray) -> np.ndarray:
-        """The first stage. Each group of ties skips the bytes that all of it shares and is sorted by the next few."""
-        slots = np.arange(len(suffixes))
-        groups, known = np.zeros(len(slots), np.uint64), np.zeros(len(slots), np.int64)
-        while len(slots):
-            key_bits = (64 - int(groups[-1]).bit_length()) // 8 * 8
-            keys = groups << key_bits | self._next_eight[suffixes[slots] + known] >> (64 - key_bits)
-            by_key = np.argsort(keys)
-            suffixes[slots] = suffixes[slots[by_key]]
-            opens = run_starts(keys[by_key])
-            tied = ~(opens & np.roll(opens, -1))
-            slots, known, opens = slots[tied], known[tied] + key_bits // 8, opens[tied]
-
-            rests, followers = suffixes[slots] + known, np.flatnonzero(~opens)
-            shared = np.full(len(slots), self.depth)
-            shared[followers] = self.common_prefixes(rests[followers], rests[followers - 1])
-            groups = np.cumsum(opens) - 1
-            known += np.minimum.reduceat(shared, np.flatnonzero(opens))[groups]
-            undecided = known < self.depth
-            slots, known, groups = slots[undecided], known[undecided], groups[undecided].view(np.uint64)
+        """The first stage: by their first eight bytes as a number, and the ties among those as strings."""
+        heads = self._prefixes(">u8")[suffixes].astype(np.uint64)
+        by_head = np.argsort(heads)
+        suffixes, opens = suffixes[by_head], run_starts(heads[by_head])
+        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        suffixes[tied] = suffixes[tied[np.argsort(self._prefixes(f"V{self.depth}")[suffixes[tied]], kind="stable")]]
         return suffixes
 
     def _induced(self, smaller: np.ndarray) -> np.ndarray:
