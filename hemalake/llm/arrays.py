@@ -99,7 +99,10 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def remembering(work_out: Callable[[list[str]], Iterable[tuple[str, object]]]) -> Callable[[list[str]], list]:
-    """Map lists of words to results, working out each new word once. The first words met, mostly common ones, are kept."""
+    """Map lists of words to results, working out each new word once.
+
+    Memory is bounded: only the words met first, among which the common ones are, stay known.
+    """
     known: dict[str, object] = {}
 
     def results_of(words: list[str]) -> list:

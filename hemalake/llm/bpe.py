@@ -126,7 +126,7 @@ def decode_tokens(table: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     extras += [added[key] for added in spec["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
     return model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not any(extras)
 

@@ -61,7 +61,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     findings = settle(matches.groupBy("row_key").agg(F.sort_array(F.collect_list("match"), asc=False).alias("matches")))
 
     def flagged(found: Column) -> Column:
-        return F.struct(found.isNotNull().alias("contaminated"), F.coalesce(found["matches"], F.array()).alias("matches"))
+        return F.struct(
+            found.isNotNull().alias("contaminated"), F.coalesce(found["matches"], F.array()).alias("matches")
+        )
 
     return with_findings(docs, findings, flagged)
 

@@ -87,7 +87,9 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column], sparse: bool = True) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column], sparse: bool = True
+) -> DataFrame:
     """Join a checkpointed table that has at most one row per ``row_key`` back to the documents.
 
     ``derive`` gets a document's findings as a struct, null if it has none, and gives the struct of columns to
@@ -96,24 +98,19 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     key = unused_name(docs)
     keyed = docs.withColumn(key, row_key())
     holder = unused_name(keyed)
-    hinted = broadcast_if_small(findings) if sparse else findings.hint("merge")
+    hinted = Lookup.measured(findings).hinted if sparse else findings.hint("merge")
     packed = hinted.select(F.col("row_key").alias(key), F.struct("*").alias(holder))
     joined = keyed.join(packed, keyed[key] == packed[key], "left")
     return with_fields(joined, derive(F.col(holder))).drop(key, holder)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a checkpointed table. If it is too large to broadcast, it gets a merge join, whose hot keys Spark splits."""
-    return F.broadcast(table) if Lookup.measured(table).broadcastable else table.hint("merge")
-
-
 def unused_name(table: DataFrame) -> str:
     taken = {name.lower() for name in table.columns}
     return next(name for number in itertools.count() if (name := f"_held_{number}") not in taken)
 
 
 def _reuse_freed_memory() -> None:
-    """Once it has freed a large block, the C allocator keeps that much, and batches stop faulting their pages in anew."""
+    """After freeing a large block the C allocator keeps that much, so batches stop faulting their pages in anew."""
     np.empty(31 * 2**20, np.uint8)
 
 

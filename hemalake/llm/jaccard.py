@@ -48,7 +48,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     groups = _groups(docs, Similarity.of(shingle_words, threshold))
     exceptions = groups.where("NOT is_keeper OR n_rows > 1").select("row_key", "is_keeper")
     flag = unused_name(docs)
-    flagged = with_findings(docs.withColumn(flag, F.lit(None)), exceptions, lambda found: F.struct(found["is_keeper"].alias(flag)))
+    reserved = docs.withColumn(flag, F.lit(None))
+    flagged = with_findings(reserved, exceptions, lambda found: F.struct(found["is_keeper"].alias(flag)))
     repeated = flagged.where(F.col(flag)).dropDuplicates(["doc_id", "text"])
     return flagged.where(F.col(flag).isNull()).union(repeated).drop(flag)
 
@@ -72,7 +73,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     wordless = keys.where("n_shingles = 0").withColumn("keeper", F.col("row_key"))
     kept = rooted.join(keepers, "root").drop("root").unionByName(wordless)
     return settle(
-        kept.selectExpr("row_key", "n_rows", "n_shingles", "keeper.doc_id AS component_id", "row_key = keeper AS is_keeper")
+        kept.selectExpr(
+            "row_key", "n_rows", "n_shingles", "keeper.doc_id AS component_id", "row_key = keeper AS is_keeper"
+        )
     )
 
 
@@ -115,7 +118,8 @@ def _rarest_blocks(sets: DataFrame, shared: DataFrame, similarity: Similarity, s
         maybe_shared, quotas = _open_quotas(sketches, screen)
         chosen = maybe_shared & np.repeat(quotas > 0, sketches.n_blocks)
         sketch = owners_of(sketches.n_blocks)[chosen]
-        yield batch["set_id"].take(sketches.owners[sketch]), sketches.bands[sketch], quotas[sketch], sketches.signatures[chosen]
+        set_ids = batch["set_id"].take(sketches.owners[sketch])
+        yield set_ids, sketches.bands[sketch], quotas[sketch], sketches.signatures[chosen]
 
     counted = map_batches(sets, blocks, "set_id binary, band bigint, quota bigint, signature bigint").join(
         shared.hint("merge"), "signature", "left"
@@ -172,8 +176,10 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity)
     )
     chunk = F.expr("if(is_linked, n_loose + pmod(xxhash64(set_id), n_linked), pmod(xxhash64(set_id), n_loose))")
     opposite = F.expr("explode(sequence(0L, n_loose + if(is_linked, 0, n_linked) - 1))")
-    placed = members.join(layouts, "anchor").join(sets, "set_id").withColumn("chunk", chunk).withColumn("opposite", opposite)
-    tiles = placed.selectExpr(
-        "anchor", "least(chunk, opposite) AS first", "greatest(chunk, opposite) AS second", "chunk", "set_id", "is_linked", "shingles"
+    tiles = (
+        members.join(layouts, "anchor")
+        .join(sets, "set_id")
+        .select("anchor", "set_id", "is_linked", "shingles", chunk.alias("chunk"), opposite.alias("opposite"))
+        .withColumns({"first": F.least("chunk", "opposite"), "second": F.greatest("chunk", "opposite")})
     )
     return tiles.groupBy("anchor", "first", "second").applyInArrow(links, "one binary, other binary")

@@ -59,7 +59,9 @@ UNLICENSE = """
     for any purpose, commercial or non-commercial, and by any means."""
 
 # The abbreviation, the word that marks the variant, and the version of each GNU license.
-GNU_LICENSES = (("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3"), ("AGPL", "Affero", "3"))
+GNU_LICENSES = (
+    ("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3"), ("AGPL", "Affero", "3"),
+)
 # The terms of Creative Commons licenses, the combinations in which they are offered, and their versions.
 COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")

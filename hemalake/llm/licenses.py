@@ -82,7 +82,9 @@ def _licenses_in(text: str, wordings: list[_Wording], min_coverage: float) -> li
     return sorted(best, key=lambda found: found[2])
 
 
-def _matches(words: list[str], places: dict[str, list[int]], wording: _Wording, min_coverage: float) -> Iterator[_Match]:
+def _matches(
+    words: list[str], places: dict[str, list[int]], wording: _Wording, min_coverage: float
+) -> Iterator[_Match]:
     """Align the template with the passage around each place of the required word that is rarest in the text."""
     template, known = wording.words, set(wording.words)
     key_word = min(sorted(wording.required), key=lambda word: len(places[word]))

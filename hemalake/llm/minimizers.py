@@ -48,6 +48,7 @@ def _anchor_changes(data: np.ndarray, window: int, choices: int) -> tuple[np.nda
             step = min(covered, choices - covered)
             minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
         changed = np.flatnonzero(run_starts(minima))
-        found.append((first + changed, minima[changed], first + np.flatnonzero(hashes[: len(minima) - 1] == minima[1:])))
+        echoed = np.flatnonzero(hashes[: len(minima) - 1] == minima[1:])
+        found.append((first + changed, minima[changed], first + echoed))
     changes, anchors, echoes = map(np.concatenate, zip(*found, strict=True))
     return changes[run_starts(anchors)], anchors[run_starts(anchors)], echoes

@@ -142,7 +142,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))))
+        gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
+        return total(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
     return let(let(F.sort_array(F.transform(first_words, window)), repeated), covered)

@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from hemalake.llm import minimizers
 from hemalake.llm.arrays import flat_bytes, offsets_of, ranges
-from hemalake.llm.documents import broadcast_if_small, map_batches, map_partitions, row_key, with_findings
+from hemalake.llm.documents import map_batches, map_partitions, row_key, with_findings
 from hemalake.llm.expressions import let
 from hemalake.llm.staging import settle, staged
 from hemalake.llm.suffix_array import SuffixArray
+from hemalake.operators.lookup import Lookup
 
 # Each further cut leaves a window this many times fewer anchors to choose from.
 NARROWING = 16
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, max_group: int = 512) -> DataFrame:
-    """Add ``removed_spans``, the maximal runs of repeated bytes with ``start`` and exclusive ``end``, and ``kept_bytes``.
+    """Add ``removed_spans``, the ``start`` and exclusive ``end`` of each run of repeated bytes, and ``kept_bytes``.
 
     A byte of the UTF-8 text goes if it lies in ``min_bytes`` bytes that also start anywhere else in the input,
     be it in the same text, overlapping or not, or in a repeated row. No copy is kept, and no match crosses
@@ -58,7 +59,7 @@ def _repeated_spans(pieces: DataFrame, window: int, choices: int, max_group: int
     """``piece``, ``start`` and ``end`` of the repeats in a table of ``piece``, ``bytes`` and number of ``copies``."""
     with staged(_suspected_segments(pieces, window, choices)) as segments:
         variety = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("n_distinct"))
-        crowded = broadcast_if_small(settle(variety.where((F.col("n_distinct") > max_group) & F.lit(choices > 1))))
+        crowded = Lookup.measured(settle(variety.where((F.col("n_distinct") > max_group) & F.lit(choices > 1)))).hinted
         found = _search_suffix_arrays(_merged_copies(segments.join(crowded, "anchor", "anti")), window)
         if crowded.count():
             with staged(_merged_copies(segments.join(crowded, "anchor", "semi")).drop("anchor")) as recut:
@@ -85,8 +86,8 @@ def _suspected_segments(pieces: DataFrame, window: int, choices: int) -> DataFra
         repeated = settle(cuts.groupBy("anchor").agg(F.sum("occurrences").alias("in_all")).where("in_all > 1"))
         listed = F.collect_set(F.struct("anchor", "start", "size")).alias("cuts")
         wanted = settle(cuts.join(repeated, "anchor", "semi").groupBy("piece").agg(listed))
-    segments = pieces.join(broadcast_if_small(wanted), "piece").select("piece", "copies", F.inline(let(F.col("bytes"), excerpts)))
-    return segments.withColumn("digest", _digest())
+    suspects = pieces.join(Lookup.measured(wanted).hinted, "piece")
+    return suspects.select("piece", "copies", F.inline(let(F.col("bytes"), excerpts))).withColumn("digest", _digest())
 
 
 def _digest() -> Column:
@@ -103,7 +104,8 @@ def _search_suffix_arrays(segments: DataFrame, window: int) -> DataFrame:
             rows, starts, ends = repeats_within(*flat_bytes(batch["bytes"]), batch["copies"].to_numpy(), window)
             yield pa.record_batch({"piece": batch["piece"].take(rows), "start": starts, "end": ends})
 
-    return map_partitions(segments.repartition("anchor").sortWithinPartitions("anchor"), search, "piece binary, start int, end int")
+    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
+    return map_partitions(by_anchor, search, "piece binary, start int, end int")
 
 
 def _with_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

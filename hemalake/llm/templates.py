@@ -59,7 +59,9 @@ def readings(texts: pa.Array) -> dict[str, Tokens]:
 
     is_number = among(NUMBER_WORDS) | np.asarray(pc.utf8_is_digit(pc.utf8_slice_codeunits(folded, 0, 1)))
     is_name = np.asarray(pc.utf8_is_title(words.distinct)) & ~among(FUNCTION_WORDS)
-    by_word = np.select([is_number, among(UNIT_SIGNS), among(PRONOUNS), is_name], [NUMBER, UNIT, PRONOUN, NAME], LITERAL)
+    by_word = np.select(
+        [is_number, among(UNIT_SIGNS), among(PRONOUNS), is_name], [NUMBER, UNIT, PRONOUN, NAME], LITERAL
+    )
     types, values = by_word.astype(np.uint8)[words.codes], string_hashes(folded)[words.codes]
 
     opens_text = np.zeros(len(types), bool)

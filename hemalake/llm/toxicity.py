@@ -140,7 +140,8 @@ def _feature_vectors(rows: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -
                 "indices": as_lists(features.astype(np.int32), counts),
                 "values": as_lists(ratios[features], counts),
             }
-            yield pa.record_batch({"label": batch["label"], "features": pa.record_batch(sparse_vector).to_struct_array()})
+            vectors = pa.record_batch(sparse_vector).to_struct_array()
+            yield pa.record_batch({"label": batch["label"], "features": vectors})
 
     return map_partitions(rows, vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
 

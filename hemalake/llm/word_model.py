@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemalake.llm.arrays import Words, counts_where, owners_of, sums_of
-from hemalake.llm.documents import ROW_KEY_TYPE, batch_function, map_batches, row_key, text_or_empty, unused_name, with_findings
+from hemalake.llm.documents import (
+    ROW_KEY_TYPE,
+    batch_function,
+    map_batches,
+    row_key,
+    text_or_empty,
+    unused_name,
+    with_findings,
+)
 from hemalake.llm.staging import settle
 
 # The end mark's entry among the counts. No word is empty.
@@ -96,7 +104,8 @@ def score_by_words(docs: DataFrame, counts: WordCounts, smoothing: float = 0.1,
             (log_counts - n_tokens * log_total).alias("base_score"),
         )
 
-    return with_findings(docs.withColumn(holder, summed(text_or_empty())), settle(means), scores, sparse=False).drop(holder)
+    partly_scored = docs.withColumn(holder, summed(text_or_empty()))
+    return with_findings(partly_scored, settle(means), scores, sparse=False).drop(holder)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> dict[str, int]:

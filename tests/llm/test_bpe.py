@@ -23,7 +23,26 @@ def test_awkward_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark
     configure(BATCH_BYTES_SETTING, "4096")
     monkeypatch.setattr(arrays, "REMEMBERED_WORDS", 50)
     draw = random.Random(11)
-    parts = ["the", "re", "a", "aa", "'s", "'LL", " ", "  ", "\n", "\t", "0", "00", ".", "-", "=", "é", "<|endoftext|>", "<|"]
+    parts = [
+        "the",
+        "re",
+        "a",
+        "aa",
+        "'s",
+        "'LL",
+        " ",
+        "  ",
+        "\n",
+        "\t",
+        "0",
+        "00",
+        ".",
+        "-",
+        "=",
+        "é",
+        "<|endoftext|>",
+        "<|",
+    ]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=60)) for _ in range(300))]
     texts += [character * length for character in "a0 -=.\n中" for length in (2, 3, 7, 65, 129, 1001)]
     # Letters, numbers and unassigned code points of all Unicode versions, each before a contraction.
@@ -44,7 +63,8 @@ def test_a_token_that_its_own_bytes_do_not_encode_to_is_never_used(spark, tmp_pa
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     tokenizer.save(path := str(tmp_path / "tokenizer.json"))
     texts = ["abc", *("".join(random.Random(seed).choices("abc", k=25)) for seed in range(200))]
-    assert in_order(bpe.encode_texts(documents(spark, texts), bpe.read_vocabulary(path)), "token_ids") == library_ids(path, texts)
+    actual = in_order(bpe.encode_texts(documents(spark, texts), bpe.read_vocabulary(path)), "token_ids")
+    assert actual == library_ids(path, texts)
 
 
 def test_any_ids_decode_as_in_the_library(spark):

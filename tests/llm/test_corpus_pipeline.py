@@ -20,7 +20,9 @@ OTHERS = {"score": "mine", "predicted": 1, "n_dropped": 7, "contaminated": True,
 
 def write_tables(folder, n_rows=None):
     texts = CLEAN | TOXIC | WITH_FOOTER | COPIES | LEAKED | ODD
-    rows = [{"doc_id": key, "text": text, "n_chars": len(text) if text else None, **OTHERS} for key, text in texts.items()]
+    rows = [
+        {"doc_id": key, "text": text, "n_chars": len(text) if text else None, **OTHERS} for key, text in texts.items()
+    ]
     tables = {
         "documents": [*rows, rows[3] | {"lang": "en"}],
         "labels": [{"doc_id": key, "toxic": int(key in TOXIC)} for key in CLEAN | TOXIC],

@@ -38,7 +38,9 @@ def test_variants_of_a_question_are_found_if_their_slots_are_consistent(spark, c
         "1 Ann 2 Bob 3 Cy 4 Di 5 Ed": [],
     }
     docs = documents(spark, [f"{prose(n, 40)} {text} {prose(-n, 40)}" for n, text in enumerate(expected)])
-    items = benchmark(spark, [ITEM, ITEM, SHORT_ITEM, None, "", "buys bread", "6 Al 7 Bo 8 Cy 9 Do"], [0, 0, 1, 2, 3, 4, 5])
+    items = benchmark(
+        spark, [ITEM, ITEM, SHORT_ITEM, None, "", "buys bread", "6 Al 7 Bo 8 Cy 9 Do"], [0, 0, 1, 2, 3, 4, 5]
+    )
     found = in_order(flag_contamination(docs, items), "contaminated", "matches")
     assert [(flag, list(map(tuple, matches))) for flag, matches in found] == [(bool(m), m) for m in expected.values()]
 

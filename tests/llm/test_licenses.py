@@ -50,7 +50,9 @@ def test_edits_lower_the_coverage_and_scattered_words_do_not_match(spark):
     reworded = MIT.replace("any person", "anyone").replace("merge, publish,", "").upper().replace("\n", "\n *")
     expected = {
         reworded: [("MIT", pytest.approx(0.95, abs=0.01))],
-        BSD_2_CLAUSE + BSD_THIRD_CLAUSE.replace("the copyright holder", "Acme"): [("BSD-3-Clause", pytest.approx(0.97, abs=0.01))],
+        BSD_2_CLAUSE + BSD_THIRD_CLAUSE.replace("the copyright holder", "Acme"): [
+            ("BSD-3-Clause", pytest.approx(0.97, abs=0.01)),
+        ],
         "All rights reserved. " * 3: [("LicenseRef-all-rights-reserved", 1.0)] * 3,
         "Licenced under the MIT Licence. Data: licensed under CC BY-SA 4.0": [("MIT", 0.8), ("CC-BY-SA-4.0", 1.0)],
         " ".join(reversed(MIT.split())): [],
@@ -75,5 +77,7 @@ def test_the_query_finds_the_notices_that_a_plain_search_finds(spark, medium_dir
         "LicenseRef-all-rights-reserved": "All rights reserved",
         "MIT": "the MIT License",
     }
-    expected = [",".join(name for name, notice in notices.items() if notice in text) for text in stored_texts(medium_dir)]
+    expected = [
+        ",".join(name for name, notice in notices.items() if notice in text) for text in stored_texts(medium_dir)
+    ]
     assert in_order(queries.license_matches(spark, medium_dir), "license_ids") == expected and any(expected)

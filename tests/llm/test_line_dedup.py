@@ -47,4 +47,6 @@ def test_rows_with_one_id_or_none_count_as_one_document(spark):
 
 
 def test_the_query_matches_its_sql(spark, medium_dir):
-    assert_same_table(queries.repeated_lines(spark, medium_dir), documents_in_sql(medium_dir).sql(queries_sql.REPEATED_LINES))
+    assert_same_table(
+        queries.repeated_lines(spark, medium_dir), documents_in_sql(medium_dir).sql(queries_sql.REPEATED_LINES)
+    )

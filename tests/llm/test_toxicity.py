@@ -22,7 +22,9 @@ def test_held_out_documents_are_ranked_well_and_clean_ones_pass(spark, medium_di
     rows = queries.toxicity_scores(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    clean, toxic = (np.array([row.score for row in rows if row.held_out and labels.get(row.doc_id) == y]) for y in (0, 1))
+    clean, toxic = (
+        np.array([row.score for row in rows if row.held_out and labels.get(row.doc_id) == y]) for y in (0, 1)
+    )
     assert np.mean(toxic[:, None] > clean) > 0.8
     assert np.mean(toxic >= 0.7) > 0.5 and np.mean(clean >= 0.7) < 0.03
 
@@ -32,7 +34,10 @@ def test_held_out_labels_are_never_learned_from(spark, tmp_path):
     ids = range(300)
     held_out = np.array([zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in ids])
     known, secret = np.arange(300) % 5 == 0, (np.arange(300) % 5 == 1) & held_out
-    texts = [f"{prose(n, 30)} {INSULTS[0].upper() * int(known[n])}, {INSULTS[1] * int(secret[n])} {prose(-n, 9)}" for n in ids]
+    texts = [
+        f"{prose(n, 30)} {INSULTS[0].upper() * int(known[n])}, {INSULTS[1] * int(secret[n])} {prose(-n, 9)}"
+        for n in ids
+    ]
     pq.write_table(pa.table({"doc_id": ids, "text": texts}), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"doc_id": ids, "toxic": (known | secret).astype(int)}), tmp_path / "labels.parquet")
     assert in_order(queries.toxicity_scores(spark, str(tmp_path)), "predicted") == known.astype(int).tolist()
@@ -41,7 +46,8 @@ def test_held_out_labels_are_never_learned_from(spark, tmp_path):
 def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     docs = documents(spark, [f"text {number}" for number in range(9)])
     odd = [(0, 0), (0, 1), (1, None), (None, 1), (2, 7), (3, 0), (3, 0), (99, 1)]
-    assert rows_of(labelled_sample(docs, literal_table(spark, odd, "doc_id bigint, label int"))) == [("text 0", 1), ("text 3", 0)]
+    actual = rows_of(labelled_sample(docs, literal_table(spark, odd, "doc_id bigint, label int")))
+    assert actual == [("text 0", 1), ("text 3", 0)]
     assert labelled_sample(docs, docs.selectExpr("doc_id", "1 AS label"), max_rows=4).count() == 4
 
 
