@@ -34,7 +34,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Leave each long line that five documents share in the last of them. A document that loses all its words goes."""
     deduplicated = dedup_lines(_set_aside(docs), keep="last")
     changed, text = F.col("n_dropped") > 0, F.col("kept_text")
-    kept = deduplicated.where(~changed | text.rlike(WORD)).withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+    kept = deduplicated.where(~changed | text.rlike(WORD))
+    kept = kept.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         recounted = F.col("others").withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
         kept = kept.withColumn("others", F.when(changed, recounted).otherwise(F.col("others")))
