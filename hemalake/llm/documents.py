@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hemalake.operators.lookup import Lookup
-
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**18
@@ -87,19 +85,16 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
-def with_findings(
-    docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column], sparse: bool = True
-) -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Join a checkpointed table that has at most one row per ``row_key`` back to the documents.
 
     ``derive`` gets a document's findings as a struct, null if it has none, and gives the struct of columns to
-    add. ``sparse`` findings, which few documents have, are broadcast if measured to be small, so no text is shuffled.
+    add. Findings grow with the corpus, so they are never broadcast. The text is shuffled only if it is used after.
     """
     key = unused_name(docs)
     keyed = docs.withColumn(key, row_key())
     holder = unused_name(keyed)
-    hinted = Lookup.measured(findings).hinted if sparse else findings.hint("merge")
-    packed = hinted.select(F.col("row_key").alias(key), F.struct("*").alias(holder))
+    packed = findings.hint("merge").select(F.col("row_key").alias(key), F.struct("*").alias(holder))
     joined = keyed.join(packed, keyed[key] == packed[key], "left")
     return with_fields(joined, derive(F.col(holder))).drop(key, holder)
 

@@ -20,7 +20,6 @@ from hemalake.llm.arrays import as_lists, owners_of, ranks_of, run_starts, strin
 from hemalake.llm.documents import ROW_KEY_TYPE, map_batches, row_key, text_or_empty, with_findings
 from hemalake.llm.expressions import let
 from hemalake.llm.staging import settle, staged
-from hemalake.operators.lookup import Lookup
 
 
 def dedup_lines(
@@ -41,8 +40,8 @@ def dedup_lines(
         holders = lines.select("line", doc_id).distinct()
         keeper = {"first": F.min, "last": F.max}[keep]("doc_id")
         repeats = holders.groupBy("line").agg(F.count("*").alias("n_documents"), keeper.alias("keeper"))
-        repeats = Lookup.measured(settle(repeats.where(F.col("n_documents") >= min_documents)))
-        surplus = lines.join(repeats.hinted, "line").where(~doc_id.eqNullSafe(F.col("keeper")))
+        repeats = settle(repeats.where(F.col("n_documents") >= min_documents))
+        surplus = lines.join(repeats.hint("merge"), "line").where(~doc_id.eqNullSafe(F.col("keeper")))
         dropped = settle(surplus.groupBy("row_key").agg(F.flatten(F.collect_set("numbers")).alias("numbers")))
 
     def rewritten(found: Column, lines: Column) -> Column:

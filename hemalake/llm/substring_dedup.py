@@ -86,7 +86,7 @@ def _suspected_segments(pieces: DataFrame, window: int, choices: int) -> DataFra
         repeated = settle(cuts.groupBy("anchor").agg(F.sum("occurrences").alias("in_all")).where("in_all > 1"))
         listed = F.collect_set(F.struct("anchor", "start", "size")).alias("cuts")
         wanted = settle(cuts.join(repeated, "anchor", "semi").groupBy("piece").agg(listed))
-    suspects = pieces.join(Lookup.measured(wanted).hinted, "piece")
+    suspects = pieces.join(wanted.hint("merge"), "piece")
     return suspects.select("piece", "copies", F.inline(let(F.col("bytes"), excerpts))).withColumn("digest", _digest())
 
 

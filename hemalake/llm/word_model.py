@@ -105,7 +105,7 @@ def score_by_words(docs: DataFrame, counts: WordCounts, smoothing: float = 0.1,
         )
 
     partly_scored = docs.withColumn(holder, summed(text_or_empty()))
-    return with_findings(partly_scored, settle(means), scores, sparse=False).drop(holder)
+    return with_findings(partly_scored, settle(means), scores).drop(holder)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> dict[str, int]:
