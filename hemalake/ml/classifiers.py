@@ -7,19 +7,20 @@ from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
 from pyspark.ml import Model
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, GeneralizedLinearRegression
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassifier,
+)
+from pyspark.ml.regression import DecisionTreeRegressor
 
-from hemalake.functions.literals import double_sql
 from hemalake.ml.features import FEATURES
 from hemalake.ml.training_sets import WEIGHT, TrainingSet
 from hemalake.registry import LABEL, LOGISTIC_MODEL, SEED, TREE_MODEL
 from hemalake.runtime import map_concurrently
 
-MAX_NEWTON_STEPS = 50
+MAX_ITERATIONS = 1000
 # MLlib grows no tree deeper than this, so it stands for "no limit".
 DEEPEST_TREE = 30
 
@@ -36,46 +37,16 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimizes ``c`` times the summed loss plus half the squared weights; the intercept is free.
-
-    MLlib's Newton solver for generalized linear models converges in about five passes, where its
-    ``LogisticRegression`` takes a hundred on account of rare categories. The last coefficient of the
-    fitted model, that of the vector's constant, is the intercept.
-    """
+    """Minimizes ``c`` times the summed loss plus half the squared weights; the intercept is free."""
 
     c: float = 1.0
-    tolerance: float = 1e-3
+    tolerance: float = 1e-4
     model_name: ClassVar[str] = LOGISTIC_MODEL
 
     def fit(self, training: TrainingSet) -> Model:
-        # The solver's own penalty is nil, but not exactly 0, of which it would warn on every pass.
-        solver = GeneralizedLinearRegression(family="binomial", fitIntercept=False, regParam=1e-300, **_COLUMNS)
-        # Only the penalty tells a block of indicators from the intercept, so with billions of rows the rounding
-        # of the sums keeps trading a little between them. That changes no score and must not hold up the fit.
-        rounding = 1e-15 * self.c * training.n_rows
-        solver.setParams(maxIter=MAX_NEWTON_STEPS, tol=max(self.tolerance, rounding))
-        rows = training.rows.unionByName(self._prior_records(training))
-        # Large weights make the solver start far out, from where it diverges. Shrinking them all alike moves
-        # the start to zero and leaves the minimum where it is.
-        model = solver.fit(rows.withColumn(WEIGHT, F.expr(f"{WEIGHT} * 1e-6")))
-        if model.summary.numIterations >= MAX_NEWTON_STEPS:
-            raise RuntimeError(f"The logistic regression with c = {self.c} has not converged. Is one class absent?")
-        return model
-
-    def _prior_records(self, training: TrainingSet) -> DataFrame:
-        """The penalty as data (Greenland, "Bayesian perspectives for epidemiological research II", 2007).
-
-        The solver's own penalty is scaled by its working weights, so no setting of it equals a given ``c``.
-        But a record with label 1/2, one tiny feature e and weight 4 / (c e^2) has the loss w^2 / 2c in that
-        feature's coefficient w, but for a constant and a relative error of (e w)^2 / 24.
-        """
-        width, tiny = len(training.features.slots), 1e-4
-        one_feature = f"transform(sequence(0, {width}), slot -> if(slot = id, {double_sql(tiny)}, 0))"
-        return training.rows.sparkSession.range(0, width, numPartitions=1).select(
-            F.lit(0.5).alias(LABEL),
-            array_to_vector(F.expr(one_feature)).alias(FEATURES),
-            F.lit(4 / (self.c * tiny**2)).alias(WEIGHT),
-        )
+        # MLlib averages the loss where this objective sums it, and would penalize the weights of rescaled features.
+        solver = LogisticRegression(regParam=1 / (self.c * training.n_rows), standardization=False, **_COLUMNS)
+        return solver.setParams(maxIter=MAX_ITERATIONS, tol=self.tolerance).fit(training.rows)
 
 
 @dataclass(frozen=True)
@@ -85,11 +56,15 @@ class Tree:
     MLlib's classifier merges sibling leaves that predict the same class, which blurs their probabilities.
     The variance of a 0/1 label is half its Gini impurity, so a Gini tree is grown as a regression tree:
     it has the same splits and keeps its leaves.
+
+    MLlib holds a growing tree in the application's own JVM, and a deep one has about as many nodes as it has
+    rows. So a tree learns from a uniform sample of about ``max_rows`` at most; all rows are validated and scored.
     """
 
     criterion: str = "gini"
     max_depth: int | None = None
-    bins: int = 32
+    bins: int = 256
+    max_rows: int = 5_000_000
     model_name: ClassVar[str] = TREE_MODEL
 
     @property
@@ -100,7 +75,7 @@ class Tree:
         tree = DecisionTreeRegressor() if self.criterion == "gini" else DecisionTreeClassifier(impurity=self.criterion)
         # Without cached node ids, every task of a deep tree's levels would be sent the whole tree so far.
         tree.setParams(maxDepth=self.depth, maxBins=self.bins, cacheNodeIds=self.depth > 10, seed=SEED, **_COLUMNS)
-        return tree.fit(training.rows)
+        return tree.fit(training.rows.sample(min(1.0, self.max_rows / max(training.n_rows, 1)), SEED))
 
 
 @dataclass(frozen=True)

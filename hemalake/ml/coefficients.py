@@ -5,34 +5,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from hemalake.functions.literals import quoted
 from hemalake.ml.classifiers import Logistic, fit_all
 from hemalake.ml.training_sets import WEIGHT, TrainingSet
 from hemalake.registry import LABEL
 from hemalake.runtime import literal_table
 
-# Reported weights are fitted until a step moves none of them by more than this. Its square is what then remains.
-CONVERGED = 1e-4
+# Reported weights are fitted until the objective no longer changes in a double.
+CONVERGED = 1e-16
 
 
 def coefficient_table(training: TrainingSet, strengths: Sequence[float]) -> DataFrame:
     """Fit to convergence for each ``c``, and list ``(c, term, weight, objective)``."""
     models = fit_all(training, [Logistic(c, CONVERGED) for c in strengths])
-    terms = [*training.features.names, "intercept"]
     lines = []
     for c, model, loss in zip(strengths, models, _summed_losses(training, models)):
         weights = model.coefficients.toArray()
-        objective = c * loss + weights[:-1] @ weights[:-1] / 2
-        lines += [(c, term, weight, objective) for term, weight in zip(terms, weights)]
-    return literal_table(training.rows.sparkSession, lines, "c double, term string, weight double, objective double")
+        objective = c * loss + weights @ weights / 2
+        lines += [(c, no, weight, objective) for no, weight in [*enumerate(weights), (None, model.intercept)]]
+    spark = training.rows.sparkSession
+    fitted = literal_table(spark, lines, "c double, feature_no int, weight double, objective double")
+    named = fitted.join(training.features.feature_table(spark), "feature_no", "left")
+    return named.selectExpr("c", "coalesce(feature_name, 'intercept') AS term", "weight", "objective")
+
+
+def with_log_odds(model: Model, rows: DataFrame, name: str) -> DataFrame:
+    """Add the log odds of class 1 under a logistic regression, or under a pipeline that ends in one."""
+    return model.transform(rows).select(*map(quoted, rows.columns), vector_to_array("rawPrediction")[1].alias(name))
 
 
 def _summed_losses(training: TrainingSet, models: Sequence[Model]) -> Sequence[float]:
     """The weighted logistic loss of every model, from one pass and in a form that cannot overflow."""
     rows, losses = training.rows, []
     for no, model in enumerate(models):
-        rows = model.transform(rows, {model.linkPredictionCol: f"log_odds_{no}", model.predictionCol: ""})
+        rows = with_log_odds(model, rows, f"log_odds_{no}")
         against_truth = f"((1 - 2 * {LABEL}) * log_odds_{no})"
         losses.append(f"sum({WEIGHT} * (greatest({against_truth}, 0) + log1p(exp(-abs({against_truth})))))")
     return rows.selectExpr(*losses).first()

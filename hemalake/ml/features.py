@@ -3,33 +3,41 @@
 Numbers are filled with the exact median, centered and divided by the population deviation. Text is filled
 with a fixed category and spread into one indicator per training category. MLlib's ``Imputer`` and
 ``StandardScaler`` would give an approximate median and the sample deviation, and take a pass each; here
-one scan serves all columns, and all cross-validation folds too.
+one scan serves all numbers and one all text, for all cross-validation folds too.
+
+A prepared row is sparse: it has its scaled numbers and one entry per text column, however many categories exist.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Collection, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hemalake.functions.literals import constant_array, double_sql, quoted
+from hemalake.ml.categories import CATEGORY_SCHEMA, Categories, number_categories
 from hemalake.operators.columns import FeatureRoles, require_columns, select_features
+from hemalake.operators.lookup import Lookup
 from hemalake.operators.quantiles import summarize_values
 from hemalake.operators.sampling import FOLD, SPLIT_SIDE
 from hemalake.registry import LABEL, ROW_ID, SOURCE_FILE, UNKNOWN_CATEGORY
+from hemalake.runtime import literal_table, run_concurrently
+from hemalake.sources.folders import glob_escaped
 
+NUMBERS = "scaled_numbers"
+INDICATORS = "set_indicators"
 FEATURES = "features"
 NOT_FEATURES = (ROW_ID, SOURCE_FILE, SPLIT_SIDE, FOLD)
-# A fitted model holds every category. Beyond this many a column is an identifier, and fitting stops.
-MAX_FEATURES = 50_000
+NO_CATEGORIES = Categories({}, None)
 
 
 class NumericFeature(NamedTuple):
@@ -39,20 +47,16 @@ class NumericFeature(NamedTuple):
     scale: float
 
 
-class Indicator(NamedTuple):
-    column: str
-    category: str
-
-
-class FeatureModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Fitted feature preparation. As a pipeline stage it adds the vector column ``features``."""
+class FeatureModel(Model, MLReadable, MLWritable):
+    """Fitted feature preparation. As a pipeline stage it adds the sparse vector ``features``."""
 
     statistics = Param(Params._dummy(), "statistics", "column, median, mean and scale of each number")
-    categories = Param(Params._dummy(), "categories", "the sorted categories of each text column")
+    widths = Param(Params._dummy(), "widths", "the number of categories of each text column")
 
-    def __init__(self, numeric: Sequence[NumericFeature] = (), categories: dict[str, list[str]] | None = None):
+    def __init__(self, numeric: Sequence[NumericFeature] = (), categories: Categories = NO_CATEGORIES):
         super().__init__()
-        self._set(statistics=[list(feature) for feature in numeric], categories=categories or {})
+        self._set(statistics=[list(feature) for feature in numeric], widths=categories.widths)
+        self.lookup = categories.lookup
 
     @property
     def numeric(self) -> list[NumericFeature]:
@@ -60,28 +64,56 @@ class FeatureModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return [NumericFeature(*values) for values in self.getOrDefault(self.statistics)]
 
     @property
-    def categorical(self) -> dict[str, list[str]]:
-        return self.getOrDefault(self.categories)
-
-    @property
-    def slots(self) -> list[NumericFeature | Indicator]:
-        """What each position of the vector stands for: the numeric block, then the indicators."""
-        indicators = [Indicator(name, value) for name, values in self.categorical.items() for value in values]
-        return [*self.numeric, *indicators]
+    def categorical(self) -> dict[str, int]:
+        """The text columns, each with its number of indicators."""
+        return self.getOrDefault(self.widths)
 
     @property
-    def names(self) -> list[str]:
-        return [
-            f"cat__{slot.column}_{slot.category}" if isinstance(slot, Indicator) else f"num__{slot.column}"
-            for slot in self.slots
-        ]
+    def n_features(self) -> int:
+        return len(self.numeric) + sum(self.categorical.values())
+
+    def feature_table(self, spark: SparkSession) -> DataFrame:
+        """``feature_no``, ``feature_name``, ``column_name`` and ``category``: the numbers, then the indicators."""
+        numbers = [(no, f"num__{feature.column}", feature.column, None) for no, feature in enumerate(self.numeric)]
+        table = literal_table(
+            spark, numbers, "feature_no int, feature_name string, column_name string, category string"
+        )
+        if not self.categorical:
+            return table
+        column = constant_array(self.categorical, "string")[F.col("column_no")]
+        name = F.concat(F.lit("cat__"), column, F.lit("_"), "category")
+        return table.union(self.lookup.table.select(F.col("indicator_no") + len(numbers), name, column, "category"))
 
     def unscaled(self) -> FeatureModel:
         """The same preparation with numbers left in their own units."""
-        return FeatureModel([feature._replace(mean=0.0, scale=1.0) for feature in self.numeric], self.categorical)
+        numeric = [feature._replace(mean=0.0, scale=1.0) for feature in self.numeric]
+        return FeatureModel(numeric, Categories(self.categorical, self.lookup))
+
+    def write(self) -> DefaultParamsWriter:
+        return _FeatureModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _FeatureModelReader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return vectorized(assemble_features(self, dataset))
+        return assemble_features(self, dataset).withColumn(FEATURES, sparse_vector(self)).drop(NUMBERS, INDICATORS)
+
+
+class _FeatureModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.categorical:
+            self.instance.lookup.table.write.parquet(f"{path}/categories")
+
+
+class _FeatureModelReader(DefaultParamsReader):
+    def load(self, path: str) -> FeatureModel:
+        model = super().load(path)
+        if model.categorical:
+            table = self.sparkSession.read.schema(CATEGORY_SCHEMA).parquet(glob_escaped(f"{path}/categories"))
+            model.lookup = Lookup.measured(table)
+        return model
 
 
 class FeaturePreparation(Estimator):
@@ -96,15 +128,19 @@ class FeaturePreparation(Estimator):
         return select_features(rows, self._label, self._ignored)
 
     def _fit(self, dataset: DataFrame) -> FeatureModel:
-        roles = self.roles(dataset)
-        return _learn(_cells(dataset, roles, "0 AS model_no", "1 AS weight"), roles, 1)[0]
+        return self.fit_out_of_fold(dataset.withColumn(FOLD, F.lit(-1)), 0)[0]
 
     def fit_out_of_fold(self, rows: DataFrame, n_folds: int) -> list[FeatureModel]:
         """One model per fold, learned from the other folds alone, and a last one learned from all rows."""
-        roles = self.roles(rows)
-        counts = _cells(rows, roles, FOLD).groupBy(FOLD, "column_no", "number", "category").count()
-        cells = counts.selectExpr("*", "count AS weight", f"explode(sequence(0, {n_folds})) AS model_no")
-        return _learn(cells.filter(f"model_no != {FOLD}"), roles, n_folds + 1)
+        numeric, categorical = self.roles(rows.drop(FOLD))
+        if not (numeric or categorical):
+            raise ValueError("The table has no numeric or text column to learn from.")
+        learned = run_concurrently(
+            rows.sparkSession,
+            lambda: _learn_numbers(rows, numeric, n_folds),
+            lambda: _learn_categories(rows, categorical, n_folds),
+        )
+        return list(map(FeatureModel, *learned))
 
 
 def impute_median(model: FeatureModel, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,37 +177,56 @@ def standardize_out_of_fold(models: Sequence[FeatureModel], rows: DataFrame, col
 
 def one_hot(model: FeatureModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per input row and text column: its category, and the slot whose indicator is 1, if any."""
+    starts = accumulate(model.categorical.values(), initial=0)
     blocks = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.expr(filled_text(name)).alias("category"),
-            F.lit(len(values)).alias("n_slots"),
-            (F.nullifzero(_category_position(name, values)) - 1).alias("slot_no"),
+            F.lit(width).alias("n_slots"),
+            (F.col(INDICATORS)[no] - start).alias("slot_no"),
         )
-        for name, values in model.categorical.items()
+        for no, ((name, width), start) in enumerate(zip(model.categorical.items(), starts))
     ]
-    return rows.select(*keep, F.inline(F.array(*blocks)))
+    return _with_indicator_numbers(model, rows).select(*keep, F.inline(F.array(*blocks)))
 
 
 def assemble_features(model: FeatureModel, rows: DataFrame) -> DataFrame:
-    """Add ``features``, the array that `FeatureModel.names` describes. An unseen category sets no indicator."""
+    """Add ``scaled_numbers``, and ``set_indicators``: the ``indicator_no`` and ``value`` of those that are not 0.
+
+    An unseen category sets none. `sparse_vector` and `dense_array` make the whole vector from the two.
+    """
     require_columns(rows, [*(feature.column for feature in model.numeric), *model.categorical])
-    numbers = F.expr(f"CAST(array({', '.join(map(_scaled_number, model.numeric))}) AS array<double>)")
-    blocks = [_indicators(name, categories) for name, categories in model.categorical.items()]
-    return rows.withColumn(FEATURES, F.concat(numbers, *blocks))
+    numbers = f"CAST(array({', '.join(map(_scaled_number, model.numeric))}) AS array<double>)"
+    indicators = f"transform(array_compact({INDICATORS}), no -> named_struct('indicator_no', no, 'value', 1.0D))"
+    return _with_indicator_numbers(model, rows).withColumns({NUMBERS: F.expr(numbers), INDICATORS: F.expr(indicators)})
+
+
+def sparse_vector(model: FeatureModel) -> Column:
+    """An assembled row as an MLlib vector. Its JSON form is the one way to build a sparse one within the JVM."""
+    first_indicator = len(model.numeric)
+    positions = F.transform(f"{INDICATORS}.indicator_no", lambda no: no + first_indicator)
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(model.n_features).alias("size"),
+        F.concat(constant_array(range(first_indicator), "int"), positions).alias("indices"),
+        F.concat(NUMBERS, f"{INDICATORS}.value").alias("values"),
+    )
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
-def vectorized(assembled: DataFrame) -> DataFrame:
-    """With ``features`` as an MLlib vector. It ends in a constant 1, which carries a linear model's intercept."""
-    return assembled.withColumn(FEATURES, array_to_vector(F.expr(f"concat({FEATURES}, array(1.0D))")))
+def dense_array(model: FeatureModel) -> Column:
+    """An assembled row with all of its zeros, as an array."""
+    value = f"aggregate({INDICATORS}, zero, (found, entry) -> if(entry.indicator_no = no, entry.value, found))"
+    zeros = f"array_repeat(0.0D, {sum(model.categorical.values())})"
+    return F.expr(f"concat({NUMBERS}, transform({zeros}, (zero, no) -> {value}))")
 
 
 def named_features(model: FeatureModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per input row and feature, with the feature's number, name and value."""
-    assembled = assemble_features(model, rows)
-    values = assembled.select(*keep, F.posexplode(FEATURES).alias("feature_no", "feature_value"))
-    name = constant_array(model.names, "string")[F.col("feature_no")]
-    return values.select(*keep, "feature_no", name.alias("feature_name"), "feature_value")
+    each_value = F.posexplode(dense_array(model)).alias("feature_no", "feature_value")
+    names = Lookup.measured(model.feature_table(rows.sparkSession).select("feature_no", "feature_name"))
+    named = names.join(assemble_features(model, rows).select(*keep, each_value), ["feature_no"], match_nulls=False)
+    return named.select(*keep, "feature_no", "feature_name", "feature_value")
 
 
 def describe_roles(rows: DataFrame, label: str = LABEL) -> DataFrame:
@@ -216,46 +271,40 @@ def _scaled_number(feature: NumericFeature) -> str:
     return f"({filled_number(feature)} - {double_sql(feature.mean)}) / {double_sql(feature.scale)}"
 
 
-def _category_position(column: str, categories: Sequence[str]) -> Column:
-    """The position of a row's category, from 1; 0 for one that training never saw."""
-    return F.array_position(constant_array(categories, "string"), F.expr(filled_text(column))).cast("int")
+def _with_indicator_numbers(model: FeatureModel, rows: DataFrame) -> DataFrame:
+    """With ``set_indicators`` as the number of each text column's indicator, null for an unseen category."""
+    numbers = [f"_indicator_{no}" for no in range(len(model.categorical))]
+    for no, name in enumerate(model.categorical):
+        entries = ("category", f"indicator_no AS {numbers[no]}")
+        own = model.lookup.reduced(lambda table: table.filter(f"column_no = {no}").selectExpr(*entries))
+        filled = rows.withColumn("_category", F.expr(filled_text(name)))
+        rows = own.join(filled, {"_category": "category"}, match_nulls=False)
+    return rows.withColumn(INDICATORS, F.array(*numbers).cast("array<int>")).drop("_category", *numbers)
 
 
-def _indicators(column: str, categories: Sequence[str]) -> Column:
-    """A window onto a constant that has a single 1: one small expression, however many categories there are."""
-    zeros = [0.0] * len(categories)
-    start = len(zeros) + 2 - _category_position(column, categories)
-    return F.slice(constant_array([*zeros, 1.0, *zeros], "double"), start, len(zeros))
-
-
-def _cells(rows: DataFrame, roles: FeatureRoles, *keep: str) -> DataFrame:
-    """One row per cell: ``column_no``, and its ``number`` or its ``category``."""
-    cells = [
-        *(f"{_number(name)}, string(NULL)" for name in roles.numeric),
-        *(f"double(NULL), {filled_text(name)}" for name in roles.categorical),
-    ]
-    if not cells:
-        raise ValueError("The table has no numeric or text column to learn from.")
+def _counted_cells(rows: DataFrame, cells: Sequence[str], value: str, n_folds: int) -> DataFrame:
+    """Each ``column_no`` and value with its ``count`` in a fold, once per ``model_no`` that learns from the fold."""
     numbered = ", ".join(f"{no}, {cell}" for no, cell in enumerate(cells))
-    return rows.selectExpr(*keep, f"stack({len(cells)}, {numbered}) AS (column_no, number, category)")
-
-
-def _learn(cells: DataFrame, roles: FeatureRoles, n_models: int) -> list[FeatureModel]:
-    """Summarize the cells into one row per model and feature, which is all that leaves the cluster."""
-    summary = summarize_values(cells, ["model_no", "column_no", "category"], "number", "weight")
-    found = summary.orderBy("model_no").limit(n_models * MAX_FEATURES + 1).collect()
-    if len(found) > n_models * MAX_FEATURES:
-        raise ValueError(f"The text columns {roles.categorical} would give over {MAX_FEATURES} features.")
-    summaries = defaultdict(list)
-    for row in found:
-        summaries[row.model_no, [*roles.numeric, *roles.categorical][row.column_no]].append(row)
-    return [
-        FeatureModel(
-            [_numeric_feature(name, row) for name in roles.numeric for row in summaries[no, name] if row.n_values],
-            {name: sorted(row.category for row in summaries[no, name]) for name in roles.categorical},
-        )
-        for no in range(n_models)
-    ]
+    stacked = rows.selectExpr(FOLD, f"stack({len(cells)}, {numbered}) AS (column_no, {value})")
+    counts = stacked.groupBy(*stacked.columns).count()
+    return counts.selectExpr("*", f"explode(sequence(0, {n_folds})) AS model_no").filter(f"model_no != {FOLD}")
+
+
+def _learn_numbers(rows: DataFrame, columns: Sequence[str], n_folds: int) -> list[list[NumericFeature]]:
+    learned = [[] for _ in range(n_folds + 1)]
+    if columns:
+        cells = _counted_cells(rows, list(map(_number, columns)), "number", n_folds)
+        summaries = summarize_values(cells, ["model_no", "column_no"], "number", "count").filter("n_values > 0")
+        for summary in sorted(summaries.collect()):
+            learned[summary.model_no].append(_numeric_feature(columns[summary.column_no], summary))
+    return learned
+
+
+def _learn_categories(rows: DataFrame, columns: Sequence[str], n_folds: int) -> list[Categories]:
+    if not columns:
+        return [NO_CATEGORIES] * (n_folds + 1)
+    cells = _counted_cells(rows, list(map(filled_text, columns)), "category", n_folds)
+    return number_categories(cells, columns, n_folds + 1)
 
 
 def _numeric_feature(column: str, summary: Row) -> NumericFeature:

@@ -1,6 +1,7 @@
 """SMOTE: new minority rows on the lines between real ones (Chawla, Bowyer, Hall and Kegelmeyer, 2002).
 
-Input rows have a unique ``row_id``, a 0/1 ``target`` and an array of doubles, ``features``.
+Input rows have a unique ``row_id``, a 0/1 ``target`` and the columns of `assemble_features`, by a model that
+was fitted on them.
 """
 
 from __future__ import annotations
@@ -12,17 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemalake.functions.hashing import uniform_fraction, uniform_index
-from hemalake.ml.features import FEATURES
-from hemalake.operators.neighbors import nearest_neighbors
+from hemalake.ml.features import INDICATORS, NUMBERS
+from hemalake.operators.neighbors import approximate_neighbors, nearest_neighbors
 from hemalake.operators.sampling import ShuffledClasses, class_sizes
 from hemalake.registry import LABEL, ROW_ID, SEED
 from hemalake.runtime import materialize
 
 NEIGHBORS = 5
-# With this slack a neighbor is at most half as far again as the true one, and nearly always is the true one.
-APPROXIMATE = 0.5
 DRAWS_PER_TASK = 1_000_000
 
+_MIXED_INDICATORS = """(x, z) -> if(x = z, array(x), sort_array(array(
+    named_struct('indicator_no', x.indicator_no, 'value', 1 - gap),
+    named_struct('indicator_no', z.indicator_no, 'value', gap))))"""
+
 
 @dataclass(frozen=True)
 class Oversampled:
@@ -38,21 +41,22 @@ def minority_class(sizes: Mapping[int, int]) -> int:
     return int(sizes[1] <= sizes[0])
 
 
-def minority_neighbors(rows: DataFrame, k: int = NEIGHBORS, slack: float = 0.0) -> DataFrame:
+def minority_neighbors(rows: DataFrame, k: int = NEIGHBORS, approximate: bool = False) -> DataFrame:
     """The ``k`` nearest minority rows of every minority row. Row ids must be integers."""
     sizes = class_sizes(rows, LABEL)
     rare = minority_class(sizes)
-    found = nearest_neighbors(rows.filter(F.col(LABEL) == rare), ROW_ID, FEATURES, k, slack, sizes[rare])
+    found = _neighbors(rows.filter(F.col(LABEL) == rare), ROW_ID, k, approximate, sizes[rare])
     return found.withColumnRenamed("id", ROW_ID)
 
 
-def smote(rows: DataFrame, k: int = NEIGHBORS, seed: int = SEED, slack: float = 0.0) -> Oversampled:
+def smote(rows: DataFrame, k: int = NEIGHBORS, seed: int = SEED, approximate: bool = False) -> Oversampled:
     """Add minority rows until the classes are equally large.
 
     Each is ``parent + gap * (neighbor - parent)``: a minority row drawn with replacement, one of its ``k``
     nearest minority rows, and one gap from [0, 1) for all coordinates.
     """
-    order = ShuffledClasses(rows.select(ROW_ID, LABEL, FEATURES), LABEL, ROW_ID, seed, "parents")
+    real = rows.select(ROW_ID, LABEL, NUMBERS, INDICATORS)
+    order = ShuffledClasses(real, LABEL, ROW_ID, seed, "parents")
     rare = minority_class(order.sizes)
     n_rare, n_common = order.sizes[rare], order.sizes[1 - rare]
     if n_rare <= k:
@@ -60,7 +64,7 @@ def smote(rows: DataFrame, k: int = NEIGHBORS, seed: int = SEED, slack: float =
 
     minority = materialize(order.numbered(rare, "id"))
     choices = (
-        nearest_neighbors(minority, "id", FEATURES, k, slack, n_rare)
+        _neighbors(minority, "id", k, approximate, n_rare)
         .groupBy("id")
         .agg(F.array(*(F.expr(f"max(if(rank_no = {rank + 1}, neighbor_id, NULL))") for rank in range(k))).alias("near"))
     )
@@ -71,8 +75,9 @@ def smote(rows: DataFrame, k: int = NEIGHBORS, seed: int = SEED, slack: float =
         uniform_index("id", k, seed, "neighbor").alias("choice"),
         uniform_fraction("id", seed, "gap").alias("gap"),
     )
-    parents = minority.selectExpr("id", f"{ROW_ID} AS parent_id", f"{FEATURES} AS parent")
-    neighbors = minority.selectExpr("id AS chosen", f"{ROW_ID} AS neighbor_id", f"{FEATURES} AS neighbor")
+    features = f"struct({NUMBERS}, {INDICATORS})"
+    parents = minority.selectExpr("id", f"{ROW_ID} AS parent_id", f"{features} AS parent")
+    neighbors = minority.selectExpr("id AS chosen", f"{ROW_ID} AS neighbor_id", f"{features} AS neighbor")
     # Spark underestimates arrays, so the merge hints keep it from broadcasting tables that grow with the data.
     synthetic = (
         draws.join(choices.hint("merge"), "id")
@@ -85,8 +90,14 @@ def smote(rows: DataFrame, k: int = NEIGHBORS, seed: int = SEED, slack: float =
             "parent_id",
             "neighbor_id",
             "gap",
-            f"zip_with(parent, neighbor, (x, z) -> x + gap * (z - x)) AS {FEATURES}",
+            f"zip_with(parent.{NUMBERS}, neighbor.{NUMBERS}, (x, z) -> x + gap * (z - x)) AS {NUMBERS}",
+            f"flatten(zip_with(parent.{INDICATORS}, neighbor.{INDICATORS}, {_MIXED_INDICATORS})) AS {INDICATORS}",
         )
     )
-    balanced = rows.select(ROW_ID, LABEL, FEATURES).unionByName(synthetic, allowMissingColumns=True)
+    balanced = real.unionByName(synthetic, allowMissingColumns=True)
     return Oversampled(synthetic, balanced, 2 * n_common)
+
+
+def _neighbors(rows: DataFrame, row_id: str, k: int, approximate: bool, n_rows: int) -> DataFrame:
+    search = approximate_neighbors if approximate else nearest_neighbors
+    return search(rows, row_id, NUMBERS, k, categories=f"{INDICATORS}.indicator_no", n_rows=n_rows)

@@ -36,8 +36,7 @@ def fit_pipelines(
 ) -> list[PipelineModel]:
     """Fit a `BalancedPipeline` for each classifier, preparing and balancing the rows only once."""
     features = FeaturePreparation().fit(rows)
-    with balancing(features, rows) as training:
-        return [PipelineModel([features, model]) for model in fit_all(training, classifiers)]
+    return [PipelineModel([features, model]) for model in fit_all(balancing(features, rows), classifiers)]
 
 
 def predict_scores(model: Model, rows: DataFrame, name: str = "score") -> DataFrame:

@@ -8,14 +8,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from hemalake.functions.literals import double_sql
-from hemalake.ml.features import FEATURES, FeatureModel, assemble_features, vectorized
-from hemalake.ml.oversampling import APPROXIMATE, smote
+from hemalake.ml.features import FEATURES, INDICATORS, NUMBERS, FeatureModel, assemble_features, sparse_vector
+from hemalake.ml.oversampling import smote
 from hemalake.operators.sampling import class_sizes
 from hemalake.registry import LABEL, ROW_ID
+from hemalake.runtime import materialize
 
 WEIGHT = "weight"
 # A fit makes dozens of passes. Tasks with fewer feature values than the first bound spend their time on
@@ -25,15 +25,15 @@ VALUES_PER_TASK = (3_000_000, 16_000_000)
 
 def tasks_per_pass(spark: SparkSession, features: FeatureModel, n_rows: int) -> int:
     """Into how many partitions a training set is cut: one per core, as far as its size allows."""
-    most, fewest = (max(1, math.ceil(n_rows * len(features.slots) / size)) for size in VALUES_PER_TASK)
+    most, fewest = (max(1, math.ceil(n_rows * features.n_features / size)) for size in VALUES_PER_TASK)
     return max(fewest, min(most, spark.sparkContext.defaultParallelism))
 
 
 class TrainingSet:
-    """Labeled, weighted feature vectors, cached for as long as the ``with`` block lasts.
+    """Labeled, weighted feature vectors, checkpointed so that the many passes of a fit carry no lineage.
 
-    Rows are placed and ordered by their ``ids``. MLlib pairs rows with tree nodes and bootstrap weights by
-    position, so a partition that is rebuilt after the loss of an executor has to come back the same.
+    Rows are placed and ordered by their ``ids``. MLlib draws its samples and bootstrap weights by position,
+    so a fit must not depend on the order in which the rows arrived.
     """
 
     def __init__(
@@ -44,25 +44,15 @@ class TrainingSet:
         weight: str = "1.0D",
         ids: Sequence[str] = (ROW_ID,),
     ):
-        rows = (
-            assembled.selectExpr(*ids, LABEL, FEATURES, f"{weight} AS {WEIGHT}")
+        vector = sparse_vector(features).alias(FEATURES, metadata={"ml_attr": {"num_attrs": features.n_features}})
+        self.features = features
+        self.n_rows = n_rows
+        self.rows = materialize(
+            assembled.selectExpr(*ids, LABEL, NUMBERS, INDICATORS, f"{weight} AS {WEIGHT}")
             .repartition(tasks_per_pass(assembled.sparkSession, features, n_rows), *ids)
             .sortWithinPartitions(*ids)
-            .transform(vectorized)
-            .withMetadata(FEATURES, {"ml_attr": {"num_attrs": len(features.slots) + 1}})
+            .select(LABEL, vector, WEIGHT)
         )
-        # The assembler stores a vector sparsely where that is smaller, which halves the time of a pass.
-        packed = VectorAssembler(inputCols=[FEATURES], outputCol="packed").transform(rows)
-        self.features = features
-        self.n_rows = n_rows
-        self.rows = packed.selectExpr(LABEL, f"packed AS {FEATURES}", WEIGHT)
-
-    def __enter__(self) -> TrainingSet:
-        self.rows.persist().count()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.rows.unpersist()
 
 
 Balancing = Callable[[FeatureModel, DataFrame], TrainingSet]
@@ -75,7 +65,7 @@ def unbalanced(features: FeatureModel, rows: DataFrame) -> TrainingSet:
 
 def oversampled(features: FeatureModel, rows: DataFrame) -> TrainingSet:
     """The rows, and synthetic minority rows that make the classes equally large."""
-    result = smote(assemble_features(features, rows), slack=APPROXIMATE)
+    result = smote(assemble_features(features, rows), approximate=True)
     return TrainingSet(features, result.balanced, result.n_rows, ids=(ROW_ID, "synthetic_no"))
 
 

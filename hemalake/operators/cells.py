@@ -1,7 +1,8 @@
 """The NumPy steps that tasks of the neighbor search run on one sample or one cell.
 
-A point is a feature vector followed by one pseudo-random coordinate. That last coordinate adds nothing
-to distances; it only lets a crowd of identical vectors be split over many cells.
+A point is some numbers, then ``n_codes`` codes of categories, and last one pseudo-random coordinate. Unequal
+codes are as far apart as their 0/1 indicators would be. The last coordinate adds nothing to distances; it only
+lets a crowd of identical vectors be split over many cells.
 """
 
 from __future__ import annotations
@@ -17,6 +18,12 @@ LEAF = -1
 # Distances that agree to this many decimals are ties, so that rounding noise never picks a neighbor.
 TIE_DECIMALS = 9
 TIE_MARGIN = 10.0**-TIE_DECIMALS
+# Codes lie this far apart at least, so that limiting a gap to `CATEGORY_GAP` gives the true one.
+CODE_SPACING = 2
+CATEGORY_GAP = 2**0.5
+N_DIRECTIONS = 64
+DIRECTIONS_PER_CUT = 4
+_CODE_IMAGES = 4093
 _DISTANCES_AT_ONCE = 1 << 18
 
 
@@ -27,15 +34,20 @@ class CellTree(NamedTuple):
     border: np.ndarray
     left: np.ndarray
 
-    def locate(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        node = np.zeros(len(points), np.int32)
+    @classmethod
+    def uncut(cls, n_roots: int) -> CellTree:
+        """Some trees in one, each with all of space as its only cell."""
+        return cls(np.full(n_roots, LEAF, np.int32), np.zeros(n_roots), np.zeros(n_roots, np.int32))
+
+    def locate(self, points: np.ndarray, roots: np.ndarray | int = 0) -> np.ndarray:
+        """The cell of each point below its root."""
+        node = np.full(len(points), roots, np.int32)
         while (moving := np.flatnonzero(self.axis[node] != LEAF)).size:
             at = node[moving]
             node[moving] = self.left[at] + (points[moving, self.axis[at]] > self.border[at])
         return node
 
-    def cells_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def cells_within(self, points: np.ndarray, radius: np.ndarray, n_codes: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a point's position and a cell that comes within that point's radius."""
         positions, cells = [], []
         pending = [(0, np.arange(len(points)), np.zeros_like(points))]
@@ -50,12 +62,19 @@ class CellTree(NamedTuple):
             for child, gap in ((self.left[node], beyond), (self.left[node] + 1, -beyond)):
                 widened = gaps.copy()
                 widened[:, axis] = np.maximum(gaps[:, axis], gap)
-                within = np.linalg.norm(widened[:, :-1], axis=1) <= radius[near]
+                within = _lengths(widened[:, :-1], n_codes) <= radius[near]
                 pending.append((child, near[within], widened[within]))
         return np.concatenate(positions), np.concatenate(cells)
 
 
-WHOLE_SPACE = CellTree(np.array([LEAF], np.int32), np.zeros(1), np.zeros(1, np.int32))
+def projected(points: np.ndarray, n_codes: int) -> np.ndarray:
+    """The points along fixed random directions, and their last coordinate. Each category has a random image."""
+    n_numbers = points.shape[1] - n_codes - 1
+    images = np.random.default_rng(0).standard_normal((n_numbers + _CODE_IMAGES, N_DIRECTIONS))
+    codes = points[:, n_numbers:-1].astype(np.int64) % _CODE_IMAGES
+    along = points[:, :n_numbers] @ images[:n_numbers] + images[n_numbers + codes].sum(axis=1)
+    # A matrix product rounds by the shape of the batch, which must not tell identical points apart.
+    return np.column_stack([along.astype(np.float32), points[:, -1]])
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -71,11 +90,15 @@ def to_lists(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values[order])
 
 
-def grow_tree(sample: np.ndarray, max_leaf: int, min_leaf: int) -> CellTree:
-    """Halve a sample along its widest axes until no leaf has more than ``max_leaf`` points."""
+def grow_tree(sample: np.ndarray, max_leaf: int, min_leaf: int, n_codes: int = 0, seed: int | None = None) -> CellTree:
+    """Halve a sample along its widest axes until no leaf has more than ``max_leaf`` points.
+
+    With a seed, each cut takes the widest of a few random axes, so that trees on the same points differ.
+    """
+    draw = None if seed is None else np.random.default_rng(seed)
     nodes, parts = [], [sample]
     for part in parts:
-        cut = _even_cut(part, min_leaf) if len(part) > max_leaf else None
+        cut = _even_cut(part, _axes_by_width(part, n_codes, draw), min_leaf) if len(part) > max_leaf else None
         nodes.append((*cut, len(parts)) if cut else (LEAF, 0.0, 0))
         if cut:
             above = part[:, cut[0]] > cut[1]
@@ -84,9 +107,16 @@ def grow_tree(sample: np.ndarray, max_leaf: int, min_leaf: int) -> CellTree:
     return CellTree(np.array(axis, np.int32), np.array(border), np.array(left, np.int32))
 
 
-def _even_cut(part: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
-    widest_first = np.argsort(-part[:, :-1].var(axis=0).astype(np.float32), kind="stable")
-    for axis in (*widest_first, part.shape[1] - 1):
+def _axes_by_width(part: np.ndarray, n_codes: int, draw: np.random.Generator | None) -> np.ndarray:
+    variances = part[:, :-1].var(axis=0).astype(np.float32)
+    of_codes = variances[len(variances) - n_codes :]
+    of_codes[:] = np.minimum(of_codes, (CATEGORY_GAP / 2) ** 2)
+    passed_over = draw.permutation(len(variances)) >= DIRECTIONS_PER_CUT if draw else np.zeros(len(variances))
+    return np.lexsort((-variances, passed_over))
+
+
+def _even_cut(part: np.ndarray, axes: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
+    for axis in (*axes, part.shape[1] - 1):
         values = np.sort(part[:, axis])
         sizes = np.flatnonzero(np.diff(values) > 0) + 1
         sizes = sizes[(sizes >= min_leaf) & (sizes <= len(part) - min_leaf)]
@@ -97,7 +127,7 @@ def _even_cut(part: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
     return None
 
 
-def search(askers: pa.Table, residents: pa.Table, k: int, radius: np.ndarray | None = None) -> pa.Table:
+def search(askers: pa.Table, residents: pa.Table, k: int, n_codes: int, radius: np.ndarray | None = None) -> pa.Table:
     """For each ``(id, point)`` that asks, the lists ``neighbor_id`` and ``distance`` among the residents.
 
     They hold its ``k`` nearest other than itself, ties going to lower ids, but none beyond its ``radius``.
@@ -106,10 +136,10 @@ def search(askers: pa.Table, residents: pa.Table, k: int, radius: np.ndarray | N
     ids, vectors = _without_surplus_copies(residents["id"].to_numpy(), to_matrix(residents["point"])[:, :-1], k + 1)
     radius = np.full(len(asked), np.inf) if radius is None else radius
     finds = [(np.empty(0, int), np.empty(0, np.int64), np.empty(0))]
-    for row, column in _shortlists(asked, vectors, k + 1, radius):
+    for row, column in _shortlists(asked, vectors, n_codes, k + 1, radius):
         others = ids[column] != asker_ids[row]
         row, column = row[others], column[others]
-        distance = np.linalg.norm(asked[row] - vectors[column], axis=1)
+        distance = _lengths(asked[row] - vectors[column], n_codes)
         best_first = np.lexsort((ids[column], distance.round(TIE_DECIMALS), row))
         chosen = best_first[np.arange(len(row)) - np.searchsorted(row, row) < k]
         finds.append((row[chosen], ids[column[chosen]], distance[chosen]))
@@ -118,13 +148,19 @@ def search(askers: pa.Table, residents: pa.Table, k: int, radius: np.ndarray | N
     return pa.table([askers["id"], *lists], names=["id", "neighbor_id", "distance"])
 
 
+def _lengths(gaps: np.ndarray, n_codes: int) -> np.ndarray:
+    limits = np.repeat([np.inf, CATEGORY_GAP], [gaps.shape[1] - n_codes, n_codes])
+    return np.linalg.norm(np.minimum(np.abs(gaps), limits), axis=1)
+
+
 def _shortlists(
-    asked: np.ndarray, vectors: np.ndarray, size: int, radius: np.ndarray
+    asked: np.ndarray, vectors: np.ndarray, n_codes: int, size: int, radius: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of pairs, sorted by asker, that surely include each asker's ``size`` nearest within its radius.
 
     A matrix product gives squared distances fast but roughly, so every limit is widened by the noise.
     """
+    (asked, asked_codes), (vectors, codes) = (np.hsplit(each, [each.shape[1] - n_codes]) for each in (asked, vectors))
     center = vectors.mean(axis=0)
     norms = np.square(vectors - center).sum(axis=1)
     factors = np.vstack([-2 * (vectors - center).T, norms])
@@ -135,6 +171,8 @@ def _shortlists(
         noise = 4 * TIE_MARGIN * (1 + norms.max() + own_norms)
         # The asker's own norm is the same along a row, so it is taken off the limit instead of being added.
         rough = np.column_stack([block, np.ones(len(block))]) @ factors
+        for ours, theirs in zip(asked_codes[start : start + step].T, codes.T):
+            rough += CATEGORY_GAP**2 * (ours[:, None] != theirs)
         limit = np.square(radius[start : start + step]) - own_norms
         near = np.flatnonzero(rough.min(axis=1) <= limit + noise)
         rough = rough[near]

@@ -4,14 +4,16 @@
 2. Each row is searched within its own cell. Its k-th distance there bounds the true one.
 3. The row is sent to just those other cells that come within that bound, and the finds are merged.
 
-With few effective dimensions a row visits a handful of cells, so the work grows linearly with the rows.
-With many, a positive ``slack`` keeps the number of visits down at a bounded loss of accuracy.
+With few effective dimensions a row visits a handful of cells, so the work grows linearly with the rows. With
+many it visits nearly all. The approximate search therefore skips step 3, and instead cuts space several times
+along random directions (Dasgupta and Freund, 2008): its work per row is the same at any size and width.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from hemalake.operators.lookup import Lookup
 from hemalake.runtime import materialize
 
 ROWS_PER_CELL = 2048
-# Rows that would fill no more cells than this are searched faster as one.
-FEW_CELLS = 4
+N_RANDOM_TREES = 8
+ROWS_PER_RANDOM_CELL = 256
 # The cell tree is broadcast and takes about 50 bytes per cell. Beyond this many, cells grow instead.
 MAX_CELLS = 2_000_000
 SAMPLE_PER_CELL = 32
@@ -40,33 +42,94 @@ _FINDS = "id bigint, neighbor_id array<bigint>, distance array<double>"
 cloudpickle.register_pickle_by_value(cells)
 
 
+@dataclass(frozen=True)
+class _Search:
+    """What the tasks of one search need to know. Without ``n_random_trees``, space is cut once, along its axes."""
+
+    k: int
+    n_rows: int
+    n_codes: int
+    rows_per_cell: int
+    n_tasks: int
+    n_random_trees: int
+
+    def cut_along(self, points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        matrix = cells.to_matrix(points)
+        return cells.projected(matrix, self.n_codes) if self.n_random_trees else matrix
+
+
 def nearest_neighbors(
     rows: DataFrame,
     row_id: str,
-    features: str,
+    numbers: str,
     k: int,
-    slack: float = 0.0,
+    categories: str | None = None,
     n_rows: int | None = None,
     rows_per_cell: int = ROWS_PER_CELL,
 ) -> DataFrame:
-    """Rows ``(id, rank_no, neighbor_id, distance)`` by Euclidean distance between arrays of doubles.
+    """Rows ``(id, rank_no, neighbor_id, distance)`` by exact Euclidean distance.
 
-    Ids must be unique integers. Identical rows are neighbors at distance 0. The result is exact when
-    ``slack`` is 0; otherwise each distance is at most ``1 + slack`` times the true one of its rank.
+    ``numbers`` is an array of doubles. ``categories`` is an array with an integer code for each text column,
+    which counts as that column's 0/1 indicators would. Ids must be unique integers. Identical rows are
+    neighbors at distance 0.
     """
-    n_rows = rows.count() if n_rows is None else n_rows
-    k = max(0, min(k, n_rows - 1))
+    points, search = _prepared(rows, row_id, numbers, categories, k, n_rows, rows_per_cell, 0)
+    return _ranked(_search_cells(points, search), search.k)
+
+
+def approximate_neighbors(
+    rows: DataFrame,
+    row_id: str,
+    numbers: str,
+    k: int,
+    categories: str | None = None,
+    n_rows: int | None = None,
+    rows_per_cell: int = ROWS_PER_RANDOM_CELL,
+    n_trees: int = N_RANDOM_TREES,
+) -> DataFrame:
+    """Like `nearest_neighbors`, but among the rows that share a cell with the row in any of some random trees."""
+    points, search = _prepared(rows, row_id, numbers, categories, k, n_rows, rows_per_cell, n_trees)
+
+    def at_home(residents: pa.Table) -> pa.Table:
+        return cells.search(residents, residents, search.k, search.n_codes)
+
+    return _ranked(_by_cell(points, _learn_cells(points, search), search).applyInArrow(at_home, _FINDS), search.k)
+
+
+def _prepared(
+    rows: DataFrame,
+    row_id: str,
+    numbers: str,
+    categories: str | None,
+    k: int,
+    n_rows: int | None,
+    rows_per_cell: int,
+    n_random_trees: int,
+) -> tuple[DataFrame, _Search]:
+    """The rows as ``id`` and ``point``, once in the root ``cell`` of each tree, and the sizes of the search."""
+    n_rows, n_trees = rows.count() if n_rows is None else n_rows, max(1, n_random_trees)
+    codes = F.col(categories) if categories else F.array().cast("array<int>")
+    spaced = F.transform(codes, lambda code: code * float(cells.CODE_SPACING))
     points = rows.select(
         F.col(row_id).cast("bigint").alias("id"),
-        F.array_append(features, uniform_fraction(row_id, 0, "spread")).alias("point"),
+        F.concat(numbers, spaced, F.array(uniform_fraction(row_id, 0, "spread"))).alias("point"),
+        F.expr(f"explode(sequence(0, {n_trees - 1})) AS cell"),
     )
-    if n_rows <= FEW_CELLS * rows_per_cell:
-        finds = _search_single_cell(points, k)
-    else:
-        finds = _search_cells(points, n_rows, max(rows_per_cell, math.ceil(n_rows / MAX_CELLS)), k, slack)
+    n_codes = rows.select(F.size(codes)).first()[0] if categories and n_rows else 0
+    rows_per_cell = max(rows_per_cell, math.ceil(n_trees * n_rows / MAX_CELLS))
+    n_cells = n_trees * max(1, math.ceil(n_rows / rows_per_cell))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(math.ceil(n_cells * rows_per_cell / ROWS_PER_CELL), cores), n_cells // CELLS_PER_TASK)
+    return points, _Search(max(0, min(k, n_rows - 1)), n_rows, n_codes, rows_per_cell, n_tasks, n_random_trees)
+
+
+def _ranked(finds: DataFrame, k: int) -> DataFrame:
     nearest_first = f"PARTITION BY id ORDER BY rint(distance * 1e{cells.TIE_DECIMALS}), neighbor_id"
     return (
-        finds.selectExpr("id", "inline(arrays_zip(neighbor_id, distance))")
+        finds.repartition("id")
+        .selectExpr("id", "inline(arrays_zip(neighbor_id, distance))")
+        .groupBy("id", "neighbor_id")
+        .agg(F.min("distance").alias("distance"))
         .selectExpr("id", f"row_number() OVER ({nearest_first}) AS rank_no", "neighbor_id", "distance")
         .filter(f"rank_no <= {k}")
         # Tied distances differ in their last bits, which must not make one fall from a rank to the next.
@@ -74,49 +137,40 @@ def nearest_neighbors(
     )
 
 
-def _search_single_cell(points: DataFrame, k: int) -> DataFrame:
-    def search(residents: pa.Table) -> pa.Table:
-        return cells.search(residents, residents, k)
-
-    return points.withColumn("cell", F.lit(0)).groupBy("cell").applyInArrow(search, _FINDS)
-
-
-def _search_cells(points: DataFrame, n_rows: int, rows_per_cell: int, k: int, slack: float) -> DataFrame:
-    n_cells = math.ceil(n_rows / rows_per_cell)
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_cells, 3 * cores), n_cells // CELLS_PER_TASK)
-    home = materialize(_search_at_home(points, _learn_cells(points, n_rows, rows_per_cell, k), k, slack, n_tasks))
+def _search_cells(points: DataFrame, search: _Search) -> DataFrame:
+    home = materialize(_search_at_home(points, _learn_cells(points, search), search))
     visitors = home.selectExpr("explode(visits) AS cell", "0L AS shift", "id", "point", "bound")
     residents = home.selectExpr("cell", "0L AS shift", "id", "point")
-    if n_rows > VISITORS_PER_SHIFT:
+    if search.n_rows > VISITORS_PER_SHIFT:
         visitors, residents = _in_shifts(visitors, residents)
 
-    def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        return cells.search(guests, hosts, k, guests["bound"].to_numpy() + cells.TIE_MARGIN)
+    def visit(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        return cells.search(guests, hosts, search.k, search.n_codes, guests["bound"].to_numpy() + cells.TIE_MARGIN)
 
     def by_shift(side: DataFrame) -> GroupedData:
         # Both sides stem from one table; naming their columns anew keeps Spark from finding them ambiguous.
-        return side.toDF(*side.columns).repartition(n_tasks, "cell", "shift").groupBy("cell", "shift")
+        return side.toDF(*side.columns).repartition(search.n_tasks, "cell", "shift").groupBy("cell", "shift")
 
-    away = by_shift(visitors).cogroup(by_shift(residents)).applyInArrow(search, _FINDS)
+    away = by_shift(visitors).cogroup(by_shift(residents)).applyInArrow(visit, _FINDS)
     return home.select(*away.columns).union(away)
 
 
-def _search_at_home(points: DataFrame, tree: Broadcast, k: int, slack: float, n_tasks: int) -> DataFrame:
+def _search_at_home(points: DataFrame, tree: Broadcast, search: _Search) -> DataFrame:
     """Each point's finds in its own cell, the ``bound`` that they set, and the other cells that it ``visits``."""
 
-    def search(residents: pa.Table) -> pa.Table:
-        finds = cells.search(residents, residents, k)
-        bound = cells.to_matrix(finds["distance"])[:, -1]
-        radius = np.where(bound > 0, bound / (1 + slack) + cells.TIE_MARGIN, -1.0)
-        position, cell = cells.CellTree(*tree.value).cells_within(cells.to_matrix(residents["point"]), radius)
+    def at_home(residents: pa.Table) -> pa.Table:
+        finds = cells.search(residents, residents, search.k, search.n_codes)
+        bound = cells.to_matrix(finds["distance"]).max(axis=1, initial=0)
+        radius = np.where(bound > 0, bound + cells.TIE_MARGIN, -1.0)
+        places = cells.to_matrix(residents["point"])
+        position, cell = cells.CellTree(*tree.value).cells_within(places, radius, search.n_codes)
         away = cell != residents["cell"][0].as_py()
         visits = cells.to_lists(position[away], cell[away], len(bound))
         columns = [*finds.columns, residents["cell"], residents["point"], bound, visits]
         return pa.table(columns, names=[*finds.column_names, "cell", "point", "bound", "visits"])
 
     schema = f"{_FINDS}, cell int, point array<double>, bound double, visits array<int>"
-    return _located(points, tree).repartition(n_tasks, "cell").groupBy("cell").applyInArrow(search, schema)
+    return _by_cell(points, tree, search).applyInArrow(at_home, schema)
 
 
 def _in_shifts(visitors: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,28 +184,28 @@ def _in_shifts(visitors: DataFrame, residents: DataFrame) -> tuple[DataFrame, Da
     return with_shift(visitors, "pmod(hash(id), n_shifts)"), with_shift(residents, "explode(sequence(0, n_shifts - 1))")
 
 
-def _learn_cells(points: DataFrame, n_rows: int, rows_per_cell: int, k: int) -> Broadcast:
+def _learn_cells(points: DataFrame, search: _Search) -> Broadcast:
     """Cut space in passes. Each pass samples every cell and lets a task split it up to `MAX_FAN_OUT` ways.
 
     Every cell keeps more than ``k`` sampled points, so that each row finds ``k`` neighbors at home.
     """
-    sample_per_cell = max(SAMPLE_PER_CELL, 2 * (k + 1))
+    sample_per_cell = max(SAMPLE_PER_CELL, 2 * (search.k + 1))
 
     def split(sample: pa.Table) -> pa.Table:
-        branch = cells.grow_tree(cells.to_matrix(sample.sort_by("id")["point"]), sample_per_cell, k + 1)
+        axes = {"seed": sample["cell"][0].as_py()} if search.n_random_trees else {"n_codes": search.n_codes}
+        branch = cells.grow_tree(search.cut_along(sample.sort_by("id")["point"]), sample_per_cell, search.k + 1, **axes)
         return pa.table({"cell": sample["cell"][:1], **{name: [part] for name, part in branch._asdict().items()}})
 
     context = points.sparkSession.sparkContext
-    tree, cell_size = cells.WHOLE_SPACE, n_rows
-    while cell_size > rows_per_cell:
-        cell_size = max(rows_per_cell, cell_size // MAX_FAN_OUT)
-        sample = points.filter(uniform_fraction("id", 0, "sample") < sample_per_cell / cell_size)
-        if tree is cells.WHOLE_SPACE:
-            sample = sample.withColumn("cell", F.lit(0))
-        else:
-            sample = _located(sample, context.broadcast(tuple(tree)))
+    tree = uncut = cells.CellTree.uncut(max(1, search.n_random_trees))
+    cell_size = search.n_rows
+    while cell_size > search.rows_per_cell:
+        cell_size = max(search.rows_per_cell, cell_size // MAX_FAN_OUT)
+        sample = points.filter(uniform_fraction(F.struct("id", "cell"), 0, "sample") < sample_per_cell / cell_size)
+        if tree is not uncut:
+            sample = _located(sample, context.broadcast(tuple(tree)), search)
         schema = "cell int, axis array<int>, border array<double>, left array<int>"
-        tree = _grafted(tree, sample.groupBy("cell").applyInArrow(split, schema).toArrow())
+        tree = _grafted(tree, sample.groupBy("cell").applyInArrow(split, schema).toArrow().sort_by("cell"))
     return context.broadcast(tuple(tree))
 
 
@@ -170,10 +224,16 @@ def _grafted(tree: cells.CellTree, branches: pa.Table) -> cells.CellTree:
     return grown
 
 
-def _located(points: DataFrame, tree: Broadcast) -> DataFrame:
+def _by_cell(points: DataFrame, tree: Broadcast, search: _Search) -> GroupedData:
+    return _located(points, tree, search).repartition(search.n_tasks, "cell").groupBy("cell")
+
+
+def _located(points: DataFrame, tree: Broadcast, search: _Search) -> DataFrame:
+    """The points with their ``cell`` moved from a root down to a leaf."""
+
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = cells.CellTree(*tree.value).locate(cells.to_matrix(batch["point"]))
-            yield batch.append_column("cell", pa.array(found))
+            found = cells.CellTree(*tree.value).locate(search.cut_along(batch["point"]), batch["cell"].to_numpy())
+            yield batch.drop_columns("cell").append_column("cell", pa.array(found))
 
     return points.mapInArrow(locate, "id bigint, point array<double>, cell int")

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Folds and iterations repeat their plans, whose generated code the default cache of 100 would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs a dozen calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

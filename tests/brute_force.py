@@ -85,6 +85,18 @@ def tree_predictions(x: np.ndarray, target: np.ndarray, weights: np.ndarray, dep
     return predictions
 
 
+def weighted_logistic_scores(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    """The scores of ``rows`` under the exact fit to ``training`` in which both classes weigh the same."""
+    target = training.target.to_numpy()
+    weights = logistic_fit(prepared(training).to_numpy(), target, 1.0, class_weights(target))
+    return logistic_scores(prepared(training, rows).to_numpy(), weights)
+
+
+def sampling_margin(target) -> float:
+    """How far a measure may stray from that of an exact fit, given the size of the rarer class."""
+    return 0.03 + 3 / np.sqrt(np.bincount(target).min())
+
+
 def auc(target, scores) -> float:
     target, scores = np.asarray(target), np.asarray(scores)
     differences = scores[target == 1][:, None] - scores[target == 0]

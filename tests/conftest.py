@@ -56,6 +56,12 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables whose anemic children fill many cells of the neighbor search."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(small_dir, tmp_path_factory) -> str:
     """The small tables with awkward rows added, stored as folders of several files."""

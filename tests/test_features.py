@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from hemalake.ml import features
 from hemalake.ml.features import FeaturePreparation
+from hemalake.operators.lookup import BROADCAST_LIMIT_SETTING
 from hemalake.queries.features import out_of_fold_features
 from tests import brute_force
+from tests.compare import rows_of
 from tests.tables import read_pandas
 
 COLUMNS = "x double, constant double, empty bigint, `the.sex` string"
@@ -19,30 +22,46 @@ def model(spark):
     return FeaturePreparation().fit(spark.createDataFrame(rows, COLUMNS))
 
 
-def test_medians_are_exact_and_deviations_are_those_of_the_population(model):
+def names_of(spark, model) -> list[str]:
+    numbers, names = zip(*rows_of(model.feature_table(spark), "feature_no", "feature_name"))
+    assert numbers == tuple(range(model.n_features))
+    return list(names)
+
+
+def test_medians_are_exact_and_deviations_are_those_of_the_population(spark, model):
     assert model.numeric == [("x", 2.5, 4.0, pytest.approx(3.535534)), ("constant", 0.1, 0.1, 1.0)]
-    assert model.names == [
+    assert names_of(spark, model) == [
         "num__x", "num__constant", "cat__the.sex_DESCONOCIDO", "cat__the.sex_F", "cat__the.sex_M", "cat__the.sex_f",
     ]
 
 
 def test_gaps_are_filled_and_an_unseen_category_sets_no_indicator(spark, model):
     rows = spark.createDataFrame([(4.0, 1.1, 5, "Z"), (float("nan"), None, None, None)], COLUMNS)
-    vectors = [row.features for row in features.assemble_features(model, rows).collect()]
+    vectors = [row[0] for row in features.assemble_features(model, rows).select(features.dense_array(model)).collect()]
+    assert [row.features.toArray().tolist() for row in model.transform(rows).collect()] == vectors
     np.testing.assert_allclose(vectors, [[0, 1, 0, 0, 0, 0], [-1.5 / 3.535534, 0, 1, 0, 0, 0]], atol=1e-6)
     filled = features.impute_median(model, rows, ["x", "empty"]).select("x", "empty")
     assert filled.collect() == [(4.0, None), (2.5, None)]
 
 
-def test_an_identifier_among_the_text_columns_is_refused_by_name(spark):
-    with pytest.raises(ValueError, match="ticket"):
-        FeaturePreparation().fit(spark.range(features.MAX_FEATURES + 1).selectExpr("string(id) AS ticket"))
+@pytest.mark.parametrize("broadcast_limit", ["0", "100000000"], ids=["shuffled", "broadcast"])
+def test_sixty_thousand_categories_each_get_their_slot_and_rows_stay_sparse(spark, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tickets = spark.range(60_001).selectExpr("id AS row_id", "string(id) AS ticket")
+    model = FeaturePreparation().fit(tickets.filter("row_id > 0"))
+    slots = {ticket: slot for slot, ticket in enumerate(sorted(map(str, range(1, 60_001))))}
+    found = features.one_hot(model, tickets, []).collect()
+    assert {row.category: (row.n_slots, row.slot_no) for row in found} == {
+        str(number): (60_000, slots.get(str(number))) for number in range(60_001)
+    }
+    assert model.transform(tickets.filter("row_id = 77")).first().features == SparseVector(60_000, {slots["77"]: 1})
 
 
 def test_a_category_of_one_fold_alone_is_unknown_to_that_folds_model(spark):
     rows = spark.createDataFrame([(0, "a"), (1, "b"), (2, "b")], "fold int, kind string").withColumn("x", F.col("fold"))
     models = FeaturePreparation().fit_out_of_fold(rows, 3)
-    assert [each.categorical["kind"] for each in models] == [["b"], ["a", "b"], ["a", "b"], ["a", "b"]]
+    assert [names_of(spark, each)[1:] for each in models] == [["cat__kind_b"]] + [["cat__kind_a", "cat__kind_b"]] * 3
     assert [each.numeric[0].median for each in models] == [1.5, 1.0, 0.5, 1.0]
 
 

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hemalake.ml.oversampling import APPROXIMATE, minority_neighbors, smote
+from hemalake.ml.features import INDICATORS, NUMBERS, FeaturePreparation, assemble_features, dense_array
+from hemalake.ml.oversampling import minority_neighbors, smote
 from hemalake.operators import cells, neighbors
 from hemalake.queries import features
 from tests import brute_force
@@ -23,12 +25,13 @@ CLOUDS = {
 
 
 def table_of(spark, points, target=1):
-    frame = pd.DataFrame({"row_id": range(len(points)), "target": target, "features": np.asarray(points).tolist()})
-    return spark.createDataFrame(frame, "row_id bigint, target int, features array<double>")
+    frame = pd.DataFrame({"row_id": range(len(points)), "target": target, NUMBERS: np.asarray(points).tolist()})
+    rows = spark.createDataFrame(frame, f"row_id bigint, target int, {NUMBERS} array<double>")
+    return rows.withColumn(INDICATORS, F.array().cast("array<struct<indicator_no: int, value: double>>"))
 
 
 def searched(spark, points, **options) -> pd.DataFrame:
-    found = neighbors.nearest_neighbors(table_of(spark, points), "row_id", "features", 5, **options)
+    found = neighbors.nearest_neighbors(table_of(spark, points), "row_id", NUMBERS, 5, **options)
     return found.toPandas().rename(columns={"id": "row_id"})
 
 
@@ -84,16 +87,52 @@ def test_neighbors_in_the_national_cohort_are_exact(spark, awkward_dir):
     np.testing.assert_allclose(distances, brute_force.neighbor_distances(points.to_numpy(), 5), atol=1e-9)
 
 
-def test_approximate_neighbors_in_the_regional_cohort_are_nearly_all_true(spark, medium_dir):
-    points = minority_points(medium_dir, "regional_cohort")
-    exact = brute_force.neighbor_distances(points.to_numpy(), 5)
-    in_small_cells = searched(spark, points, slack=APPROXIMATE, rows_per_cell=40)
-    for distances in (
-        true_distances(features.minority_neighbors_approx(spark, medium_dir).toPandas(), points),
-        true_distances(in_small_cells, points.reset_index(drop=True)),
-    ):
-        assert np.mean(distances <= exact[:, -1:] + 1e-9) >= 0.95
-        assert (distances <= (1 + APPROXIMATE) * exact + 1e-9).all()
+def test_approximate_neighbors_in_the_regional_cohort_are_nearly_all_true(spark, large_dir):
+    points = minority_points(large_dir, "regional_cohort")
+    assert len(points) > 10 * neighbors.ROWS_PER_RANDOM_CELL
+    distances = true_distances(features.minority_neighbors_approx(spark, large_dir).toPandas(), points)
+    assert np.mean(distances <= brute_force.neighbor_distances(points.to_numpy(), 5)[:, -1:] + 1e-9) >= 0.95
+
+
+def test_the_approximate_work_per_wide_row_stays_level(spark, monkeypatch):
+    """The search within a cell is replaced by a count of the pairs that it would compare."""
+    n_pairs, nothing = spark.sparkContext.accumulator(0), pa.schema(
+        {"id": pa.int64(), "neighbor_id": pa.list_(pa.int64()), "distance": pa.list_(pa.float64())}
+    ).empty_table()
+
+    def count_pairs(askers, residents, *_):
+        n_pairs.add(len(askers) * len(residents))
+        return nothing
+
+    monkeypatch.setattr(cells, "search", count_pairs)
+    per_row = []
+    for n_rows in (20_000, 80_000):
+        before, rows = n_pairs.value, spark.range(n_rows).withColumn("x", F.array(*map(F.randn, range(0, 4400, 100))))
+        neighbors.approximate_neighbors(rows, "id", "x", 5).collect()
+        per_row.append((n_pairs.value - before) / n_rows)
+    assert per_row[1] == pytest.approx(per_row[0], rel=0.15)
+    assert 0 < max(per_row) < neighbors.N_RANDOM_TREES * neighbors.ROWS_PER_RANDOM_CELL
+
+
+def test_categories_are_as_far_apart_as_their_indicators_and_mix_like_them(spark):
+    rows = spark.range(2500).selectExpr(
+        "id AS row_id",
+        "int(id < 900) AS target",
+        "hash(id) / 1e9 AS x",
+        "string(id % 300) AS many",
+        "string(id % 7) AS few",
+    )
+    model, points = FeaturePreparation().fit(rows), brute_force.prepared(rows.toPandas())[:900]
+    assembled, codes = assemble_features(model, rows), f"{INDICATORS}.indicator_no"
+    found = neighbors.nearest_neighbors(assembled.filter("target = 1"), "row_id", NUMBERS, 5, codes, rows_per_cell=60)
+    distances = true_distances(found.toPandas().rename(columns={"id": "row_id"}), points)
+    np.testing.assert_allclose(distances, brute_force.neighbor_distances(points.to_numpy(), 5), atol=1e-9)
+
+    made = smote(assembled).synthetic.withColumn("features", dense_array(model)).toPandas()
+    parent, neighbor = points.loc[made.parent_id].to_numpy(), points.loc[made.neighbor_id].to_numpy()
+    np.testing.assert_allclose(
+        np.stack(made.features), parent + made[["gap"]].to_numpy() * (neighbor - parent), atol=1e-9
+    )
 
 
 def test_synthetic_rows_lie_between_a_minority_row_and_one_of_its_nearest(spark, medium_dir):
