@@ -16,7 +16,8 @@ MISSING_MARKERS = (
 )
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_QUOTED_TEXT = f'{_OPEN_QUOTE}"'
 
 
 def without_marker(field: Column) -> Column:
@@ -26,17 +27,29 @@ def without_marker(field: Column) -> Column:
 
 def split_fields(record: Column, separator: str) -> Column:
     """The unquoted, untrimmed fields of a record. Most records have no quote and take a plain split."""
+    unquoted = F.transform(fields_as_written(record, separator), _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, re.escape(separator)))
+
+
+def fields_as_written(record: Column, separator: str) -> Column:
     mark = re.escape(separator)
     field_after_mark = f"{mark}((?:{_QUOTED_TEXT})?+[^{mark}]*+)"
-    as_written = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field_after_mark), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, mark))
+    return F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field_after_mark), 1)
+
+
+def is_well_quoted(record: Column, separator: str) -> Column:
+    """Whether each field that opens with a quote is closed right before a separator or the end."""
+    field = _valid_field(separator)
+    return ~record.contains('"') | record.rlike(rf"\A{field}(?:{re.escape(separator)}{field})*+\z")
 
 
 def ends_inside_quotes(line: Column, separator: str) -> Column:
-    """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
-    mark = re.escape(separator)
-    field = f'(?:{_QUOTED_TEXT}|(?!"))[^{mark}]*+'
-    return ~line.rlike(rf"\A{field}(?:{mark}{field})*+\z")
+    """Whether a line that starts a record is valid so far but leaves a quoted field open."""
+    return line.rlike(rf"\A(?:{_valid_field(separator)}{re.escape(separator)})*+{_OPEN_QUOTE}\z")
+
+
+def _valid_field(separator: str) -> str:
+    return f'(?:{_QUOTED_TEXT}|(?!")[^{re.escape(separator)}]*+)'
 
 
 def _unquoted(field: Column) -> Column:

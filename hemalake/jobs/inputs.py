@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from hemalake.registry import (
     stored_names,
 )
 from hemalake.runtime import map_concurrently, run_concurrently
-from hemalake.sources.csv_files import CsvSource, multi_source_scan, read_csv_sink, read_source
+from hemalake.sources.csv_files import CsvScan, CsvSource, multi_source_scan, read_csv_sink, read_source
 from hemalake.sources.folders import VersionedFolder, glob_escaped
 from hemalake.sources.tables import read_table
 
@@ -38,6 +39,14 @@ log = logging.getLogger(__name__)
 TEST_SIZE = 0.2
 
 
+class RegistryContent(NamedTuple):
+    """All sources of records, the district register, and for CSV files their malformed lines."""
+
+    sources: list[Source]
+    register: DistrictRegister
+    malformed_lines: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class RegistryTables:
     """The registry as a folder of Parquet tables."""
@@ -57,6 +66,9 @@ class RegistryTables:
     def register(self, spark: SparkSession) -> DistrictRegister:
         return DistrictRegister(read_table(spark, self.data_dir, "districts"))
 
+    def read(self, spark: SparkSession) -> RegistryContent:
+        return RegistryContent(*run_concurrently(spark, lambda: self.sources(spark), lambda: self.register(spark)))
+
 
 @dataclass(frozen=True)
 class RegistryFiles:
@@ -75,20 +87,20 @@ class RegistryFiles:
 
         return {file.name: partial(read, layout, file) for layout, file in self._records}
 
-    def sources(self, spark: SparkSession) -> list[Source]:
+    def read(self, spark: SparkSession) -> RegistryContent:
         """Stops, naming them, if files or required columns are absent.
 
         Regional files with the same columns and types are stacked, so that they share one shuffle.
         """
-        tables = multi_source_scan(spark, [file for _, file in self._records], SOURCE_FILE)
+        files = [*(file for _, file in self._records), self.districts]
+        scan = CsvScan(spark, files)
+        *tables, districts = map_concurrently(spark, lambda file: _lower_cased(scan.table(file, SOURCE_FILE)), files)
         alike = defaultdict(list)
         for (layout, file), table in zip(self._records, tables):
-            rows = require_columns(_lower_cased(table), stored_names(layout.required), file.name)
-            alike[layout, frozenset(rows.dtypes)].append(rows)
-        return [Source(layout, union_sources(group)) for (layout, _), group in alike.items()]
-
-    def register(self, spark: SparkSession) -> DistrictRegister:
-        return DistrictRegister(_lower_cased(multi_source_scan(spark, [self.districts], SOURCE_FILE)[0]))
+            require_columns(table, stored_names(layout.required), file.name)
+            alike[layout, frozenset(table.dtypes)].append(table)
+        sources = [Source(layout, union_sources(group)) for (layout, _), group in alike.items()]
+        return RegistryContent(sources, DistrictRegister(districts), scan.malformed_lines)
 
     @property
     def _records(self) -> list[tuple[Layout, CsvSource]]:
@@ -101,8 +113,8 @@ Registry = RegistryTables | RegistryFiles
 
 def read_registry(spark: SparkSession, registry: Registry) -> tuple[list[Source], DistrictRegister]:
     """All sources of records, and the district register."""
-    sources, register = run_concurrently(spark, lambda: registry.sources(spark), lambda: registry.register(spark))
-    return sources, register
+    content = registry.read(spark)
+    return content.sources, content.register
 
 
 def read_rows(spark: SparkSession, path: str) -> DataFrame:

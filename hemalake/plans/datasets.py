@@ -46,6 +46,8 @@ def regional_dataset(sources: Sequence[Source], register: DistrictRegister, keep
     ``keep_leakage`` keeps hemoglobin and the diagnosis, which is of use only for a stress test.
     """
     visits = [source for source in sources if source.layout is VISITS]
+    if not visits:
+        raise FileNotFoundError("No regional file was given, so there is no regional dataset.")
     if not any(DIAGNOSIS in source.rows.columns for source in visits):
         raise MissingColumnsError(f"No regional source has the column {DIAGNOSIS}, so there is no label.")
     labeled = union_sources(labeled_records(source.distinct()) for source in visits)

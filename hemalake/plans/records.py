@@ -38,12 +38,12 @@ class Source(NamedTuple):
         name = F.col(SOURCE_FILE) if SOURCE_FILE in self.rows.columns else F.lit(self.layout.table)
         return self._replace(rows=self.rows.withColumn(SOURCE, name))
 
-    def distinct(self, count_as: str | None = None) -> Source:
+    def distinct(self, count_as: str | None = None, keep: Iterable[str] = ()) -> Source:
         """Without cloned records. The same record in two regional files is no clone.
 
-        Visits lose their administrative columns here, which more than halves the shuffle.
+        Visits lose their administrative columns here, but for those to ``keep``, which more than halves the shuffle.
         """
-        unneeded = _ADMINISTRATIVE if self.layout is registry.VISITS else ()
+        unneeded = _ADMINISTRATIVE.difference(keep) if self.layout is registry.VISITS else ()
         return self._replace(rows=cleaning.dedup_rows(self.rows, count_as, then_drop=unneeded))
 
 

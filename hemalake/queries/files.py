@@ -14,9 +14,9 @@ from hemalake.sources.tables import read_table
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every record, with markers as nulls. Overlong lines are written aside."""
+    """Every cell of every record, with markers as nulls. Malformed lines are written aside."""
     deliveries = _deliveries(spark, data_dir)
-    prepare.set_aside_overlong_lines(deliveries, new_scratch_folder(spark, "scan"))
+    prepare.report_malformed_lines(deliveries, new_scratch_folder(spark, "scan"))
     return deliveries.cells()
 
 
@@ -49,7 +49,7 @@ def leakage_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest of each group of cloned records within a file, compared by typed value."""
-    return _deliveries(spark, data_dir).distinct_records().drop("kind")
+    return _deliveries(spark, data_dir).split_once().distinct_records().drop("kind")
 
 
 def union_regional_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,30 @@
 """CSV sources and sinks for tables with one header each.
 
-Quoted fields may hold line breaks, so Spark reads each file in one task: a source scales by being a folder
-of part files, as `csv_sink` writes them. For single files of any size, or for thousands of files with
-drifting headers, see `hemalake.sources.deliveries`.
+Sources are read as splittable text and checked line by line, as `Deliveries`, so a file of any size is spread
+over many tasks and a malformed line is reported instead of shifting its cells.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hemalake.functions.csv_fields import MISSING_MARKERS
-from hemalake.functions.literals import quoted
+from hemalake.functions.csv_fields import fields_as_written, without_marker
+from hemalake.functions.literals import constant_array, quoted
 from hemalake.operators.cleaning import infer_types
-from hemalake.runtime import map_concurrently
+from hemalake.operators.unions import union_sources
+from hemalake.runtime import map_concurrently, materialize, new_scratch_folder
+from hemalake.sources.deliveries import Deliveries, by_separator, malformed_among, warn_of_malformed
 from hemalake.sources.folders import Folder, VersionedFolder, glob_escaped
+from hemalake.sources.record_lines import TEXT_OPTIONS, join_record_lines, placed_lines
+
+log = logging.getLogger(__name__)
 
 _DIALECT = {
     "header": True,
@@ -37,7 +42,7 @@ _SCHEMA_FILE = "_schema.json"
 
 @dataclass(frozen=True)
 class CsvSource:
-    """A CSV file, or a folder of files with the same header.
+    """A CSV file, or a folder of files that each have a header and are aligned by it.
 
     Without ``types`` it is a hand-made export: markers such as ``NA`` mean null, and column types are
     inferred from all values. With ``types`` (column name to SQL type) it is an exact copy of a table.
@@ -49,41 +54,65 @@ class CsvSource:
     types: Mapping[str, str] | None = None
 
 
-def csv_scan(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """All columns as untrimmed text, with missing-value markers as nulls."""
-    text = _read_text(spark, path, sep=separator)
-    names = text.columns
-    numbered = text.toDF(*(f"_{position}" for position in range(len(names))))
-    return numbered.replace(list(MISSING_MARKERS), None).toDF(*names)
-
+class CsvScan:
+    """Some sources, each read by its own header and separator, in one pass that splits every line once.
 
-def read_source(spark: SparkSession, source: CsvSource) -> DataFrame:
-    """A source with typed columns."""
-    if source.types is None:
-        return infer_types(csv_scan(spark, source.path, source.separator))
-    text = _read_text(spark, source.path, sep=source.separator, **_VERBATIM)
-    return text.selectExpr(
-        *(f"CAST({quoted(name)} AS {source.types.get(name, 'string')}) {quoted(name)}" for name in text.columns)
-    )
+    It stops with the names of all absent sources, and warns of each file with malformed lines.
+    """
 
+    def __init__(self, spark: SparkSession, sources: Sequence[CsvSource]):
+        if missing := [source for source in sources if not Folder(spark, source.path).exists()]:
+            listing = ", ".join(f"{source.name} ({source.path})" for source in missing)
+            raise FileNotFoundError(f"These sources are missing: {listing}")
+        self._numbers = {path: no for no, path in enumerate(dict.fromkeys(source.path for source in sources))}
+        separators = {str(self._numbers[source.path]): source.separator for source in sources}
+
+        def text_lines(path: str) -> DataFrame:
+            text = spark.read.options(**TEXT_OPTIONS).text(glob_escaped(str(path)))
+            return placed_lines(text, F.col("_metadata.file_path"), F.lit(str(self._numbers[path])))
+
+        lines = join_record_lines(union_sources(map(text_lines, self._numbers)), separators)
+        deliveries = Deliveries(materialize(lines.filter("line_text != ''")), separators)
+        self._columns = _columns_by_source(deliveries, len(self._numbers))
+        body, folder = _with_aligned_cells(deliveries, self._columns, separators), new_scratch_folder(spark, "csv")
+        body.write.partitionBy("kind").parquet(folder)
+        self._body = spark.read.schema(body.schema).parquet(glob_escaped(folder))
+        self.malformed_lines = malformed_among(self._body)
+        warn_of_malformed(self.malformed_lines)
+
+    def text(self, source: CsvSource) -> DataFrame:
+        """The lines that are not set aside, as untrimmed text. In a hand-made export, markers are nulls."""
+        number = self._numbers[source.path]
+        cells = [F.col("cells")[position] for position in range(len(self._columns[number]))]
+        records = self._body.filter(f"kind = '{number}' AND NOT is_set_aside")
+        return records.select(*(cells if source.types else map(without_marker, cells))).toDF(*self._columns[number])
+
+    def table(self, source: CsvSource, tag: str | None = None) -> DataFrame:
+        """A source with typed columns, and with its name in a first column called ``tag``, if that is given."""
+        rows = self.text(source)
+        if source.types:
+            typed = (name for name in rows.columns if name in source.types)
+            rows = rows.withColumns({name: F.col(quoted(name)).cast(source.types[name]) for name in typed})
+        else:
+            rows = infer_types(rows)
+        return rows.drop(tag).select(F.lit(source.name).alias(tag), "*") if tag else rows
 
-def missing_sources(spark: SparkSession, sources: Sequence[CsvSource]) -> list[CsvSource]:
-    return [source for source in sources if not Folder(spark, source.path).exists()]
 
+def csv_scan(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """All columns of one source as untrimmed text, with missing-value markers as nulls."""
+    source = CsvSource(path, path, separator)
+    return CsvScan(spark, [source]).text(source)
 
-def multi_source_scan(spark: SparkSession, sources: Sequence[CsvSource], tag: str) -> list[DataFrame]:
-    """Read each source by its own header and separator, with its name in a first column called ``tag``.
 
-    One read of all paths would align the files by position. Stops with the names of all absent sources.
-    """
-    if missing := missing_sources(spark, sources):
-        listing = ", ".join(f"{source.name} ({source.path})" for source in missing)
-        raise FileNotFoundError(f"These sources are missing: {listing}")
+def read_source(spark: SparkSession, source: CsvSource) -> DataFrame:
+    """One source with typed columns."""
+    return CsvScan(spark, [source]).table(source)
 
-    def tagged(source: CsvSource) -> DataFrame:
-        return read_source(spark, source).drop(tag).select(F.lit(source.name).alias(tag), "*")
 
-    return map_concurrently(spark, tagged, sources)
+def multi_source_scan(spark: SparkSession, sources: Sequence[CsvSource], tag: str) -> list[DataFrame]:
+    """Each source with typed columns, and its name in a first column called ``tag``."""
+    scan = CsvScan(spark, sources)
+    return map_concurrently(spark, lambda source: scan.table(source, tag), sources)
 
 
 def write_csv(
@@ -100,6 +129,7 @@ def csv_sink(table: DataFrame, folder: str, quote_empty_text: bool = True) -> st
     with VersionedFolder(table.sparkSession, folder).publishing() as version:
         write_csv(table, version, quote_empty_text=quote_empty_text)
         Folder(table.sparkSession, version).write_text(_SCHEMA_FILE, table.schema.json())
+    log.info("Published %s", version)
     return version
 
 
@@ -111,7 +141,33 @@ def read_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(glob_escaped(version), multiLine=True, mode="FAILFAST")
 
 
-def _read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The header is read on its own, as Spark's multi-line inference fails on brackets in a file name."""
-    reader, pattern = spark.read.options(**_DIALECT, **options), glob_escaped(str(path))
-    return reader.csv(pattern, schema=reader.csv(pattern).schema, multiLine=True)
+def read_plain_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visible file at any depth of a folder, as text, the way a tool that knows no versions reads it."""
+    reader = spark.read.options(**_DIALECT, **_VERBATIM, recursiveFileLookup=True, enforceSchema=False)
+    return reader.csv(glob_escaped(folder), multiLine=True, mode="FAILFAST")
+
+
+def _columns_by_source(deliveries: Deliveries, n_sources: int) -> list[list[str]]:
+    """The names in the headers of each source's files. Of those that differ at most in case, the first counts."""
+    columns = [{} for _ in range(n_sources)]
+    headers = deliveries.headers.groupBy("kind", "names").agg(F.min("file_name").alias("first_file"))
+    for header in sorted(headers.collect(), key=lambda header: header.first_file):
+        for name in header.names:
+            columns[int(header.kind)].setdefault(name.lower(), name)
+    return [list(names.values()) for names in columns]
+
+
+def _with_aligned_cells(deliveries: Deliveries, columns: list[list[str]], separators: Mapping[str, str]) -> DataFrame:
+    """The body with ``cells`` in the order of its source's columns. Only malformed lines keep their text."""
+    as_written = by_separator(lambda separator: fields_as_written(F.col("line_text"), separator), separators)
+
+    def cell(position: Column) -> Column:
+        field = F.get("fields", position)
+        is_empty_text = F.col("line_text").contains('""') & (F.get(as_written, position) == '""')
+        return F.when((field != "") | is_empty_text, field)
+
+    wanted = constant_array(columns, "array<string>")[F.col("kind").cast("int")]
+    body = deliveries.body(positions=F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1))
+    evidence = (F.when(F.col("problem").isNotNull(), F.col(name)).alias(name) for name in ("line_text", "fields"))
+    aligned = body.withColumn("cells", F.transform("positions", cell))
+    return aligned.select("file_name", "line_no", "problem", "is_set_aside", "width", *evidence, "cells", "kind")

@@ -7,36 +7,57 @@ and a file of any size is spread over many tasks.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemalake.functions.csv_fields import split_fields, without_marker
+from hemalake.functions.csv_fields import is_well_quoted, split_fields, without_marker
 from hemalake.functions.literals import quoted
 from hemalake.functions.text import inferred_type
 from hemalake.operators.lookup import Lookup
 from hemalake.registry import LAYOUTS
 from hemalake.runtime import materialize, spread
 
+log = logging.getLogger(__name__)
+
+KIND_SEPARATORS = {layout.kind: layout.separator for layout in LAYOUTS}
+
 _BYTE_ORDER_MARK = "\\A\ufeff"
+_PROBLEM = """CASE WHEN NOT is_well_quoted THEN 'bad_quote'
+                   WHEN size(fields) > width THEN 'too_many_fields'
+                   WHEN size(fields) < width THEN 'too_few_fields' END"""
 
 
-def by_separator(expression: Callable[[str], Column]) -> Column:
+def by_separator(expression: Callable[[str], Column], separators: Mapping[str, str]) -> Column:
     """The expression for the separator of each row's ``kind``. A comma is the default."""
     result = expression(",")
-    for layout in LAYOUTS:
-        if layout.separator != ",":
-            result = F.when(F.col("kind") == layout.kind, expression(layout.separator)).otherwise(result)
+    for separator in sorted(set(separators.values()) - {","}):
+        kinds = [kind for kind in separators if separators[kind] == separator]
+        result = F.when(F.col("kind").isin(kinds), expression(separator)).otherwise(result)
     return result
 
 
+def warn_of_malformed(malformed_lines: DataFrame) -> None:
+    """Log how many of the rows of `Deliveries.malformed_lines` each file has."""
+    for file_name, n_lines in malformed_lines.groupBy("file_name").count().toLocalIterator():
+        log.warning("The file %s has %d malformed records.", file_name, n_lines)
+
+
 class Deliveries:
     """Views of a table of delivered lines. The headers are found once and shared by all of them."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, separators: Mapping[str, str] = KIND_SEPARATORS):
         self._lines = lines
+        self._separators = separators
+
+    def split_once(self) -> Deliveries:
+        """The same files with their lines split and checkpointed, for a job that reads them several times."""
+        stored = Deliveries(materialize(self._with_fields(spread(self._lines))), self._separators)
+        stored.headers = self.headers
+        return stored
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -56,7 +77,7 @@ class Deliveries:
 
     def only(self, header_condition: Column) -> Deliveries:
         """The files whose row in `headers` meets the condition. The lines of the others are never split."""
-        chosen = Deliveries(self._lines)
+        chosen = Deliveries(self._lines, self._separators)
         chosen._header_lookup = self._header_lookup.reduced(lambda headers: headers.filter(header_condition))
         chosen.headers = chosen._header_lookup.table
         return chosen
@@ -67,29 +88,27 @@ class Deliveries:
         return names.selectExpr("file_name", "kind", "position + 1 AS col_no", "column_name")
 
     def body(self, **header_facts: Column) -> DataFrame:
-        """The non-empty lines below each header, with ``fields`` and ``is_overlong``.
+        """The non-empty lines below each header, with ``fields``, any ``problem``, and ``is_set_aside``.
 
+        A line with a bad quote or more fields than its header is set aside, as its values cannot be told apart.
         ``header_facts`` are further columns, computed from `headers` once per file rather than per line.
         """
         facts = [fact.alias(name) for name, fact in header_facts.items()]
         files = self._header_lookup.reduced(
             lambda headers: headers.select("file_name", "header_line_no", F.size("names").alias("width"), *facts)
         )
-        return (
-            files.join(spread(self._lines).filter("line_text != ''"), ["file_name"], "inner", match_nulls=False)
-            .filter("line_no > header_line_no")
-            # As a generator the split runs once; as a projection Spark would repeat it in later filters.
-            .select("*", F.explode(F.array(self._fields)).alias("fields"))
-            .selectExpr("*", "size(fields) > width AS is_overlong")
+        lines = files.join(spread(self._lines).filter("line_text != ''"), ["file_name"], "inner", match_nulls=False)
+        return self._with_fields(lines.filter("line_no > header_line_no")).selectExpr(
+            "*", f"{_PROBLEM} AS problem", "size(fields) > width OR NOT is_well_quoted AS is_set_aside"
         )
 
     def records(self, **header_facts: Column) -> DataFrame:
         """The lines of `body` that fit their header. A short one reads as if padded with nulls."""
-        return self.body(**header_facts).filter("NOT is_overlong")
+        return self.body(**header_facts).filter("NOT is_set_aside")
 
-    def overlong_lines(self) -> DataFrame:
-        """The lines with more fields than their header, whose values cannot be told apart."""
-        return self.body().filter("is_overlong").select("file_name", "line_no", "kind", "line_text")
+    def malformed_lines(self) -> DataFrame:
+        """The lines that are set aside or padded, each with its problem, and its fields against the header's."""
+        return malformed_among(self.body())
 
     def cells(self) -> DataFrame:
         """One row per record and header column, with missing-value markers as nulls."""
@@ -131,7 +150,7 @@ class Deliveries:
         earliest = F.min(F.struct("line_no", *cells)) if cells else F.struct(F.min("line_no").alias("line_no"))
         return (
             self._with_typed_values(self.records(**positions, **header_facts))
-            .groupBy(*of_file, "typed_values")
+            .groupBy(F.expr("unhex(sha2(to_json(typed_values), 256))"), *of_file)
             .agg(earliest.alias("earliest"), F.count("*").alias("n_copies"))
             .select(*of_file, "earliest.*", "n_copies")
         )
@@ -139,7 +158,7 @@ class Deliveries:
     def inventory(self) -> DataFrame:
         """The size and ordered header of every file, also of one without records."""
         counts = self.body().groupBy("file_name").agg(
-            F.expr("count_if(NOT is_overlong) AS n_records"), F.expr("count_if(is_overlong) AS n_overlong")
+            F.expr("count_if(NOT is_set_aside) AS n_records"), F.expr("count_if(is_set_aside) AS n_overlong")
         )
         files = self.headers.selectExpr("file_name", "kind", "size(names) n_columns", "array_join(names, '|') header")
         return files.join(counts, "file_name", "left").fillna(0)
@@ -177,13 +196,29 @@ class Deliveries:
         typed = Lookup.measured(types).join(records, ["file_name"], match_nulls=False)
         return typed.withColumn("typed_values", F.zip_with("types", "fields", spelling))
 
+    def _with_fields(self, lines: DataFrame) -> DataFrame:
+        if "fields" in lines.columns:
+            return lines
+        quoting = by_separator(lambda separator: is_well_quoted(F.col("line_text"), separator), self._separators)
+        # As a generator the split runs once; as a projection Spark would repeat it in later filters.
+        split = F.struct(self._fields.alias("fields"), quoting.alias("is_well_quoted"))
+        return lines.select("*", F.inline(F.array(split)))
+
     @cached_property
     def _header_lookup(self) -> Lookup:
         return Lookup.measured(self.headers)
 
     @cached_property
     def _fields(self) -> Column:
-        return by_separator(lambda separator: split_fields(F.col("line_text"), separator))
+        return by_separator(lambda separator: split_fields(F.col("line_text"), separator), self._separators)
+
+
+def malformed_among(body: DataFrame) -> DataFrame:
+    """`Deliveries.malformed_lines` from rows of `Deliveries.body`."""
+    n_fields = "if(problem = 'bad_quote', NULL, size(fields)) AS n_fields"
+    return body.filter("problem IS NOT NULL").selectExpr(
+        "file_name", "line_no", "problem", n_fields, "width AS n_expected", "line_text"
+    )
 
 
 def _picks(columns: Mapping[str, Column]) -> tuple[dict[str, Column], list[Column]]:

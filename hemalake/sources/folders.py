@@ -102,6 +102,37 @@ class RollingFolder(VersionedFolder):
             self._files.delete(self._new_path(self._written.popleft()), True)
 
 
+class FixedFolder(Folder):
+    """For readers that know no versions: the files lie directly in the folder, and are swapped for new ones.
+
+    It removes only the files that this object put there, so it refuses a folder with any other content. The
+    swap is a rename per file: a reader that comes during it can see part of the files, but never two releases.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._placed: set[str] = set()
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Give a new path beside the folder. If the block ends without an error, its files become the content."""
+        if foreign := set(self.find("[^._]*")) - self._placed:
+            raise FileExistsError(f"{self.path} holds content from elsewhere, such as {min(foreign)}. Empty it first.")
+        staging = Folder(self.spark, f"{_parent(self.uri)}/_staging-{uuid.uuid4().hex}")
+        try:
+            yield staging.path
+            self._files.mkdirs(self._new_path(self.path))
+            for file in sorted(self._placed):
+                self._files.delete(self._new_path(file), False)
+                self._placed.remove(file)
+            for file in staging.find("[^._]*"):
+                self._placed.add(target := f"{self.uri}/{file.rpartition('/')[2]}")
+                if not self._files.rename(self._new_path(file), self._new_path(target)):
+                    raise OSError(f"Could not move {file} to {target}")
+        finally:
+            self._files.delete(self._new_path(staging.path), True)
+
+
 class KeyedFolders(Folder):
     """One `VersionedFolder` per key, so that replacing one key's content touches no other."""
 

@@ -2,87 +2,35 @@
 
 Files lie in ``<inbox>/<kind>/<file name>``, and no name may occur under two kinds. A large file may be a
 folder of parts, whose names give their order. Either must appear in the inbox whole, by a rename.
-
-Files are read as plain text, which Spark can split anywhere. Where a record ends is settled afterwards:
-a line break inside a quoted field ends none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemalake.functions.csv_fields import ends_inside_quotes
-from hemalake.operators.ordering import RangedOrder
 from hemalake.runtime import materialize
-from hemalake.sources.deliveries import by_separator
 from hemalake.sources.folders import Folder, glob_escaped
+from hemalake.sources.record_lines import TEXT_OPTIONS, join_record_lines, placed_lines
 from hemalake.sources.tables import ANY_FILE_AGE
 
-_TEXT = {"lineSep": "\n", "recursiveFileLookup": True}
-_FORWARDS = RangedOrder(group=["file_name"], ranges="block", order="position")
-_BACKWARDS = RangedOrder(group=["file_name"], ranges="block", order="position", descending=True)
-
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The records of all files in the inbox: ``file_name``, ``line_no``, ``kind`` and ``line_text``."""
-    return join_record_lines(_placed(spark.read.options(**_TEXT).text(glob_escaped(str(inbox))), inbox))
+    text = spark.read.options(**TEXT_OPTIONS).text(glob_escaped(str(inbox)))
+    return materialize(join_record_lines(_placed(text, inbox)))
 
 
 def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The text lines of files as they arrive. Pass each batch to `join_record_lines`."""
-    reader = spark.readStream.options(**_TEXT, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(**TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
     return _placed(reader.text(glob_escaped(str(inbox))), inbox)
 
 
-def join_record_lines(text_lines: DataFrame) -> DataFrame:
-    """Join the text lines that make up one record. Its ``line_no`` is that of the first of them."""
-    # Read backwards, the latest line that ends a record tells which record a line belongs to.
-    ends = _with_record_ends(text_lines).selectExpr("*", "if(ends_record, -line_no, NULL) AS record")
-    joined = F.expr("array_join(array_sort(collect_list(struct(line_no, text))).text, '\\n')")
-    return materialize(
-        _BACKWARDS.with_running_max(ends, "record")
-        .groupBy("file_name", "kind", "record_max")
-        .agg(F.min("line_no").alias("line_no"), F.regexp_replace(joined, r"\r\z", "").alias("line_text"))
-        .selectExpr("url_decode(replace(file_name, '+', '%2B')) AS file_name", "line_no", "kind", "line_text")
-    )
-
-
-def _with_record_ends(text_lines: DataFrame) -> DataFrame:
-    """Add each line's number in its file, and ``ends_record``: whether no quoted field is open after it.
-
-    A line is tried both as the start of a record and as the rest of a quoted field. If both end in the same
-    state, the line settles it; otherwise the line keeps or flips the state before it. So the state after any
-    line follows from the latest settling line and the flips since, and both are running aggregates.
-    """
-    text = F.col("text")
-    has_quote, continued = text.contains('"'), F.concat(F.lit('"'), text)
-    tried = text_lines.withColumns(
-        {
-            "opens": has_quote & by_separator(lambda separator: ends_inside_quotes(text, separator)),
-            "stays_open": ~has_quote | by_separator(lambda separator: ends_inside_quotes(continued, separator)),
-            # One task reads a block from start to end, so this rises along it, also in a retry.
-            "position": F.monotonically_increasing_id(),
-        }
-    ).selectExpr("*", "1L AS lines", "bigint(opens AND NOT stays_open) AS flips")
-    # The line number makes the latest settling line the highest. The last bit is its state, less the flips.
-    counted = _FORWARDS.with_running_sums(tried, "lines", "flips").selectExpr(
-        "*", "if(opens = stays_open, 2 * lines_running + (int(opens) + flips_running) % 2, 0) AS settled"
-    )
-    return _FORWARDS.with_running_max(counted, "settled").selectExpr(
-        *text_lines.columns,
-        "position",
-        "lines_running AS line_no",
-        "(settled_max + flips_running) % 2 = 0 OR lines_running = lines_total AS ends_record",
-    )
-
-
 def _placed(text: DataFrame, inbox: str) -> DataFrame:
-    """Each text line with its file's kind and percent-encoded name, and the block that it came from."""
     depth = Folder(text.sparkSession, inbox).uri.count("/") + 1
-    return text.selectExpr(
-        f"substring_index(substring_index(_metadata.file_path, '/', {depth + 1}), '/', -1) AS kind",
-        f"substring_index(substring_index(_metadata.file_path, '/', {depth + 2}), '/', -1) AS file_name",
-        "struct(_metadata.file_name, _metadata.file_block_start) AS block",
-        "value AS text",
-    )
+
+    def step(below_inbox: int) -> Column:
+        return F.expr(f"substring_index(substring_index(_metadata.file_path, '/', {depth + below_inbox}), '/', -1)")
+
+    return placed_lines(text, file_name=step(2), kind=step(1))

@@ -57,18 +57,25 @@ class KeyedTables:
     def holds(self, key: Sequence[object]) -> bool:
         return bool(self._folders.of(*key).versions())
 
-    def read(self, name: str, keys: Sequence[Sequence[object]] | None = None) -> DataFrame:
-        """The current rows of the given keys, or of all. Superseded versions are not scanned."""
-        return read_parquet(self._spark, self._paths(name, keys))
+    def read(self, name: str, keys: Sequence[Sequence[object]] | None = None, schema: str | None = None) -> DataFrame:
+        """The current rows of the given keys, or of all. Superseded versions are not scanned.
+
+        With a schema, just its columns are read, and a store that holds nothing yet gives no rows.
+        """
+        if schema:
+            return self._spark.read.schema(schema).parquet(*map(glob_escaped, self._paths(name, keys)))
+        return read_parquet(self._spark, self._some_paths(name, keys))
 
     def read_each(self, name: str) -> list[DataFrame]:
         """The current rows of each key on their own, for tables whose column types differ between keys."""
-        return map_concurrently(self._spark, lambda path: read_parquet(self._spark, [path]), self._paths(name))
+        return map_concurrently(self._spark, lambda path: read_parquet(self._spark, [path]), self._some_paths(name))
 
     def _paths(self, name: str, keys: Sequence[Sequence[object]] | None = None) -> list[str]:
         versions = self._folders.current() if keys is None else [self._folders.of(*key).current() for key in keys]
-        paths = [f"{version}/{name}" for version in versions if Folder(self._spark, version).exists(name)]
-        if not paths:
+        return [f"{version}/{name}" for version in versions if Folder(self._spark, version).exists(name)]
+
+    def _some_paths(self, name: str, keys: Sequence[Sequence[object]] | None = None) -> list[str]:
+        if not (paths := self._paths(name, keys)):
             raise FileNotFoundError(f"No table {name} is published in {self._folders.path}")
         return paths
 
@@ -89,6 +96,9 @@ class ModelStore:
             model.save(version)
             Folder(self._spark, version).write_text(_TRAINED_ON, trained_on)
 
+    def holds(self, dataset: str, model_name: str) -> bool:
+        return bool(self._folder(dataset, model_name).versions())
+
     def trained_on(self, dataset: str, model_name: str) -> str:
         return Folder(self._spark, self.current_version(dataset, model_name)).read_text(_TRAINED_ON)
 

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from hemalake.operators.unions import union_sources
 from hemalake.plans.files import is_accepted, required_columns_check
 from hemalake.registry import LAYOUTS
+from hemalake.runtime import materialize
 from hemalake.sources.deliveries import Deliveries
-from hemalake.sources.inbox import join_record_lines, stream_inbox
+from hemalake.sources.inbox import stream_inbox
+from hemalake.sources.record_lines import join_record_lines
 from hemalake.sources.stores import KeyedTables
 from hemalake.streaming.sinks import for_each_batch
 
@@ -28,10 +30,10 @@ def start_file_intake(spark: SparkSession, inbox: str, folder: str, every: str |
     store = landing_store(spark, folder)
 
     def load(text_lines: DataFrame, batch_no: int) -> None:
-        deliveries = Deliveries(join_record_lines(text_lines))
+        deliveries = Deliveries(materialize(join_record_lines(text_lines))).split_once()
         loaded = deliveries.only(is_accepted())
-        set_aside = deliveries.body(accepted=is_accepted()).filter("is_overlong OR NOT accepted")
-        reason = "if(accepted, 'overlong', 'refused_file') AS reason"
+        set_aside = deliveries.body(accepted=is_accepted()).filter("is_set_aside OR NOT accepted")
+        reason = "if(accepted, problem, 'refused_file') AS reason"
         tables = {
             **{layout.kind: loaded.aligned(layout.header).filter(F.col("kind") == layout.kind) for layout in LAYOUTS},
             "set_aside": set_aside.selectExpr("file_name", "line_no", "kind", "line_text", reason),
@@ -45,11 +47,9 @@ def start_file_intake(spark: SparkSession, inbox: str, folder: str, every: str |
 def intake_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """For each file, whether it was loaded or refused, and its lines as counted in the store."""
     store = landing_store(spark, folder)
-    entries = [
-        store.read("files").selectExpr("file_name", "kind", "accepted", "'file' AS entry"),
-        store.read("set_aside").selectExpr("file_name", "kind", "'set_aside' AS entry"),
-        *(store.read(layout.kind).selectExpr("file_name", "kind", "'stored' AS entry") for layout in LAYOUTS),
-    ]
+    tables = {"files": "file", "set_aside": "set_aside"} | {layout.kind: "stored" for layout in LAYOUTS}
+    schema = "file_name string, kind string, accepted boolean"
+    entries = (store.read(table, schema=schema).withColumn("entry", F.lit(entry)) for table, entry in tables.items())
     return union_sources(entries).groupBy("file_name", "kind").agg(
         F.expr("if(bool_or(accepted), 'loaded', 'refused') AS status"),
         F.expr("count_if(entry = 'stored') AS n_stored"),

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,8 +14,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hemalake.functions.csv_fields import MISSING_MARKERS, split_fields
+from hemalake.operators.lookup import BROADCAST_LIMIT_SETTING
+from hemalake.operators.ordering import ROWS_PER_RANGE_SETTING
 from hemalake.runtime import materialize, shared_folder
-from hemalake.sources.csv_files import CsvSource, csv_scan, csv_sink, multi_source_scan, read_csv_sink
+from hemalake.sources.csv_files import (
+    CsvScan,
+    CsvSource,
+    csv_scan,
+    csv_sink,
+    multi_source_scan,
+    read_csv_sink,
+    read_source,
+)
 from hemalake.sources.deliveries import Deliveries
 from hemalake.sources.folders import RollingFolder, VersionedFolder, version_number
 from hemalake.sources.inbox import read_inbox
@@ -79,10 +90,57 @@ def test_records_are_whole_wherever_a_file_is_split(spark, configure, tmp_path,
     assert rows_of(read_inbox(spark, str(tmp_path))) == sorted(expected)
 
 
-def test_a_quote_that_never_closes_loses_no_text(spark, tmp_path):
+def sequential_records(text: str) -> list[tuple[int, str, bool]]:
+    """The first line, the text and the soundness of the quoting of each record, read from start to end."""
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,\n]*)'
+    records, start = [], 0
+    while start < len(text):
+        match = re.compile(rf"{field}(?:,{field})*\n").match(text, start)
+        end = match.end() if match else text.index("\n", start) + 1
+        records.append((text.count("\n", 0, start) + 1, text[start : end - 1], bool(match)))
+        start = end
+    return records
+
+
+@pytest.mark.parametrize("huge", [False, True], ids=["plain windows", "ranges and shuffled joins"])
+def test_stray_quotes_are_settled_as_a_sequential_reader_would(spark, configure, tmp_path, huge):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    if huge:
+        configure(BROADCAST_LIMIT_SETTING, "0")
+        configure(ROWS_PER_RANGE_SETTING, "40")
+    parts = ['"', '"', '""', ",", "a", "\n", "\n", 'x","y\n', '","\n']
+    text = "a,b\n" + "".join(random.Random(4).choices(parts, k=3000)) + '\n"never closed\nlast,line\n'
     (tmp_path / "regional").mkdir()
-    (tmp_path / "regional" / "a.csv").write_text('a,b\n1,"open\n2,x\n')
-    assert rows_of(read_inbox(spark, str(tmp_path)), "line_no", "line_text") == [(1, "a,b"), (2, '1,"open\n2,x')]
+    (tmp_path / "regional" / "a.csv").write_text(text)
+    lines, expected = read_inbox(spark, str(tmp_path)), sequential_records(text)
+    assert rows_of(lines, "line_no", "line_text") == [record[:2] for record in expected]
+    bad = Deliveries(lines).malformed_lines().filter("problem = 'bad_quote' AND n_fields IS NULL")
+    assert rows_of(bad, "line_no", "line_text") == [record[:2] for record in expected if not record[2]]
+
+
+def test_one_large_file_is_read_by_many_tasks_and_its_malformed_lines_are_reported(spark, configure, tmp_path, caplog):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    lines = [
+        "Edad,Red,Sexo", "13,LIMA, SUR,M", '14,"LIMA,F', "15,CUSCO", *(f"{age},PUNO,F" for age in range(100, 1100)),
+    ]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    source = CsvSource("a", f"{tmp_path}/a.csv")
+    scan = CsvScan(spark, [source])
+    assert len(scan.table(source).inputFiles()) >= 10
+    assert rows_of(scan.table(source)) == [(15, "CUSCO", None), *((age, "PUNO", "F") for age in range(100, 1100))]
+    assert [(Path(name).name, *rest) for name, *rest in rows_of(scan.malformed_lines)] == [
+        ("a.csv", 2, "too_many_fields", 4, 3, lines[1]),
+        ("a.csv", 3, "bad_quote", None, 3, lines[2]),
+        ("a.csv", 4, "too_few_fields", 2, 3, lines[3]),
+    ]
+    assert "a.csv has 3 malformed records" in caplog.text
+
+
+def test_the_parts_of_a_typed_source_are_aligned_by_name_and_keep_empty_text(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('n,word\n1,""\n2,\n')
+    (tmp_path / "2.csv").write_text("word,extra,n\nNA,x,3\n")
+    table = read_source(spark, CsvSource("parts", str(tmp_path), types={"n": "int"}))
+    assert rows_of(table) == [(1, "", None), (2, None, None), (3, "NA", "x")]
 
 
 def test_markers_read_as_nulls_and_other_text_stays_as_written(spark, tmp_path):
@@ -91,7 +149,8 @@ def test_markers_read_as_nulls_and_other_text_stays_as_written(spark, tmp_path):
     (tmp_path / "a [1].csv").write_bytes("\r\n".join(lines).encode())
     table = csv_scan(spark, tmp_path / "a [1].csv", ";")
     assert table.columns == ["n", "the.value"]
-    assert [row[1] for row in table.collect()] == [None] * len(MISSING_MARKERS) + kept
+    actual = [row[1] for row in sorted(table.collect(), key=lambda row: int(row.n))]
+    assert actual == [None] * len(MISSING_MARKERS) + kept
 
 
 def test_each_source_has_its_own_header_separator_and_types(spark, tmp_path):
