@@ -86,17 +86,39 @@ def test_the_intake_loads_each_file_once_and_keeps_the_rest_aside(spark, tmp_pat
     store = intake.landing_store(spark, folder)
     assert rows_of(store.read("screenings"), "edad", "id_ubigeo") == [("1", "10\n101"), ("3", "20202"), ("3", "20202")]
     assert rows_of(store.read("set_aside"), "line_text", "reason") == [
-        ("2,10101,too many", "overlong"), ("4,30303", "refused_file"),
+        ("2,10101,too many", "too_many_fields"), ("4,30303", "refused_file"),
     ]
 
 
-def test_scoring_moves_to_a_new_model_once_the_dataset_has_grown_enough(spark, awkward_dir, tmp_path):
+def test_a_stray_quote_costs_the_intake_one_line(spark, tmp_path):
+    (tmp_path / "inbox" / "screenings").mkdir(parents=True)
+    lines = [f'{age},"10101' if age == 2 else f"{age},10101" for age in range(1000)]
+    (tmp_path / "inbox" / "screenings" / "a.csv").write_text("\n".join(["Edad,id_ubigeo", *lines]))
+    intake.start_file_intake(spark, tmp_path / "inbox", tmp_path / "landing").awaitTermination()
+    assert rows_of(intake.intake_ledger(spark, tmp_path / "landing"), "n_stored", "n_set_aside") == [(999, 1)]
+
+
+def test_children_wait_for_the_first_model_and_a_small_wave_brings_the_next(spark, small_dir, tmp_path):
+    def run_after(visits, children):
+        for name, chosen in (("visits", visits), ("new_children", children)):
+            read_table(spark, small_dir, name).filter(chosen).write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+        scores = tables.retrain_and_score(spark, str(tmp_path), f"{tmp_path}/models", f"{tmp_path}/out")
+        return rows_of(scores.selectExpr("row_id % 2", "model_version").distinct())
+
+    read_table(spark, small_dir, "districts").write.parquet(f"{tmp_path}/districts.parquet")
+    percentile = "pmod(hash(received_at), 100)"
+    assert run_after(f"{percentile} = 0 AND dx_anemia = 'Normal'", "row_id % 2 = 0") == []
+    assert run_after(f"{percentile} > 1", "false") == [(0, 1)]
+    assert run_after(f"{percentile} = 1", "row_id % 2 = 1") == [(0, 1), (1, 2)]
+
+
+def test_scoring_moves_to_each_new_model_and_a_replayed_batch_keeps_its_scores(spark, awkward_dir, tmp_path):
     register, arrivals, model_dir = RegistryTables(awkward_dir).register(spark), tmp_path / "in", tmp_path / "models"
     for part in range(3):
         deliver(awkward_dir, arrivals, part)
         visits, children = (stream_table(spark, arrivals, name) for name in ("visits", "new_children"))
         models.start_retraining(
-            visits, register, model_dir, tmp_path / "training", classifiers=[Logistic()], min_growth=1.5
+            visits, register, model_dir, tmp_path / "training", classifiers=[Logistic()]
         ).awaitTermination()
         models.start_scoring_with_latest(children, model_dir, "RegresionLogistica", tmp_path / "out").awaitTermination()
         forget_last_commit(tmp_path / "out")
@@ -105,4 +127,4 @@ def test_scoring_moves_to_a_new_model_once_the_dataset_has_grown_enough(spark, a
     assert rows_of(scores, "row_id") == rows_of(read_table(spark, awkward_dir, "new_children"), "row_id")
     last_wave = spark.read.parquet(f"{awkward_dir}/new_children.parquet/part-2.parquet")
     expected = predict_labels(ModelStore(spark, model_dir).load("Regional", "RegresionLogistica"), last_wave)
-    assert rows_of(scores.filter("model_version = 2"), "row_id", "score") == rows_of(expected, "row_id", "score")
+    assert rows_of(scores.filter("model_version = 3"), "row_id", "score") == rows_of(expected, "row_id", "score")
