@@ -14,8 +14,9 @@ from hemalake.ml.pipelines import predict_labels
 from hemalake.ml.trees import feature_importances, top_importances
 from hemalake.operators.columns import LeakageError
 from hemalake.operators.metrics import OUTCOMES, classification_report, outcome_counts, with_measures
-from hemalake.operators.roc import roc_auc, roc_curve
+from hemalake.operators.roc import Thresholds
 from hemalake.operators.sampling import membership_digest, side_of
+from hemalake.operators.unions import union_sources
 from hemalake.registry import LABEL, LOGISTIC_MODEL, ROW_ID, TREE_MODEL
 from hemalake.runtime import map_concurrently, materialize, run_concurrently
 from hemalake.sources.stores import KeyedTables, ModelNotFoundError, ModelStore, model_key
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 MODEL_KEY = ("dataset", "model_name")
 MEASURES = ("precision", "recall", "f1", "accuracy")
 
+_STORED_COUNTS = "dataset string, model_name string, tn bigint, fp bigint, fn bigint, tp bigint"
+_STORED_AREAS = "dataset string, model_name string, n_positive bigint, n_negative bigint, auc double"
+
 
 def report_sink(reports: KeyedTables, key: Sequence[str], counts: DataFrame, **more_tables: DataFrame) -> None:
     """Store the confusion matrix and class report of one dataset and model, replacing only its own."""
@@ -34,12 +38,12 @@ def report_sink(reports: KeyedTables, key: Sequence[str], counts: DataFrame, **m
 
 def stored_measures(reports: KeyedTables, keys: Sequence[Sequence[str]] | None = None) -> DataFrame:
     """The counts and class-1 measures of the given stored reports, or of all."""
-    return with_measures(reports.read("confusion_matrix", keys), *MEASURES)
+    return with_measures(reports.read("confusion_matrix", keys, _STORED_COUNTS), *MEASURES)
 
 
 def evaluation_summary(reports: KeyedTables, keys: Sequence[Sequence[str]] | None = None) -> DataFrame:
     """One line for each of the given reports of `evaluate_job`, or for all."""
-    lines = stored_measures(reports, keys).join(reports.read("roc_auc", keys), list(MODEL_KEY))
+    lines = stored_measures(reports, keys).join(reports.read("roc_auc", keys, _STORED_AREAS), list(MODEL_KEY))
     return lines.selectExpr(*MODEL_KEY, "n_positive + n_negative AS n_test", "n_positive", *OUTCOMES, *MEASURES, "auc")
 
 
@@ -55,34 +59,60 @@ def evaluate_job(
     The job shares only files with training: it derives the same split from the dataset again, and stops
     if the training side is not the one that a model learned from.
     """
-    models, reports = ModelStore(spark, model_dir), KeyedTables(spark, report_dir)
+    store, reports = ModelStore(spark, model_dir), KeyedTables(spark, report_dir)
     splits = read_split_datasets(spark, datasets)
 
-    def evaluate(key: tuple[str, str]) -> bool:
+    def load(key: tuple[str, str]) -> PipelineModel | None:
         try:
-            model = models.load(*key)
+            return store.load(*key)
         except ModelNotFoundError as problem:
             log.error("Skipping a model: %s", problem)
-            return False
-        split = splits[key[0]]
-        if models.trained_on(*key) != membership_digest(side_of(split, "train"), ROW_ID):
-            raise LeakageError(f"{model_key(*key)} was not trained on this dataset's training side. Train it again.")
-        _report(reports, key, model, side_of(split, "test"))
-        return True
+            return None
 
     keys = [(dataset, model_name) for dataset in splits for model_name in model_names]
-    evaluated = [key for key, done in zip(keys, map_concurrently(spark, evaluate, keys)) if done]
-    if not evaluated:
+    loaded, digests = run_concurrently(
+        spark,
+        lambda: map_concurrently(spark, load, keys),
+        lambda: {name: membership_digest(side_of(split, "train"), ROW_ID) for name, split in splits.items()},
+    )
+    models = {key: model for key, model in zip(keys, loaded) if model}
+    if not models:
         raise ModelNotFoundError(f"{model_dir} holds no model for any readable dataset.")
-    return evaluation_summary(reports, evaluated)
-
-
-def _report(reports: KeyedTables, key: Sequence[str], model: PipelineModel, holdout: DataFrame) -> None:
-    spark = holdout.sparkSession
-    tags = [F.lit(value).alias(name) for name, value in zip(MODEL_KEY, key)]
-    scored = materialize(predict_labels(model, holdout).select(*tags, LABEL, "score", "prediction"))
-    curve, area = run_concurrently(spark, lambda: roc_curve(scored, MODEL_KEY), lambda: roc_auc(scored, MODEL_KEY))
-    tables = {"roc_curve": curve, "roc_auc": area}
-    if hasattr(type(model.stages[-1]), "featureImportances"):
-        tables["top_importances"] = top_importances(feature_importances(spark, model)).select(*tags, "*")
-    report_sink(reports, key, outcome_counts(scored, MODEL_KEY), **tables)
+    for key in models:
+        if store.trained_on(*key) != digests[key[0]]:
+            raise LeakageError(f"{model_key(*key)} was not trained on this dataset's training side. Train it again.")
+    write_reports(spark, reports, models, {name: side_of(split, "test") for name, split in splits.items()})
+    return evaluation_summary(reports, list(models))
+
+
+def write_reports(
+    spark: SparkSession,
+    reports: KeyedTables,
+    models: Mapping[tuple[str, str], PipelineModel],
+    holdouts: Mapping[str, DataFrame],
+) -> None:
+    """Replace the report of each model, keyed by dataset and name, on the holdout of its dataset.
+
+    All scored holdouts are stacked, so that one table of thresholds gives every curve and area.
+    """
+
+    def tagged(key: Sequence[str], table: DataFrame) -> DataFrame:
+        return table.select(*(F.lit(value).alias(name) for name, value in zip(MODEL_KEY, key)), "*")
+
+    def scores(key: tuple[str, str]) -> DataFrame:
+        return tagged(key, predict_labels(models[key], holdouts[key[0]]).select(LABEL, "score", "prediction"))
+
+    scored = materialize(union_sources(map_concurrently(spark, scores, models)))
+    thresholds = Thresholds.of_scores(scored, MODEL_KEY)
+    stacked = map_concurrently(
+        spark, materialize, [outcome_counts(scored, MODEL_KEY), thresholds.curve(), thresholds.area()]
+    )
+
+    def write(key: tuple[str, str]) -> None:
+        counts, curve, area = (table.filter(F.array(*MODEL_KEY) == F.lit(list(key))) for table in stacked)
+        tables = {"roc_curve": curve, "roc_auc": area}
+        if hasattr(type(models[key].stages[-1]), "featureImportances"):
+            tables["top_importances"] = tagged(key, top_importances(feature_importances(spark, models[key])))
+        report_sink(reports, key, counts, **tables)
+
+    map_concurrently(spark, write, models)
