@@ -13,8 +13,10 @@ from hemalake.jobs.end_to_end import raw_to_report_job
 from hemalake.jobs.evaluate import evaluate_job
 from hemalake.jobs.incremental import MergedDataset, RefreshedDataset
 from hemalake.jobs.inputs import Registry, RegistryFiles, RegistryTables, read_rows
-from hemalake.jobs.prepare import dataset_folders, delivered_files_job, etl_job, quarantine_job
+from hemalake.jobs.prepare import check_files_job, dataset_folders, delivered_files_job, etl_job, quarantine_job
 from hemalake.jobs.profile import profile_job
+from hemalake.jobs.releases import Releases
+from hemalake.jobs.scoring import score_unlabeled_job
 from hemalake.jobs.train import train_job
 from hemalake.ml.pipelines import predict_labels
 from hemalake.operators.profiling import SOURCE, class_balance
@@ -46,7 +48,7 @@ def prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """write the records that cleaning discards, with their reasons"""
-    return class_balance(quarantine_job(spark, _registry(options).sources(spark), options.out), "reason", [SOURCE])
+    return class_balance(quarantine_job(spark, _registry(options).read(spark).sources, options.out), "reason", [SOURCE])
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -71,6 +73,25 @@ def score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return class_balance(scored, "prediction")
 
 
+def score_unlabeled(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """score the raw records that have no usable diagnosis with the saved national model"""
+    scored = score_unlabeled_job(spark, _registry(options), options.models, options.out)
+    return class_balance(scored, "prediction", [SOURCE])
+
+
+def release(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """copy datasets into empty folders with fixed names, as plain CSV for other tools"""
+    paths = _datasets(options)
+    releases = Releases(spark, {name: f"{options.out}/{name}" for name in paths})
+    return releases.publish({name: read_rows(spark, path) for name, path in paths.items()})
+
+
+def check_inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """report the malformed records of all files of an inbox, and write the others"""
+    malformed = check_files_job(Deliveries(read_inbox(spark, options.inbox)), options.out)
+    return class_balance(malformed, "problem", ["file_name"])
+
+
 def intake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """load the new files of an inbox into a landing store"""
     start_file_intake(spark, options.inbox, options.out, options.every).awaitTermination()
@@ -148,6 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(score, _required_option("--children", "Parquet or CSV table to score"), models, out).add_argument(
         "--model", nargs=2, default=(REGIONAL_DATASET, LOGISTIC_MODEL), metavar=("DATASET", "NAME")
     )
+    command(score_unlabeled, registry, models, out)
+    command(release, datasets, out)
+    command(check_inbox, inbox, out)
     command(intake, inbox, out, every)
     command(prepare_inbox, inbox, districts, out)
     command(merge, _required_option("--extract", "Parquet table of visits"), districts, out)

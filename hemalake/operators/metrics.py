@@ -1,7 +1,7 @@
 """Measures of binary classifiers that follow from four counts.
 
 `outcome_counts` reduces scored rows to ``tn``, ``fp``, ``fn`` and ``tp`` per model in one aggregation.
-Every other operator here starts from that table.
+Every other operator here but `calibration` starts from that table.
 """
 
 from __future__ import annotations
@@ -77,6 +77,19 @@ def rank_by_recall(counts: DataFrame, contest: str, contestant: str) -> DataFram
     )
 
 
+def calibration(scored: DataFrame, keys: Sequence[str], label: str = "target", n_bands: int = 10) -> DataFrame:
+    """The mean score and the observed share of class 1 per key and band of scores, and each key's mean gap."""
+    bands = scored.groupBy(*keys, F.expr(f"int(least(floor(score * {n_bands}), {n_bands - 1})) AS band_no")).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"count_if({label} = 1) AS n_positive"),
+        F.expr("avg(score) AS mean_score"),
+        F.expr(f"count_if({label} = 1) / count(*) AS observed_share"),
+    )
+    per_key = Window.partitionBy(*keys)
+    error = F.expr("sum(n_rows * abs(mean_score - observed_share))").over(per_key) / F.sum("n_rows").over(per_key)
+    return bands.withColumns({"inflation": F.try_divide("mean_score", "observed_share"), "calibration_error": error})
+
+
 def _share(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0.0D)"
 

@@ -43,3 +43,42 @@ SELECT floor(altitude / 500)::BIGINT * 500 AS altitude_from,
        count(*) AS n_rows, sum(target)::BIGINT AS n_cases, avg(target) AS prevalence,
        avg(target) / nullif((SELECT avg(target) FROM global_cohort), 0) AS relative_prevalence
 FROM global_cohort GROUP BY altitude_from, poverty_from"""
+
+_MEASURES = ("altitude", "latitude", "longitude", "idh_2019", "pct_pobreza_total")
+_NATIONAL = ("edadmeses", "sexo", "target", *_MEASURES)
+_REGIONAL = (
+    "source_file", "sw", "red", "sexo", "edadmeses", "juntos", "sis", "qaliwarma", "alturaren", "target", *_MEASURES,
+)
+_LEAKY = (*_REGIONAL, "hemoglobina", "hbc", "dx_anemia", "inei")
+_TEXT = ("source_file", "red", "sexo", "dx_anemia")
+
+
+def _separation(name: str) -> str:
+    """By the sum of the positives' mean ranks."""
+    score = f"avg(target) OVER (PARTITION BY {name})" if name in _TEXT else name
+    return f"""
+SELECT '{name}' AS column_name, count(*) AS n_values, count(*) FILTER (target = 1) AS n_positive,
+       (sum(place * target) - n_positive * (n_positive + 1) / 2)
+           / nullif(n_positive * (n_values - n_positive), 0) AS auc,
+       greatest(auc, 1 - auc) AS separation
+FROM (SELECT target, (rank() OVER (ORDER BY score) + count(*) OVER (ORDER BY score)) / 2 AS place
+      FROM (SELECT target, {score} AS score FROM leaky WHERE {name} IS NOT NULL))"""
+
+
+def _release(release_no: int, dataset: str, table: str, columns: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT {release_no} AS release_no, '{dataset}' AS dataset, '{name}' AS column_name, {no} AS col_no,
+                   count(*) AS n_rows, count(*) - count(nullif({name}::VARCHAR, '')) AS n_empty,
+                   avg({"NULL::DOUBLE" if name in _TEXT else name}) AS mean_value FROM {table}"""
+        for no, name in enumerate(columns, start=1)
+    )
+
+
+LEAKAGE_SCREEN = f"""
+WITH leaky AS MATERIALIZED ({REGIONAL_DATASET_WITH_LEAKAGE})
+{" UNION ALL ".join(_separation(name) for name in _LEAKY if name not in ("source_file", "target"))}"""
+
+PUBLISH_DATASETS_JOB = f"""
+WITH leaky AS MATERIALIZED ({REGIONAL_DATASET_WITH_LEAKAGE}), nationwide AS MATERIALIZED ({GLOBAL_DATASET})
+{_release(1, "Regional", "leaky", _LEAKY)} UNION ALL {_release(1, "Masivo", "nationwide", _NATIONAL)} UNION ALL
+{_release(2, "Regional", "leaky", _REGIONAL)} UNION ALL {_release(2, "Masivo", "nationwide", _NATIONAL)}"""

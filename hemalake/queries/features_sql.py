@@ -79,3 +79,22 @@ SELECT dataset, column_name,
        CASE feature_role WHEN 'label' THEN 0 WHEN 'numeric' THEN least(count(cell), 1)
             ELSE count(DISTINCT coalesce(cell, 'DESCONOCIDO')) END AS n_features
 FROM cells GROUP BY dataset, column_name"""
+
+
+def _drift(name: str) -> str:
+    train, new = (f"FROM {table})" for table in ("regional_cohort", "new_children"))
+    is_numeric, filled = name in NUMERIC_FEATURES, f"coalesce({name}::VARCHAR, 'DESCONOCIDO')"
+    x = name if is_numeric else "NULL::DOUBLE"
+    return f"""
+SELECT '{name}' AS column_name, if({is_numeric}, 'numeric', 'categorical') AS feature_role,
+       (SELECT 100 * avg(({name} IS NULL)::INT) {train} AS train_null_pct,
+       (SELECT 100 * avg(({name} IS NULL)::INT) {new} AS new_null_pct,
+       (SELECT avg({x}) {train} AS train_mean, (SELECT avg({x}) {new} AS new_mean,
+       ((SELECT avg({x}) {new} - (SELECT avg({x}) {train})
+           / (SELECT if(min({x}) = max({x}), 1, stddev_pop({x})) {train} AS mean_shift,
+       if({is_numeric}, NULL, count(DISTINCT {filled})) AS n_unseen_values,
+       if({is_numeric}, NULL, count(*)) AS n_unseen_rows
+FROM new_children WHERE {filled} NOT IN (SELECT {filled} {train}"""
+
+
+SCORING_INPUT_DRIFT = " UNION ALL ".join(map(_drift, (*NUMERIC_FEATURES, "red", "sexo")))

@@ -78,3 +78,13 @@ SELECT dataset, model_name, wanted_pct, threshold, tp, fp, tp / n_positive AS re
 FROM (SELECT *, unnest([80, 90, 95]) AS wanted_pct FROM points)
 WHERE n_positive > 0 AND 100 * tp >= wanted_pct * n_positive
 QUALIFY threshold = max(threshold) OVER (PARTITION BY dataset, model_name, wanted_pct)"""
+
+SCORE_CALIBRATION = """
+WITH bands AS (
+    SELECT dataset, model_name, least(floor(10 * score), 9)::INT AS band_no, count(*) AS n_rows,
+           count(*) FILTER (target = 1) AS n_positive, avg(score) AS mean_score, avg(target) AS observed_share
+    FROM past_scores GROUP BY ALL
+)
+SELECT *, mean_score / nullif(observed_share, 0) AS inflation,
+       sum(n_rows * abs(mean_score - observed_share)) OVER model / sum(n_rows) OVER model AS calibration_error
+FROM bands WINDOW model AS (PARTITION BY dataset, model_name)"""

@@ -6,10 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemalake.jobs import end_to_end, evaluate, leakage, train
+from hemalake.functions.literals import constant_array
+from hemalake.jobs import end_to_end, evaluate, leakage, regions, scoring, train
 from hemalake.jobs.inputs import RegistryTables, split_dataset
 from hemalake.ml import trees, tuning
-from hemalake.ml.classifiers import BoostedTrees, Classifier, Forest, Logistic, Tree
+from hemalake.ml.classifiers import BoostedTrees, Classifier, Forest, Logistic, Tree, fit_all
 from hemalake.ml.coefficients import coefficient_table
 from hemalake.ml.features import FeaturePreparation
 from hemalake.ml.pipelines import BalancedPipeline, fit_pipelines, predict_labels, predict_scores
@@ -17,9 +18,10 @@ from hemalake.ml.training_sets import class_weighted, unbalanced
 from hemalake.operators.metrics import OUTCOMES
 from hemalake.operators.sampling import SPLIT_SIDE, side_of
 from hemalake.operators.unions import union_sources
+from hemalake.plans.districts import prepare_districts
 from hemalake.plans.prevalence import outreach_ranking
 from hemalake.queries.datasets import regional_rows
-from hemalake.registry import COHORT_TABLES, GLOBAL_DATASET, LABEL, LOGISTIC_MODEL, REGIONAL_DATASET, ROW_ID
+from hemalake.registry import COHORT_TABLES, GLOBAL_DATASET, LABEL, REGIONAL_DATASET, ROW_ID
 from hemalake.runtime import map_concurrently, new_scratch_folder
 from hemalake.sources.stores import ModelStore, model_key
 from hemalake.sources.tables import read_table, table_path
@@ -51,18 +53,22 @@ def leakage_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return leakage.leakage_stress_job(regional_rows(spark, data_dir, keep_leakage=True))
 
 
+def region_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the baseline regional models do on each regional file when they are fitted without it."""
+    return regions.region_holdout_job(regional_rows(spark, data_dir), BASELINES, new_scratch_folder(spark, "regions"))
+
+
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the unbalanced national logistic regression at each searched strength."""
     cohort = _cohort(spark, data_dir, GLOBAL_DATASET)
-    with unbalanced(FeaturePreparation().fit(cohort), cohort) as training:
-        return coefficient_table(training, [candidate.c for candidate in tuning.LOGISTIC_GRID])
+    training = unbalanced(FeaturePreparation().fit(cohort), cohort)
+    return coefficient_table(training, [candidate.c for candidate in tuning.LOGISTIC_GRID])
 
 
 def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each regional feature shifts the odds of anemia, with class weights in place of oversampling."""
     cohort = _cohort(spark, data_dir)
-    with class_weighted(FeaturePreparation().fit(cohort), cohort) as training:
-        weights = coefficient_table(training, [1.0])
+    weights = coefficient_table(class_weighted(FeaturePreparation().fit(cohort), cohort), [1.0])
     return weights.selectExpr("term", "weight", "exp(weight) AS odds_ratio", "objective")
 
 
@@ -70,13 +76,10 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """National trees of depth 5, by Gini impurity and by entropy, node by node and in the table's units."""
     cohort = _cohort(spark, data_dir, GLOBAL_DATASET)
     features = FeaturePreparation().fit(cohort).unscaled()
-    with unbalanced(features, cohort) as training:
-
-        def nodes(criterion: str) -> DataFrame:
-            pipeline = PipelineModel([features, Tree(criterion, max_depth=5, bins=256).fit(training)])
-            return trees.node_table(spark, pipeline).select(F.lit(criterion).alias("criterion"), "*")
-
-        return union_sources(map_concurrently(spark, nodes, ["gini", "entropy"]))
+    criteria = ["gini", "entropy"]
+    fitted = fit_all(unbalanced(features, cohort), [Tree(criterion, max_depth=5) for criterion in criteria])
+    nodes = trees.node_table(spark, features, fitted)
+    return nodes.select(constant_array(criteria, "string")[F.col("tree_no")].alias("criterion"), *nodes.columns[1:])
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +136,11 @@ def grid_search_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.select(*settings, *OUTCOMES, "recall", "mean_recall", "is_best")
 
 
-def saved_regional_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The balanced logistic regression of the whole regional cohort, as loaded from its saved files."""
+def saved_regional_model(spark: SparkSession, data_dir: str, classifier: Classifier = Logistic(c=1.0)) -> PipelineModel:
+    """A balanced model of the whole regional cohort, as loaded from its saved files."""
     folder = new_scratch_folder(spark, "models")
-    train.fit_and_save(_cohort(spark, data_dir), [Logistic(c=1.0)], folder, REGIONAL_DATASET)
-    return ModelStore(spark, folder).load(REGIONAL_DATASET, LOGISTIC_MODEL)
+    train.fit_and_save(_cohort(spark, data_dir), [classifier], folder, REGIONAL_DATASET)
+    return ModelStore(spark, folder).load(REGIONAL_DATASET, classifier.model_name)
 
 
 def score_new_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +149,26 @@ def score_new_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_labels(saved_regional_model(spark, data_dir), children).select(ROW_ID, "score", "prediction")
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new child's risk by a saved Gini tree, with the rule behind it and the cohort rows that meet that rule."""
+    model = saved_regional_model(spark, data_dir, Tree("gini", max_depth=5))
+    explained = trees.explain_scores(model, _cohort(spark, data_dir), read_table(spark, data_dir, "new_children"))
+    return explained.select(ROW_ID, "rule_text", "n_rows", "n_positive", "score")
+
+
+def score_unlabeled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk, by a saved national model, of every child whom training drops for lack of a usable diagnosis."""
+    folder = new_scratch_folder(spark, "unlabeled")
+    train.fit_and_save(_cohort(spark, data_dir, GLOBAL_DATASET), [Logistic(c=1.0)], f"{folder}/models", GLOBAL_DATASET)
+    return scoring.score_unlabeled_job(spark, RegistryTables(data_dir), f"{folder}/models", f"{folder}/scores")
+
+
+def district_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national model's risk in every district of the register, with age and sex held to the cohort's mix."""
+    cohort, districts = _cohort(spark, data_dir, GLOBAL_DATASET), read_table(spark, data_dir, "districts")
+    return scoring.district_risks(BalancedPipeline(Logistic(c=1.0)).fit(cohort), cohort, prepare_districts(districts))
+
+
 def network_outreach_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health networks ranked by the mean score of their untested children."""
     model = BalancedPipeline(Logistic(c=1.0)).fit(_cohort(spark, data_dir))

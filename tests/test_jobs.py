@@ -1,28 +1,39 @@
 """The batch jobs, from files to files. The CSV contents here are made up for the tests."""
 
+import re
+from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from hemalake import cli
-from hemalake.jobs import end_to_end, incremental
+from hemalake.jobs import end_to_end, incremental, train
 from hemalake.jobs.evaluate import evaluate_job
 from hemalake.jobs.inputs import RegistryFiles, RegistryTables, read_dataset, split_dataset
 from hemalake.jobs.prepare import dataset_folders, deliver_guarded_records, etl_job, quarantine_job
 from hemalake.jobs.profile import profile_job
+from hemalake.jobs.regions import region_holdout_job
+from hemalake.jobs.releases import Releases
 from hemalake.jobs.train import train_job
 from hemalake.ml.classifiers import Logistic, Tree
 from hemalake.ml.features import FeaturePreparation
+from hemalake.ml.tuning import grid_search, settings_of
 from hemalake.operators.columns import LeakageError, MissingColumnsError
 from hemalake.operators.sampling import side_of
 from hemalake.queries import models
 from hemalake.queries.datasets_sql import GLOBAL_DATASET, REGIONAL_DATASET
+from hemalake.registry import COHORT_TABLES
 from hemalake.sources.csv_files import CsvSource, csv_sink, read_csv_sink
 from hemalake.sources.deliveries import Deliveries
 from hemalake.sources.inbox import read_inbox
 from hemalake.sources.stores import KeyedTables, ModelNotFoundError, ModelStore, read_published
 from hemalake.sources.tables import read_table
+from tests.brute_force import auc, sampling_margin, weighted_logistic_scores
 from tests.compare import assert_same_table, rows_of
+from tests.tables import read_pandas
 
 FILES = {
     "regional/Niños NORTE.csv": """Sexo,EdadMeses,Hemoglobina,UbigeoREN,Dx_anemia,Juntos,EESSS
@@ -74,6 +85,52 @@ def test_preparation_follows_each_files_own_columns_and_never_doubles(spark, fil
     assert "hb_ajustada" in regional.columns and "hb_ajustada" in caplog.text
 
 
+def test_a_line_with_a_surplus_field_is_published_aside_and_reaches_no_dataset(spark, files, tmp_path, caplog):
+    Path(files.regional[1].path).write_text("EdadMeses,UbigeoREN,Dx_anemia,Red,Sexo\n13,10101,Anemia,LIMA, SUR,M\n")
+    with caplog.at_level("INFO", "hemalake"):
+        etl_job(spark, files, f"{tmp_path}/out")
+    (line,) = read_published(spark, f"{tmp_path}/out/malformed_lines").collect()
+    assert line.file_name.endswith("/Niños SUR.csv") and (line.line_no, line.problem) == (2, "too_many_fields")
+    published = re.search(r"Published (.*/Regional/.*)", caplog.text)[1]
+    assert sorted(pd.concat(map(pd.read_csv, Path(published).glob("*.csv"))).edadmeses) == [12, 30]
+
+
+def test_preparation_says_when_no_regional_file_was_given(spark, files, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No regional file"):
+        etl_job(spark, replace(files, regional=[]), f"{tmp_path}/out")
+
+
+def test_a_release_replaces_its_own_files_only_and_survives_a_failed_write(spark, tmp_path):
+    def released() -> list[int]:
+        return sorted(pd.concat(map(pd.read_csv, tmp_path.rglob("[!._]*.csv"))).id)
+
+    releases = Releases(spark, {"numbers": f"{tmp_path}/numbers"})
+    releases.publish({"numbers": spark.range(6, numPartitions=3)})
+    with pytest.raises(PySparkException, match="broken"):
+        releases.publish({"numbers": spark.range(9, numPartitions=1).filter("if(id < 5, true, raise_error('broken'))")})
+    assert released() == list(range(6))
+    actual = rows_of(releases.publish({"numbers": spark.range(7, 9, numPartitions=1)}))
+    assert actual == [("numbers", "id", 1, 2, 0, 7.5)]
+    with pytest.raises(FileExistsError, match="Empty it first"):
+        Releases(spark, {"numbers": f"{tmp_path}/numbers"}).publish({"numbers": spark.range(1)})
+    assert released() == [7, 8]
+
+
+def test_each_region_is_scored_by_models_fitted_on_the_others_if_they_have_cases_enough(spark, tmp_path):
+    """Cases are the young children in the north, and the three oldest in the south."""
+    rows = spark.range(400).selectExpr(
+        "if(id < 300, 'north', 'south') AS source_file",
+        "id % 100 AS age",
+        "int(if(id < 300, age < 20, age > 96)) AS target",
+    )
+    lines = region_holdout_job(rows, [Tree(max_depth=1)], str(tmp_path))
+    assert rows_of(lines.drop("model_name")) == [
+        ("north", 100, 300, 60, *[None] * 6), ("south", 300, 100, 3, 77, 20, 3, 0, 0, pytest.approx(77 / 97 / 2)),
+    ]
+    with pytest.raises(LeakageError, match="hbc"):
+        region_holdout_job(rows.withColumnRenamed("age", "hbc"), SMALL_GRID, str(tmp_path))
+
+
 def test_preparation_stops_before_writing_if_a_column_is_missing(spark, files, tmp_path):
     Path(files.diagnoses.path).write_text("GENERO;DEPARTAMENTO;DISTRITO\n")
     with pytest.raises(MissingColumnsError, match="casos.csv.*edad_registro, provincia"):
@@ -94,7 +151,7 @@ def test_both_commands_build_the_same_national_dataset(spark, configure, files,
     assert_same_table(read_csv_sink(spark, f"{tmp_path}/a/Masivo"), from_inbox)
     refused = read_published(spark, f"{tmp_path}/b/refused_files")
     assert rows_of(refused, "file_name", "missing_required") == [("refused.csv", "Edad")]
-    overlong = read_published(spark, f"{tmp_path}/b/overlong_lines")
+    overlong = read_published(spark, f"{tmp_path}/b/malformed_lines")
     assert rows_of(overlong, "file_name", "line_no") == [("refused.csv", 3)]
 
 
@@ -119,7 +176,7 @@ def test_profiling_names_an_unreadable_source_and_goes_on(spark, files, tmp_path
 
 
 def test_the_quarantine_holds_whole_records(spark, files, tmp_path):
-    quarantine_job(spark, files.sources(spark), f"{tmp_path}/out")
+    quarantine_job(spark, files.read(spark).sources, f"{tmp_path}/out")
     visits = read_published(spark, f"{tmp_path}/out/visits")
     assert rows_of(visits, "reason", "eesss") == [("implausible_hemoglobin", "B"), ("too_old", "B")]
     assert rows_of(read_published(spark, f"{tmp_path}/out/screenings"), "reason", "edad") == [("too_old", 5)]
@@ -144,14 +201,31 @@ def test_training_skips_unusable_datasets_and_refuses_leaking_ones(spark, tmp_pa
         ModelStore(spark, f"{tmp_path}/models").load("leaky", "ArbolDecision")
 
 
-def test_training_searches_the_whole_grid_on_both_cohorts(spark, small_dir):
-    winners = models.train_job(spark, small_dir)
+def test_training_searches_the_whole_grid_on_both_cohorts_and_picks_the_best(spark, medium_dir, monkeypatch):
+    searches = {}
+
+    def recorded_search(*arguments):
+        search = grid_search(*arguments)
+        searches[search.n_rows] = search
+        return search
+
+    monkeypatch.setattr(train, "grid_search", recorded_search)
+    winners = models.train_job(spark, medium_dir)
     assert rows_of(winners, "dataset", "model_name", "n_train", "n_candidates") == [
-        ("Masivo", "ArbolDecision", 400, 8), ("Masivo", "RegresionLogistica", 400, 4),
-        ("Regional", "ArbolDecision", 320, 8), ("Regional", "RegresionLogistica", 320, 4),
+        ("Masivo", "ArbolDecision", 4000, 8), ("Masivo", "RegresionLogistica", 4000, 4),
+        ("Regional", "ArbolDecision", 3200, 8), ("Regional", "RegresionLogistica", 3200, 4),
     ]
     for winner in winners.collect():
-        assert (winner.c is None) != (winner.criterion is None) and 0.3 < winner.cv_recall <= 1
+        recalls = {
+            tuple(settings_of(candidate)): np.mean([fold[1, 1] / (fold[1, 0] + fold[1, 1]) for fold in folds])
+            for candidate, folds in searches[winner.n_train].outcomes.items()
+            if candidate.model_name == winner.model_name
+        }
+        assert [winner.cv_recall, max(recalls.values())] == pytest.approx([recalls[winner[4:7]]] * 2)
+        if winner.c:
+            cohort = read_pandas(medium_dir, COHORT_TABLES[winner.dataset])
+            exact = np.mean(weighted_logistic_scores(cohort, cohort[cohort.target == 1]) > 0.5)
+            assert winner.cv_recall == pytest.approx(exact, abs=sampling_margin(cohort.target))
 
 
 def test_evaluation_rebuilds_the_holdout_of_each_cohort(spark, medium_dir):
@@ -159,7 +233,9 @@ def test_evaluation_rebuilds_the_holdout_of_each_cohort(spark, medium_dir):
     assert sorted((line.dataset, line.n_test) for line in lines) == [("Masivo", 1000)] * 2 + [("Regional", 800)] * 2
     for line in lines:
         assert_holdout_adds_up(line)
-        assert line.auc > 0.62
+        cohort = read_pandas(medium_dir, COHORT_TABLES[line.dataset])
+        exact = auc(cohort.target, weighted_logistic_scores(cohort, cohort))
+        assert line.auc > 0.62 and line.auc == pytest.approx(exact, abs=sampling_margin(cohort.target))
 
 
 def test_the_whole_run_goes_on_after_a_stop(spark, awkward_dir, awkward_sql, tmp_path, monkeypatch, caplog):
@@ -186,7 +262,7 @@ def test_the_whole_run_goes_on_after_a_stop(spark, awkward_dir, awkward_sql, tmp
     saved = ModelStore(spark, f"{tmp_path}/models").load("Regional", "ArbolDecision").stages[0]
     again = FeaturePreparation().fit(side_of(split_dataset(read_dataset(spark, datasets["Regional"])), "train"))
     assert [feature.mean for feature in saved.numeric] == pytest.approx([feature.mean for feature in again.numeric])
-    assert not any("source_file" in name for name in saved.names)
+    assert list(saved.categorical) == ["red", "sexo"]
 
     repeated = evaluate_job(spark, datasets, f"{tmp_path}/models", f"{tmp_path}/reports", ["ArbolDecision", "Lost"])
     assert "Regional_Lost" in caplog.text

@@ -5,18 +5,26 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from hemalake.jobs.inputs import split_dataset
-from hemalake.ml import tuning
+from hemalake.jobs.inputs import RegistryTables, split_dataset
+from hemalake.jobs.scoring import district_risks, score_unlabeled_job
+from hemalake.jobs.train import train_job
+from hemalake.ml import trees, tuning
 from hemalake.ml.classifiers import Logistic, Tree
+from hemalake.ml.coefficients import CONVERGED
 from hemalake.ml.features import FeaturePreparation
 from hemalake.ml.pipelines import BalancedPipeline, predict_scores
 from hemalake.ml.training_sets import class_weighted, oversampled, unbalanced
-from hemalake.operators.sampling import side_of
+from hemalake.plans.districts import prepare_districts
 from hemalake.queries import models, streams
-from hemalake.registry import COHORT_TABLES
+from hemalake.queries.shared_sql import ENRICHED
+from hemalake.registry import COHORT_TABLES, DISTRICT_MEASURES
+from hemalake.sources.stores import ModelStore
 from hemalake.sources.tables import read_table
 from tests import brute_force
+from tests.brute_force import sampling_margin, weighted_logistic_scores
+from tests.compare import assert_same_table
 from tests.tables import duckdb_over, read_pandas
 
 
@@ -32,13 +40,6 @@ def children(medium_dir, regional) -> pd.DataFrame:
     return rows.assign(expected=weighted_logistic_scores(regional, rows))
 
 
-def weighted_logistic_scores(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-    target = training.target.to_numpy()
-    x = brute_force.prepared(training).to_numpy()
-    weights = brute_force.logistic_fit(x, target, 1.0, brute_force.class_weights(target))
-    return brute_force.logistic_scores(brute_force.prepared(training, rows).to_numpy(), weights)
-
-
 def exact_balanced_tree_accuracy(cohort: pd.DataFrame) -> float:
     target = cohort.target.to_numpy()
     x, weights = brute_force.prepared(cohort).to_numpy(), brute_force.class_weights(target)
@@ -79,27 +80,45 @@ def test_class_weighted_weights_minimize_the_weighted_objective(spark, awkward_d
     np.testing.assert_allclose(fit.odds_ratio, np.exp(fit.weight))
 
 
+def test_five_thousand_categories_are_fitted_to_the_minimum(spark, tmp_path):
+    """With the penalty's curvature of 1, a vanishing gradient proves the minimum without a dense solver."""
+    rows = spark.range(20_000).selectExpr("id AS row_id", "int(hash(id) % 4 = 0) AS target", "string(id % 5000) AS red")
+    rows.write.parquet(f"{tmp_path}/regional_cohort.parquet")
+    fit, cohort = models.class_weighted_logistic(spark, str(tmp_path)).toPandas().set_index("term"), rows.toPandas()
+    terms, row_weights = "cat__red_" + cohort.red, brute_force.class_weights(cohort.target.to_numpy())
+    weights, log_odds = fit.weight.drop("intercept"), terms.map(fit.weight) + fit.weight["intercept"]
+    errors = row_weights * (1 / (1 + np.exp(-log_odds)) - cohort.target)
+    assert len(weights) == 5000 and np.linalg.norm([*(errors.groupby(terms).sum() + weights), errors.sum()]) < 1e-3
+    objective = row_weights @ np.logaddexp(0, (1 - 2 * cohort.target) * log_odds) + weights @ weights / 2
+    np.testing.assert_allclose(fit.objective, objective, rtol=1e-10)
+
+
 def test_the_penalty_holds_separable_classes_to_finite_weights(spark):
     rows = spark.range(3000).selectExpr(
         "id AS row_id", "int(id < 400) AS target", "if(id = 9, -1e6, id) AS x", "string(id < 400) AS s"
     )
-    fitted = BalancedPipeline(Logistic(10.0, tolerance=1e-5), unbalanced).fit(rows).stages[-1]
+    fitted = BalancedPipeline(Logistic(10.0, CONVERGED), unbalanced).fit(rows).stages[-1]
     frame = rows.toPandas()
-    expected = brute_force.logistic_fit(brute_force.prepared(frame).to_numpy(), frame.target.to_numpy(), 10.0)
-    np.testing.assert_allclose(fitted.coefficients.toArray(), expected, atol=1e-5)
+    x, target = brute_force.prepared(frame).to_numpy(), frame.target.to_numpy()
+    both = np.array([*fitted.coefficients, fitted.intercept]), brute_force.logistic_fit(x, target, 10.0)
+    np.testing.assert_allclose(
+        *(brute_force.logistic_objective(x, target, weights, 10.0) for weights in both), rtol=1e-9
+    )
+    # MLlib stops at a mean gradient of 1e-8 whatever the tolerance, and here only the penalty, 1 / cn, curves.
+    np.testing.assert_allclose(*both, atol=1e-8 * 10.0 * len(frame))
 
 
 def test_the_fit_converges_under_huge_class_weights(spark):
     rows = spark.range(6000).selectExpr(
         "id AS row_id", "int(id % 750 = 0) AS target", "hash(id) / 1e9 AS x", "string(id % 7) AS s"
     )
-    fitted = BalancedPipeline(Logistic(tolerance=1e-5), class_weighted).fit(rows).stages[-1]
+    fitted = BalancedPipeline(Logistic(1.0, CONVERGED), class_weighted).fit(rows).stages[-1]
     frame = rows.toPandas()
     target = frame.target.to_numpy()
     expected = brute_force.logistic_fit(
         brute_force.prepared(frame).to_numpy(), target, row_weights=brute_force.class_weights(target)
     )
-    np.testing.assert_allclose(fitted.coefficients.toArray(), expected, atol=1e-5)
+    np.testing.assert_allclose([*fitted.coefficients, fitted.intercept], expected, atol=1e-5)
 
 
 def test_tree_nodes_count_exactly_the_rows_that_reach_them(spark, medium_dir):
@@ -128,6 +147,32 @@ def test_a_gini_tree_keeps_leaves_that_differ_only_in_probability(spark):
     assert dict(predict_scores(model, rows).select("x", "score").distinct().collect()) == {0: 0.1, 1: 0.4}
 
 
+def test_a_tree_learns_from_a_bounded_sample_and_is_validated_on_every_row(spark):
+    rows = spark.range(4000).selectExpr("id AS row_id", "hash(id) AS x", "int(id % 3 = 0) AS target")
+    bounded = Tree(max_depth=3, max_rows=500)
+    fitted = BalancedPipeline(bounded, unbalanced).fit(rows).stages[-1]
+    assert trees.read_nodes(spark, [fitted]).filter("node_id = 1").first().n_rows == pytest.approx(500, rel=0.2)
+    assert tuning.grid_search(rows, [bounded], 2, unbalanced).n_rows == 4000
+
+
+def test_each_child_is_explained_by_the_one_rule_that_it_meets(spark, medium_dir, regional, children):
+    explained = models.explain_scores(spark, medium_dir).toPandas().set_index("row_id").loc[children.index]
+    cohort, new = (
+        rows.fillna(regional.median(numeric_only=True)).fillna("DESCONOCIDO") for rows in (regional, children)
+    )
+    connection, weights = duckdb_over(medium_dir), brute_force.class_weights(cohort.target.to_numpy())
+    connection.register("cohort", cohort).register("new", new.drop(columns="received_at"))
+    error = 0
+    for (rule, n_rows, n_positive, score), own in explained.groupby(list(explained.columns)):
+        met, met_by_new = (
+            connection.sql(f'SELECT {rule} AS met FROM "{name}"').df().met.to_numpy() for name in ("cohort", "new")
+        )
+        assert list(own.index) == list(new.index[met_by_new])
+        assert (n_rows, n_positive) == (met.sum(), cohort.target[met].sum())
+        error += abs(weights[met] @ (score - cohort.target[met]))
+    assert error / len(cohort) < 0.12
+
+
 def test_every_row_meets_exactly_one_rule_as_it_is_printed(spark, medium_dir, regional):
     filled = regional.fillna(regional.median(numeric_only=True)).fillna("DESCONOCIDO")
     connection = duckdb_over(medium_dir).register("filled", filled)
@@ -177,14 +222,23 @@ def test_a_training_set_has_the_same_layout_however_its_rows_arrive(spark, small
     assert first == second
 
 
-def test_held_out_features_do_not_move_the_model(spark, small_dir):
-    split = split_dataset(read_table(spark, small_dir, "global_cohort"))
-    spoiled = split.selectExpr(
-        "* EXCEPT (pct_pobreza_total, split_side)", "if(split_side = 'test', 1e6, pct_pobreza_total) pct_pobreza_total"
+def test_held_out_features_move_no_model_of_the_query_or_the_job(spark, small_dir, tmp_path):
+    split = split_dataset(read_table(spark, small_dir, "regional_cohort"))
+    spoils = {"altitude": "1e6 * target", "red": "string(target)"}
+    spoiled = split.withColumns(
+        {name: F.expr(f"if(split_side = 'test', {value}, {name})") for name, value in spoils.items()}
     )
-    pipeline = BalancedPipeline(Logistic())
-    first, second = (pipeline.fit(side_of(rows, "train")) for rows in (split, split_dataset(spoiled)))
-    np.testing.assert_allclose(first.stages[-1].coefficients, second.stages[-1].coefficients, atol=1e-9)
+    spoiled.drop("split_side").write.parquet(f"{tmp_path}/regional_cohort.parquet")
+    folders = {"clean": small_dir, "spoiled": str(tmp_path)}
+
+    scores = (models.balanced_classifier(spark, folder).filter("split_side = 'train'") for folder in folders.values())
+    assert_same_table(*scores)
+
+    datasets = {name: f"{folder}/regional_cohort.parquet" for name, folder in folders.items()}
+    first, second = train_job(spark, datasets, f"{tmp_path}/models", [Logistic()]).collect()
+    saved = (ModelStore(spark, f"{tmp_path}/models").load(name, Logistic.model_name) for name in folders)
+    np.testing.assert_allclose(*(model.stages[-1].coefficients.toArray() for model in saved), atol=1e-9)
+    assert first.cv_recall == second.cv_recall
 
 
 def test_the_logistic_search_validates_every_real_row_once(spark, medium_dir):
@@ -199,13 +253,21 @@ def test_the_logistic_search_validates_every_real_row_once(spark, medium_dir):
     np.testing.assert_allclose(folds.mean_recall, exact_recall, atol=0.04)
 
 
-def test_the_tree_search_lists_its_candidates_in_order_and_marks_one_winner(spark, small_dir):
-    folds = models.grid_search_tree(spark, small_dir).toPandas()
+def test_the_tree_search_lists_its_candidates_in_order_and_marks_one_winner(spark, medium_dir, regional):
+    folds = models.grid_search_tree(spark, medium_dir).toPandas()
     candidates = folds.groupby("candidate_no").first()
     assert len(folds) == 40 and list(candidates.criterion) == ["gini"] * 4 + ["entropy"] * 4
     assert list(candidates.max_depth.fillna(0)) == [5, 10, 15, 0] * 2
     assert set(folds.candidate_no[folds.is_best]) == {candidates.mean_recall.idxmax()}
 
+    for size, in_class in ((folds.tn + folds.fp, regional.target == 0), (folds.fn + folds.tp, regional.target == 1)):
+        assert (size.groupby(folds.candidate_no).sum() == in_class.sum()).all() and size.max() - size.min() <= 1
+        assert (size.groupby(folds.fold).nunique() == 1).all()
+    np.testing.assert_allclose(folds.recall, folds.tp / (folds.fn + folds.tp))
+    np.testing.assert_allclose(folds.mean_recall, folds.groupby("candidate_no").recall.transform("mean"))
+    both_recalls = ((folds.recall + folds.tn / (folds.tn + folds.fp)) / 2).groupby(folds.candidate_no).mean()
+    assert (both_recalls[[1, 5]] > exact_balanced_tree_accuracy(regional) - sampling_margin(regional.target)).all()
+
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
 def test_a_tree_cut_off_at_a_depth_predicts_like_one_grown_to_it(spark, medium_dir, criterion):
@@ -232,6 +294,32 @@ def test_batch_and_stream_give_new_children_the_same_scores(spark, medium_dir, c
     np.testing.assert_allclose(streamed.score, scored.score, atol=1e-9)
 
 
+def test_a_districts_risk_is_the_mean_score_of_the_cohort_placed_in_it(spark, small_dir):
+    cohort = read_table(spark, small_dir, "global_cohort")
+    districts = prepare_districts(read_table(spark, small_dir, "districts"))
+    model = BalancedPipeline(Logistic(1.0, CONVERGED), class_weighted).fit(cohort)
+    risks, frame = district_risks(model, cohort, districts), cohort.toPandas()
+    assert_same_table(risks.drop("mean_score", "flagged_share"), districts)
+    found = risks.toPandas()
+    for _, district in pd.concat([found[::100], found[found.altitude.isna()][:3]]).iterrows():
+        scores = weighted_logistic_scores(frame, frame.assign(**district[list(DISTRICT_MEASURES)]))
+        actual = (district.mean_score, district.flagged_share)
+        assert actual == pytest.approx((scores.mean(), np.mean(scores > 0.5)), abs=1e-5)
+
+
+def test_unlabeled_records_are_scored_by_the_national_model(spark, medium_dir, tmp_path):
+    scored = models.score_unlabeled_job(spark, medium_dir)
+    records = scored.drop("score", "prediction")
+    unlabeled = "copy_no = 1 AND in_age AND plausible AND target IS NULL"
+    expected = f"WITH {ENRICHED} SELECT {', '.join(records.columns)} FROM enriched WHERE {unlabeled}"
+    assert_same_table(records, duckdb_over(medium_dir).sql(expected))
+    found = scored.toPandas()
+    assert (found.score - weighted_logistic_scores(read_pandas(medium_dir, "global_cohort"), found)).abs().mean() < 0.05
+    assert (found.prediction == (found.score > 0.5)).all()
+    with pytest.raises(FileNotFoundError, match="Masivo_RegresionLogistica"):
+        score_unlabeled_job(spark, RegistryTables(medium_dir), f"{tmp_path}/models", f"{tmp_path}/out")
+
+
 def test_reloaded_models_score_exactly_as_before(spark, awkward_dir):
     scores = models.model_store(spark, awkward_dir).toPandas()
     sizes = dict(scores.groupby("model_key").row_id.nunique())
