@@ -38,6 +38,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._new_path(f"{self.path}/{name}"))
 
+    def n_bytes(self) -> int:
+        """The size of all files at any depth."""
+        return self._files.getContentSummary(self._new_path(self.path)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern below the folder."""
         found = self._files.globStatus(self._new_path(f"{glob_escaped(self.path)}/{pattern}"))
