@@ -7,45 +7,62 @@
 4. Only the sets that fail there are compared with the anchor's other sets, in tiles of bounded size.
 5. Connected components of the verified links are the groups.
 
-Copies count as one set from step 2 on. A group of near copies costs one comparison per member, however large.
+Copies count as one set from step 2 on. Near copies that are all linked with their anchor cost one comparison each,
+however many they are. Step 4 is spread evenly, but its work is the loose members times all members.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemalake.llm import bloom
 from hemalake.llm.arrays import as_lists, counts_where, owners_of
 from hemalake.llm.components import connected_components
 from hemalake.llm.documents import ROW_KEY_TYPE, map_batches, row_key, text_or_empty, unused_name, with_findings
-from hemalake.llm.parity import BandSketches, ShingleSets, Similarity, spanning_links
+from hemalake.llm.parity import BandSketches, ShingleSets, Similarity
 from hemalake.llm.staging import settle, staged
+from hemalake.llm.tiles import links_of_loose_members, rows_of_linked_sets
 
-# A tile compares two chunks, each with about this many sets, and this many shingles, at most.
-CHUNK_SETS = 256
-CHUNK_SHINGLES = 2**20
 
+class _Candidates(NamedTuple):
+    """The set of every row key, the shingles of the sets that may have a partner, and their gatherings."""
 
-def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    keys: DataFrame
+    sets: DataFrame
+    members: DataFrame
+
+
+def group_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest id that links lead to, the document's own included.
 
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is
     one shingle. Two texts are linked at exactly the threshold or above, and no link is missed. Texts without
     words, null ones too, are linked with nothing. A group in which no row has an id gets a null.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row is linked with. Unlike the groups, that
+    takes a comparison for every pair of different near copies.
     """
-    groups = _groups(docs, Similarity.of(shingle_words, threshold)).select("row_key", "n_shingles", "component_id")
+    similarity = Similarity.of(shingle_words, threshold)
+    candidates = _candidates(docs, similarity)
+    groups = _groups(candidates, similarity).select("row_key", "n_shingles", "component_id")
+    if count_links:
+        groups = settle(groups.join(_link_counts(candidates, similarity), "row_key"))
     return with_findings(docs, groups, lambda found: found.dropFields("row_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each group of `group_near_duplicates`: that with the smallest id, once, even if it is repeated."""
-    groups = _groups(docs, Similarity.of(shingle_words, threshold))
+    similarity = Similarity.of(shingle_words, threshold)
+    groups = _groups(_candidates(docs, similarity), similarity)
     exceptions = groups.where("NOT is_keeper OR n_rows > 1").select("row_key", "is_keeper")
     flag = unused_name(docs)
     reserved = docs.withColumn(flag, F.lit(None))
@@ -54,8 +71,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return flagged.where(F.col(flag).isNull()).union(repeated).drop(flag)
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row key: ``n_rows``, ``n_shingles``, ``component_id``, and ``is_keeper`` for one key per group."""
+def _candidates(docs: DataFrame, similarity: Similarity) -> _Candidates:
     texts = docs.select(row_key(), text_or_empty())
     shared = _shared_signatures(texts, similarity)
     screen = bloom.seen_once(shared.select("signature"), shared.count())
@@ -63,7 +79,14 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sets = settle(rows.where("size(shingles) > 0").select("set_id", "shingles").dropDuplicates(["set_id"]))
         keys = settle(rows.groupBy("row_key", "set_id", "n_shingles").agg(F.count("*").alias("n_rows")))
     members = _verified_against_anchors(_rarest_blocks(sets, shared, similarity, screen), sets, similarity)
-    links = members.where("is_linked").select("anchor", "set_id").union(_links_in_tiles(members, sets, similarity))
+    return _Candidates(keys, sets, members)
+
+
+def _groups(candidates: _Candidates, similarity: Similarity) -> DataFrame:
+    """For each row key: ``n_rows``, ``n_shingles``, ``component_id``, and ``is_keeper`` for one key per group."""
+    keys, sets, members = candidates
+    with_anchors = members.where("is_linked").select("anchor", "set_id")
+    links = with_anchors.union(links_of_loose_members(members, sets, similarity))
     roots = connected_components(links).withColumnRenamed("node", "set_id")
 
     rooted = keys.where("n_shingles > 0").join(roots, "set_id", "left")
@@ -79,6 +102,14 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _link_counts(candidates: _Candidates, similarity: Similarity) -> DataFrame:
+    keys, sets, members = candidates
+    copies = keys.where("n_shingles > 0").groupBy("set_id").agg(F.sum("n_rows").alias("n_copies"))
+    linked = rows_of_linked_sets(members, sets.join(copies, "set_id"), similarity)
+    counted = keys.join(settle(copies.join(linked, "set_id", "left")), "set_id", "left")
+    return counted.selectExpr("row_key", "coalesce(n_copies - 1, 0) + coalesce(n_linked, 0) AS n_links")
+
+
 def _shared_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The signatures that several rows have, with their ``frequency``."""
 
@@ -147,39 +178,3 @@ def _verified_against_anchors(blocks: DataFrame, sets: DataFrame, similarity: Si
     )
     is_linked = similarity.holds(n_shared, size + anchor_size)
     return settle(pairs.select("anchor", "set_id", size.alias("size"), is_linked.alias("is_linked")))
-
-
-def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the loose members of each anchor, those not linked with it, with all its members.
-
-    Loose members are hashed into the first chunks and linked ones into the rest. A tile is two chunks, of
-    which the first is loose.
-    """
-
-    def n_chunks(chosen: Column) -> Column:
-        load = F.greatest(F.count_if(chosen) / CHUNK_SETS, F.sum(F.when(chosen, F.col("size"))) / CHUNK_SHINGLES)
-        return F.ceil(load)
-
-    def links(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        chunks, set_ids = tile["chunk"].to_numpy(), tile["set_id"]
-        left, right = (np.flatnonzero(chunks == chunk.as_py()) for chunk in key[1:])
-        groups = np.where(tile["is_linked"].to_numpy(), -1, np.arange(len(tile)))
-        found = spanning_links(ShingleSets.of_lists(tile["shingles"].combine_chunks()), left, right, groups, similarity)
-        ones, others = np.array(list(found), np.int64).reshape(-1, 2).T
-        return pa.table({"one": set_ids.take(ones), "other": set_ids.take(others)})
-
-    linked = F.col("is_linked")
-    layouts = settle(
-        members.groupBy("anchor")
-        .agg(n_chunks(~linked).alias("n_loose"), n_chunks(linked).alias("n_linked"), F.count("*").alias("n_members"))
-        .where("n_loose > 0 AND n_members > 1")
-    )
-    chunk = F.expr("if(is_linked, n_loose + pmod(xxhash64(set_id), n_linked), pmod(xxhash64(set_id), n_loose))")
-    opposite = F.expr("explode(sequence(0L, n_loose + if(is_linked, 0, n_linked) - 1))")
-    tiles = (
-        members.join(layouts, "anchor")
-        .join(sets, "set_id")
-        .select("anchor", "set_id", "is_linked", "shingles", chunk.alias("chunk"), opposite.alias("opposite"))
-        .withColumns({"first": F.least("chunk", "opposite"), "second": F.greatest("chunk", "opposite")})
-    )
-    return tiles.groupBy("anchor", "first", "second").applyInArrow(links, "one binary, other binary")

@@ -140,10 +140,7 @@ def spanning_links(
     """
     shingles, sketches = sets.each(), _bit_sketches(sets)
     for one in left:
-        others = right[groups[right] != groups[one]]
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        summed_sizes = sets.sizes[others] + sets.sizes[one]
-        close = others[similarity.holds((summed_sizes - distances) // 2, summed_sizes)]
+        close = _not_too_far(sets, sketches, one, right[groups[right] != groups[one]], similarity)
         while len(close):
             other, close = close[0], close[1:]
             n_shared = len(np.intersect1d(shingles[one], shingles[other], assume_unique=True))
@@ -153,6 +150,29 @@ def spanning_links(
                 yield one, other
 
 
+def all_links(
+    sets: ShingleSets, left: np.ndarray, right: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the ``left`` sets with all its verified partners on the ``right``. No pair comes twice."""
+    shingles, sketches, starts = sets.each(), _bit_sketches(sets), offsets_of(sets.sizes)
+    for one in left:
+        right = right[right != one]
+        close = _not_too_far(sets, sketches, one, right, similarity)
+        theirs = sets.shingles[ranges(starts[close], sets.sizes[close])]
+        is_shared = shingles[one].take(np.searchsorted(shingles[one], theirs), mode="clip") == theirs
+        n_shared = counts_where(is_shared, sets.sizes[close])
+        yield one, close[similarity.holds(n_shared, sets.sizes[close] + sets.sizes[one])]
+
+
+def _not_too_far(
+    sets: ShingleSets, sketches: np.ndarray, one: int, others: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Those of the others that would be linked with the one if they differed in no more than their sketches do."""
+    distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+    summed_sizes = sets.sizes[others] + sets.sizes[one]
+    return others[similarity.holds((summed_sizes - distances) // 2, summed_sizes)]
+
+
 def _bit_sketches(sets: ShingleSets) -> np.ndarray:
     """Rows of 64-bit words, with two bits or more per shingle of the largest set."""
     n_words = int(sets.sizes.max()) // 32 + 1

@@ -18,11 +18,13 @@ from hemalake.llm.licenses import scan_licenses
 from hemalake.llm.line_dedup import dedup_lines
 from hemalake.llm.quality import clean_lines
 from hemalake.llm.substring_dedup import remove_repeated_substrings
-from hemalake.runtime import spread
-from hemalake.sources.tables import read_table
+from hemalake.sources.folders import Folder
+from hemalake.sources.tables import read_table, table_path
 
 BPE_FILE = "byte_bpe_50k.json"
 SUBWORD_FILE = "piece_bpe_32k.model"
+# Spark cuts a scan into splits no smaller than this.
+MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -30,7 +32,10 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    """The table, dealt out to all cores if it is too small to be split among them."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, table_path(data_dir, "documents")).n_bytes() < cores * MIN_SPLIT_BYTES
+    return docs.repartition(cores) if is_small else docs
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:

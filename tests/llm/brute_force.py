@@ -29,15 +29,16 @@ def shingles(text: str | None, width: int) -> set[tuple]:
     return {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))}
 
 
-def components(texts: Sequence[str | None], width: int, percent: int) -> list[int]:
-    """For each text, the first text that links lead to, from all pairs."""
-    sets, labels = [shingles(text, width) for text in texts], list(range(len(texts)))
+def near_duplicates(texts: Sequence[str | None], width: int, percent: int) -> list[tuple[int, int, int]]:
+    """For each text: its shingles, the first text that links lead to, and its links, from all pairs."""
+    sets, labels, n_links = [shingles(text, width) for text in texts], list(range(len(texts))), Counter()
     for (one, first), (other, second) in itertools.combinations(enumerate(sets), 2):
         shared = len(first & second)
         if shared and 100 * shared >= percent * (len(first) + len(second) - shared):
+            n_links.update((one, other))
             low, high = sorted((labels[one], labels[other]))
             labels = [low if label == high else label for label in labels]
-    return labels
+    return [(len(sets[number]), label, n_links[number]) for number, label in enumerate(labels)]
 
 
 def without_repeats(texts: Sequence[str | None], window: int) -> list[tuple[list[tuple[int, int]], bytes]]:
