@@ -7,6 +7,8 @@ tokens, repeated rows end as one, and an empty table gives an empty corpus.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from hemalake.llm.line_dedup import dedup_lines
 from hemalake.llm.queries import BPE_FILE, tokenizer_path, toxicity_model
 from hemalake.llm.toxicity import score_toxicity
 from hemalake.runtime import new_scratch_folder, spread
+from hemalake.session import build_session
 from hemalake.sources.folders import glob_escaped
 from hemalake.sources.tables import read_table
 
@@ -87,6 +90,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training corpus.")
+    parser.add_argument("--tables", required=True, help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the output of each stage")
+    options = parser.parse_args()
+    corpus = run(build_session("hemalake corpus"), options.tables, options.out)
+    corpus.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens", "every(round_trips) AS exact").show()
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Put the columns that no operator reads into a struct, where no finding can take their names."""
     others = [quoted(name) for name in docs.columns if name != "text"]
@@ -95,3 +107,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restored(table: DataFrame, like: DataFrame) -> DataFrame:
     return table.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in like.columns))
+
+
+if __name__ == "__main__":
+    main()
