@@ -12,6 +12,7 @@ along random directions (Dasgupta and Freund, 2008): its work per row is the sam
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,8 +39,9 @@ VISITORS_PER_SHIFT = 200_000
 
 _FINDS = "id bigint, neighbor_id array<bigint>, distance array<double>"
 
-# Tasks get the NumPy helpers with their closures, so executors need no copy of this package.
+# Tasks get the code of these modules with their closures, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(cells)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # As on a cluster, tasks cannot import the package from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Lima",
     }
