@@ -99,6 +99,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, empty for a null or empty text. Nothing is shuffled.
 
     A special token that is spelled out in a text gets its id; none is added, and nothing is cut or padded.
+
+    Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
+    and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
     encoded = batch_function(docs.sparkSession, lambda: _Encoder(Vocabulary(**shared.value)), "token_ids array<int>")

@@ -51,6 +51,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
 
     Null and empty texts are clean. An item with fewer than ``min_literals`` words, null included, matches
     nothing, and repeated items count once.
+
+    Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
+    and an empty table stays empty.
     """
     item_windows = settle(_item_windows(benchmark, rules))
     widths = dict(item_windows.groupBy(F.size("item_values")).count().collect())

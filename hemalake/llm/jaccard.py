@@ -50,6 +50,9 @@ def group_near_duplicates(
 
     ``count_links`` adds ``n_links``, the number of other rows that a row is linked with. Unlike the groups, that
     takes a comparison for every pair of different near copies.
+
+    Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
+    and an empty table stays empty.
     """
     similarity = Similarity.of(shingle_words, threshold)
     candidates = _candidates(docs, similarity)

@@ -46,6 +46,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     Spans are in code points from 0, the end excluded. Of the templates that fit one passage, that with the most
     words found, less those missed, is reported, and on a tie the first by name. A null or empty text has no
     match. Nothing is shuffled.
+
+    Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
+    and an empty table stays empty.
     """
     wordings = [_Wording(each.license, frozenset(_words(each.required)), _words(each.text)) for each in templates]
     if not all(wording.required and wording.required <= set(wording.words) for wording in wordings):

@@ -33,6 +33,9 @@ def dedup_lines(
 
     A null or empty text is one empty line. Rows with the same id count as one document, and so do all rows
     with no id, which keep a line only if no row with an id has it.
+
+    Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
+    and an empty table stays empty.
     """
     suspects = _suspected_repeats(docs.select(row_key(), text_or_empty()), min_length)
     with staged(suspects) as lines:

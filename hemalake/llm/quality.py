@@ -55,6 +55,9 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     - ``n_repeat_words``: words within a run of three that occurs more than once.
     - ``base_failed``: too few words, or too many of them repeated. That includes null and empty texts.
     - ``kept``: not ``base_failed``, and not too much lost. A document exactly at a limit is kept.
+
+    Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
+    and an empty table stays empty.
     """
 
     def measures(lines: Column, words: Column) -> Column:

@@ -39,7 +39,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """A classifier fitted on the labelled documents, but for the third of all ids that is held out to judge it."""
+    """A classifier fitted on the labelled documents, but for the third of all ids that is held out to test it."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3)).selectExpr("doc_id", "toxic AS label")
     return toxicity.fit_toxicity(toxicity.labelled_sample(read_documents(spark, data_dir), labels))
 

@@ -37,6 +37,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, max_group:
     texts. A cut may fall within a character, so the rest is bytes; it is empty for a null text.
 
     ``max_group`` bounds the segments with one anchor that meet in a task. The result does not depend on it.
+
+    Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
+    and an empty table stays empty.
     """
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select(row_key().alias("piece"), content.alias("bytes"), F.lit(1).cast("bigint").alias("copies"))

@@ -80,6 +80,9 @@ def score_by_subwords(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Add ``score``: the log10 probability of the text's words, A to Z in lower case, and of its end.
 
     A null or empty text scores as the end mark alone. Nothing is shuffled.
+
+    Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
+    and an empty table stays empty.
     """
     trie, log_probs, end_log_prob = PieceTrie.of(model.pieces), model.log_probs, model.end_log_prob
 

@@ -82,6 +82,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from the threshold on. Only the text counts.
 
     A null or empty text has no n-gram and gets the score of the intercept. Nothing is shuffled.
+
+    Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
+    and an empty table stays empty.
     """
 
     def start_task() -> Callable:
