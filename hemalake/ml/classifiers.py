@@ -23,6 +23,8 @@ from hemalake.runtime import map_concurrently
 MAX_ITERATIONS = 1000
 # MLlib grows no tree deeper than this, so it stands for "no limit".
 DEEPEST_TREE = 30
+# The split statistics that one task holds at a time. Many trees grow side by side, so it is below MLlib's 256.
+HISTOGRAM_MB = 64
 
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 
@@ -75,6 +77,7 @@ class Tree:
         tree = DecisionTreeRegressor() if self.criterion == "gini" else DecisionTreeClassifier(impurity=self.criterion)
         # Without cached node ids, every task of a deep tree's levels would be sent the whole tree so far.
         tree.setParams(maxDepth=self.depth, maxBins=self.bins, cacheNodeIds=self.depth > 10, seed=SEED, **_COLUMNS)
+        tree.setMaxMemoryInMB(HISTOGRAM_MB)
         return tree.fit(training.rows.sample(min(1.0, self.max_rows / max(training.n_rows, 1)), SEED))
 
 
