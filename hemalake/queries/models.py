@@ -151,9 +151,12 @@ def score_new_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new child's risk by a saved Gini tree, with the rule behind it and the cohort rows that meet that rule."""
-    model = saved_regional_model(spark, data_dir, Tree("gini", max_depth=5))
-    explained = trees.explain_scores(model, _cohort(spark, data_dir), read_table(spark, data_dir, "new_children"))
-    return explained.select(ROW_ID, "rule_text", "n_rows", "n_positive", "score")
+    return _explained_scores(spark, data_dir, Tree("gini", max_depth=5))
+
+
+def explain_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `explain_scores`, by a saved entropy tree. Leaves that predict the same class keep their own risks."""
+    return _explained_scores(spark, data_dir, Tree("entropy", max_depth=5))
 
 
 def score_unlabeled_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +205,12 @@ def _importances(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return trees.feature_importances(spark, model)
 
 
+def _explained_scores(spark: SparkSession, data_dir: str, tree: Tree) -> DataFrame:
+    model = saved_regional_model(spark, data_dir, tree)
+    explained = trees.explain_scores(model, _cohort(spark, data_dir), read_table(spark, data_dir, "new_children"))
+    return explained.select(ROW_ID, "rule_text", "n_rows", "n_positive", "score")
+
+
 def _class_weighted_scores(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
     split = split_dataset(_cohort(spark, data_dir))
     model = BalancedPipeline(classifier, class_weighted).fit(side_of(split, "train"))

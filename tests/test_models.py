@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from hemalake.jobs.inputs import RegistryTables, split_dataset
 from hemalake.jobs.scoring import district_risks, score_unlabeled_job
 from hemalake.jobs.train import train_job
-from hemalake.ml import trees, tuning
+from hemalake.ml import tuning
 from hemalake.ml.classifiers import Logistic, Tree
 from hemalake.ml.coefficients import CONVERGED
 from hemalake.ml.features import FeaturePreparation
 from hemalake.ml.pipelines import BalancedPipeline, predict_scores
 from hemalake.ml.training_sets import class_weighted, oversampled, unbalanced
+from hemalake.ml.tree_nodes import read_nodes, top_levels
 from hemalake.plans.districts import prepare_districts
 from hemalake.queries import models, streams
 from hemalake.queries.shared_sql import ENRICHED
@@ -147,16 +148,33 @@ def test_a_gini_tree_keeps_leaves_that_differ_only_in_probability(spark):
     assert dict(predict_scores(model, rows).select("x", "score").distinct().collect()) == {0: 0.1, 1: 0.4}
 
 
+def test_an_entropy_tree_keeps_leaves_that_differ_only_in_probability(spark):
+    rows = spark.range(200).selectExpr(
+        "id AS row_id", "int(id < 100) AS x", "id % 100 AS y", "int(id % 10 BETWEEN 4 AND 4 + 3 * x) AS target"
+    )
+    model = BalancedPipeline(Tree("entropy", 1), unbalanced).fit(rows)
+    assert dict(predict_scores(model, rows).select("x", "score").distinct().collect()) == {0: 0.1, 1: 0.4}
+    assert list(model.stages[-1].featureImportances) == [1, 0]
+
+
+def test_the_top_levels_of_a_deep_tree_are_the_tree_of_that_depth(spark, small_dir):
+    cohort = read_table(spark, small_dir, "global_cohort")
+    training = unbalanced(FeaturePreparation().fit(cohort), cohort)
+    shallow, deep = (Tree("gini", depth).fit(training) for depth in (3, 7))
+    assert_same_table(read_nodes(spark, [top_levels(spark, deep, 3)]), read_nodes(spark, [shallow]))
+
+
 def test_a_tree_learns_from_a_bounded_sample_and_is_validated_on_every_row(spark):
     rows = spark.range(4000).selectExpr("id AS row_id", "hash(id) AS x", "int(id % 3 = 0) AS target")
     bounded = Tree(max_depth=3, max_rows=500)
     fitted = BalancedPipeline(bounded, unbalanced).fit(rows).stages[-1]
-    assert trees.read_nodes(spark, [fitted]).filter("node_id = 1").first().n_rows == pytest.approx(500, rel=0.2)
+    assert read_nodes(spark, [fitted]).filter("node_id = 1").first().n_rows == pytest.approx(500, rel=0.2)
     assert tuning.grid_search(rows, [bounded], 2, unbalanced).n_rows == 4000
 
 
-def test_each_child_is_explained_by_the_one_rule_that_it_meets(spark, medium_dir, regional, children):
-    explained = models.explain_scores(spark, medium_dir).toPandas().set_index("row_id").loc[children.index]
+@pytest.mark.parametrize("query", [models.explain_scores, models.explain_tree_scores])
+def test_each_child_is_explained_by_the_one_rule_that_it_meets(spark, medium_dir, regional, children, query):
+    explained = query(spark, medium_dir).toPandas().set_index("row_id").loc[children.index]
     cohort, new = (
         rows.fillna(regional.median(numeric_only=True)).fillna("DESCONOCIDO") for rows in (regional, children)
     )
@@ -169,6 +187,7 @@ def test_each_child_is_explained_by_the_one_rule_that_it_meets(spark, medium_dir
         )
         assert list(own.index) == list(new.index[met_by_new])
         assert (n_rows, n_positive) == (met.sum(), cohort.target[met].sum())
+        assert len(rule.split(" AND ")) == 5 or min(n_positive, n_rows - n_positive) < 30
         error += abs(weights[met] @ (score - cohort.target[met]))
     assert error / len(cohort) < 0.12
 
