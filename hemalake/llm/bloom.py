@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hemalake.llm.arrays import as_lists, run_starts, scrambled
 
@@ -23,6 +25,8 @@ BITS_PER_HASH = 12
 PROBES = 3
 SHARDS = 256
 BATCHES_PER_PARTIAL_FILTER = 32
+# What 64 bits of a filter take up as a row of a broadcast table.
+BYTES_PER_WORD_ROW = 48
 
 
 def seen_once(hashes: DataFrame, expected: int) -> Broadcast:
@@ -47,14 +51,37 @@ def might_contain(bloom_filter: Broadcast, hashes: np.ndarray) -> np.ndarray:
     return flags
 
 
+def split_by_keys(table: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the one column of a checkpointed table, and the rows whose key surely is not.
+
+    Neither is shuffled or leaves the JVM: this filter is a broadcast table of 64-bit words, and all the bits of
+    a key lie in one word. Both sides' keys must have the same type. Null is a key like any other.
+    """
+    n_words = max(1, min(keys.count() * BITS_PER_HASH // 64, _max_bytes(table.sparkSession) // BYTES_PER_WORD_ROW))
+
+    def word_and_mask(value: Column) -> tuple[Column, Column]:
+        one = F.lit(1).cast("bigint")
+        bits = (F.call_function("shiftleft", one, F.pmod(F.hash(value, F.lit(probe)), 64)) for probe in range(PROBES))
+        return F.pmod(F.xxhash64(value), n_words), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+    word, mask = word_and_mask(keys[0])
+    words = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    word, mask = word_and_mask(key)
+    is_set = (word == words["word"]) & (words["bits"].bitwiseAND(mask) == mask)
+    return table.join(words, is_set, "semi"), table.join(words, is_set, "anti")
+
+
+def _max_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+
+
 def _positions(hashes: np.ndarray, probe: int, n_bits: int) -> np.ndarray:
     return (scrambled(hashes.view(np.uint64) ^ np.uint64(probe << 60)) % np.uint64(n_bits)).view(np.int64)
 
 
 def _merged_filter(hashes: DataFrame, expected: int, which: str) -> Broadcast:
     spark = hashes.sparkSession
-    max_bytes = int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-    shard_bytes = max(1, min(expected * BITS_PER_HASH // 8 + SHARDS, max_bytes) // SHARDS)
+    shard_bytes = max(1, min(expected * BITS_PER_HASH // 8 + SHARDS, _max_bytes(spark)) // SHARDS)
     shard_bits = 8 * shard_bytes
 
     def by_shard(positions: np.ndarray) -> pa.ListArray:

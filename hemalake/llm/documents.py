@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hemalake.llm import bloom
+
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**18
@@ -99,6 +101,13 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     return with_fields(joined, derive(F.col(holder))).drop(key, holder)
 
 
+def with_sparse_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
+    """`with_findings` where most documents have none. For one more scan, those go past the join unshuffled."""
+    suspects, cleared = bloom.split_by_keys(docs, F.col("doc_id").cast("bigint"), findings.select("row_key.doc_id"))
+    no_findings = F.lit(None).cast(findings.schema)
+    return with_findings(suspects, findings, derive).union(with_fields(cleared, derive(no_findings)))
+
+
 def unused_name(table: DataFrame) -> str:
     taken = {name.lower() for name in table.columns}
     return next(name for number in itertools.count() if (name := f"_held_{number}") not in taken)

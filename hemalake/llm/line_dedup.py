@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hemalake.llm import bloom
 from hemalake.llm.arrays import as_lists, owners_of, ranks_of, run_starts, string_hashes
-from hemalake.llm.documents import ROW_KEY_TYPE, map_batches, row_key, text_or_empty, with_findings
+from hemalake.llm.documents import ROW_KEY_TYPE, map_batches, row_key, text_or_empty, with_sparse_findings
 from hemalake.llm.expressions import let
 from hemalake.llm.staging import settle, staged
 
@@ -57,7 +57,7 @@ def dedup_lines(
         )
 
     all_lines = F.split(text_or_empty(), "\n")
-    return with_findings(docs, dropped, lambda found: let(all_lines, lambda lines: rewritten(found, lines)))
+    return with_sparse_findings(docs, dropped, lambda found: let(all_lines, lambda lines: rewritten(found, lines)))
 
 
 def _suspected_repeats(texts: DataFrame, min_length: int) -> DataFrame:

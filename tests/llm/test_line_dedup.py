@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hemalake.llm import bloom, queries, queries_sql
 from hemalake.llm.line_dedup import dedup_lines
@@ -27,6 +28,16 @@ def test_a_filter_never_outgrows_its_cap(spark, configure):
     assert bloom.seen_once(spark.range(9), expected=10**12).value.nbytes == 4096
 
 
+@pytest.mark.parametrize("filter_bytes, most_suspects", [(2**20, 2600), (1, 20_000)])
+def test_splitting_by_keys_loses_no_row_and_clears_only_absent_keys(spark, configure, filter_bytes, most_suspects):
+    configure(bloom.MAX_BYTES_SETTING, str(filter_bytes))
+    rows = spark.range(20_000).selectExpr("id AS word", "nullif(id, 0) AS key", "'mine' AS bits")
+    keys = spark.range(0, 20_000, 10).selectExpr("nullif(id, 0) AS key")
+    suspects, cleared = ([row.word for row in side.collect()] for side in bloom.split_by_keys(rows, F.col("key"), keys))
+    assert sorted(suspects + cleared) == list(range(20_000))
+    assert set(range(0, 20_000, 10)) <= set(suspects) and len(suspects) <= most_suspects
+
+
 @pytest.mark.parametrize("keep, choose, filter_bytes", [("first", min, 2**20), ("last", max, 1)])
 def test_removal_is_that_of_plain_counting_even_with_a_saturated_filter(spark, configure, keep, choose, filter_bytes):
     configure(bloom.MAX_BYTES_SETTING, str(filter_bytes))
