@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from hemalake.llm import bloom
 from hemalake.llm.arrays import as_lists, counts_where, owners_of
 from hemalake.llm.components import connected_components
-from hemalake.llm.documents import ROW_KEY_TYPE, map_batches, row_key, text_or_empty, unused_name, with_findings
+from hemalake.llm.documents import (
+    ROW_KEY_TYPE,
+    map_batches,
+    row_key,
+    text_or_empty,
+    unused_name,
+    with_findings,
+    with_sparse_findings,
+)
 from hemalake.llm.parity import BandSketches, ShingleSets, Similarity
 from hemalake.llm.staging import settle, staged
 from hemalake.llm.tiles import links_of_loose_members, rows_of_linked_sets
@@ -69,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     exceptions = groups.where("NOT is_keeper OR n_rows > 1").select("row_key", "is_keeper")
     flag = unused_name(docs)
     reserved = docs.withColumn(flag, F.lit(None))
-    flagged = with_findings(reserved, exceptions, lambda found: F.struct(found["is_keeper"].alias(flag)))
+    flagged = with_sparse_findings(reserved, exceptions, lambda found: F.struct(found["is_keeper"].alias(flag)))
     repeated = flagged.where(F.col(flag)).dropDuplicates(["doc_id", "text"])
     return flagged.where(F.col(flag).isNull()).union(repeated).drop(flag)
 
