@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hemalake.llm import bloom
 from hemalake.llm.arrays import as_lists, offsets_of, ranges, scrambled, window_hashes
-from hemalake.llm.documents import ROW_KEY_TYPE, map_batches, row_key, text_or_empty, with_findings
+from hemalake.llm.documents import ROW_KEY_TYPE, map_batches, row_key, text_or_empty, with_sparse_findings
 from hemalake.llm.staging import settle
 from hemalake.llm.templates import LITERAL, readings
 from hemalake.operators.lookup import Lookup
@@ -68,7 +68,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
             found.isNotNull().alias("contaminated"), F.coalesce(found["matches"], F.array()).alias("matches")
         )
 
-    return with_findings(docs, findings, flagged)
+    return with_sparse_findings(docs, findings, flagged)
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
