@@ -75,10 +75,9 @@ def class_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """National trees of depth 5, by Gini impurity and by entropy, node by node and in the table's units."""
     cohort = _cohort(spark, data_dir, GLOBAL_DATASET)
-    features = FeaturePreparation().fit(cohort).unscaled()
+    training = unbalanced(FeaturePreparation().fit(cohort).unscaled(), cohort)
     criteria = ["gini", "entropy"]
-    fitted = fit_all(unbalanced(features, cohort), [Tree(criterion, max_depth=5) for criterion in criteria])
-    nodes = trees.node_table(spark, features, fitted)
+    nodes = trees.node_table(training, fit_all(training, [Tree(criterion, max_depth=5) for criterion in criteria]))
     return nodes.select(constant_array(criteria, "string")[F.col("tree_no")].alias("criterion"), *nodes.columns[1:])
 
 

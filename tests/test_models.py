@@ -1,6 +1,7 @@
 """Fitted models, against exact NumPy fits and on held-out rows."""
 
 import re
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -142,6 +143,24 @@ def test_tree_nodes_count_exactly_the_rows_that_reach_them(spark, medium_dir):
         assert n_correct / len(cohort) > np.mean(exact == target) - 0.02
 
 
+def test_trees_that_learned_from_a_sample_count_the_whole_cohort(spark, medium_dir, monkeypatch):
+    cohort = read_pandas(medium_dir, "global_cohort")
+    features, target = brute_force.prepared(cohort, scaled=False), cohort.target.to_numpy()
+    monkeypatch.setattr(models, "Tree", partial(Tree, max_rows=len(cohort) // 10))
+    trees = models.decision_tree(spark, medium_dir).toPandas().sort_values("node_id")
+    roots = trees[trees.node_id == 1]
+    assert list(zip(roots.n_rows, roots.n_positive)) == [(len(cohort), target.sum())] * 2
+    for _, nodes in trees.groupby("criterion"):
+        reaching = {1: np.ones(len(cohort), bool)}
+        for node in nodes.itertuples():
+            here = reaching.pop(node.node_id)
+            assert (node.n_rows, node.n_positive) == (here.sum(), target[here].sum())
+            if node.feature_name is not None:
+                left = features[node.feature_name].to_numpy() <= node.threshold
+                reaching |= {2 * node.node_id: here & left, 2 * node.node_id + 1: here & ~left}
+        assert not reaching
+
+
 def test_a_gini_tree_keeps_leaves_that_differ_only_in_probability(spark):
     rows = spark.range(200).selectExpr("id AS row_id", "int(id < 100) AS x", "int(id % 10 < 1 + 3 * x) AS target")
     model = BalancedPipeline(Tree("gini", 3), unbalanced).fit(rows)
