@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hemalake.functions.hashing import uniform_fraction, uniform_index
 from hemalake.ml.features import INDICATORS, NUMBERS
-from hemalake.operators.neighbors import approximate_neighbors, nearest_neighbors
+from hemalake.operators.neighbors import nearest_neighbors, verified_neighbors
 from hemalake.operators.sampling import ShuffledClasses, class_sizes
 from hemalake.registry import LABEL, ROW_ID, SEED
 from hemalake.runtime import materialize
@@ -99,5 +99,5 @@ def smote(rows: DataFrame, k: int = NEIGHBORS, seed: int = SEED, approximate: bo
 
 
 def _neighbors(rows: DataFrame, row_id: str, k: int, approximate: bool, n_rows: int) -> DataFrame:
-    search = approximate_neighbors if approximate else nearest_neighbors
+    search = verified_neighbors if approximate else nearest_neighbors
     return search(rows, row_id, NUMBERS, k, categories=f"{INDICATORS}.indicator_no", n_rows=n_rows)

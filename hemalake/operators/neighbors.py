@@ -7,6 +7,7 @@
 With few effective dimensions a row visits a handful of cells, so the work grows linearly with the rows. With
 many it visits nearly all. The approximate search therefore skips step 3, and instead cuts space several times
 along random directions (Dasgupta and Freund, 2008): its work per row is the same at any size and width.
+Its recall is not, so the verified search measures that, and searches more widely for as long as it falls short.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SAMPLE_PER_CELL = 32
 MAX_FAN_OUT = 512
 CELLS_PER_TASK = 64
 VISITORS_PER_SHIFT = 200_000
+MIN_RECALL = 0.9
+N_PROBES = 1000
 
 _FINDS = "id bigint, neighbor_id array<bigint>, distance array<double>"
 
@@ -98,6 +101,48 @@ def approximate_neighbors(
     return _ranked(_by_cell(points, _learn_cells(points, search), search).applyInArrow(at_home, _FINDS), search.k)
 
 
+def verified_neighbors(
+    rows: DataFrame, row_id: str, numbers: str, k: int, categories: str | None = None, n_rows: int | None = None
+) -> DataFrame:
+    """Like `approximate_neighbors`, with as much work as it takes for `MIN_RECALL` of the pairs to be true ones.
+
+    Recall is measured on about `N_PROBES` rows, which are compared with all rows. While it falls short, the search
+    is repeated with larger cells and then with more trees. Once those would compare all pairs, it is made exact.
+    """
+    points, search = _prepared(rows, row_id, numbers, categories, k, n_rows, ROWS_PER_CELL, 0)
+    wanted = (rows, row_id, numbers, k, categories, search.n_rows)
+    is_probe = uniform_fraction("id", 0, "probe") < N_PROBES / max(1, search.n_rows)
+    bounds = _true_bounds(points.filter(is_probe).toArrow(), points, search)
+    rows_per_cell, n_trees = ROWS_PER_RANDOM_CELL, N_RANDOM_TREES
+    while True:
+        found = materialize(approximate_neighbors(*wanted, rows_per_cell, n_trees))
+        if not bounds or _least_recall(found.filter(is_probe), bounds, search.k) >= MIN_RECALL:
+            return found
+        rows_per_cell, n_trees = ROWS_PER_CELL, n_trees if rows_per_cell < ROWS_PER_CELL else 4 * n_trees
+        if n_trees * rows_per_cell >= search.n_rows:
+            return nearest_neighbors(*wanted)
+
+
+def _true_bounds(probes: pa.Table, points: DataFrame, search: _Search) -> dict[int, float]:
+    """The distance from each probe to its true k-th neighbor, by one pass over the points."""
+    shared = points.sparkSession.sparkContext.broadcast(probes)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from cells.search(shared.value, pa.table(batch), search.k, search.n_codes).to_batches()
+
+    return dict(_ranked(points.mapInArrow(compare, _FINDS), search.k).groupBy("id").max("distance").collect())
+
+
+def _least_recall(found: DataFrame, bounds: dict[int, float], k: int) -> float:
+    """The share of the probes' neighbors that lie within their true bounds, less three standard errors."""
+    n_true = dict.fromkeys(bounds, 0)
+    for probe, distance in found.select("id", "distance").collect():
+        n_true[probe] += distance <= bounds[probe] + cells.TIE_MARGIN
+    shares = np.array(list(n_true.values())) / k
+    return shares.mean() - 3 * shares.std() / math.sqrt(len(shares))
+
+
 def _prepared(
     rows: DataFrame,
     row_id: str,

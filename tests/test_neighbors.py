@@ -94,6 +94,19 @@ def test_approximate_neighbors_in_the_regional_cohort_are_nearly_all_true(spark,
     assert np.mean(distances <= brute_force.neighbor_distances(points.to_numpy(), 5)[:, -1:] + 1e-9) >= 0.95
 
 
+def test_approximate_neighbors_of_wide_rows_are_nine_tenths_true(spark):
+    points = np.random.default_rng(11).normal(size=(3000, 44))
+    found = minority_neighbors(table_of(spark, [*points, *points], [1] * 3000 + [0] * 3000), approximate=True)
+    distances = true_distances(found.toPandas(), pd.DataFrame(points))
+    assert np.mean(distances <= brute_force.neighbor_distances(points, 5)[:, -1:] + 1e-9) >= 0.9
+
+
+@pytest.mark.parametrize("n_minority", [0, 1, 3])
+def test_recall_is_verified_for_a_tiny_minority_too(spark, n_minority):
+    rows = table_of(spark, [[float(value)] for value in range(10)], [1] * n_minority + [0] * (10 - n_minority))
+    assert minority_neighbors(rows, approximate=True).count() == n_minority * max(0, n_minority - 1)
+
+
 def test_the_approximate_work_per_wide_row_stays_level(spark, monkeypatch):
     """The search within a cell is replaced by a count of the pairs that it would compare."""
     n_pairs, nothing = spark.sparkContext.accumulator(0), pa.schema(
