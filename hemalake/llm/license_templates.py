@@ -8,11 +8,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a license. The words of ``required`` set it apart, and a match must hold them all."""
+    """One wording of a license. The words of ``required`` set it apart, and a match must hold them all.
+
+    If the text is only the opening of the license, as it is often quoted, ``omitted`` is the wording that follows.
+    """
 
     license: str
     required: str
     text: str
+    omitted: str = ""
 
 
 MIT = """
@@ -23,10 +27,24 @@ MIT = """
     conditions: The above copyright notice and this permission notice shall be included in all copies or
     substantial portions of the Software."""
 
+MIT_DISCLAIMER = """
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+    TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+    THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+    CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+    DEALINGS IN THE SOFTWARE."""
+
 ISC = """
     Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
     granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+ISC_DISCLAIMER = """
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
+    ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+    DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+    PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
+    WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 BSD_2_CLAUSE = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that
     the following conditions are met: Redistributions of source code must retain the above copyright notice, this
@@ -38,6 +56,16 @@ BSD_THIRD_CLAUSE = """
     Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
     products derived from this software without specific prior written permission."""
 
+BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+    PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
+    DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+    PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+    CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+    DAMAGE."""
+
 APACHE_NOTICE = """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
     with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
@@ -58,6 +86,14 @@ UNLICENSE = """
     publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
     for any purpose, commercial or non-commercial, and by any means."""
 
+UNLICENSE_DEDICATION = f"""
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+    copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+    at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+    relinquishment in perpetuity of all present and future rights to this software under copyright law.
+    {MIT_DISCLAIMER.replace(" OR COPYRIGHT HOLDERS", "")}
+    For more information, please refer to https://unlicense.org"""
+
 # The abbreviation, the word that marks the variant, and the version of each GNU license.
 GNU_LICENSES = (
     ("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3"), ("AGPL", "Affero", "3"),
@@ -84,15 +120,20 @@ def _commons_templates() -> Iterator[Template]:
 
 
 TEMPLATES = (
-    Template("MIT", "granted sublicense", MIT),
+    Template("MIT", "granted sublicense notice", MIT + MIT_DISCLAIMER),
+    Template("MIT", "granted sublicense", MIT, omitted=MIT_DISCLAIMER),
     Template("MIT", "MIT license", "released under the MIT License"),
-    Template("ISC", "fee granted", ISC),
-    Template("BSD-2-Clause", "retain reproduce", BSD_2_CLAUSE),
-    Template("BSD-3-Clause", "retain reproduce endorse", BSD_2_CLAUSE + BSD_THIRD_CLAUSE),
+    Template("ISC", "fee granted notice as is", ISC + ISC_DISCLAIMER),
+    Template("ISC", "fee granted", ISC, omitted=ISC_DISCLAIMER),
+    Template("BSD-2-Clause", "retain reproduce", BSD_2_CLAUSE + BSD_DISCLAIMER),
+    Template("BSD-2-Clause", "retain reproduce", BSD_2_CLAUSE, omitted=BSD_DISCLAIMER),
+    Template("BSD-3-Clause", "retain reproduce endorse", BSD_2_CLAUSE + BSD_THIRD_CLAUSE + BSD_DISCLAIMER),
+    Template("BSD-3-Clause", "retain reproduce endorse", BSD_2_CLAUSE + BSD_THIRD_CLAUSE, omitted=BSD_DISCLAIMER),
     Template("Apache-2.0", "Apache 2.0", APACHE_NOTICE),
     Template("Apache-2.0", "Apache 2.0", "licensed under the Apache License, Version 2.0"),
     Template("MPL-2.0", "Mozilla 2.0", MOZILLA_NOTICE),
-    Template("Unlicense", "unencumbered", UNLICENSE),
+    Template("Unlicense", "unencumbered", UNLICENSE + UNLICENSE_DEDICATION),
+    Template("Unlicense", "unencumbered", UNLICENSE, omitted=UNLICENSE_DEDICATION),
     Template("CC0-1.0", "CC0", "CC0 1.0 Universal"),
     Template("LicenseRef-all-rights-reserved", "rights reserved", "All rights reserved"),
     *_gnu_templates(),

@@ -20,13 +20,14 @@ WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 VARIANTS = {"licence": "license", "licenced": "licensed", "noderivs": "noderivatives", "2.0": "2", "3.0": "3"}
 # How much longer than its template a passage may be, on each side of the key word.
 SLACK_PERCENT = 30
-MATCHES = "licenses array<struct<license: string, coverage: double, start: int, end: int>>"
+MATCHES = "licenses array<struct<license: string, coverage: double, start: int, end: int, full_coverage: double>>"
 
 
 class _Wording(NamedTuple):
     license: str
     required: frozenset[str]
     words: list[str]
+    n_omitted: int
 
 
 class _Match(NamedTuple):
@@ -37,12 +38,14 @@ class _Match(NamedTuple):
     coverage: float
     first_word: int
     last_word: int
+    full_coverage: float
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """Add ``licenses``: the ``license``, ``coverage``, ``start`` and ``end`` of each match, in the text's order.
 
     Coverage is the share of a template's words that are aligned; case, punctuation and layout play no part.
+    A match's ``full_coverage`` is their share of the whole license, which is lower if only its opening is found.
     Spans are in code points from 0, the end excluded. Of the templates that fit one passage, that with the most
     words found, less those missed, is reported, and on a tie the first by name. A null or empty text has no
     match. Nothing is shuffled.
@@ -50,7 +53,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
     and an empty table stays empty.
     """
-    wordings = [_Wording(each.license, frozenset(_words(each.required)), _words(each.text)) for each in templates]
+    wordings = [
+        _Wording(each.license, frozenset(_words(each.required)), _words(each.text), len(_words(each.omitted)))
+        for each in templates
+    ]
     if not all(wording.required and wording.required <= set(wording.words) for wording in wordings):
         raise ValueError("Every template needs required words, and they must be among its own")
 
@@ -81,7 +87,8 @@ def _licenses_in(text: str, wordings: list[_Wording], min_coverage: float) -> li
         passage = claimed[match.first_word : match.last_word + 1]
         if passage.mean() < 0.5:
             passage[:] = True
-            best.append((match.license, match.coverage, spans[match.first_word][0], spans[match.last_word][1]))
+            start, end = spans[match.first_word][0], spans[match.last_word][1]
+            best.append((match.license, match.coverage, start, end, match.full_coverage))
     return sorted(best, key=lambda found: found[2])
 
 
@@ -102,4 +109,5 @@ def _matches(
         coverage = len(aligned) / len(template)
         if coverage >= min_coverage and wording.required <= {template[at] for _, at in aligned}:
             done = start + aligned[-1][0] + 1
-            yield _Match(2 * len(aligned) - len(template), wording.license, coverage, start + aligned[0][0], done - 1)
+            margin, full_coverage = 2 * len(aligned) - len(template), len(aligned) / (len(template) + wording.n_omitted)
+            yield _Match(margin, wording.license, coverage, start + aligned[0][0], done - 1, full_coverage)

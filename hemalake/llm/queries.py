@@ -144,13 +144,13 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names or quotes, its best coverage, and where the matches are."""
+    """The licenses that each document names or quotes, its best coverage of a whole one, and where the matches are."""
     spans = F.transform("licenses", lambda at: F.concat_ws(":", at["license"], at["start"], at["end"]))
     return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         _length(F.col("licenses")).alias("n_matches"),
         F.array_join(F.sort_array(F.array_distinct("licenses.license")), ",").alias("license_ids"),
-        F.coalesce(F.array_max("licenses.coverage"), F.lit(0.0)).alias("coverage"),
+        F.coalesce(F.array_max("licenses.full_coverage"), F.lit(0.0)).alias("coverage"),
         F.array_join(spans, ",").alias("spans"),
     )
 

@@ -64,6 +64,22 @@ def test_edits_lower_the_coverage_and_scattered_words_do_not_match(spark):
     assert [[(match.license, match.coverage) for match in matches] for matches in found] == list(expected.values())
 
 
+def test_spans_and_coverage_refer_to_the_whole_license(spark, tmp_path):
+    whole = f"""{MIT.strip()}
+        The software is provided "as is", without warranty of any kind, express or implied, including but not limited
+        to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall
+        the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of
+        contract, tort or otherwise, arising from, out of or in connection with the software or the use or other
+        dealings in the software"""
+    opening = MIT.strip().rstrip(".")
+    # The rewritten warranty is made up for the test.
+    texts = [whole, opening, f"{opening}. The authors promise to mend every fault within a week."]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = in_order(queries.license_matches(spark, str(tmp_path)), "spans", "coverage")
+    half = (f"MIT:0:{len(opening)}", pytest.approx(0.54, abs=0.01))
+    assert list(map(tuple, found)) == [(f"MIT:0:{len(whole)}", 1.0), half, half]
+
+
 def test_a_template_must_hold_its_required_words(spark):
     with pytest.raises(ValueError, match="required words"):
         scan_licenses(documents(spark, []), [Template("Odd", "absent", "some wording")])
