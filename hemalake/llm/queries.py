@@ -1,4 +1,4 @@
-"""Each operator with its production settings over a folder of tables, reported per document.
+"""Each operator with its production settings over a folder of tables.
 
 The folder holds ``documents``, and for some ``labels`` and ``benchmark``. Bulky outputs are reported as SHA-256
 digests. Tokenizer files are looked up in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 
 from hemalake.llm import bpe, secret_scan, subword_model, toxicity, word_model
 from hemalake.llm.decontamination import flag_contamination
+from hemalake.llm.documents import text_or_empty
+from hemalake.llm.expressions import words_of
+from hemalake.llm.fill_in_middle import fill_in_middle, restored_text
+from hemalake.llm.filter_audit import audit_filters, flag_later_copies
 from hemalake.llm.jaccard import group_near_duplicates
+from hemalake.llm.language_id import fit_languages, identify_languages
 from hemalake.llm.licenses import scan_licenses
 from hemalake.llm.line_dedup import dedup_lines
 from hemalake.llm.quality import clean_lines
+from hemalake.llm.staging import settle
 from hemalake.llm.substring_dedup import remove_repeated_substrings
 from hemalake.sources.folders import Folder
 from hemalake.sources.tables import read_table, table_path
@@ -155,6 +161,55 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and all that it mixes, by a model fitted with a quarter held out."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
+    shares = F.transform("languages", lambda found: F.concat_ws(":", found["lang"], F.round(found["share"], 3)))
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        _length(F.col("languages")).alias("n_languages"),
+        F.array_join(shares, ",").alias("shares"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove in each of their orders, and how many good and toxic documents that is.
+
+    A document fails A if it is short, B if it repeats its words, C if it shouts, D if it holds markup symbols, and E
+    if it copies an earlier one.
+    """
+    text, words = F.col("text"), F.col("words")
+    failures = {
+        "A": F.size(words) < 200,
+        "B": 100 * _length(F.array_distinct(words)) < 50 * _length(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("bigint") > 2 * F.length(text).cast("bigint"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    texts = read_documents(spark, data_dir).select("doc_id", "source", text_or_empty())
+    verdicts = texts.withColumn("words", words_of(text)).select(
+        "doc_id", "source", F.unhex(F.sha2(text, 256)).alias("digest"), *(failures[key].alias(key) for key in failures)
+    )
+    marks = F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    labelled = flag_later_copies(settle(verdicts), "digest").join(labels.hint("merge"), "doc_id", "left")
+    stored = {key: F.col(key) for key in failures} | {"E": F.col("is_later_copy")}
+    return audit_filters(labelled, stored, F.col("source"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the rewritten text and of the text rebuilt from that."""
+    return fill_in_middle(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Splits by a checksum of the id, which any tool can repeat. A row with no id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

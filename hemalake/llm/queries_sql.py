@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the results of two of the queries, over a view named ``documents`` with unique ids."""
+"""DuckDB SQL that states the results of some queries, over the views ``documents`` and ``labels``, with unique ids."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE
@@ -48,3 +48,65 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS = r"""
+WITH
+texts AS (SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text FROM documents),
+split AS (SELECT *, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM texts),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(text, '[A-Z]')) > 2 * length(text), 'C', ''),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')
+    ) AS failed
+    FROM split LEFT JOIN labels USING (doc_id)
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT concat(a.letter, b.letter, c.letter, d.letter, e.letter) AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+),
+fates AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, filter_order[step]) AS fails_here,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS gone_before
+    FROM judged, orders, (SELECT range::INT AS step FROM range(1, 6))
+)
+SELECT part, filter_order, step,
+    count(*) FILTER (NOT fails_here AND NOT gone_before) AS kept,
+    count(*) FILTER (fails_here AND NOT gone_before) AS removed,
+    count(*) FILTER (fails_here AND gone_before) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (fails_here AND NOT gone_before AND quality = 1) AS good_lost,
+    count(*) FILTER (fails_here AND NOT gone_before AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step, letter
+"""
+
+INFILLING_ROUND_TRIP = r"""
+WITH
+texts AS (SELECT doc_id, coalesce(text, '') AS text, sha256('1:' || doc_id) AS digest FROM documents),
+draws AS (
+    SELECT *, length(text) AS n, [('0x' || substr(digest, 1 + 8 * part, 8))::BIGINT FOR part IN range(4)] AS h
+    FROM texts
+),
+cuts AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN n = 0 OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM draws
+),
+pieces AS (
+    SELECT *, '<P>' || left(text, low) AS prefix, '<M>' || substr(text, low + 1, high - low) AS middle,
+        '<S>' || substr(text, high + 1) AS suffix
+    FROM cuts
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+    if(form = 'plain', NULL, high - low) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle WHEN 'spm' THEN suffix || prefix || middle
+        ELSE text END) AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM pieces
+"""

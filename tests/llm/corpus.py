@@ -64,5 +64,7 @@ def stored_texts(data_dir: str) -> list[str]:
 
 def documents_in_sql(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    connection.read_parquet(str(Path(data_dir, "documents.parquet"))).create_view("documents")
+    for name in ("documents", "labels"):
+        path = Path(data_dir, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
