@@ -62,7 +62,7 @@ class CellTree(NamedTuple):
             for child, gap in ((self.left[node], beyond), (self.left[node] + 1, -beyond)):
                 widened = gaps.copy()
                 widened[:, axis] = np.maximum(gaps[:, axis], gap)
-                within = _lengths(widened[:, :-1], n_codes) <= radius[near]
+                within = lengths(widened[:, :-1], n_codes) <= radius[near]
                 pending.append((child, near[within], widened[within]))
         return np.concatenate(positions), np.concatenate(cells)
 
@@ -139,7 +139,7 @@ def search(askers: pa.Table, residents: pa.Table, k: int, n_codes: int, radius:
     for row, column in _shortlists(asked, vectors, n_codes, k + 1, radius):
         others = ids[column] != asker_ids[row]
         row, column = row[others], column[others]
-        distance = _lengths(asked[row] - vectors[column], n_codes)
+        distance = lengths(asked[row] - vectors[column], n_codes)
         best_first = np.lexsort((ids[column], distance.round(TIE_DECIMALS), row))
         chosen = best_first[np.arange(len(row)) - np.searchsorted(row, row) < k]
         finds.append((row[chosen], ids[column[chosen]], distance[chosen]))
@@ -148,7 +148,8 @@ def search(askers: pa.Table, residents: pa.Table, k: int, n_codes: int, radius:
     return pa.table([askers["id"], *lists], names=["id", "neighbor_id", "distance"])
 
 
-def _lengths(gaps: np.ndarray, n_codes: int) -> np.ndarray:
+def lengths(gaps: np.ndarray, n_codes: int) -> np.ndarray:
+    """The exact length of each row of differences between points."""
     limits = np.repeat([np.inf, CATEGORY_GAP], [gaps.shape[1] - n_codes, n_codes])
     return np.linalg.norm(np.minimum(np.abs(gaps), limits), axis=1)
 

@@ -7,15 +7,17 @@
 With few effective dimensions a row visits a handful of cells, so the work grows linearly with the rows. With
 many it visits nearly all. The approximate search therefore skips step 3, and instead cuts space several times
 along random directions (Dasgupta and Freund, 2008): its work per row is the same at any size and width.
-Its recall is not, so the verified search measures that, and searches more widely for as long as it falls short.
+Its recall is not, so the verified search measures that, and refines the graph by `descent` while it falls short.
 """
 
 from __future__ import annotations
 
+import itertools
+import logging
 import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hemalake.functions.hashing import uniform_fraction
-from hemalake.operators import cells
+from hemalake.operators import cells, descent
 from hemalake.operators.lookup import Lookup
-from hemalake.runtime import materialize
+from hemalake.runtime import materialize, run_concurrently
+
+log = logging.getLogger(__name__)
 
 ROWS_PER_CELL = 2048
 N_RANDOM_TREES = 8
@@ -39,6 +43,9 @@ CELLS_PER_TASK = 64
 VISITORS_PER_SHIFT = 200_000
 MIN_RECALL = 0.9
 N_PROBES = 1000
+# A round of descent has stalled if it finds less than this share of the neighbors that were missing.
+MIN_PROGRESS = 0.1
+WIDENING = 1.5
 
 _FINDS = "id bigint, neighbor_id array<bigint>, distance array<double>"
 
@@ -53,10 +60,30 @@ class _Search:
 
     k: int
     n_rows: int
+    n_numbers: int
     n_codes: int
-    rows_per_cell: int
-    n_tasks: int
+    n_cores: int
+    min_rows_per_cell: int
     n_random_trees: int
+    seed: int = 0
+
+    @property
+    def n_trees(self) -> int:
+        return max(1, self.n_random_trees)
+
+    @property
+    def rows_per_cell(self) -> int:
+        return max(self.min_rows_per_cell, math.ceil(self.n_trees * self.n_rows / MAX_CELLS))
+
+    @property
+    def n_tasks(self) -> int:
+        n_cells = self.n_trees * max(1, math.ceil(self.n_rows / self.rows_per_cell))
+        worth_starting = math.ceil(n_cells * self.rows_per_cell / ROWS_PER_CELL)
+        return max(min(worth_starting, self.n_cores), n_cells // CELLS_PER_TASK)
+
+    def at_roots(self, points: DataFrame) -> DataFrame:
+        """The points, once in the root ``cell`` of each tree."""
+        return points.selectExpr("*", f"explode(sequence(0, {self.n_trees - 1})) AS cell")
 
     def cut_along(self, points: pa.Array | pa.ChunkedArray) -> np.ndarray:
         matrix = cells.to_matrix(points)
@@ -79,7 +106,7 @@ def nearest_neighbors(
     neighbors at distance 0.
     """
     points, search = _prepared(rows, row_id, numbers, categories, k, n_rows, rows_per_cell, 0)
-    return _ranked(_search_cells(points, search), search.k)
+    return _ranked(_pairs(_search_cells(search.at_roots(points), search)), search.k)
 
 
 def approximate_neighbors(
@@ -94,33 +121,58 @@ def approximate_neighbors(
 ) -> DataFrame:
     """Like `nearest_neighbors`, but among the rows that share a cell with the row in any of some random trees."""
     points, search = _prepared(rows, row_id, numbers, categories, k, n_rows, rows_per_cell, n_trees)
-
-    def at_home(residents: pa.Table) -> pa.Table:
-        return cells.search(residents, residents, search.k, search.n_codes)
-
-    return _ranked(_by_cell(points, _learn_cells(points, search), search).applyInArrow(at_home, _FINDS), search.k)
+    return _ranked(_cell_mates(points, search), search.k)
 
 
 def verified_neighbors(
     rows: DataFrame, row_id: str, numbers: str, k: int, categories: str | None = None, n_rows: int | None = None
 ) -> DataFrame:
-    """Like `approximate_neighbors`, with as much work as it takes for `MIN_RECALL` of the pairs to be true ones.
+    """Like `approximate_neighbors`, refined until `MIN_RECALL` of the pairs are true ones.
 
-    Recall is measured on about `N_PROBES` rows, which are compared with all rows. While it falls short, the search
-    is repeated with larger cells and then with more trees. Once those would compare all pairs, it is made exact.
+    The finds of all trees form a graph. Its recall is measured on about `N_PROBES` rows, which are compared with all
+    rows, and while that falls short, rounds of `descent` improve the graph. When they stall, every row may list more
+    neighbors, and new trees with larger cells bring in strangers. No find is ever thrown away but for a nearer one.
     """
-    points, search = _prepared(rows, row_id, numbers, categories, k, n_rows, ROWS_PER_CELL, 0)
-    wanted = (rows, row_id, numbers, k, categories, search.n_rows)
+    points, search = _prepared(rows, row_id, numbers, categories, k, n_rows, ROWS_PER_RANDOM_CELL, N_RANDOM_TREES)
     is_probe = uniform_fraction("id", 0, "probe") < N_PROBES / max(1, search.n_rows)
-    bounds = _true_bounds(points.filter(is_probe).toArrow(), points, search)
-    rows_per_cell, n_trees = ROWS_PER_RANDOM_CELL, N_RANDOM_TREES
-    while True:
-        found = materialize(approximate_neighbors(*wanted, rows_per_cell, n_trees))
-        if not bounds or _least_recall(found.filter(is_probe), bounds, search.k) >= MIN_RECALL:
-            return found
-        rows_per_cell, n_trees = ROWS_PER_CELL, n_trees if rows_per_cell < ROWS_PER_CELL else 4 * n_trees
-        if n_trees * rows_per_cell >= search.n_rows:
-            return nearest_neighbors(*wanted)
+    width, n_coordinates = search.n_trees * search.k, search.n_rows * (search.n_numbers + search.n_codes + 1)
+    bounds, graph = run_concurrently(
+        rows.sparkSession,
+        lambda: _true_bounds(points.filter(is_probe).toArrow(), points, search),
+        lambda: _merged(_cell_mates(points, search), width),
+    )
+    missing_before = math.inf
+    for n_rounds in itertools.count():
+        recall = _least_recall(graph.filter(is_probe & (F.col("rank_no") <= search.k)), bounds, search.k)
+        log.info("After %d rounds with lists of %d, at least %.3f of the neighbors are true.", n_rounds, width, recall)
+        if recall >= MIN_RECALL:
+            return graph.filter(F.col("rank_no") <= search.k).drop("is_new")
+        pairs = descent.nearer_pairs(graph, points, search.k, width, search.n_codes, n_coordinates)
+        if 1 - recall > (1 - MIN_PROGRESS) * missing_before:
+            search = replace(search, min_rows_per_cell=2 * search.rows_per_cell, seed=search.seed + 1)
+            pairs, width = pairs.union(_cell_mates(points, search)), math.ceil(WIDENING * width)
+            missing_before = math.inf
+        else:
+            missing_before = 1 - recall
+        graph = _merged(pairs, width, graph)
+
+
+def _cell_mates(points: DataFrame, search: _Search) -> DataFrame:
+    """Each row with its ``k`` nearest in its cell of every random tree."""
+
+    def at_home(residents: pa.Table) -> pa.Table:
+        return cells.search(residents, residents, search.k, search.n_codes)
+
+    planted = search.at_roots(points)
+    return _pairs(_by_cell(planted, _learn_cells(planted, search), search).applyInArrow(at_home, _FINDS))
+
+
+def _merged(pairs: DataFrame, width: int, graph: DataFrame | None = None) -> DataFrame:
+    """The checkpointed graph of each row's ``width`` nearest. A pair ``is_new`` unless the earlier graph had it."""
+    pairs = pairs.withColumn("is_new", F.lit(True))
+    if graph is not None:
+        pairs = pairs.union(graph.select("id", "neighbor_id", "distance", F.lit(False)))
+    return materialize(_ranked(pairs, width))
 
 
 def _true_bounds(probes: pa.Table, points: DataFrame, search: _Search) -> dict[int, float]:
@@ -131,11 +183,13 @@ def _true_bounds(probes: pa.Table, points: DataFrame, search: _Search) -> dict[i
         for batch in filter(len, batches):
             yield from cells.search(shared.value, pa.table(batch), search.k, search.n_codes).to_batches()
 
-    return dict(_ranked(points.mapInArrow(compare, _FINDS), search.k).groupBy("id").max("distance").collect())
+    return dict(_ranked(_pairs(points.mapInArrow(compare, _FINDS)), search.k).groupBy("id").max("distance").collect())
 
 
 def _least_recall(found: DataFrame, bounds: dict[int, float], k: int) -> float:
     """The share of the probes' neighbors that lie within their true bounds, less three standard errors."""
+    if not bounds:
+        return 1.0
     n_true = dict.fromkeys(bounds, 0)
     for probe, distance in found.select("id", "distance").collect():
         n_true[probe] += distance <= bounds[probe] + cells.TIE_MARGIN
@@ -153,31 +207,31 @@ def _prepared(
     rows_per_cell: int,
     n_random_trees: int,
 ) -> tuple[DataFrame, _Search]:
-    """The rows as ``id`` and ``point``, once in the root ``cell`` of each tree, and the sizes of the search."""
-    n_rows, n_trees = rows.count() if n_rows is None else n_rows, max(1, n_random_trees)
+    """The rows as ``id`` and ``point``, and the sizes of the search."""
+    n_rows = rows.count() if n_rows is None else n_rows
     codes = F.col(categories) if categories else F.array().cast("array<int>")
     spaced = F.transform(codes, lambda code: code * float(cells.CODE_SPACING))
     points = rows.select(
         F.col(row_id).cast("bigint").alias("id"),
         F.concat(numbers, spaced, F.array(uniform_fraction(row_id, 0, "spread"))).alias("point"),
-        F.expr(f"explode(sequence(0, {n_trees - 1})) AS cell"),
     )
-    n_codes = rows.select(F.size(codes)).first()[0] if categories and n_rows else 0
-    rows_per_cell = max(rows_per_cell, math.ceil(n_trees * n_rows / MAX_CELLS))
-    n_cells = n_trees * max(1, math.ceil(n_rows / rows_per_cell))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(n_cells * rows_per_cell / ROWS_PER_CELL), cores), n_cells // CELLS_PER_TASK)
-    return points, _Search(max(0, min(k, n_rows - 1)), n_rows, n_codes, rows_per_cell, n_tasks, n_random_trees)
+    shape = rows.select(F.size(numbers), F.size(codes)).first() or (0, 0)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return points, _Search(max(0, min(k, n_rows - 1)), n_rows, *shape, n_cores, rows_per_cell, n_random_trees)
+
+
+def _pairs(finds: DataFrame) -> DataFrame:
+    return finds.selectExpr("id", "inline(arrays_zip(neighbor_id, distance))")
 
 
-def _ranked(finds: DataFrame, k: int) -> DataFrame:
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest distinct neighbors of each id. Any further column keeps the least value that a pair had."""
     nearest_first = f"PARTITION BY id ORDER BY rint(distance * 1e{cells.TIE_DECIMALS}), neighbor_id"
     return (
-        finds.repartition("id")
-        .selectExpr("id", "inline(arrays_zip(neighbor_id, distance))")
+        pairs.repartition("id")
         .groupBy("id", "neighbor_id")
-        .agg(F.min("distance").alias("distance"))
-        .selectExpr("id", f"row_number() OVER ({nearest_first}) AS rank_no", "neighbor_id", "distance")
+        .agg(*(F.min(name).alias(name) for name in pairs.columns[2:]))
+        .selectExpr("id", f"row_number() OVER ({nearest_first}) AS rank_no", *pairs.columns[1:])
         .filter(f"rank_no <= {k}")
         # Tied distances differ in their last bits, which must not make one fall from a rank to the next.
         .withColumn("distance", F.expr("max(distance) OVER (PARTITION BY id ORDER BY rank_no)"))
@@ -239,7 +293,8 @@ def _learn_cells(points: DataFrame, search: _Search) -> Broadcast:
     sample_per_cell = max(SAMPLE_PER_CELL, 2 * (search.k + 1))
 
     def split(sample: pa.Table) -> pa.Table:
-        axes = {"seed": sample["cell"][0].as_py()} if search.n_random_trees else {"n_codes": search.n_codes}
+        seed = sample["cell"][0].as_py() + (search.seed << 32)
+        axes = {"seed": seed} if search.n_random_trees else {"n_codes": search.n_codes}
         branch = cells.grow_tree(search.cut_along(sample.sort_by("id")["point"]), sample_per_cell, search.k + 1, **axes)
         return pa.table({"cell": sample["cell"][:1], **{name: [part] for name, part in branch._asdict().items()}})
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from hemalake.ml.features import INDICATORS, NUMBERS, FeaturePreparation, assemble_features, dense_array
 from hemalake.ml.oversampling import minority_neighbors, smote
-from hemalake.operators import cells, neighbors
+from hemalake.operators import cells, descent, neighbors
 from hemalake.queries import features
+from hemalake.runtime import materialize
 from tests import brute_force
 from tests.compare import rows_of
 from tests.tables import read_pandas
@@ -127,6 +128,71 @@ def test_the_approximate_work_per_wide_row_stays_level(spark, monkeypatch):
     assert 0 < max(per_row) < neighbors.N_RANDOM_TREES * neighbors.ROWS_PER_RANDOM_CELL
 
 
+def test_the_verified_search_reaches_its_recall_on_wide_rows_with_less_than_quadratic_work(spark, monkeypatch):
+    """Every distance that the search works out is counted: those of its probes, its cells and its circles."""
+    n_pairs, search, within = spark.sparkContext.accumulator(0), cells.search, descent.squared_distances
+
+    def counted_search(askers, residents, *rest):
+        n_pairs.add(len(askers) * len(residents))
+        return search(askers, residents, *rest)
+
+    def counted_circles(circles, n_codes):
+        n_pairs.add(circles.shape[0] * circles.shape[1] ** 2)
+        return within(circles, n_codes)
+
+    monkeypatch.setattr(cells, "search", counted_search)
+    monkeypatch.setattr(descent, "squared_distances", counted_circles)
+    per_row = []
+    for n_rows in (5_000, 20_000):
+        points, before = np.random.default_rng(n_rows).normal(size=(n_rows, 44)), n_pairs.value
+        table = pa.table({"id": np.arange(n_rows), "x": pa.array(list(points))})
+        rows = materialize(spark.createDataFrame(table).repartition(8))
+        found = neighbors.verified_neighbors(rows, "id", "x", 5).toPandas().sort_values(["id", "rank_no"])
+        norms = np.square(points).sum(axis=1)
+        fifth_nearest = np.sqrt(np.partition(norms[:500, None] + norms - 2 * points[:500] @ points.T, 5)[:, 5:6])
+        recall = np.mean(found.distance.to_numpy().reshape(n_rows, 5)[:500] <= fifth_nearest + 1e-9)
+        per_row.append((n_pairs.value - before) / n_rows)
+        assert recall >= 0.9
+    assert per_row[1] < 3 * per_row[0] and per_row[1] < 20_000 / 2
+
+
+def test_a_stalled_descent_widens_until_its_recall_is_reached(spark, monkeypatch):
+    """Descent is made to find nothing, as in a graph that has fallen apart."""
+    monkeypatch.setattr(descent, "nearer_pairs", lambda graph, *_: graph.select("id", "neighbor_id", "distance"))
+    points = np.random.default_rng(12).normal(size=(900, 44))
+    found = neighbors.verified_neighbors(table_of(spark, points), "row_id", NUMBERS, 5).toPandas()
+    distances = true_distances(found.rename(columns={"id": "row_id"}), pd.DataFrame(points))
+    assert np.mean(distances <= brute_force.neighbor_distances(points, 5)[:, -1:] + 1e-9) >= 0.9
+
+
+def test_a_round_of_descent_proposes_what_a_plain_comparison_of_each_circle_would(spark):
+    """Row 0 is listed by all others, and the last number of a point before its spread is a category."""
+    draw, width = np.random.default_rng(13), 4
+    points = np.column_stack([draw.normal(size=(60, 3)), cells.CODE_SPACING * draw.integers(0, 3, 60), np.zeros(60)])
+    apart = np.array([cells.lengths(points[:, :-1] - point[:-1], 1) for point in points])
+    lists = {row: {0, *draw.integers(1, 60, width - 1).tolist()} - {row} for row in range(60)}
+    links = [(row, other, float(apart[row, other]), (row + other) % 3 > 0) for row in lists for other in lists[row]]
+    expected = set()
+    for center in lists:
+        listing = sorted((distance, row, is_new) for row, other, distance, is_new in links if other == center)
+        seated = [(other, is_new) for row, other, _, is_new in links if row == center]
+        seated += [entry[1:] for entry in listing[:width]]
+        members, new = {member for member, _ in seated}, {member for member, is_new in seated if is_new}
+        for member in members:
+            nearest = min((members if member in new else new) - {member}, key=apart[member].item, default=None)
+            if nearest is not None and apart[member, nearest] < apart[member, list(lists[member])].max():
+                expected.add((member, nearest))
+
+    graph = materialize(spark.createDataFrame(links, "id bigint, neighbor_id bigint, distance double, is_new boolean"))
+    table = spark.createDataFrame(enumerate(points.tolist()), "id bigint, point array<double>")
+    found = descent.nearer_pairs(graph, table, 1, width, 1, points.size).toPandas()
+    np.testing.assert_allclose(found.distance, apart[found.id, found.neighbor_id])
+    proposed = set(zip(found.id, found.neighbor_id))
+    assert proposed <= expected and len(proposed) > 0.9 * len(expected)
+    best = {row: min(apart[pair] for pair in expected if pair[0] == row) for row, _ in expected}
+    assert dict(found.groupby("id").distance.min()) == pytest.approx(best)
+
+
 def test_categories_are_as_far_apart_as_their_indicators_and_mix_like_them(spark):
     rows = spark.range(2500).selectExpr(
         "id AS row_id",
