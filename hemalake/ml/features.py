@@ -16,6 +16,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
@@ -48,7 +49,7 @@ class NumericFeature(NamedTuple):
 
 
 class FeatureModel(Model, MLReadable, MLWritable):
-    """Fitted feature preparation. As a pipeline stage it adds the sparse vector ``features``."""
+    """Fitted feature preparation. As a pipeline stage it adds the vector ``features``, built within the JVM."""
 
     statistics = Param(Params._dummy(), "statistics", "column, median, mean and scale of each number")
     widths = Param(Params._dummy(), "widths", "the number of categories of each text column")
@@ -72,6 +73,15 @@ class FeatureModel(Model, MLReadable, MLWritable):
     def n_features(self) -> int:
         return len(self.numeric) + sum(self.categorical.values())
 
+    @property
+    def input_columns(self) -> list[str]:
+        return [*(feature.column for feature in self.numeric), *self.categorical]
+
+    @property
+    def vector_metadata(self) -> dict:
+        """Tells MLlib the size of the vector. It leaves indicators continuous, as oversampling makes them fractions."""
+        return {"ml_attr": {"num_attrs": self.n_features}}
+
     def feature_table(self, spark: SparkSession) -> DataFrame:
         """``feature_no``, ``feature_name``, ``column_name`` and ``category``: the numbers, then the indicators."""
         numbers = [(no, f"num__{feature.column}", feature.column, None) for no, feature in enumerate(self.numeric)]
@@ -97,7 +107,22 @@ class FeatureModel(Model, MLReadable, MLWritable):
         return _FeatureModelReader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return assemble_features(self, dataset).withColumn(FEATURES, sparse_vector(self)).drop(NUMBERS, INDICATORS)
+        require_columns(dataset, self.input_columns)
+        numbers = {f"_number_{no}": F.expr(_scaled_number(feature)) for no, feature in enumerate(self.numeric)}
+        rows = _with_indicator_numbers(self, dataset).withColumns(numbers)
+        slots = [f"_slot_{no}" for no in range(len(self.categorical))]
+        blocks = [f"{slot}_block" for slot in slots]
+        if slots:
+            # The encoder reads its sizes from the metadata. Its last slot, which it leaves out, takes unseen values.
+            nominal = (
+                F.nvl(slot, F.lit(size)).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+                for name, slot, size in zip(slots, _slot_numbers(self), self.categorical.values())
+            )
+            rows = rows.select("*", *nominal)
+            rows = OneHotEncoder(inputCols=slots, outputCols=blocks).fit(rows).transform(rows)
+        rows = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="_vector").transform(rows)
+        others = (quoted(name) for name in dataset.columns if name != FEATURES)
+        return rows.select(*others, F.col("_vector").alias(FEATURES, metadata=self.vector_metadata))
 
 
 class _FeatureModelWriter(DefaultParamsWriter):
@@ -177,15 +202,14 @@ def standardize_out_of_fold(models: Sequence[FeatureModel], rows: DataFrame, col
 
 def one_hot(model: FeatureModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per input row and text column: its category, and the slot whose indicator is 1, if any."""
-    starts = accumulate(model.categorical.values(), initial=0)
     blocks = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.expr(filled_text(name)).alias("category"),
             F.lit(width).alias("n_slots"),
-            (F.col(INDICATORS)[no] - start).alias("slot_no"),
+            slot.alias("slot_no"),
         )
-        for no, ((name, width), start) in enumerate(zip(model.categorical.items(), starts))
+        for (name, width), slot in zip(model.categorical.items(), _slot_numbers(model))
     ]
     return _with_indicator_numbers(model, rows).select(*keep, F.inline(F.array(*blocks)))
 
@@ -193,25 +217,31 @@ def one_hot(model: FeatureModel, rows: DataFrame, keep: Sequence[str]) -> DataFr
 def assemble_features(model: FeatureModel, rows: DataFrame) -> DataFrame:
     """Add ``scaled_numbers``, and ``set_indicators``: the ``indicator_no`` and ``value`` of those that are not 0.
 
-    An unseen category sets none. `sparse_vector` and `dense_array` make the whole vector from the two.
+    An unseen category sets none. `with_sparse_vectors` and `dense_array` make the whole vector from the two.
     """
-    require_columns(rows, [*(feature.column for feature in model.numeric), *model.categorical])
+    require_columns(rows, model.input_columns)
     numbers = f"CAST(array({', '.join(map(_scaled_number, model.numeric))}) AS array<double>)"
     indicators = f"transform(array_compact({INDICATORS}), no -> named_struct('indicator_no', no, 'value', 1.0D))"
     return _with_indicator_numbers(model, rows).withColumns({NUMBERS: F.expr(numbers), INDICATORS: F.expr(indicators)})
 
 
-def sparse_vector(model: FeatureModel) -> Column:
-    """An assembled row as an MLlib vector. Its JSON form is the one way to build a sparse one within the JVM."""
+def with_sparse_vectors(model: FeatureModel, assembled: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The kept columns, and each assembled row as the vector ``features``. Its indicators may be fractions.
+
+    MLlib's stages can set indicators only to 1. So the vector's fields are built as columns, and Arrow batches
+    carry them, untouched, into a column of the vector type.
+    """
     first_indicator = len(model.numeric)
     positions = F.transform(f"{INDICATORS}.indicator_no", lambda no: no + first_indicator)
-    vector = F.struct(
-        F.lit(0).alias("type"),
+    fields = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
         F.lit(model.n_features).alias("size"),
         F.concat(constant_array(range(first_indicator), "int"), positions).alias("indices"),
         F.concat(NUMBERS, f"{INDICATORS}.value").alias("values"),
     )
-    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType([assembled.schema[name] for name in keep])
+    schema.add(FEATURES, VectorUDT(), metadata=model.vector_metadata)
+    return assembled.select(*keep, fields.alias(FEATURES)).mapInArrow(lambda batches: batches, schema)
 
 
 def dense_array(model: FeatureModel) -> Column:
@@ -282,6 +312,12 @@ def _with_indicator_numbers(model: FeatureModel, rows: DataFrame) -> DataFrame:
     return rows.withColumn(INDICATORS, F.array(*numbers).cast("array<int>")).drop("_category", *numbers)
 
 
+def _slot_numbers(model: FeatureModel) -> list[Column]:
+    """From `_with_indicator_numbers`: each text column's place within its own block, null for an unseen category."""
+    starts = accumulate(model.categorical.values(), initial=0)
+    return [F.col(INDICATORS)[no] - start for no, start in zip(range(len(model.categorical)), starts)]
+
+
 def _counted_cells(rows: DataFrame, cells: Sequence[str], value: str, n_folds: int) -> DataFrame:
     """Each ``column_no`` and value with its ``count`` in a fold, once per ``model_no`` that learns from the fold."""
     numbered = ", ".join(f"{no}, {cell}" for no, cell in enumerate(cells))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hemalake.functions.literals import double_sql
-from hemalake.ml.features import FEATURES, INDICATORS, NUMBERS, FeatureModel, assemble_features, sparse_vector
+from hemalake.ml.features import INDICATORS, NUMBERS, FeatureModel, assemble_features, with_sparse_vectors
 from hemalake.ml.oversampling import smote
 from hemalake.operators.sampling import class_sizes
 from hemalake.registry import LABEL, ROW_ID
@@ -44,15 +44,14 @@ class TrainingSet:
         weight: str = "1.0D",
         ids: Sequence[str] = (ROW_ID,),
     ):
-        vector = sparse_vector(features).alias(FEATURES, metadata={"ml_attr": {"num_attrs": features.n_features}})
-        self.features = features
-        self.n_rows = n_rows
-        self.rows = materialize(
+        placed = (
             assembled.selectExpr(*ids, LABEL, NUMBERS, INDICATORS, f"{weight} AS {WEIGHT}")
             .repartition(tasks_per_pass(assembled.sparkSession, features, n_rows), *ids)
             .sortWithinPartitions(*ids)
-            .select(LABEL, vector, WEIGHT)
         )
+        self.features = features
+        self.n_rows = n_rows
+        self.rows = materialize(with_sparse_vectors(features, placed, [LABEL, WEIGHT]))
 
 
 Balancing = Callable[[FeatureModel, DataFrame], TrainingSet]

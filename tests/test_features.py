@@ -10,7 +10,7 @@ from hemalake.ml.features import FeaturePreparation
 from hemalake.operators.lookup import BROADCAST_LIMIT_SETTING
 from hemalake.queries.features import out_of_fold_features
 from tests import brute_force
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.tables import read_pandas
 
 COLUMNS = "x double, constant double, empty bigint, `the.sex` string"
@@ -44,6 +44,18 @@ def test_gaps_are_filled_and_an_unseen_category_sets_no_indicator(spark, model):
     assert filled.collect() == [(4.0, None), (2.5, None)]
 
 
+def test_scoring_vectors_are_built_in_the_jvm_and_no_vector_goes_through_text(spark, model):
+    rows = spark.range(1).selectExpr("4.0D AS x", "1.1D AS constant", "'M' AS `the.sex`", "'old' AS features")
+    scored = model.transform(rows)
+    assert scored.columns == rows.columns and scored.first().features.toArray().tolist() == [0, 1, 0, 0, 1, 0]
+    mixed = "array(named_struct('indicator_no', 1, 'value', 0.25D), named_struct('indicator_no', 3, 'value', 0.75D))"
+    assembled = features.assemble_features(model, rows).withColumn(features.INDICATORS, F.expr(mixed))
+    synthetic = features.with_sparse_vectors(model, assembled, ["x"])
+    assert synthetic.collect() == [(4.0, SparseVector(6, {0: 0, 1: 1, 3: 0.25, 5: 0.75}))]
+    assert "json" not in (plan_of(scored) + plan_of(synthetic)).lower()
+    assert "Arrow" not in plan_of(scored) and "Python" not in plan_of(scored)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["0", "100000000"], ids=["shuffled", "broadcast"])
 def test_sixty_thousand_categories_each_get_their_slot_and_rows_stay_sparse(spark, configure, broadcast_limit):
     configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
