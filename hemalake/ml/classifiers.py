@@ -14,18 +14,19 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import DataFrame
 
 from hemalake.ml.features import FEATURES
+from hemalake.ml.regrowth import DEEPEST_TREE, with_all_leaves
 from hemalake.ml.training_sets import WEIGHT, TrainingSet
-from hemalake.ml.tree_nodes import has_mixed_leaf_above, top_levels
 from hemalake.registry import LABEL, LOGISTIC_MODEL, SEED, TREE_MODEL
 from hemalake.runtime import map_concurrently
 
 MAX_ITERATIONS = 1000
-# MLlib grows no tree deeper than this, so it stands for "no limit".
-DEEPEST_TREE = 30
 # The split statistics that one task holds at a time. Many trees grow side by side, so it is below MLlib's 256.
 HISTOGRAM_MB = 64
+# A split must lower the impurity by more than this.
+ROUNDING_NOISE = 1e-13
 
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "weightCol": WEIGHT}
 
@@ -58,8 +59,7 @@ class Tree:
 
     MLlib's classifier merges sibling leaves that predict the same class, which blurs their probabilities.
     The variance of a 0/1 label is half its Gini impurity, so a Gini tree is grown as a regression tree:
-    it has the same splits and keeps its leaves. An entropy tree is grown past its depth and cut back, as a split
-    survives once any two leaves below it differ. It stays merged only where none do down to MLlib's last level.
+    it has the same splits and keeps its leaves. An entropy tree gets them back by `regrowth`.
     Merging changes no predicted class, so a caller that needs no scores saves that work with ``graded=False``.
 
     MLlib holds a growing tree in the application's own JVM, and a deep one has about as many nodes as it has
@@ -78,21 +78,16 @@ class Tree:
         return DEEPEST_TREE if self.max_depth is None else self.max_depth
 
     def fit(self, training: TrainingSet) -> Model:
+        rows = training.rows.sample(min(1.0, self.max_rows / max(training.n_rows, 1)), SEED)
         if self.criterion == "gini" or not self.graded or self.depth in (0, DEEPEST_TREE):
-            return self._grown(training, self.depth)
-        spark, reach = training.rows.sparkSession, self.depth
-        while True:
-            reach = min(2 * reach, DEEPEST_TREE)
-            tree = self._grown(training, reach)
-            if reach == DEEPEST_TREE or not has_mixed_leaf_above(spark, tree, self.depth):
-                return top_levels(spark, tree, self.depth)
-
-    def _grown(self, training: TrainingSet, depth: int) -> Model:
+            return self._grown(rows, self.depth)
+        return with_all_leaves(self._grown, rows, self.depth)
+
+    def _grown(self, rows: DataFrame, depth: int) -> Model:
         tree = DecisionTreeRegressor() if self.criterion == "gini" else DecisionTreeClassifier(impurity=self.criterion)
         # Without cached node ids, every task of a deep tree's levels would be sent the whole tree so far.
         tree.setParams(maxDepth=depth, maxBins=self.bins, cacheNodeIds=depth > 10, seed=SEED, **_COLUMNS)
-        tree.setMaxMemoryInMB(HISTOGRAM_MB)
-        return tree.fit(training.rows.sample(min(1.0, self.max_rows / max(training.n_rows, 1)), SEED))
+        return tree.setMaxMemoryInMB(HISTOGRAM_MB).setMinInfoGain(ROUNDING_NOISE).fit(rows)
 
 
 @dataclass(frozen=True)

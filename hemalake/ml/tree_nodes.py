@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,84 +12,100 @@ from pyspark.ml import Model
 from pyspark.ml.regression import RegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hemalake.operators.unions import union_sources
-from hemalake.runtime import map_concurrently, materialize
+from hemalake.runtime import map_concurrently, materialize, run_concurrently
 from hemalake.sources.folders import glob_escaped, temporary_folder
 
-_SAVED_NODES = """id int, impurityStats array<double>, leftChild int, rightChild int,
-    split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"""
+_SAVED_NODES = """id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint, gain double,
+    leftChild int, rightChild int,
+    split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>"""
+_PLACES = {"node_id": "int", "depth": "int", "leaf_no": "bigint", "path_predictions": "int"}
+
+
+@dataclass(frozen=True)
+class SavedTree:
+    """A tree in a scratch folder."""
+
+    spark: SparkSession
+    kind: type[Model]
+    folder: str
+
+    @property
+    def nodes(self) -> DataFrame:
+        """MLlib's own columns and each node's place. One task walks the tree, whose size its fit has bounded.
+
+        The children of ``node_id`` i are 2i and 2i + 1, and leaves have the ``leaf_no`` by which MLlib names them.
+        Bit d of ``path_predictions`` is the class that the node's ancestor at ``depth`` d would predict as a leaf.
+        """
+
+        def walk(unordered: pa.Table) -> pa.Table:
+            tree = unordered.sort_by("id")
+            left, right = tree["leftChild"].to_numpy(), tree["rightChild"].to_numpy()
+            ids, depths = np.ones(len(tree), np.int32), np.zeros(len(tree), np.int32)
+            paths, level = (tree["prediction"].to_numpy() > 0.5).astype(np.int32), np.zeros(1, np.int32)
+            while len(splits := level[left[level] >= 0]):
+                level, parents = np.concatenate([left[splits], right[splits]]), np.tile(splits, 2)
+                ids[level], depths[level] = 2 * ids[parents] + (level == right[parents]), depths[parents] + 1
+                paths[level] = paths[parents] | paths[level] << depths[level]
+            leaf_nos = pa.array(np.cumsum(left < 0) - 1, mask=left >= 0)
+            return pa.table([*tree.columns, ids, depths, leaf_nos, paths], [*tree.column_names, *_PLACES])
+
+        schema = ", ".join([_SAVED_NODES, *(f"{name} {kind}" for name, kind in _PLACES.items())])
+        saved = self.spark.read.schema(_SAVED_NODES).parquet(glob_escaped(f"{self.folder}/whole/data"))
+        return saved.groupBy().applyInArrow(walk, schema)
+
+    def rebuilt(self, nodes: DataFrame, depth: int) -> Model:
+        """An ordinary MLlib tree with this one's settings and the given `nodes`, cut off at the depth."""
+        # Numbered level by level, the children of the k-th node that splits are the nodes 2k - 1 and 2k.
+        level_order = Window.orderBy("node_id")
+        splits = (F.col("leftChild") >= 0) & (F.col("depth") < depth)
+        right_child = (2 * F.count_if(splits).over(level_order)).cast("int")
+        renumbered = {
+            "id": F.row_number().over(level_order) - 1,
+            "leftChild": F.when(splits, right_child - 1).otherwise(-1),
+            "rightChild": F.when(splits, right_child).otherwise(-1),
+        }
+        top = nodes.filter(F.col("depth") <= depth).withColumns(renumbered).drop(*_PLACES)
+        settings = self.spark.read.text(glob_escaped(f"{self.folder}/whole/metadata"))
+        run_concurrently(
+            self.spark,
+            lambda: top.write.parquet(f"{self.folder}/rebuilt/data"),
+            lambda: settings.write.text(f"{self.folder}/rebuilt/metadata"),
+        )
+        return self.kind.load(f"{self.folder}/rebuilt")
 
 
-def read_nodes(spark: SparkSession, trees: Sequence[Model]) -> DataFrame:
-    """One row per ``tree_no`` and node, with its test and the counts of its training rows. They stay in the cluster.
+@contextmanager
+def saved_tree(spark: SparkSession, tree: Model) -> Iterator[SavedTree]:
+    """The tree's saved form, for the length of the block."""
+    with temporary_folder(spark, "trees") as folder:
+        tree.save(f"{folder}/whole")
+        yield SavedTree(spark, type(tree), folder)
 
-    The children of ``node_id`` i are 2i and 2i + 1, and leaves have the ``leaf_no`` by which MLlib names them.
-    """
 
-    def saved(no: int) -> DataFrame:
-        trees[no].save(f"{folder}/{no}")
+def read_nodes(spark: SparkSession, trees: Sequence[Model]) -> DataFrame:
+    """One row per ``tree_no`` and node, with its test and the counts of its training rows. They stay in the cluster."""
+
+    def nodes_of(no: int) -> DataFrame:
         # A regression tree keeps the count and the sum of the labels, a classifier one count per class.
         positives = "coalesce(get(impurityStats, 1), 0)"
         others = "0" if isinstance(trees[no], RegressionModel) else positives
-        return spark.read.schema(_SAVED_NODES).parquet(glob_escaped(f"{folder}/{no}/data")).selectExpr(
-            f"{no} AS tree_no",
-            *("id", "leftChild", "rightChild"),
-            "if(leftChild < 0, NULL, split.featureIndex) AS feature_no",
-            "if(leftChild < 0, NULL, get(split.leftCategoriesOrThreshold, 0)) AS threshold",
-            f"impurityStats[0] + {others} AS n_rows",
-            f"{positives} AS n_positive",
-        )
-
-    with temporary_folder(spark, "trees") as folder:
-        nodes = _placed(union_sources(map_concurrently(spark, saved, range(len(trees)))))
-        return materialize(
-            nodes.selectExpr(
-                *("tree_no", "node_id", "leaf_no", "depth", "feature_no", "threshold", "n_rows", "n_positive"),
-                "int(2 * n_positive > n_rows) AS prediction",
+        with saved_tree(spark, trees[no]) as saved:
+            return materialize(
+                saved.nodes.selectExpr(
+                    *(f"{no} AS tree_no", "node_id", "leaf_no", "depth"),
+                    "if(leftChild < 0, NULL, split.featureIndex) AS feature_no",
+                    "if(leftChild < 0, NULL, get(split.leftCategoriesOrThreshold, 0)) AS threshold",
+                    f"impurityStats[0] + {others} AS n_rows",
+                    f"{positives} AS n_positive",
+                    "int(prediction > 0.5) AS prediction",
+                )
             )
-        )
 
+    return union_sources(map_concurrently(spark, nodes_of, range(len(trees))))
 
-def has_mixed_leaf_above(spark: SparkSession, tree: Model, depth: int) -> bool:
-    """Whether a branch ends short of the depth although it still holds rows of both classes."""
-    is_mixed = "n_positive > 0 AND n_positive < n_rows"
-    return not read_nodes(spark, [tree]).filter(f"leaf_no IS NOT NULL AND depth < {depth} AND {is_mixed}").isEmpty()
 
-
-def top_levels(spark: SparkSession, tree: Model, depth: int) -> Model:
-    """An ordinary MLlib tree in which the nodes at the depth have become leaves, each with its own class shares."""
-    # Numbered level by level, the children of the k-th node that splits are the nodes 2k - 1 and 2k.
-    level_order = Window.partitionBy("tree_no").orderBy("node_id")
-    splits = (F.col("leftChild") >= 0) & (F.col("depth") < depth)
-    right_child = (2 * F.count_if(splits).over(level_order)).cast("int")
-    renumbered = {
-        "id": F.row_number().over(level_order) - 1,
-        "leftChild": F.when(splits, right_child - 1).otherwise(-1),
-        "rightChild": F.when(splits, right_child).otherwise(-1),
-    }
-    with temporary_folder(spark, "trees") as folder:
-        tree.save(f"{folder}/whole")
-        saved = spark.read.parquet(glob_escaped(f"{folder}/whole/data"))
-        top = _placed(saved.withColumn("tree_no", F.lit(0))).filter(F.col("depth") <= depth)
-        top.withColumns(renumbered).select(saved.columns).write.parquet(f"{folder}/top/data")
-        spark.read.text(glob_escaped(f"{folder}/whole/metadata")).write.text(f"{folder}/top/metadata")
-        return type(tree).load(f"{folder}/top")
-
-
-def _placed(nodes: DataFrame) -> DataFrame:
-    """Add ``node_id``, ``leaf_no`` and ``depth``. One task walks one tree, whose size its fit has bounded."""
-
-    def walk(unordered: pa.Table) -> pa.Table:
-        tree = unordered.sort_by("id")
-        left, right = tree["leftChild"].to_numpy(), tree["rightChild"].to_numpy()
-        is_leaf, node_ids, level = left < 0, np.ones(len(tree), np.int32), np.zeros(1, np.int32)
-        while len(parents := level[~is_leaf[level]]):
-            level = np.concatenate([left[parents], right[parents]])
-            node_ids[level] = np.concatenate([2 * node_ids[parents], 2 * node_ids[parents] + 1])
-        leaf_nos = pa.array(np.cumsum(is_leaf) - 1, mask=~is_leaf)
-        return tree.append_column("node_id", pa.array(node_ids)).append_column("leaf_no", leaf_nos)
-
-    schema = StructType(list(nodes.schema)).add("node_id", "integer").add("leaf_no", "long")
-    return nodes.groupBy("tree_no").applyInArrow(walk, schema).withColumn("depth", F.length(F.bin("node_id")) - 1)
+def with_leaf_numbers(tree: Model, rows: DataFrame) -> DataFrame:
+    """The rows with the ``leaf_no`` that each reaches."""
+    return tree.transform(rows, {tree.leafCol: "leaf_no"}).selectExpr(*rows.columns, "bigint(leaf_no) AS leaf_no")

@@ -1,6 +1,7 @@
 """Fitted models, against exact NumPy fits and on held-out rows."""
 
 import re
+import weakref
 from functools import partial
 
 import numpy as np
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 from hemalake.jobs.inputs import RegistryTables, split_dataset
 from hemalake.jobs.scoring import district_risks, score_unlabeled_job
 from hemalake.jobs.train import train_job
-from hemalake.ml import tuning
+from hemalake.ml import regrowth, tuning
 from hemalake.ml.classifiers import Logistic, Tree
 from hemalake.ml.coefficients import CONVERGED
 from hemalake.ml.features import FeaturePreparation
 from hemalake.ml.pipelines import BalancedPipeline, predict_scores
 from hemalake.ml.training_sets import class_weighted, oversampled, unbalanced
-from hemalake.ml.tree_nodes import read_nodes, top_levels
+from hemalake.ml.tree_nodes import read_nodes, saved_tree
 from hemalake.plans.districts import prepare_districts
 from hemalake.queries import models, streams
 from hemalake.queries.shared_sql import ENRICHED
@@ -180,7 +181,56 @@ def test_the_top_levels_of_a_deep_tree_are_the_tree_of_that_depth(spark, small_d
     cohort = read_table(spark, small_dir, "global_cohort")
     training = unbalanced(FeaturePreparation().fit(cohort), cohort)
     shallow, deep = (Tree("gini", depth).fit(training) for depth in (3, 7))
-    assert_same_table(read_nodes(spark, [top_levels(spark, deep, 3)]), read_nodes(spark, [shallow]))
+    with saved_tree(spark, deep) as saved:
+        assert_same_table(read_nodes(spark, [saved.rebuilt(saved.nodes, 3)]), read_nodes(spark, [shallow]))
+
+
+def test_merged_branches_are_regrown_on_their_own_rows_into_the_greedy_entropy_tree(spark, monkeypatch):
+    """Class 0 wins in every cell, so MLlib alone merges the whole tree into its root at any depth."""
+    rows = spark.range(3200).selectExpr(
+        "id AS row_id",
+        *(f"getbit(id, {bit}) AS {name}" for bit, name in enumerate("abcd")),
+        "int(id DIV 16 < if(a = 0, 8 + 20 * b + 6 * c, 60 + 25 * d * (1 + b / 2))) AS target",
+    )
+    fits, grown = [], Tree._grown
+
+    def recorded(tree, given, depth):
+        fits.append((given.filter("target < 2").count(), depth))
+        return grown(tree, given, depth)
+
+    monkeypatch.setattr(Tree, "_grown", recorded)
+    model = BalancedPipeline(Tree("entropy", 5), unbalanced).fit(rows)
+    scored = predict_scores(model, rows).toPandas()
+    x, target = scored[list("abcd")].to_numpy(), scored.target.to_numpy()
+    expected, gains, pending = {}, np.zeros(4), [(1, np.ones(len(x), bool))]
+    for node_id, here in pending:
+        expected[node_id] = (None, here.sum(), target[here].sum())
+        if scored[here].groupby(list("abcd")).target.mean().nunique() > 1:
+            feature, _ = brute_force.best_split(x[here], target[here], np.ones(here.sum()), "entropy")
+            sides = [here & (x[:, feature] == value) for value in (0, 1)]
+            whole, *parts = (at.sum() * brute_force.impurity(target[at].mean(), "entropy") for at in (here, *sides))
+            expected[node_id], gains[feature] = (feature, *expected[node_id][1:]), gains[feature] + whole - sum(parts)
+            pending += enumerate(sides, start=2 * node_id)
+    nodes = read_nodes(spark, model.stages[1:]).collect()
+    assert {node.node_id: (node.feature_no, node.n_rows, node.n_positive) for node in nodes} == expected
+    np.testing.assert_allclose(scored.score, scored.groupby(list("abcd")).target.transform("mean"))
+    np.testing.assert_allclose(model.stages[-1].featureImportances.toArray(), gains / gains.sum(), atol=1e-9)
+    assert max(depth for _, depth in fits) == 5 + regrowth.LOOKAHEAD and all(size <= 1600 for size, _ in fits[2:])
+
+
+def test_the_search_lets_go_of_each_tree_before_it_grows_the_next(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id AS row_id", "hash(id) AS x", "int(id % 3 = 0) AS target")
+    fitted, n_held, fit = [], [], Tree.fit
+
+    def watched(tree, training):
+        n_held.append(sum(model() is not None for model in fitted))
+        model = fit(tree, training)
+        fitted.append(weakref.ref(model))
+        return model
+
+    monkeypatch.setattr(Tree, "fit", watched)
+    search = tuning.grid_search(rows, [Tree(max_depth=2), Tree(max_depth=6)], 3, unbalanced, folds_at_once=1)
+    assert n_held == [0, 0, 0] and search.n_rows == 600
 
 
 def test_a_tree_learns_from_a_bounded_sample_and_is_validated_on_every_row(spark):
