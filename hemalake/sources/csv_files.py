@@ -18,11 +18,10 @@ from pyspark.sql.types import StructType
 from hemalake.functions.csv_fields import fields_as_written, without_marker
 from hemalake.functions.literals import constant_array, quoted
 from hemalake.operators.cleaning import infer_types
-from hemalake.operators.unions import union_sources
-from hemalake.runtime import map_concurrently, materialize, new_scratch_folder
+from hemalake.runtime import map_concurrently, new_scratch_folder
 from hemalake.sources.deliveries import Deliveries, by_separator, malformed_among, warn_of_malformed
 from hemalake.sources.folders import Folder, VersionedFolder, glob_escaped
-from hemalake.sources.record_lines import TEXT_OPTIONS, join_record_lines, placed_lines
+from hemalake.sources.record_lines import join_record_lines, scan_lines
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +54,10 @@ class CsvSource:
 
 
 class CsvScan:
-    """Some sources, each read by its own header and separator, in one pass that splits every line once.
+    """Some sources, each read by its own header and separator.
 
-    It stops with the names of all absent sources, and warns of each file with malformed lines.
+    Every line is split once, into one Parquet copy in the shared folder that serves all later reads. The scan
+    stops with the names of all absent sources, and warns of each file with malformed lines.
     """
 
     def __init__(self, spark: SparkSession, sources: Sequence[CsvSource]):
@@ -66,13 +66,9 @@ class CsvScan:
             raise FileNotFoundError(f"These sources are missing: {listing}")
         self._numbers = {path: no for no, path in enumerate(dict.fromkeys(source.path for source in sources))}
         separators = {str(self._numbers[source.path]): source.separator for source in sources}
-
-        def text_lines(path: str) -> DataFrame:
-            text = spark.read.options(**TEXT_OPTIONS).text(glob_escaped(str(path)))
-            return placed_lines(text, F.col("_metadata.file_path"), F.lit(str(self._numbers[path])))
-
-        lines = join_record_lines(union_sources(map(text_lines, self._numbers)), separators)
-        deliveries = Deliveries(materialize(lines.filter("line_text != ''")), separators)
+        kinds = {path: F.lit(str(number)) for path, number in self._numbers.items()}
+        records, headers = join_record_lines(scan_lines(spark, kinds, F.col("_metadata.file_path")), separators)
+        deliveries = Deliveries(records, separators, headers)
         self._columns = _columns_by_source(deliveries, len(self._numbers))
         body, folder = _with_aligned_cells(deliveries, self._columns, separators), new_scratch_folder(spark, "csv")
         body.write.partitionBy("kind").parquet(folder)
@@ -144,7 +140,9 @@ def read_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 def read_plain_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every visible file at any depth of a folder, as text, the way a tool that knows no versions reads it."""
     reader = spark.read.options(**_DIALECT, **_VERBATIM, recursiveFileLookup=True, enforceSchema=False)
-    return reader.csv(glob_escaped(folder), multiLine=True, mode="FAILFAST")
+    # Asked for the header, the multi-line reader would take the paths of the files for patterns again.
+    columns = reader.csv(glob_escaped(folder)).schema
+    return reader.csv(glob_escaped(folder), columns, multiLine=True, mode="FAILFAST")
 
 
 def _columns_by_source(deliveries: Deliveries, n_sources: int) -> list[list[str]]:

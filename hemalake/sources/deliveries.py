@@ -47,11 +47,14 @@ def warn_of_malformed(malformed_lines: DataFrame) -> None:
 
 
 class Deliveries:
-    """Views of a table of delivered lines. The headers are found once and shared by all of them."""
+    """Views of a table of delivered lines. The headers are found once, unless given, and shared by all of them."""
 
-    def __init__(self, lines: DataFrame, separators: Mapping[str, str] = KIND_SEPARATORS):
+    def __init__(
+        self, lines: DataFrame, separators: Mapping[str, str] = KIND_SEPARATORS, header_lines: DataFrame | None = None
+    ):
         self._lines = lines
         self._separators = separators
+        self._header_lines = header_lines
 
     def split_once(self) -> Deliveries:
         """The same files with their lines split and checkpointed, for a job that reads them several times."""
@@ -62,18 +65,10 @@ class Deliveries:
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file: ``file_name``, ``kind``, ``header_line_no`` and the array ``names``."""
-        # Finding the last line number that can be a header lets the scan skip the text of the others.
-        firsts = self._lines.groupBy("file_name").agg(F.min("line_no").alias("first"))
-        latest = firsts.selectExpr("coalesce(max(first), 0)").first()[0]
-        headers = (
-            self._lines.filter(F.col("line_no") <= latest)
-            .groupBy("file_name", "kind")
-            .agg(
-                F.min("line_no").alias("header_line_no"),
-                F.regexp_replace(F.min_by("line_text", "line_no"), _BYTE_ORDER_MARK, "").alias("line_text"),
-            )
-        )
-        return materialize(headers.withColumn("names", self._fields).drop("line_text"))
+        lines = self._first_lines() if self._header_lines is None else self._header_lines
+        unmarked = lines.withColumn("line_text", F.regexp_replace("line_text", _BYTE_ORDER_MARK, ""))
+        line_no = F.col("line_no").alias("header_line_no")
+        return materialize(unmarked.select("file_name", "kind", line_no, self._fields.alias("names")))
 
     def only(self, header_condition: Column) -> Deliveries:
         """The files whose row in `headers` meets the condition. The lines of the others are never split."""
@@ -173,6 +168,13 @@ class Deliveries:
             .fillna({"inferred_type": "text", "n_values": 0, "n_missing": 0})
         )
 
+    def _first_lines(self) -> DataFrame:
+        # Finding the last line number that can be a header lets the scan skip the text of the others.
+        firsts = self._lines.groupBy("file_name").agg(F.min("line_no").alias("first"))
+        latest = firsts.selectExpr("coalesce(max(first), 0)").first()[0]
+        files = self._lines.filter(F.col("line_no") <= latest).groupBy("file_name", "kind")
+        return files.agg(F.min("line_no").alias("line_no"), F.min_by("line_text", "line_no").alias("line_text"))
+
     def _observed_types(self) -> DataFrame:
         return self.cells().groupBy("file_name", "col_no").agg(
             inferred_type(F.col("cell")).alias("inferred_type"),

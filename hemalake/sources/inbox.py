@@ -11,26 +11,26 @@ from pyspark.sql import functions as F
 
 from hemalake.runtime import materialize
 from hemalake.sources.folders import Folder, glob_escaped
-from hemalake.sources.record_lines import TEXT_OPTIONS, join_record_lines, placed_lines
+from hemalake.sources.record_lines import TEXT_OPTIONS, join_record_lines, placed_lines, scan_lines
 from hemalake.sources.tables import ANY_FILE_AGE
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The records of all files in the inbox: ``file_name``, ``line_no``, ``kind`` and ``line_text``."""
-    text = spark.read.options(**TEXT_OPTIONS).text(glob_escaped(str(inbox)))
-    return materialize(join_record_lines(_placed(text, inbox)))
+    file_name, kind = _file_name_and_kind(spark, inbox)
+    return materialize(join_record_lines(scan_lines(spark, {inbox: kind}, file_name)).records)
 
 
 def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The text lines of files as they arrive. Pass each batch to `join_record_lines`."""
     reader = spark.readStream.options(**TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
-    return _placed(reader.text(glob_escaped(str(inbox))), inbox)
+    return placed_lines(reader.text(glob_escaped(str(inbox))), *_file_name_and_kind(spark, inbox))
 
 
-def _placed(text: DataFrame, inbox: str) -> DataFrame:
-    depth = Folder(text.sparkSession, inbox).uri.count("/") + 1
+def _file_name_and_kind(spark: SparkSession, inbox: str) -> tuple[Column, Column]:
+    depth = Folder(spark, inbox).uri.count("/") + 1
 
     def step(below_inbox: int) -> Column:
         return F.expr(f"substring_index(substring_index(_metadata.file_path, '/', {depth + below_inbox}), '/', -1)")
 
-    return placed_lines(text, file_name=step(2), kind=step(1))
+    return step(2), step(1)

@@ -4,26 +4,58 @@ Files are read as plain text, which Spark can split anywhere. A record spans sev
 field that its first line leaves open is validly closed on a later one. Otherwise that first line stands alone,
 as a malformed record, and reading resumes on the next: a stray quote costs one line.
 
-Only the numbers of the lines that open or end a quoted field are sorted, and only the text of the records that
-span lines is shuffled.
+A sequential reader would carry one piece of state: the line, if any, at which the open record began. Here a first
+scan sums up each block of a file, by its number of lines and by what it makes of that state. A prefix scan over the
+summaries gives every block its first line number and its true state. Only the records that span lines are then
+fetched and joined; all other text stays in its files until the caller reads it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemalake.functions.csv_fields import ends_inside_quotes, is_well_quoted
 from hemalake.operators.lookup import Lookup
-from hemalake.operators.ordering import order_by_value
-from hemalake.runtime import materialize
+from hemalake.operators.unions import union_sources
+from hemalake.runtime import literal_table, materialize, run_concurrently
 from hemalake.sources.deliveries import KIND_SEPARATORS, by_separator
+from hemalake.sources.folders import glob_escaped
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _WITHOUT_RETURN = "if(endswith(text, '\\r'), left(text, length(text) - 1), text)"
+# The states other than a line: no record is open, or the one that was open before still is.
+_CLOSED, _CARRIED = -1, -2
+
+
+class RecordLines(NamedTuple):
+    """``file_name``, ``line_no``, ``kind`` and ``line_text`` of all records, and of each file's first that has text.
+
+    A record has the number of its first line. Reading ``records`` scans the files once more.
+    """
+
+    records: DataFrame
+    headers: DataFrame
+
+
+def scan_lines(spark: SparkSession, kinds: Mapping[str, Column], file_name: Column) -> DataFrame:
+    """The `placed_lines` below some paths, each path with its kind. Every scan cuts them into the same blocks.
+
+    Spark sizes blocks by the cores that the cluster has at the moment, so these get settings that never change.
+    """
+    pinned = spark.newSession()
+    settings = {_MIN_SPLITS_SETTING: str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
+    for name, value in settings.items() - pinned.conf.getAll.items():
+        pinned.conf.set(name, value)
+    reader = pinned.read.options(**TEXT_OPTIONS)
+    scans = [placed_lines(reader.text(glob_escaped(str(path))), file_name, kind) for path, kind in kinds.items()]
+    # A union belongs to the session of its first table.
+    return union_sources([literal_table(spark, [], scans[0].schema.toDDL()), *scans])
 
 
 def placed_lines(text: DataFrame, file_name: Column, kind: Column) -> DataFrame:
@@ -32,30 +64,38 @@ def placed_lines(text: DataFrame, file_name: Column, kind: Column) -> DataFrame:
     return text.select(file_name.alias("file_name"), kind.alias("kind"), block, F.col("value").alias("text"))
 
 
-def join_record_lines(text_lines: DataFrame, separators: Mapping[str, str] = KIND_SEPARATORS) -> DataFrame:
-    """``file_name``, ``line_no``, ``kind`` and ``line_text`` of each record, numbered by its first line.
-
-    ``text_lines`` comes from `placed_lines`, with percent-encoded file names.
-    """
-    # One task reads a block from start to end, so the position rises along it. The checkpoint fixes both.
-    stored = materialize(_tried(text_lines, separators).withColumn("position", F.monotonically_increasing_id()))
-    shift = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY block) - max(position) AS shift"
-    blocks = materialize(stored.groupBy("file_name", "block").agg(F.expr(shift), F.expr("bool_or(opens) any_opens")))
-    lines = Lookup.measured(blocks).join(stored, ["file_name", "block"], match_nulls=False)
-    lines = lines.withColumn("line_no", F.expr("position + shift"))
-    records = _with_spans_joined(lines) if blocks.filter("any_opens").head() else lines
-    return records.selectExpr(
-        "url_decode(replace(file_name, '+', '%2B')) AS file_name",
-        "line_no",
-        "kind",
-        f"{_WITHOUT_RETURN} AS line_text",
+def join_record_lines(text_lines: DataFrame, separators: Mapping[str, str] = KIND_SEPARATORS) -> RecordLines:
+    """The records of `scan_lines`, or of the `placed_lines` in one batch of a stream. File names are decoded."""
+    # One task reads a block from start to end, so the position rises along it, the same in every scan.
+    lines = text_lines.withColumn("position", F.monotonically_increasing_id() % 2**33)
+    outlines = materialize(_outlines(_steps(lines, separators)))
+    blocks = materialize(_block_summaries(outlines))
+    shifts, members = run_concurrently(
+        lines.sparkSession,
+        lambda: Lookup.measured(blocks.select("file_name", "block", "shift")),
+        lambda: Lookup.measured(materialize(_members(outlines, blocks))),
     )
+    numbered = lines.join(shifts.hinted, ["file_name", "block"]).withColumn("line_no", F.expr("position + shift"))
+    joined = F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') AS text")
+    gathered = materialize(
+        numbered.join(members.hinted, ["file_name", "line_no"])
+        .groupBy("file_name", F.col("first").alias("line_no"), "kind", "is_header")
+        .agg(joined)
+    )
+    others = numbered.join(members.hinted, ["file_name", "line_no"], "anti")
+    return RecordLines(_as_records(others).union(_as_records(gathered)), _as_records(gathered.filter("is_header")))
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    decoded = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
+    return lines.selectExpr(decoded, "line_no", "kind", f"{_WITHOUT_RETURN} AS line_text")
 
 
-def _tried(lines: DataFrame, separators: Mapping[str, str]) -> DataFrame:
-    """Each line as the start of a record, which ``opens`` a field or not, and as the rest of an open field.
+def _steps(lines: DataFrame, separators: Mapping[str, str]) -> DataFrame:
+    """One row per line that opens or ends a quoted field and one for the rest of its block, for both ``start`` states.
 
-    As such it ``closes`` the field validly or badly, or, where that is null, leaves one open.
+    Read as the start of a record, a line ``opens`` a field or not. Read as the rest of an open field, it ``closes``
+    that validly or badly, or, where that is null, leaves one open.
     """
 
     def test(holds: Callable[[Column, str], Column], line: Column) -> Column:
@@ -64,52 +104,81 @@ def _tried(lines: DataFrame, separators: Mapping[str, str]) -> DataFrame:
     has_quote, text = F.col("text").contains('"'), F.expr(_WITHOUT_RETURN)
     continued = F.concat(F.lit('"'), text)
     closes = F.when(has_quote & ~test(ends_inside_quotes, continued), test(is_well_quoted, continued))
-    return lines.withColumns({"opens": has_quote & test(ends_inside_quotes, text), "closes": closes})
+    afresh = f"if(opens, at, {_CLOSED})"
+    steps = (
+        lines.withColumns({"opens": has_quote & test(ends_inside_quotes, text), "closes": closes})
+        .groupBy("file_name", "block", "opens", "closes", F.expr("if(opens OR closes IS NOT NULL, position, NULL) at"))
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("max(position) AS last_position"),
+            F.expr("min(position) FILTER (WHERE text NOT IN ('', '\\r')) AS first_with_text"),
+        )
+        .selectExpr(
+            "*",
+            f"{afresh} AS if_closed",
+            f"CASE WHEN closes IS NULL THEN {_CARRIED} WHEN closes THEN {_CLOSED} ELSE {afresh} END AS if_open",
+            f"explode(array({_CLOSED}, {_CARRIED})) AS start",
+        )
+    )
+    return _with_states(steps, ["file_name", "block", "start"], "at")
+
 
+def _outlines(steps: DataFrame) -> DataFrame:
+    """Of each block and start, one row per ``span`` of lines that ends in it, and one for all its other steps."""
+    span = F.expr(f"if(closes AND before != {_CLOSED}, named_struct('first', before, 'last', at), NULL) AS span")
+    return steps.groupBy("file_name", "block", "start", span).agg(
+        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("max(last_position) AS last_position"),
+        F.expr("min(first_with_text) AS first_with_text"),
+        F.expr("max(struct(at, after)) AS last_step"),
+    )
 
-def _with_spans_joined(lines: DataFrame) -> DataFrame:
-    spans = _spanning_records(lines)
-    members = materialize(spans.selectExpr("file_name", "first", "explode(sequence(first, last)) AS line_no"))
-    marked = lines.join(Lookup.measured(members).hinted, ["file_name", "line_no"], "left")
-    joined = F.expr("array_join(array_sort(collect_list(struct(line_no, text))).text, '\\n') AS text")
-    spanning = marked.filter("first IS NOT NULL").groupBy("file_name", "first", "kind").agg(joined)
-    return marked.filter("first IS NULL").select("file_name", "line_no", "kind", "text").union(spanning)
 
+def _block_summaries(outlines: DataFrame) -> DataFrame:
+    """Per block: the ``shift`` from positions to line numbers, the state ``before`` it, and its file's ``header``."""
+    ends = {"if_closed": _CLOSED, "if_open": _CARRIED}
+    blocks = outlines.groupBy("file_name", "block").agg(
+        F.expr(f"sum(n_lines) FILTER (WHERE start = {_CLOSED}) AS n_lines"),
+        F.expr("max(last_position) AS last_position"),
+        F.expr("min(first_with_text) AS first_with_text"),
+        *(F.expr(f"max(if(start = {state}, last_step, NULL)).after AS {end}") for end, state in ends.items()),
+    )
+    shift = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block ROWS UNBOUNDED PRECEDING) - last_position"
+    numbered = blocks.withColumn("shift", F.expr(shift)).selectExpr(
+        *("file_name", "block", "shift", f"{_CLOSED} AS start"),
+        *(f"if({end} < 0, {end}, {end} + shift) AS {end}" for end in ends),
+        "min(first_with_text + shift) OVER (PARTITION BY file_name) AS header",
+    )
+    return _with_states(numbered, ["file_name"], "block").select("file_name", "block", "shift", "before", "header")
 
-def _spanning_records(lines: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` line of each record that spans lines.
 
-    One line can be the last of a candidate and, read on its own, open the next. It does only the former if
-    that candidate is a record. So along a chain of candidates that have no other opener, every second one is.
+def _with_states(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The prefix scan: add the states ``before`` and ``after`` each step, where the first finds the state ``start``.
+
+    A step leaves the state ``if_closed`` or ``if_open``, by what it finds. As to whether a record is open, it can
+    only settle that, keep it or flip it. So the last step that settled it, and the flips since, tell what it finds.
     """
-    candidates, order = order_by_value(_candidates(lines), ["file_name"], "last")
-    counted = order.with_running_sums(candidates.withColumn("rank", F.lit(1)), "rank")
-    sure = counted.withColumn("sure", F.expr("if(own_opener IS NULL, NULL, rank_running)"))
-    real = materialize(order.with_running_max(sure, "sure").filter("(rank_running - sure_max) % 2 = 0"))
-    return _with_own_opener(real).selectExpr("file_name", "own_opener AS first", "last")
-
-
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Each ``last`` line that validly closes an open field, with the earliest two lines whose field it would close."""
-    # A line first ends the field that was open before it, and then may open one. An odd nearness is a valid end.
-    ending = "2 * line_no, -(2 * line_no + int(closes)), closes IS NOT NULL"
-    opening = "2 * line_no + 1, NULL, opens"
-    both = f"stack(2, {ending}, {opening}) AS (at, nearness, happens)"
-    events = lines.selectExpr("file_name", "line_no", both).filter("happens")
-    events, backwards = order_by_value(events, ["file_name"], "at", descending=True)
-    openers = materialize(
-        backwards.with_running_max(events, "nearness")
-        .filter("nearness IS NULL AND nearness_max % 2 != 0")
-        .selectExpr("file_name", "line_no", "-nearness_max DIV 2 AS last")
+    ordered = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    earlier = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opens, stays_open = f"(if_closed != {_CLOSED})", f"(if_open != {_CLOSED})"
+    settled = f"last(if({opens} = {stays_open}, {opens} != flipped, NULL), true) {earlier}"
+    return (
+        steps.withColumn("flipped", F.expr(f"count_if({opens} AND NOT {stays_open}) {earlier} % 2 = 1"))
+        .withColumn("left", F.expr(f"if(nvl({settled}, start != {_CLOSED}) != flipped, if_open, if_closed)"))
+        .withColumn("before", F.expr(f"nvl(last(nullif(left, {_CARRIED}), true) {earlier}, start)"))
+        .withColumn("after", F.expr(f"if(left = {_CARRIED}, before, left)"))
+        .drop("flipped", "left", "if_closed", "if_open")
     )
-    keys = ["file_name", "last"]
-    earliest = openers.groupBy(*keys).agg(F.min("line_no").alias("opener"))
-    later = F.expr("min(if(line_no > opener, line_no, NULL)) AS second_opener")
-    return _with_own_opener(openers.join(earliest, keys).groupBy(*keys, "opener").agg(later))
 
 
-def _with_own_opener(spans: DataFrame) -> DataFrame:
-    """With ``own_opener``: the earliest opener that is not the last line of another of the spans."""
-    ends = spans.selectExpr("file_name", "last AS opener", "true AS is_shared")
-    shared = spans.join(ends, ["file_name", "opener"], "left")
-    return shared.withColumn("own_opener", F.expr("if(is_shared, second_opener, opener)")).drop("is_shared")
+def _members(outlines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``line_no`` of a header or of a record that spans lines, with the ``first`` line of its record."""
+    spans = (
+        outlines.filter("span IS NOT NULL")
+        .join(blocks.hint("merge"), ["file_name", "block"])
+        .filter(f"(start = {_CLOSED}) = (before = {_CLOSED})")
+        .withColumn("first", F.expr(f"if(span.first = {_CARRIED}, before, span.first + shift)"))
+        .selectExpr("file_name", "first", "first = header", "explode(sequence(first, span.last + shift))")
+    )
+    headers = blocks.selectExpr("file_name", "header AS first", "true AS is_header", "header AS line_no")
+    return headers.union(spans).distinct()

@@ -30,7 +30,7 @@ def start_file_intake(spark: SparkSession, inbox: str, folder: str, every: str |
     store = landing_store(spark, folder)
 
     def load(text_lines: DataFrame, batch_no: int) -> None:
-        deliveries = Deliveries(materialize(join_record_lines(text_lines))).split_once()
+        deliveries = Deliveries(materialize(join_record_lines(text_lines).records)).split_once()
         loaded = deliveries.only(is_accepted())
         set_aside = deliveries.body(accepted=is_accepted()).filter("is_set_aside OR NOT accepted")
         reason = "if(accepted, problem, 'refused_file') AS reason"

@@ -17,6 +17,7 @@ from hemalake.functions.csv_fields import MISSING_MARKERS, split_fields
 from hemalake.operators.lookup import BROADCAST_LIMIT_SETTING
 from hemalake.operators.ordering import ROWS_PER_RANGE_SETTING
 from hemalake.runtime import materialize, shared_folder
+from hemalake.sources import record_lines
 from hemalake.sources.csv_files import (
     CsvScan,
     CsvSource,
@@ -136,6 +137,27 @@ def test_one_large_file_is_read_by_many_tasks_and_its_malformed_lines_are_report
     assert "a.csv has 3 malformed records" in caplog.text
 
 
+def test_a_scan_stores_its_input_once_and_survives_a_change_of_split_size(spark, configure, monkeypatch, tmp_path):
+    """Splits are resized after every checkpoint, as they would be if executors came and went."""
+    draw, sizes = random.Random(5), iter(range(150_000, 10**6, 37_001))
+    rows = [(str(no), draw.randbytes(100).hex() + ("\nmore\nlines" if no % 700 == 0 else "")) for no in range(5000)]
+    (tmp_path / "a.csv").write_text("\n".join(["", 'n,"two\nlines"', *map(csv_line, rows)]))
+
+    def resizing(table):
+        stored = materialize(table)
+        configure("spark.sql.files.maxPartitionBytes", str(next(sizes)))
+        return stored
+
+    configure("spark.sql.files.maxPartitionBytes", "100000")
+    monkeypatch.setattr(record_lines, "materialize", resizing)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    table = csv_scan(spark, tmp_path / "a.csv")
+    written = sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before)
+    assert table.columns == ["n", "two\nlines"] and rows_of(table) == sorted(rows)
+    assert written < 1.2 * (tmp_path / "a.csv").stat().st_size
+
+
 def test_the_parts_of_a_typed_source_are_aligned_by_name_and_keep_empty_text(spark, tmp_path):
     (tmp_path / "1.csv").write_text('n,word\n1,""\n2,\n')
     (tmp_path / "2.csv").write_text("word,extra,n\nNA,x,3\n")
