@@ -37,3 +37,13 @@ def union_sources(tables: Iterable[DataFrame]) -> DataFrame:
 def union_common(tables: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
     """Stack unlike tables, each cut down to whichever of the shared columns it has."""
     return select_present(union_sources(select_present(table, columns) for table in tables), columns)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, count_as: str) -> DataFrame:
+    """Each distinct row whose number of copies differs, with the copies it has gained; a loss is negative.
+
+    Equal rows cancel one for one, nulls being equal too. Copies are counted before the shuffle.
+    """
+    signed = union_sources([after.withColumn(count_as, F.lit(1)), before.withColumn(count_as, F.lit(-1))])
+    fields = (quoted(name) for name in signed.columns if name != count_as)
+    return signed.groupBy(*fields).agg(F.sum(count_as).alias(count_as)).filter(F.col(count_as) != 0)

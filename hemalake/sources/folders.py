@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from hemalake.runtime import new_scratch_folder
 
 _PUBLISHED = "_PUBLISHED"
+_RELEASE = "_RELEASE"
 
 
 class Folder:
@@ -47,6 +48,17 @@ class Folder:
         found = self._files.globStatus(self._new_path(f"{glob_escaped(self.path)}/{pattern}"))
         return sorted(status.getPath().toString() for status in found or [])
 
+    def visible_names(self) -> list[str]:
+        """The entries that readers do not skip as hidden."""
+        return [path.rpartition("/")[2] for path in self.find("[^._]*")]
+
+    def move_to(self, path: str) -> None:
+        """Rename the whole folder to a path where nothing is yet."""
+        target = self._new_path(path)
+        self._files.mkdirs(self._files.makeQualified(target).getParent())
+        if self._files.exists(target) or not self._files.rename(self._new_path(self.path), target):
+            raise OSError(f"Could not move {self.path} to {path}")
+
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small new file, such as a marker."""
         stream = self._files.create(self._new_path(f"{self.path}/{name}"), False)
@@ -107,34 +119,60 @@ class RollingFolder(VersionedFolder):
 
 
 class FixedFolder(Folder):
-    """For readers that know no versions: the files lie directly in the folder, and are swapped for new ones.
+    """For readers that know no versions: a path that holds the files of one release at a time, directly.
 
-    It removes only the files that this object put there, so it refuses a folder with any other content. The
-    swap is a rename per file: a reader that comes during it can see part of the files, but never two releases.
+    Every release is a folder with a home below ``history``, which must lie on the same file system. It is shown by
+    renaming it to the path, after the release that was there has been renamed to its own home. So the path holds a
+    whole release or, between the two steps, nothing, and no release is lost. That needs a file system that renames
+    a folder in one step, such as HDFS or a local one; on a plain object store, use `VersionedFolder`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, history: str):
         super().__init__(spark, path)
-        self._placed: set[str] = set()
+        self._history = Folder(spark, history)
+        self._written: set[str] = set()
+        if f"{self._history.uri}/".startswith(f"{self.uri}/"):
+            raise ValueError(f"The history {history} must lie outside the published path {path}.")
+
+    def shown(self) -> str | None:
+        """The home of the release at the path, if there is one. Any file that is no part of it is refused."""
+        home, *own = self.read_text(_RELEASE).split("\n") if self.exists(_RELEASE) else [None]
+        if home and not self._history.exists(_parent(home)):
+            raise FileExistsError(f"{self.path} holds a release that is not from the history {self._history.path}.")
+        if foreign := set(self.visible_names()).difference(own):
+            raise FileExistsError(f"{self.path} holds content from elsewhere, such as {min(foreign)}. Move it away.")
+        return home
+
+    def location(self, home: str) -> str:
+        """Where a release's files are at present."""
+        return self.path if self.shown() == home else f"{self._history.path}/{home}"
 
     @contextmanager
-    def replacing(self) -> Iterator[str]:
-        """Give a new path beside the folder. If the block ends without an error, its files become the content."""
-        if foreign := set(self.find("[^._]*")) - self._placed:
-            raise FileExistsError(f"{self.path} holds content from elsewhere, such as {min(foreign)}. Empty it first.")
-        staging = Folder(self.spark, f"{_parent(self.uri)}/_staging-{uuid.uuid4().hex}")
-        try:
-            yield staging.path
-            self._files.mkdirs(self._new_path(self.path))
-            for file in sorted(self._placed):
-                self._files.delete(self._new_path(file), False)
-                self._placed.remove(file)
-            for file in staging.find("[^._]*"):
-                self._placed.add(target := f"{self.uri}/{file.rpartition('/')[2]}")
-                if not self._files.rename(self._new_path(file), self._new_path(target)):
-                    raise OSError(f"Could not move {file} to {target}")
-        finally:
-            self._files.delete(self._new_path(staging.path), True)
+    def writing(self, home: str) -> Iterator[str]:
+        """Give the path for a new release. If the block ends without an error, the release can be shown."""
+        release = Folder(self.spark, f"{self._history.path}/{home}")
+        yield release.path
+        release.write_text(_RELEASE, "\n".join([home, *release.visible_names()]))
+        self._written.add(home)
+
+    def show(self, home: str) -> None:
+        """Put a release at the path. After a stop at any point, the same call finishes the swap."""
+        earlier = self.shown()
+        if earlier == home:
+            return
+        self.require(home)
+        if self.exists():
+            self.move_to(f"{self._history.path}/{earlier or f'empty-{uuid.uuid4().hex}'}")
+        Folder(self.spark, f"{self._history.path}/{home}").move_to(self.path)
+
+    def require(self, home: str) -> None:
+        if not Folder(self.spark, self.location(home)).exists(_RELEASE):
+            raise FileNotFoundError(f"The release {home} is no longer in {self._history.path}")
+
+    def discard_superseded(self) -> None:
+        """Remove the releases that this very object wrote and has replaced since, with all that lies beside them."""
+        for home in self._written - {self.shown()}:
+            self._files.delete(self._new_path(f"{self._history.path}/{_parent(home)}"), True)
 
 
 class KeyedFolders(Folder):

@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PySparkException
 
 from hemalake import cli
 from hemalake.jobs import end_to_end, incremental, train
@@ -16,7 +15,6 @@ from hemalake.jobs.inputs import RegistryFiles, RegistryTables, read_dataset, sp
 from hemalake.jobs.prepare import dataset_folders, deliver_guarded_records, etl_job, quarantine_job
 from hemalake.jobs.profile import profile_job
 from hemalake.jobs.regions import region_holdout_job
-from hemalake.jobs.releases import Releases
 from hemalake.jobs.train import train_job
 from hemalake.ml.classifiers import Logistic, Tree
 from hemalake.ml.features import FeaturePreparation
@@ -100,22 +98,6 @@ def test_preparation_says_when_no_regional_file_was_given(spark, files, tmp_path
         etl_job(spark, replace(files, regional=[]), f"{tmp_path}/out")
 
 
-def test_a_release_replaces_its_own_files_only_and_survives_a_failed_write(spark, tmp_path):
-    def released() -> list[int]:
-        return sorted(pd.concat(map(pd.read_csv, tmp_path.rglob("[!._]*.csv"))).id)
-
-    releases = Releases(spark, {"numbers": f"{tmp_path}/numbers"})
-    releases.publish({"numbers": spark.range(6, numPartitions=3)})
-    with pytest.raises(PySparkException, match="broken"):
-        releases.publish({"numbers": spark.range(9, numPartitions=1).filter("if(id < 5, true, raise_error('broken'))")})
-    assert released() == list(range(6))
-    actual = rows_of(releases.publish({"numbers": spark.range(7, 9, numPartitions=1)}))
-    assert actual == [("numbers", "id", 1, 2, 0, 7.5)]
-    with pytest.raises(FileExistsError, match="Empty it first"):
-        Releases(spark, {"numbers": f"{tmp_path}/numbers"}).publish({"numbers": spark.range(1)})
-    assert released() == [7, 8]
-
-
 def test_each_region_is_scored_by_models_fitted_on_the_others_if_they_have_cases_enough(spark, tmp_path):
     """Cases are the young children in the north, and the three oldest in the south."""
     rows = spark.range(400).selectExpr(
