@@ -9,19 +9,31 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemalake.jobs.calibration import recalibrate_job
 from hemalake.jobs.end_to_end import raw_to_report_job
 from hemalake.jobs.evaluate import evaluate_job
 from hemalake.jobs.incremental import MergedDataset, RefreshedDataset
-from hemalake.jobs.inputs import Registry, RegistryFiles, RegistryTables, read_rows
-from hemalake.jobs.prepare import check_files_job, dataset_folders, delivered_files_job, etl_job, quarantine_job
+from hemalake.jobs.inputs import Registry, RegistryFiles, RegistryTables, read_dataset, read_rows
+from hemalake.jobs.prepare import (
+    check_files_job,
+    dataset_folders,
+    delivered_files_job,
+    etl_job,
+    quarantine_job,
+    resolve_districts_job,
+)
 from hemalake.jobs.profile import profile_job
+from hemalake.jobs.programs import program_effects
 from hemalake.jobs.releases import Releases
 from hemalake.jobs.scoring import score_unlabeled_job
+from hemalake.jobs.thresholds import threshold_stability_job
 from hemalake.jobs.train import train_job
+from hemalake.ml.classifiers import Logistic
 from hemalake.ml.pipelines import predict_labels
+from hemalake.operators.comparison import compare_models
 from hemalake.operators.profiling import SOURCE, class_balance
 from hemalake.plans.districts import DistrictRegister
-from hemalake.registry import DIAGNOSES, LABEL, LOGISTIC_MODEL, REGIONAL_DATASET
+from hemalake.registry import DIAGNOSES, GLOBAL_DATASET, LABEL, LOGISTIC_MODEL, REGIONAL_DATASET
 from hemalake.session import build_session
 from hemalake.sources.csv_files import CsvSource
 from hemalake.sources.deliveries import Deliveries
@@ -79,11 +91,46 @@ def score_unlabeled(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return class_balance(scored, "prediction", [SOURCE])
 
 
+def calibrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """save the models of a dataset again with a map from score to real risk, learned on its holdout"""
+    return recalibrate_job(spark, _datasets(options), options.models, options.out)
+
+
+def compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """test whether one model's lead over another on the same cases is more than chance"""
+    return publish_table(compare_models(read_rows(spark, options.scores), ["dataset"]), options.out)
+
+
+def cut_offs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """show how far the cut-off for a wanted recall moves between folds and regions"""
+    report = threshold_stability_job(read_rows(spark, options.children), Logistic(), options.recall)
+    return publish_table(report, options.out)
+
+
+def programs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """compare anemia among each social program's members and comparable other children"""
+    return program_effects(read_dataset(spark, options.children), options.out)
+
+
+def resolve_districts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """give each national diagnosis a district code, by its names, their near spellings or its position"""
+    diagnoses, districts = read_rows(spark, options.diagnoses, DIAGNOSES.separator), read_rows(spark, options.districts)
+    return class_balance(resolve_districts_job(diagnoses, districts, options.out), "match_type")
+
+
 def release(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """copy datasets into empty folders with fixed names, as plain CSV for other tools"""
+    """put datasets into folders with fixed names, as plain CSV for other tools, keeping what they replace"""
     paths = _datasets(options)
-    releases = Releases(spark, {name: f"{options.out}/{name}" for name in paths})
-    return releases.publish({name: read_rows(spark, path) for name, path in paths.items()})
+    releases = Releases.below(spark, options.out, paths)
+    releases.publish({name: read_rows(spark, path) for name, path in paths.items()})
+    return releases.contents()
+
+
+def restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """put back what an earlier run of the release command published"""
+    releases = Releases.below(spark, options.out, options.names)
+    releases.restore(options.run)
+    return releases.contents()
 
 
 def check_inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -151,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     inbox = _required_option("--inbox", "folder with the subfolders regional, diagnoses and screenings")
     tables = _required_option("--tables", "folder of Parquet tables")
     districts = _required_option("--districts", "Parquet or CSV district register")
+    regional = _required_option("--children", "the regional dataset, or a Parquet or CSV table like it")
     every = argparse.ArgumentParser(add_help=False)
     every.add_argument("--every", help="keep running and look for new files this often, e.g. '5 minutes'")
 
@@ -170,7 +218,15 @@ def build_parser() -> argparse.ArgumentParser:
         "--model", nargs=2, default=(REGIONAL_DATASET, LOGISTIC_MODEL), metavar=("DATASET", "NAME")
     )
     command(score_unlabeled, registry, models, out)
+    command(calibrate, datasets, models, out)
+    command(compare, _required_option("--scores", "table of dataset, model_name, case_id, target and score"), out)
+    command(cut_offs, regional, out).add_argument("--recall", nargs="+", type=int, default=[90], metavar="PERCENT")
+    command(programs, regional, out)
+    command(resolve_districts, _required_option("--diagnoses", "Parquet or CSV table of diagnoses"), districts, out)
     command(release, datasets, out)
+    restoring = command(restore, out)
+    restoring.add_argument("--run", required=True, type=int, help="number of the run, as the release command logs it")
+    restoring.add_argument("--names", nargs="+", default=[GLOBAL_DATASET, REGIONAL_DATASET], help="datasets to restore")
     command(check_inbox, inbox, out)
     command(intake, inbox, out, every)
     command(prepare_inbox, inbox, districts, out)

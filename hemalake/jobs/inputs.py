@@ -117,13 +117,13 @@ def read_registry(spark: SparkSession, registry: Registry) -> tuple[list[Source]
     return content.sources, content.register
 
 
-def read_rows(spark: SparkSession, path: str) -> DataFrame:
+def read_rows(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """A ``.csv`` export, a dataset folder of the preparation job, or else a Parquet table."""
     folder = VersionedFolder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"There is no table at {path}")
     if folder.path.lower().endswith(".csv"):
-        return _lower_cased(read_source(spark, CsvSource(folder.path, folder.path)))
+        return _lower_cased(read_source(spark, CsvSource(folder.path, folder.path, separator)))
     if folder.is_started():
         return read_csv_sink(spark, folder.path)
     return spark.read.parquet(glob_escaped(folder.path))

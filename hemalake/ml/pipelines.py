@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,10 @@ from hemalake.ml.classifiers import Classifier, fit_all
 from hemalake.ml.features import FeaturePreparation
 from hemalake.ml.training_sets import Balancing, oversampled
 from hemalake.operators.metrics import predicted_class
+from hemalake.operators.sampling import FOLD
+from hemalake.operators.unions import union_sources
+from hemalake.registry import LABEL
+from hemalake.runtime import map_concurrently, materialize
 
 
 class BalancedPipeline(Estimator):
@@ -39,15 +44,46 @@ def fit_pipelines(
     return [PipelineModel([features, model]) for model in fit_all(balancing(features, rows), classifiers)]
 
 
+def out_of_fold_scores(
+    folded: DataFrame, classifier: Classifier, n_folds: int, balancing: Balancing = oversampled
+) -> DataFrame:
+    """Every row with its ``score`` by a model that was prepared, balanced and fitted without the row's ``fold``."""
+    features = FeaturePreparation().fit_out_of_fold(folded, n_folds)
+
+    def scored(fold: int) -> DataFrame:
+        model = classifier.fit(balancing(features[fold], folded.filter(F.col(FOLD) != fold)))
+        return predict_scores(PipelineModel([features[fold], model]), folded.filter(F.col(FOLD) == fold))
+
+    return union_sources(map_concurrently(folded.sparkSession, scored, range(n_folds)))
+
+
+def calibrated(model: PipelineModel, held_out: DataFrame) -> PipelineModel:
+    """The model with a last stage that turns its score, which balancing inflates, into a real ``risk``.
+
+    That is the rising function of the score which fits the labels of the held-out rows best, linear between their
+    scores and level beyond them. Rows are counted per score first, as a tree gives most of them a few scores.
+    """
+    counts = predict_scores(model, held_out).groupBy("score").agg(F.avg(LABEL).alias("share"), F.count("*").alias("n"))
+    curve = IsotonicRegression(featuresCol="score", labelCol="share", weightCol="n", predictionCol="risk")
+    column, index = _score_source(model.stages[-1])
+    fitted = curve.fit(materialize(counts)).setFeaturesCol(column).setFeatureIndex(index or 0)
+    return PipelineModel([*model.stages, fitted])
+
+
 def predict_scores(model: Model, rows: DataFrame, name: str = "score") -> DataFrame:
-    """Add the probability of class 1."""
-    classifier = model.stages[-1] if isinstance(model, PipelineModel) else model
-    # A regression on a 0/1 label predicts the probability itself.
-    is_regression = not classifier.hasParam("probabilityCol")
-    score = F.col("prediction") if is_regression else vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*map(quoted, rows.columns), score.alias(name))
+    """Add the probability of class 1, and the ``risk`` if the model is `calibrated`."""
+    stages = model.stages if isinstance(model, PipelineModel) else [model]
+    risk = ["risk"] if isinstance(stages[-1], IsotonicRegressionModel) else []
+    column, index = _score_source(stages[-1 - len(risk)])
+    score = F.col(column) if index is None else vector_to_array(F.col(column))[index]
+    return model.transform(rows).select(*map(quoted, rows.columns), score.alias(name), *risk)
 
 
 def predict_labels(model: Model, rows: DataFrame) -> DataFrame:
     """Add ``score`` and the likelier class, ``prediction``."""
     return predict_scores(model, rows).withColumn("prediction", predicted_class(F.col("score")))
+
+
+def _score_source(classifier: Model) -> tuple[str, int | None]:
+    """The column of the score, and its place if that is a vector. A regression on a 0/1 label predicts it outright."""
+    return ("probability", 1) if classifier.hasParam("probabilityCol") else ("prediction", None)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemalake.functions.literals import quoted
@@ -68,3 +68,13 @@ class Lookup:
             conditions.append("_salt = _key_salt")
         joined = rows.join(table, F.expr(" AND ".join(conditions)), how)
         return joined.drop("_salt", "_key_salt", *aliases.values())
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, on: Sequence[str], is_hot: Column) -> DataFrame:
+    """The inner join of two large, stored tables, where ``is_hot`` marks the table's few keys that many rows share.
+
+    Those keys are a `Lookup`. Only the rows of the others, which no task gets too many of, are shuffled.
+    """
+    hot = Lookup.measured(table.filter(is_hot))
+    others = rows.join(hot.hinted, list(on), "anti").join(table.filter(~is_hot).hint("merge"), list(on))
+    return others.unionByName(hot.join(rows, on, "inner", match_nulls=False))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Chance carries an estimate further than this many standard errors one time in twenty.
+Z_95 = 1.96
 OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 _ALL_ROWS = "(tn + fp + fn + tp)"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemalake.functions.literals import quoted
@@ -104,11 +104,15 @@ def order_by_value(
     are about equally full however the values are spread; where exactly they fall changes no result.
     """
     table = materialize(table)
-    rows_per_range = int(table.sparkSession.conf.get(ROWS_PER_RANGE_SETTING, str(DEFAULT_ROWS_PER_RANGE)))
-    n_ranges = min(math.ceil(table.count() / rows_per_range), MAX_RANGES)
+    n_ranges = min(math.ceil(table.count() / rows_per_range(table.sparkSession)), MAX_RANGES)
     if n_ranges <= 1:
         return table, RangedOrder(group, None, value, descending, ties)
     estimates = table.approxQuantile(value, [i / n_ranges for i in range(1, n_ranges)], 0.25 / n_ranges)
     borders = sorted({-math.inf, 0.0, *estimates, math.inf})
     cutter = Bucketizer(splits=borders, inputCol=value, outputCol="_range", handleInvalid="keep")
     return cutter.transform(table), RangedOrder(group, "_range", value, descending, ties)
+
+
+def rows_per_range(spark: SparkSession) -> int:
+    """How many rows of one group a task is meant to take."""
+    return int(spark.conf.get(ROWS_PER_RANGE_SETTING, str(DEFAULT_ROWS_PER_RANGE)))

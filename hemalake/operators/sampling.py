@@ -115,9 +115,9 @@ def membership_digest(rows: DataFrame, row_id: str) -> str:
 
 
 def stratified_folds(rows: DataFrame, label: str, row_id: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """Add ``fold``, from 0 to ``k - 1``. Within a class, fold sizes differ by at most one."""
+    """Add ``fold``, from 0 to ``k - 1``. Within a class, folds are equal but for one more row in the lowest."""
     order = ShuffledClasses(rows, label, row_id, seed, "folds")
-    cuts = {value: [size * fold // k for fold in range(1, k)] for value, size in order.sizes.items()}
+    cuts = {value: [n // k * fold + min(fold, n % k) for fold in range(1, k)] for value, n in order.sizes.items()}
     return rows.withColumn(FOLD, order.part_number(cuts))
 
 

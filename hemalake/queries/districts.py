@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemalake.jobs import prepare
 from hemalake.jobs.inputs import RegistryTables, read_registry
 from hemalake.plans import districts
 from hemalake.registry import DIAGNOSES, PLACE_NAMES, SCREENINGS
+from hemalake.runtime import new_scratch_folder
 from hemalake.sources.tables import read_table
 
 
@@ -43,5 +45,12 @@ def district_key_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.key_problems(*read_registry(spark, RegistryTables(data_dir)))
 
 
+def resolve_districts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One district code for each national diagnosis: by its exact names, by a near spelling or by its position."""
+    diagnoses, register = (read_table(spark, data_dir, name) for name in (DIAGNOSES.table, "districts"))
+    resolved = prepare.resolve_districts_job(diagnoses, register, out_dir or new_scratch_folder(spark, "resolved"))
+    return resolved.select("pk_registro", "received_at", "match_type", "inei", "n_edits", "distance_km")
+
+
 def _placed_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DIAGNOSES.table).select("pk_registro", *PLACE_NAMES)

@@ -1,6 +1,6 @@
 """The results of `hemalake.queries.districts` in DuckDB SQL."""
 
-from hemalake.queries.shared_sql import ENRICHED, MEASURES, REGISTER
+from hemalake.queries.shared_sql import ENRICHED, MEASURES, RECORDS, REGISTER
 
 _MATCH_COUNTS = f"""{ENRICHED},
 match_counts AS (
@@ -41,3 +41,30 @@ DISTRICT_KEY_PROBLEMS = f"""
 WITH {_MATCH_COUNTS}
 SELECT table_name, code, departamento, provincia, distrito, n_matches, count(*) AS n_rows
 FROM match_counts WHERE n_matches != 1 GROUP BY ALL"""
+
+_FOLDED = r"""list_transform(
+    [departamento, provincia, distrito], lambda name: regexp_replace(strip_accents(name), '[\t-\r\x{85}\p{Z}]', '', 'g')
+)"""
+
+RESOLVE_DISTRICTS_JOB = f"""
+WITH {RECORDS}, {REGISTER},
+asked AS (SELECT *, {_FOLDED} AS folded FROM records WHERE table_name = 'diagnoses'),
+known AS (SELECT *, {_FOLDED} AS folded FROM register WHERE inei IS NOT NULL),
+compared AS (
+    SELECT record_no, inei,
+        r.departamento = g.departamento AND r.provincia = g.provincia AND r.distrito = g.distrito AS is_exact,
+        levenshtein(r.folded[1], g.folded[1]) + levenshtein(r.folded[2], g.folded[2])
+            + levenshtein(r.folded[3], g.folded[3]) AS edits,
+        pow(sin(radians(latitud - latitude) / 2), 2)
+            + cos(radians(latitud)) * cos(radians(latitude)) * pow(sin(radians(longitud - longitude) / 2), 2) AS h,
+        CASE WHEN h < 1 THEN 2 * 6371 * asin(sqrt(abs(h))) END AS km,
+        CASE WHEN is_exact THEN 1 WHEN edits <= 2 THEN 2 WHEN km <= 10 THEN 3 END AS rule
+    FROM asked r, known g
+),
+winners AS (
+    SELECT * FROM compared WHERE rule IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY record_no ORDER BY rule, [0, edits, km][rule], inei) = 1
+)
+SELECT pk_registro, received_at, coalesce(['exact', 'spelling', 'position'][rule], 'none') AS match_type, inei,
+    if(rule = 2, edits::INT, NULL) AS n_edits, if(rule = 3, km, NULL) AS distance_km
+FROM asked LEFT JOIN winners USING (record_no)"""

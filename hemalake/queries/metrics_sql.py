@@ -88,3 +88,32 @@ WITH bands AS (
 SELECT *, mean_score / nullif(observed_share, 0) AS inflation,
        sum(n_rows * abs(mean_score - observed_share)) OVER model / sum(n_rows) OVER model AS calibration_error
 FROM bands WINDOW model AS (PARTITION BY dataset, model_name)"""
+
+PAIRED_MODEL_COMPARISON = """
+WITH
+cases AS (
+    SELECT dataset, a.model_name AS model_a, b.model_name AS model_b, target, a.score AS score_a, b.score AS score_b
+    FROM past_scores a JOIN past_scores b USING (dataset, case_id, target) WHERE a.model_name < b.model_name
+),
+-- A case's rank among all, less its rank in its own class, is the number of the other class's cases below it.
+ranked AS (
+    SELECT *, count(*) OVER pair - count(*) OVER class AS n_opposite,
+        (rank() OVER (pair ORDER BY score_a) + count(*) OVER (pair ORDER BY score_a)
+            - rank() OVER (class ORDER BY score_a) - count(*) OVER (class ORDER BY score_a)) / 2 AS below_a,
+        (rank() OVER (pair ORDER BY score_b) + count(*) OVER (pair ORDER BY score_b)
+            - rank() OVER (class ORDER BY score_b) - count(*) OVER (class ORDER BY score_b)) / 2 AS below_b
+    FROM cases
+    WINDOW pair AS (PARTITION BY dataset, model_a, model_b), class AS (PARTITION BY dataset, model_a, model_b, target)
+),
+differences AS (SELECT *, (below_a - below_b) / nullif(n_opposite, 0) AS d FROM ranked)
+SELECT dataset, model_a, model_b,
+    count(*) FILTER (target = 1) AS n_positive, count(*) FILTER (target = 0) AS n_negative,
+    count(*) FILTER (target = 1 AND score_a > 0.5 AND score_b <= 0.5) AS only_a,
+    count(*) FILTER (target = 1 AND score_b > 0.5 AND score_a <= 0.5) AS only_b,
+    CASE WHEN abs(only_a - only_b) > 1.96 * sqrt(only_a + only_b) THEN if(only_a > only_b, model_a, model_b) END
+        AS recall_winner,
+    avg(below_a / nullif(n_opposite, 0)) FILTER (target = 1) AS auc_a,
+    avg(below_b / nullif(n_opposite, 0)) FILTER (target = 1) AS auc_b,
+    sqrt(var_samp(d) FILTER (target = 1) / n_positive + var_samp(d) FILTER (target = 0) / n_negative) AS auc_se,
+    CASE WHEN abs(auc_a - auc_b) > 1.96 * auc_se THEN if(auc_a > auc_b, model_a, model_b) END AS auc_winner
+FROM differences GROUP BY dataset, model_a, model_b"""

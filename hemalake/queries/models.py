@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemalake.functions.literals import constant_array
-from hemalake.jobs import end_to_end, evaluate, leakage, regions, scoring, train
+from hemalake.jobs import calibration, end_to_end, evaluate, leakage, regions, scoring, thresholds, train
 from hemalake.jobs.inputs import RegistryTables, split_dataset
 from hemalake.ml import trees, tuning
 from hemalake.ml.classifiers import BoostedTrees, Classifier, Forest, Logistic, Tree, fit_all
@@ -21,6 +21,7 @@ from hemalake.operators.unions import union_sources
 from hemalake.plans.districts import prepare_districts
 from hemalake.plans.prevalence import outreach_ranking
 from hemalake.queries.datasets import regional_rows
+from hemalake.queries.metrics import WANTED_RECALL_PERCENTS
 from hemalake.registry import COHORT_TABLES, GLOBAL_DATASET, LABEL, REGIONAL_DATASET, ROW_ID
 from hemalake.runtime import map_concurrently, new_scratch_folder
 from hemalake.sources.stores import ModelStore, model_key
@@ -191,6 +192,26 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_sources(map_concurrently(spark, both_scores, fitted))
 
 
+def threshold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the cut-off for a wanted recall moves between folds and regions, on out-of-fold scores."""
+    return thresholds.threshold_stability_job(regional_rows(spark, data_dir), Logistic(c=1.0), WANTED_RECALL_PERCENTS)
+
+
+def calibrated_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score and the real probability of anemia of every cohort row and new child, by two saved models."""
+    folder, split = new_scratch_folder(spark, "models"), split_dataset(_cohort(spark, data_dir))
+    calibration.calibrate_job(split, BASELINES, folder, REGIONAL_DATASET)
+    tables = {COHORT_TABLES[REGIONAL_DATASET]: split, "new_children": read_table(spark, data_dir, "new_children")}
+    children = union_sources(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+
+    def risks(classifier: Classifier) -> DataFrame:
+        model = ModelStore(spark, folder).load(REGIONAL_DATASET, classifier.model_name)
+        name = F.lit(classifier.model_name).alias("model_name")
+        return predict_scores(model, children).select(name, "table_name", ROW_ID, SPLIT_SIDE, LABEL, "score", "risk")
+
+    return union_sources(map_concurrently(spark, risks, BASELINES))
+
+
 def _cohort(spark: SparkSession, data_dir: str, dataset: str = REGIONAL_DATASET) -> DataFrame:
     return read_table(spark, data_dir, COHORT_TABLES[dataset])
 
