@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from hemalake.llm.arrays import as_lists, code_points, offsets_of, owners_of, run_starts, sums_of
 from hemalake.llm.documents import batch_function, map_partitions, text_or_empty, with_fields
-from hemalake.llm.staging import settle
+from hemalake.llm.staging import settle, staged
 
 NGRAM_SIZES = (4, 5, 6)
 BUCKET_BITS = 22
@@ -56,23 +56,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 100_000)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
 
 
-def fit_toxicity(
-    labelled: DataFrame, max_features: int = 50_000, smoothing: float = 10.0, penalty: float = 1.0
-) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, smoothing: float = 10.0, penalty: float = 1.0) -> ToxicityModel:
     """Learn from a table of ``text`` and a 0/1 ``label``; rows with no label are ignored.
 
-    The features are the n-grams whose counts differ between the classes beyond chance, at most
-    ``max_features`` of them. Both classes weigh the same in the fit. If they cannot be told apart, as with no
-    rows or one class, the model gives every text the smoothed share of toxic rows.
+    The features are all n-grams whose counts differ between the classes beyond chance; the number of hash
+    buckets bounds the model. Both classes weigh the same in the fit. If they cannot be told apart, as with no
+    rows or one class, the model gives every text the smoothed share of toxic rows. The table is read once.
     """
-    rows = labelled.select(text_or_empty(), F.col("label").cast("int")).where("label IN (0, 1)")
-    n_rows, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    buckets, ratios = _telling_ngrams(rows, max_features, smoothing)
-    if not len(buckets):
-        return ToxicityModel(buckets, ratios, np.zeros(0), math.log((n_toxic + 1) / (n_rows - n_toxic + 1)))
-
-    weight = F.when(F.col("label") == 1, n_rows / 2 / n_toxic).otherwise(n_rows / 2 / (n_rows - n_toxic))
-    vectors = settle(_feature_vectors(rows, buckets, ratios).withColumn("weight", weight))
+    with staged(labelled.select(text_or_empty(), F.col("label").cast("int")).where("label IN (0, 1)")) as stored:
+        n_rows, n_toxic = stored.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        buckets, ratios = _telling_ngrams(stored, smoothing)
+        if not len(buckets):
+            return ToxicityModel(buckets, ratios, np.zeros(0), math.log((n_toxic + 1) / (n_rows - n_toxic + 1)))
+        weight = F.when(F.col("label") == 1, n_rows / 2 / n_toxic).otherwise(n_rows / 2 / (n_rows - n_toxic))
+        vectors = settle(_feature_vectors(stored, buckets, ratios).withColumn("weight", weight))
+
     solver = LogisticRegression(regParam=penalty / n_rows, standardization=False, weightCol="weight", tol=1e-5)
     fitted = solver.fit(vectors.coalesce(math.ceil(n_rows / ROWS_PER_SOLVER_TASK)))
     return ToxicityModel(buckets, ratios, fitted.coefficients.toArray(), fitted.intercept)
@@ -102,8 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return with_fields(docs, scored(text_or_empty()))
 
 
-def _telling_ngrams(rows: DataFrame, max_features: int, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets with the most evidence, and their log-count ratios."""
+def _telling_ngrams(rows: DataFrame, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets with evidence enough, in order, and their log-count ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts_with = np.zeros((2, 2**BUCKET_BITS), np.int32)
@@ -127,8 +125,8 @@ def _telling_ngrams(rows: DataFrame, max_features: int, smoothing: float) -> tup
         for observed, expected_share in ((toxic, share), (clean, 1 - share))
     )
     ratio = F.log((toxic / share + smoothing) / (clean / (1 - share) + smoothing))
-    telling = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "bucket").limit(max_features)
-    chosen = telling.select("bucket", ratio.alias("ratio")).toArrow()
+    telling = counts.where(evidence >= MIN_EVIDENCE)
+    chosen = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 

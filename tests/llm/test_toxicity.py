@@ -1,14 +1,16 @@
-"""The toxicity classifier, by held-out accuracy."""
+"""The toxicity classifier, against plain counts and by held-out accuracy."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hemalake.llm import queries
-from hemalake.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
+from hemalake.llm import queries, toxicity
+from hemalake.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
 from hemalake.runtime import literal_table
 from tests.compare import rows_of
 from tests.llm.corpus import documents, in_order, prose, stored
@@ -56,3 +58,41 @@ def test_without_two_classes_every_text_gets_the_smoothed_share(spark, rows, sha
     model = fit_toxicity(literal_table(spark, rows, "text string, label int"))
     scored = score_toxicity(documents(spark, [None, INSULTS[0]]), model)
     assert in_order(scored, "score", "predicted") == [(pytest.approx(share), 0)] * 2
+
+
+def plain_buckets(text: str | None) -> set[int]:
+    spaced = "".join(" " if letter in toxicity.WORD_BREAKS.decode() else letter for letter in (text or "").lower())
+    buckets = set()
+    for size in toxicity.NGRAM_SIZES:
+        for at in range(len(spaced) + 3 - size):
+            hashed = 0
+            for letter in f" {spaced} "[at : at + size]:
+                hashed = (hashed + ord(letter)) * int(toxicity.HASH_FACTOR) % 2**32
+            buckets.add(hashed >> (32 - toxicity.BUCKET_BITS))
+    return buckets
+
+
+def test_every_telling_ngram_is_kept_with_its_plain_ratio_and_scores_minimize_the_loss(spark):
+    rows = [(f"{prose(n, 25)} {INSULTS[n % 2].title() * (n % 4 < 2)}!", int(n % 4 < 2 or n < 6)) for n in range(150)]
+    rows += [(None, 0), ("É 😀", 1)]
+    sets, labels = [plain_buckets(text) for text, _ in rows], np.array([label for _, label in rows])
+    clean, toxic = (Counter(b for own, label in zip(sets, labels) if label == wanted for b in own) for wanted in (0, 1))
+    share, ratios = toxic.total() / (toxic.total() + clean.total()), {}
+    for bucket, both in sorted((clean + toxic).items()):
+        cells = (toxic[bucket], share * both), (clean[bucket], (1 - share) * both)
+        if 2 * sum(seen * math.log(seen / due) for seen, due in cells if seen) >= toxicity.MIN_EVIDENCE:
+            ratios[bucket] = math.log((toxic[bucket] / share + 10) / (clean[bucket] / (1 - share) + 10))
+
+    model = fit_toxicity(literal_table(spark, rows, "text string, label int"))
+    assert dict(zip(model.buckets, model.ratios)) == pytest.approx(ratios) and len(ratios) > 20
+    features = np.array([[ratio * (bucket in own) for bucket, ratio in ratios.items()] for own in sets])
+    scores = 1 / (1 + np.exp(-features @ model.weights - model.intercept))
+    found = in_order(score_toxicity(documents(spark, [text for text, _ in rows]), model), "score")
+    assert found == pytest.approx(scores)
+    errors = (scores - labels) * len(rows) / (2 * np.bincount(labels)[labels])
+    np.testing.assert_allclose([*(errors @ features + model.weights), errors.sum()], 0, atol=0.1)
+
+
+def test_a_score_exactly_at_the_threshold_is_toxic(spark):
+    even = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), 0.0)
+    assert in_order(score_toxicity(documents(spark, ["any"]), even, threshold=0.5), "score", "predicted") == [(0.5, 1)]
