@@ -1,14 +1,14 @@
 """Finding benchmark items in documents, also when their numbers, names and units were changed.
 
 Items and documents become templates, and windows of the templates are joined by hash. A Bloom filter of the
-items' windows keeps all but the likely ones of the corpus out of that join. A match then has to fill the
+`benchmark_windows` keeps all but the likely ones of the corpus out of that join. A match then has to fill the
 item's slots consistently: where the item repeats a name, a number or a unit, the document repeats its own.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,50 +18,45 @@ from pyspark.sql import functions as F
 
 from hemalake.llm import bloom
 from hemalake.llm.arrays import as_lists, offsets_of, ranges, scrambled, window_hashes
+from hemalake.llm.benchmark_windows import MatchRules, all_windows, key_windows
 from hemalake.llm.documents import ROW_KEY_TYPE, map_batches, row_key, text_or_empty, with_sparse_findings
 from hemalake.llm.staging import settle
-from hemalake.llm.templates import LITERAL, readings
+from hemalake.llm.templates import readings
 from hemalake.operators.lookup import Lookup
 
+log = logging.getLogger(__name__)
+
 # Every window of the corpus is a probe, so the filter is made this many times roomier than usual.
 FILTER_HEADROOM = 32
 
 
-@dataclass(frozen=True)
-class MatchRules:
-    """When a document holds an item.
-
-    Windows have ``window`` tokens, or all those of a shorter item, and count only with ``min_literals`` tokens
-    that are no placeholder. The shared ones must cover ``min_tokens`` of the item's tokens or the share
-    ``min_coverage``, and the share ``min_consistency`` of its repeated slots must be repeated alike.
-    """
-
-    window: int = 8
-    min_literals: int = 4
-    min_tokens: int = 13
-    min_coverage: float = 0.5
-    min_consistency: float = 0.7
-
-
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Add ``contaminated`` and ``matches``, for a benchmark of ``item_id`` and ``text``.
 
-    ``matches`` lists, best first, the ``coverage`` of each item found, the ``slot_consistency``, how many slot
-    values were ``changed``, and the ``item_id``. Case, punctuation and white space play no part.
+    ``matches`` lists the ``coverage`` of each found item's own tokens, the ``slot_consistency``, how many slot
+    values were ``changed``, and the ``item_id``. The best comes first; ties go to fewer changes and then to the
+    larger id. Of items that read the same, or as templates are the same, that with the smallest id stands for all.
+    Case, punctuation and white space play no part, and wording that many items share is no evidence.
 
-    Null and empty texts are clean. An item with fewer than ``min_literals`` words, null included, matches
-    nothing, and repeated items count once.
+    Null and empty texts are clean. An item with fewer than ``min_words`` words, null included, would be found
+    everywhere. It matches nothing, and a warning gives the number of such items. Repeated items count once.
 
     Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
     and an empty table stays empty.
     """
-    item_windows = settle(_item_windows(benchmark, rules))
+    candidates = settle(all_windows(benchmark, rules))
+    if n_skipped := benchmark.count() - candidates.where("is_whole AND reading = 'verbatim'").count():
+        log.warning("%d benchmark items have under %d words and are not searched for.", n_skipped, rules.min_words)
+    item_windows = key_windows(candidates, rules)
     widths = dict(item_windows.groupBy(F.size("item_values")).count().collect())
     known = bloom.seen_once(item_windows.select("hash"), FILTER_HEADROOM * sum(widths.values()))
     windows = _likely_windows(docs.select(row_key(), text_or_empty()), sorted(widths), known)
     shared = Lookup.measured(item_windows).join(windows, ["reading", "hash"], "inner", match_nulls=False)
-    matches = _matches(shared, rules).groupBy("row_key", "item_id").agg(F.max("match").alias("match"))
-    findings = settle(matches.groupBy("row_key").agg(F.sort_array(F.collect_list("match"), asc=False).alias("matches")))
+    merit = F.struct("coverage", "slot_consistency", (-F.col("changed")).alias("sameness"), "item_id")
+    ranked = F.struct(merit, F.struct("coverage", "slot_consistency", "changed", "item_id").alias("match"))
+    matches = _matches(shared, rules).groupBy("row_key", "item_id").agg(F.max(ranked).alias("ranked"))
+    best_first = F.sort_array(F.collect_list("ranked"), asc=False)["match"]
+    findings = settle(matches.groupBy("row_key").agg(best_first.alias("matches")))
 
     def flagged(found: Column) -> Column:
         return F.struct(
@@ -71,32 +66,6 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     return with_sparse_findings(docs, findings, flagged)
 
 
-def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    def windows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for reading, tokens in readings(batch["text"]).items():
-            firsts, literals_before = offsets_of(tokens.counts)[:-1], offsets_of(tokens.types == LITERAL)
-            for width in range(rules.min_literals, rules.window + 1):
-                n_windows = np.where(np.minimum(tokens.counts, rules.window) == width, tokens.counts - width + 1, 0)
-                starts = ranges(firsts, n_windows)
-                starts = starts[literals_before[starts + width] - literals_before[starts] >= rules.min_literals]
-                rows = np.searchsorted(firsts, starts, side="right") - 1
-                yield (
-                    pa.repeat(reading, len(starts)),
-                    window_hashes(tokens.canonical, width)[starts].view(np.int64),
-                    batch["item"].take(rows),
-                    tokens.counts[rows],
-                    starts - firsts[rows],
-                    _slices(tokens.values.view(np.int64), starts, width),
-                    _slices(tokens.types != LITERAL, starts, width),
-                )
-
-    item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
-    items = benchmark.select(item, text_or_empty())
-    schema = f"""reading string, hash bigint, item {items.schema["item"].dataType.simpleString()}, n_tokens bigint,
-        start bigint, item_values array<bigint>, is_slot array<boolean>"""
-    return map_batches(items, windows, schema)
-
-
 def _likely_windows(texts: DataFrame, widths: list[int], known: Broadcast) -> DataFrame:
     """The distinct windows of each document that pass the filter, with the words that they hold."""
 
@@ -126,31 +95,30 @@ def _slices(values: np.ndarray, starts: np.ndarray, width: int) -> pa.ListArray:
 
 
 def _matches(shared_windows: DataFrame, rules: MatchRules) -> DataFrame:
-    """Judge each document, item and reading by the windows they share. One shuffle, by document, serves all steps.
+    """Judge each document, family and reading by the windows they share. One shuffle, by document, serves all steps.
 
     Each value of the item is bound to the value of the document that stands in most of its places. So a
     document with several variants of one question is judged by the most consistent of them.
     """
-    pair = ["row_key", "item", "reading", "n_tokens"]
-    tokens = shared_windows.repartition("row_key").select(
-        *pair, "start", F.posexplode(F.arrays_zip("item_values", "doc_values", "is_slot")).alias("step", "token")
-    )
+    pair = ["row_key", "reading", "family", "item_id", "n_own"]
+    each_token = F.posexplode(F.arrays_zip("item_values", "doc_values", "is_slot")).alias("step", "token")
+    tokens = shared_windows.repartition("row_key").select(*pair, "start", "own_start", "own_end", each_token)
+    place = F.col("start") + F.col("step")
     bindings = tokens.groupBy(*pair, "token.item_values", "token.is_slot", "token.doc_values").agg(
-        F.collect_set(F.col("start") + F.col("step")).alias("places")
+        F.collect_set(place).alias("places"),
+        F.collect_set(F.when((place >= F.col("own_start")) & (place < F.col("own_end")), place)).alias("owned"),
     )
     values = bindings.groupBy(*pair, "item_values", "is_slot").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_places"),
+        *(F.size(F.array_distinct(F.flatten(F.collect_list(name)))).alias(f"n_{name}") for name in ("places", "owned")),
         F.max(F.size("places")).alias("n_agreeing"),
         F.bool_and(F.col("doc_values") != F.col("item_values")).alias("is_changed"),
     )
     repeats, agreeing = (F.sum(F.when(F.col("is_slot"), F.col(count) - 1)) for count in ("n_places", "n_agreeing"))
     judged = values.groupBy(*pair).agg(
-        F.sum("n_places").alias("n_covered"),
-        (F.sum("n_places") / F.col("n_tokens")).alias("coverage"),
+        F.sum("n_owned").alias("n_covered"),
+        (F.sum("n_owned") / F.col("n_own")).alias("coverage"),
         F.coalesce(F.try_divide(agreeing, repeats), F.lit(1.0)).alias("slot_consistency"),
         F.count_if("is_changed").alias("changed"),
     )
     is_covered = (F.col("n_covered") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage)
-    return judged.where(is_covered & (F.col("slot_consistency") >= rules.min_consistency)).select(
-        "row_key", "item.item_id", F.struct("coverage", "slot_consistency", "changed", "item.item_id").alias("match")
-    )
+    return judged.where(is_covered & (F.col("slot_consistency") >= rules.min_consistency))

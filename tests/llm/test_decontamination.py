@@ -1,9 +1,15 @@
 """Benchmark decontamination. The questions are made up for the test."""
 
+import random
+import re
+from collections import defaultdict
+
 import pytest
 
-from hemalake.llm import bloom, queries
+from hemalake.llm import bloom, queries, templates
+from hemalake.llm.benchmark_windows import MatchRules, all_windows, key_windows
 from hemalake.llm.decontamination import flag_contamination
+from hemalake.llm.staging import settle
 from hemalake.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import documents, edited, in_order, prose, stored, stored_texts
 
@@ -13,6 +19,7 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Tom", 3, "miles", "Ann", 5, "Tom", 20, "Ann")
 SHORT_ITEM = "Why do geese fly south?"
+INSTRUCTION = "Read the following question with care and give the single best answer in a few words."
 
 
 def benchmark(spark, texts, ids=None):
@@ -61,3 +68,77 @@ def test_the_query_flags_just_the_documents_that_quote_an_item(spark, medium_dir
     items = stored(medium_dir, "benchmark", "item_id", "text").values()
     expected = [sum(item in text for item in items) for text in stored_texts(medium_dir)]
     assert in_order(queries.benchmark_contamination(spark, medium_dir), "n_items") == expected and any(expected)
+
+
+def test_a_shared_instruction_is_no_evidence_and_joins_no_rows_but_its_items_are_found(spark):
+    distinct = [f"{INSTRUCTION} {prose(seed, 9)}?" for seed in range(500)]
+    family = [f"{INSTRUCTION} {QUESTION.format('Al', n, 'km', 'Bo', n + 600, 'Al', 1 / 8, 'Bo')}" for n in range(500)]
+    items = benchmark(spark, distinct + family)
+    variant = QUESTION.format("Omar", 8, "feet", "Zoe", 9, "Omar", 2, "Zoe")
+    quoting = {distinct[7]: [7], prose(8, 9): [8], family[30]: [530, 500], variant: [500]}
+    clean = [f"{prose(-seed, 20)} {INSTRUCTION} {prose(seed, 2)} {prose(seed + 900, 20)}" for seed in range(600, 700)]
+    clean.append(f"{INSTRUCTION} {prose(7, 2)} and nothing more")
+    found = in_order(flag_contamination(documents(spark, [*quoting, *clean]), items), "matches.item_id")
+    assert found == [*quoting.values(), *[[]] * len(clean)]
+    windows = key_windows(settle(all_windows(items, MatchRules())), MatchRules())
+    assert windows.groupBy("reading", "hash").count().where(f"count > {MatchRules.max_sharing}").isEmpty()
+
+
+def test_short_items_and_items_made_of_common_parts_are_matched_whole(spark, caplog):
+    combined = [f"{prose(head, 9)} {prose(0, 9)} {prose(tail, 9)}" for head in range(1, 6) for tail in range(6, 11)]
+    items = benchmark(spark, [*combined, "Who wrote Hamlet?", "Yes", None])
+    texts = [f"So {combined[12]}", f"{prose(3, 9)} {prose(0, 9)} else", "Say: who wrote Hamlet!", "Who wrote Emma? Yes"]
+    assert in_order(flag_contamination(documents(spark, texts), items), "matches.item_id") == [[12], [], [25], []]
+    assert "2 benchmark items have under 3 words" in caplog.text
+
+
+def plain_template(text: str) -> list[tuple[str, str]]:
+    """Each word as the template has it, and in lower case. It suits texts in which like slots never touch."""
+    tokens = []
+    for word in re.findall(r"\w+", text):
+        is_unit = word.removesuffix("s") in templates.UNIT_WORDS and tokens and tokens[-1][0] == "<number>"
+        is_name = word.istitle() and word.lower() not in templates.FUNCTION_WORDS
+        kind = "<number>" if word.isdigit() else "<unit>" if is_unit else "<name>" if is_name else word.lower()
+        tokens.append((kind, word.lower()))
+    return tokens
+
+
+def plain_match(text: list[tuple], item: list[tuple], rules: MatchRules) -> tuple | None:
+    """Coverage, consistency and changed values, from comparing every window of the text with every one of the item."""
+    bound = defaultdict(lambda: defaultdict(set))
+    for start in range(len(item) - rules.window + 1):
+        wanted = [kind for kind, _ in item[start : start + rules.window]]
+        for at in range(len(text)):
+            found = text[at : at + rules.window]
+            if [kind for kind, _ in found] == wanted and sum(kind[0] != "<" for kind in wanted) >= rules.min_literals:
+                for place, (_, value) in enumerate(found, start):
+                    bound[item[place]][value].add(place)
+    sizes = {token: len(set().union(*values.values())) for token, values in bound.items()}
+    slots = [token for token in bound if token[0][0] == "<"]
+    repeats = sum(sizes[token] - 1 for token in slots)
+    consistency = sum(max(map(len, bound[token].values())) - 1 for token in slots) / repeats if repeats else 1.0
+    covered, changed = sum(sizes.values()), sum(token[1] not in bound[token] for token in bound)
+    is_found = covered >= min(rules.min_tokens, rules.min_coverage * len(item)) and consistency >= rules.min_consistency
+    return (covered / len(item), consistency, changed) if is_found else None
+
+
+def test_matches_are_those_of_a_plain_template_matcher(spark):
+    draw = random.Random(2)
+
+    def variant() -> str:
+        names, numbers = draw.choices(["Tom", "Ann", "Li"], k=4), draw.choices([3, 5, 20], k=3)
+        unit = draw.choice(["miles", "km"])
+        values = names[0], numbers[0], unit, names[1], numbers[1], names[2], numbers[2], names[3]
+        words = edited(QUESTION.format(*values), draw.random(), draw.randint(0, 3)).split()
+        return " ".join(words[draw.randint(0, 12) :])
+
+    def best(text: str) -> list[tuple]:
+        both = plain_template(text), plain_template(ITEM)
+        verbatim = ([(value, value) for _, value in tokens] for tokens in both)
+        found = filter(None, [plain_match(*both, MatchRules()), plain_match(*verbatim, MatchRules())])
+        return [(*match, 0) for match in sorted(found, key=lambda match: (-match[0], -match[1], match[2]))[:1]]
+
+    texts = [f"{prose(no, 9)} {variant()} {prose(-no, 9)} {variant() * (no % 5 == 0)}" for no in range(200)]
+    found = in_order(flag_contamination(documents(spark, texts), benchmark(spark, [ITEM])), "matches")
+    assert [list(map(tuple, matches)) for matches in found] == list(map(best, texts))
+    assert 40 < sum(map(bool, found)) < 160
