@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemalake.functions.literals import constant_array
 from hemalake.llm.documents import text_or_empty, with_fields
-from hemalake.llm.expressions import let, total, words_of
+from hemalake.llm.expressions import let, running, total, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -25,11 +26,18 @@ NAVIGATION_LINE = (
     r"|sign (?:in|up|out)|log ?(?:in|out)|contact us|about us|page \d+ of \d+"
     r"|\d+ (?:likes|comments|shares|views|replies))\W*+$"
 )
-# Phrases of legal footers, consent banners and filler.
-BOILERPLATE_PHRASE = (
-    r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|uses? (?:of )?cookies"
-    r"|enable javascript|subscribe to our newsletter|items? in (?:your )?cart|lorem ipsum)"
+# Phrases of legal footers, consent banners and filler, in English, German, Spanish and French.
+BOILERPLATE_PHRASES = (
+    "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "use cookies",
+    "uses cookies", "use of cookies", "enable javascript", "subscribe to our newsletter", "in your cart",
+    "items in cart", "lorem ipsum",
+    "alle rechte vorbehalten", "nutzungsbedingungen", "datenschutzerklärung", "verwendet cookies",
+    "todos los derechos reservados", "condiciones de uso", "política de privacidad", "utiliza cookies",
+    "tous droits réservés", "mentions légales", "politique de confidentialité", "utilise des cookies",
 )
+# Signs of boilerplate in any language: a copyright mark, or a line that is just a web or mail address.
+BOILERPLATE_SIGN = r"©|\([Cc]\) ?[0-9]{4}"
+ADDRESS = r"^(?:https?://|www\.|[^@]++@[^@.]++\.)"
 
 
 @dataclass(frozen=True)
@@ -38,7 +46,10 @@ class QualityRules:
 
     max_words_per_menu_entry: int = 3
     max_boilerplate_words: int = 30
+    boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
     max_symbol_percent: int = 10
+    min_wrap_width: int = 30
+    max_wrap_width: int = 132
     max_lost_percent: int = 30
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -84,7 +95,8 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
             .dropFields("lost_chars")
         )
 
-    judged = F.transform(F.transform(F.split(text_or_empty(), "\n"), _measured), lambda line: _judged(line, rules))
+    measured = F.transform(F.split(text_or_empty(), "\n"), _measured)
+    judged = F.transform(let(measured, lambda lines: _unwrapped(lines, rules)), lambda line: _judged(line, rules))
     found = let(judged, lambda lines: let(F.flatten(lines["words"]), lambda words: measures(lines, words)))
     return with_fields(docs, let(found, verdict))
 
@@ -93,11 +105,29 @@ def _measured(line: Column) -> Column:
     def record(words: Column) -> Column:
         symbols = F.regexp_count(line, F.lit(SYMBOL)).cast("bigint")
         chars = total(words, lambda word: F.length(word))
-        return F.struct(line.alias("line"), words.alias("words"), chars.alias("chars"), symbols.alias("symbols"))
+        facts = {"line": line, "words": words, "chars": chars, "symbols": symbols, "ends": line.rlike(SENTENCE_END)}
+        return F.struct(*(fact.alias(name) for name, fact in facts.items()))
 
     return let(words_of(line), record)
 
 
+def _unwrapped(lines: Column, rules: QualityRules) -> Column:
+    """The lines, where one that was wrapped also ``ends`` a sentence if the line that it runs on into does.
+
+    A line was wrapped if it has a usual width and, with the first word of the next line, would be wider than that.
+    """
+
+    def verdict(line: Column, at: Column) -> Column:
+        following, width = F.get(lines, at + 1), F.length(line["line"])
+        is_full = width + 1 + F.length(F.get(following["words"], 0)) > F.length(following["line"])
+        runs_on = ~line["ends"] & width.between(rules.min_wrap_width, rules.max_wrap_width) & is_full
+        # Nearer lines rank higher, and the lowest bit is the answer.
+        return F.when(runs_on, 0).otherwise(2 * (F.size(lines) - at) + line["ends"].cast("int"))
+
+    nearest = F.reverse(running(F.reverse(F.transform(lines, verdict)), F.greatest))
+    return F.zip_with(lines, nearest, lambda line, found: line.withField("ends", found % 2 == 1))
+
+
 def _is_navigation(line: Column, rules: QualityRules) -> Column:
     """A lone link, or three or more short entries between separators."""
     n_words = F.size(line["words"])
@@ -109,13 +139,17 @@ def _is_navigation(line: Column, rules: QualityRules) -> Column:
 
 
 def _is_boilerplate(line: Column, rules: QualityRules) -> Column:
-    """A short line with a stock phrase. A long one is more likely to be about the matter."""
-    return (F.size(line["words"]) <= rules.max_boilerplate_words) & line["line"].rlike(BOILERPLATE_PHRASE)
+    """A lone address, or a short line with a stock phrase or sign. A long one is more likely about the matter."""
+    phrases = constant_array(map(str.lower, rules.boilerplate_phrases), "string")
+    has_phrase = let(F.lower(line["line"]), lambda text: F.exists(phrases, lambda phrase: text.contains(phrase)))
+    is_short, is_lone = F.size(line["words"]) <= rules.max_boilerplate_words, F.size(line["words"]) == 1
+    is_address = is_lone & F.get(line["words"], 0).rlike(ADDRESS)
+    return is_address | (is_short & (has_phrase | line["line"].rlike(BOILERPLATE_SIGN)))
 
 
 def _is_badly_punctuated(line: Column, rules: QualityRules) -> Column:
-    """A line in which no sentence ends, or which is strewn with symbols."""
-    return ~line["line"].rlike(SENTENCE_END) | (100 * line["symbols"] > rules.max_symbol_percent * line["chars"])
+    """A line that leads to no end of a sentence, or which is strewn with symbols."""
+    return ~line["ends"] | (100 * line["symbols"] > rules.max_symbol_percent * line["chars"])
 
 
 _LINE_RULES = {"navigation": _is_navigation, "boilerplate": _is_boilerplate, "punctuation": _is_badly_punctuated}
