@@ -25,7 +25,7 @@ def patience_alignment(text: Sequence[str], template: Sequence[str]) -> list[tup
             gap = range(before[0] + 1, after[0]), range(before[1] + 1, after[1])
             if all(gap):
                 gaps.append(gap)
-    return sorted(aligned)
+    return _tightened(sorted(aligned), text, template)
 
 
 def longest_increasing(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -43,6 +43,18 @@ def longest_increasing(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]
     return backwards[::-1]
 
 
+def _tightened(aligned: list[tuple[int, int]], text: Sequence[str], template: Sequence[str]) -> list[tuple[int, int]]:
+    """Move words inwards where they fit as well, so that a title is not taken from a similar text further off."""
+    middle = len(aligned) // 2
+    for outwards in (range(middle, -1, -1), range(middle, len(aligned))):
+        for inner, outer in itertools.pairwise(outwards):
+            (post, post_at), (place, at) = aligned[inner], aligned[outer]
+            nearer = post + at - post_at
+            if abs(nearer - post) < abs(place - post) and text[nearer] == template[at]:
+                aligned[outer] = nearer, at
+    return aligned
+
+
 def _places(words: Sequence[str], within: range) -> dict[str, list[int]]:
     places = defaultdict(list)
     for position in within:

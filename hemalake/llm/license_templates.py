@@ -1,9 +1,13 @@
-"""The public wording of common licenses and of the notices that apply them, named as in the SPDX list."""
+"""The public wording of common licenses and of the notices that apply them, named as in the SPDX list.
+
+Short licenses are written out here. The long ones lie, as their publishers issued them, in ``license_texts``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib import resources
 
 
 @dataclass(frozen=True)
@@ -11,12 +15,14 @@ class Template:
     """One wording of a license. The words of ``required`` set it apart, and a match must hold them all.
 
     If the text is only the opening of the license, as it is often quoted, ``omitted`` is the wording that follows.
+    A notice only applies a license, and has its ``name``, which a match must hold with no other word inside.
     """
 
     license: str
     required: str
     text: str
     omitted: str = ""
+    name: str = ""
 
 
 MIT = """
@@ -96,19 +102,34 @@ UNLICENSE_DEDICATION = f"""
 
 # The abbreviation, the word that marks the variant, and the version of each GNU license.
 GNU_LICENSES = (
-    ("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3"), ("AGPL", "Affero", "3"),
+    ("GPL", "", "1"), ("GPL", "", "2"), ("GPL", "", "3"),
+    ("LGPL", "Library", "2"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3"), ("AGPL", "Affero", "3"),
 )
+# The licenses in ``license_texts``, each with the words that a match must hold.
+LONG_LICENSES = {
+    "Apache-2.0": "Contribution Licensor", "Artistic-1.0-Perl": "Package Standard", "CC0-1.0": "Affirmer Waiver",
+    "GFDL-1.2": "Invariant Transparent", "GFDL-1.3": "Invariant Multiauthor",
+    "GPL-1.0": "Program Foundation", "GPL-2.0": "Program patent", "GPL-3.0": "Program propagate",
+    "LGPL-2.0": "Library Foundation", "LGPL-2.1": "Library Lesser", "LGPL-3.0": "Combined Minimal",
+    "MPL-1.1": "Covered Initial", "MPL-2.0": "Covered Secondary",
+}
 # The terms of Creative Commons licenses, the combinations in which they are offered, and their versions.
 COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 COMMONS_VERSIONS = ("3.0", "4.0")
 
 
+def _long_licenses() -> Iterator[Template]:
+    folder = resources.files(__package__) / "license_texts"
+    for identifier, required in LONG_LICENSES.items():
+        yield Template(identifier, required, (folder / f"{identifier}.txt").read_text("utf-8"))
+
+
 def _gnu_templates() -> Iterator[Template]:
     for short, variant, version in GNU_LICENSES:
         identifier, name = f"{short}-{float(version)}", f"GNU {variant} General Public License"
-        yield Template(identifier, f"GNU {variant} {version}", GNU_NOTICE.format(name=name, version=version))
-        yield Template(identifier, f"GNU {variant} {version}", f"licensed under the {name}, version {version}")
+        for text in (GNU_NOTICE.format(name=name, version=version), f"licensed under the {name}, version {version}"):
+            yield Template(identifier, f"GNU {variant} {version}", text, name=name)
 
 
 def _commons_templates() -> Iterator[Template]:
@@ -116,26 +137,27 @@ def _commons_templates() -> Iterator[Template]:
         spelled_out = "Creative Commons " + "-".join(COMMONS_TERMS[term] for term in terms.split("-"))
         for version in COMMONS_VERSIONS:
             for name in (f"CC {terms} {version}", f"{spelled_out} {version}"):
-                yield Template(f"CC-{terms}-{version}", name, f"licensed under {name}")
+                yield Template(f"CC-{terms}-{version}", name, f"licensed under {name}", name=name)
 
 
 TEMPLATES = (
     Template("MIT", "granted sublicense notice", MIT + MIT_DISCLAIMER),
     Template("MIT", "granted sublicense", MIT, omitted=MIT_DISCLAIMER),
-    Template("MIT", "MIT license", "released under the MIT License"),
+    Template("MIT", "MIT license", "released under the MIT License", name="MIT License"),
     Template("ISC", "fee granted notice as is", ISC + ISC_DISCLAIMER),
     Template("ISC", "fee granted", ISC, omitted=ISC_DISCLAIMER),
     Template("BSD-2-Clause", "retain reproduce", BSD_2_CLAUSE + BSD_DISCLAIMER),
     Template("BSD-2-Clause", "retain reproduce", BSD_2_CLAUSE, omitted=BSD_DISCLAIMER),
     Template("BSD-3-Clause", "retain reproduce endorse", BSD_2_CLAUSE + BSD_THIRD_CLAUSE + BSD_DISCLAIMER),
     Template("BSD-3-Clause", "retain reproduce endorse", BSD_2_CLAUSE + BSD_THIRD_CLAUSE, omitted=BSD_DISCLAIMER),
-    Template("Apache-2.0", "Apache 2.0", APACHE_NOTICE),
-    Template("Apache-2.0", "Apache 2.0", "licensed under the Apache License, Version 2.0"),
-    Template("MPL-2.0", "Mozilla 2.0", MOZILLA_NOTICE),
+    Template("Apache-2.0", "Apache 2.0", APACHE_NOTICE, name="Apache License"),
+    Template("Apache-2.0", "Apache 2.0", "licensed under the Apache License, Version 2.0", name="Apache License"),
+    Template("MPL-2.0", "Mozilla 2.0", MOZILLA_NOTICE, name="Mozilla Public License"),
     Template("Unlicense", "unencumbered", UNLICENSE + UNLICENSE_DEDICATION),
     Template("Unlicense", "unencumbered", UNLICENSE, omitted=UNLICENSE_DEDICATION),
-    Template("CC0-1.0", "CC0", "CC0 1.0 Universal"),
-    Template("LicenseRef-all-rights-reserved", "rights reserved", "All rights reserved"),
+    Template("CC0-1.0", "CC0", "CC0 1.0 Universal", name="CC0 1.0"),
+    Template("LicenseRef-all-rights-reserved", "rights reserved", "All rights reserved", name="rights reserved"),
+    *_long_licenses(),
     *_gnu_templates(),
     *_commons_templates(),
 )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -20,32 +21,48 @@ WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 VARIANTS = {"licence": "license", "licenced": "licensed", "noderivs": "noderivatives", "2.0": "2", "3.0": "3"}
 # How much longer than its template a passage may be, on each side of the key word.
 SLACK_PERCENT = 30
-MATCHES = "licenses array<struct<license: string, coverage: double, start: int, end: int, full_coverage: double>>"
+# A long stretch of text without any phrase of a license is an insertion, and only its margins take up slack.
+PHRASE_WORDS, MIN_INSERTION, INSERTION_MARGIN = 4, 20, 4
+# A machine-readable tag: license ids joined by AND or OR, each perhaps WITH an exception.
+SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ )]+(?:AND|OR|WITH)[ (]+[\w.+-]+)*)")
+SPDX_ID = re.compile(r"WITH +\S+|AND\b|OR\b|(\w[\w.-]*?)(?:-only|-or-later|\+)?(?![\w.-]*\w)")
+MATCHES = """licenses array<struct<
+    license: string, coverage: double, start: int, end: int, full_coverage: double, is_notice: boolean>>"""
 
 
 class _Wording(NamedTuple):
     license: str
     required: frozenset[str]
     words: list[str]
+    counts: Counter
     n_omitted: int
+    name: list[str]
+
+    @classmethod
+    def of(cls, template: Template) -> _Wording:
+        required, words = _words(template.required), _words(template.text)
+        if not required or not set(required) <= set(words):
+            raise ValueError("Every template needs required words, and they must be among its own")
+        n_omitted = len(_words(template.omitted))
+        return cls(template.license, frozenset(required), words, Counter(words), n_omitted, _words(template.name))
 
 
 class _Match(NamedTuple):
-    """``margin`` is the number of a template's words that were found, less those that were not."""
+    """``places`` are those of the text's words from the first aligned one to the last, without long insertions."""
 
-    margin: int
-    license: str
-    coverage: float
-    first_word: int
-    last_word: int
-    full_coverage: float
+    wording: _Wording
+    n_aligned: int
+    places: list[int]
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """Add ``licenses``: the ``license``, ``coverage``, ``start`` and ``end`` of each match, in the text's order.
 
-    Coverage is the share of a template's words that are aligned; case, punctuation and layout play no part.
-    A match's ``full_coverage`` is their share of the whole license, which is lower if only its opening is found.
+    Coverage is the share of a template's words that are aligned; case, punctuation and layout play no part, nor
+    do insertions of any length in a license's text. ``full_coverage`` is their share of the whole license, which is
+    lower if only its opening is found. It is 0 where the match ``is_notice``, and only names the license, as an
+    SPDX tag does too.
+
     Spans are in code points from 0, the end excluded. Of the templates that fit one passage, that with the most
     words found, less those missed, is reported, and on a tie the first by name. A null or empty text has no
     match. Nothing is shuffled.
@@ -53,15 +70,13 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
     and an empty table stays empty.
     """
-    wordings = [
-        _Wording(each.license, frozenset(_words(each.required)), _words(each.text), len(_words(each.omitted)))
-        for each in templates
-    ]
-    if not all(wording.required and wording.required <= set(wording.words) for wording in wordings):
-        raise ValueError("Every template needs required words, and they must be among its own")
+    wordings = list(map(_Wording.of, templates))
+
+    def in_order(text: str) -> list[tuple]:
+        return sorted([*_licenses_in(text, wordings, min_coverage), *_tags_in(text)], key=lambda found: found[2])
 
     def scan(texts: pa.Array) -> tuple:
-        return ([_licenses_in(text, wordings, min_coverage) for text in texts.to_pylist()],)
+        return (list(map(in_order, texts.to_pylist())),)
 
     return with_fields(docs, batch_function(docs.sparkSession, lambda: scan, MATCHES)(text_or_empty()))
 
@@ -70,44 +85,68 @@ def _words(text: str) -> list[str]:
     return [VARIANTS.get(word, word) for word in map(str.lower, WORD.findall(text))]
 
 
-def _licenses_in(text: str, wordings: list[_Wording], min_coverage: float) -> list[tuple]:
+def _phrases(words: Sequence[str], size: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[start:] for start in range(size)))
+
+
+def _tags_in(text: str) -> Iterator[tuple]:
+    for tag in SPDX_TAG.finditer(text):
+        named = (found for found in SPDX_ID.finditer(text, *tag.span(1)) if found[1])
+        yield from ((found[1], 1.0, *found.span(), 0.0, True) for found in named)
+
+
+def _licenses_in(text: str, wordings: list[_Wording], min_coverage: float) -> Iterator[tuple]:
     words = _words(text)
     vocabulary = set(words)
-    possible = [wording for wording in wordings if wording.required <= vocabulary]
-    if not possible:
-        return []
-    places = defaultdict(list)
-    for position, word in enumerate(words):
-        places[word].append(position)
-    matches = [match for wording in possible for match in _matches(words, places, wording, min_coverage)]
-
-    spans = [word.span() for word in WORD.finditer(text)]
-    claimed, best = np.zeros(len(words), bool), []
-    for match in sorted(matches, key=lambda match: (-match.margin, match.license, match.first_word)):
-        passage = claimed[match.first_word : match.last_word + 1]
-        if passage.mean() < 0.5:
-            passage[:] = True
-            start, end = spans[match.first_word][0], spans[match.last_word][1]
-            best.append((match.license, match.coverage, start, end, match.full_coverage))
-    return sorted(best, key=lambda found: found[2])
-
-
-def _matches(
-    words: list[str], places: dict[str, list[int]], wording: _Wording, min_coverage: float
-) -> Iterator[_Match]:
+
+    def is_possible(wording: _Wording) -> bool:
+        return sum(map(wording.counts.get, vocabulary & wording.counts.keys())) / len(wording.words) >= min_coverage
+
+    def demerit(match: _Match) -> tuple:
+        return len(match.wording.words) - 2 * match.n_aligned, match.wording.license, match.places[0]
+
+    possible = (wording for wording in wordings if wording.required <= vocabulary and is_possible(wording))
+    matches = [match for wording in possible for match in _matches(words, wording, min_coverage)]
+    spans = [word.span() for word in WORD.finditer(text)] if matches else []
+    claimed = np.zeros(len(spans), bool)
+    for wording, n_aligned, places in sorted(matches, key=demerit):
+        if claimed[places].mean() < 0.5:
+            claimed[places] = True
+            full_coverage = 0.0 if wording.name else n_aligned / (len(wording.words) + wording.n_omitted)
+            span = spans[places[0]][0], spans[places[-1]][1]
+            yield wording.license, n_aligned / len(wording.words), *span, full_coverage, bool(wording.name)
+
+
+def _matches(all_words: list[str], wording: _Wording, min_coverage: float) -> Iterator[_Match]:
     """Align the template with the passage around each place of the required word that is rarest in the text."""
-    template, known = wording.words, set(wording.words)
+    template = wording.words
+    kept = range(len(all_words)) if wording.name else _without_insertions(all_words, template)
+    words, places = [all_words[position] for position in kept], defaultdict(list)
+    for position, word in enumerate(words):
+        if word in wording.required:
+            places[word].append(position)
     key_word = min(sorted(wording.required), key=lambda word: len(places[word]))
     before, slack = template.index(key_word), len(template) * SLACK_PERCENT // 100
     done = 0
     for place in places[key_word]:
         start = max(done, place - before - slack)
-        passage = words[start : place - before + len(template) + slack]
-        if place < done or sum(word in known for word in passage) / len(template) < min_coverage:
+        passage = words[start : place - before + len(template) + slack] if place >= done else []
+        if sum(word in wording.counts for word in passage) / len(template) < min_coverage:
             continue
         aligned = patience_alignment(passage, template)
-        coverage = len(aligned) / len(template)
-        if coverage >= min_coverage and wording.required <= {template[at] for _, at in aligned}:
-            done = start + aligned[-1][0] + 1
-            margin, full_coverage = 2 * len(aligned) - len(template), len(aligned) / (len(template) + wording.n_omitted)
-            yield _Match(margin, wording.license, coverage, start + aligned[0][0], done - 1, full_coverage)
+        if len(aligned) / len(template) >= min_coverage and wording.required <= {template[at] for _, at in aligned}:
+            first, end = start + aligned[0][0], start + aligned[-1][0] + 1
+            if not wording.name or tuple(wording.name) in _phrases(words[first:end], len(wording.name)):
+                done = end
+                yield _Match(wording, len(aligned), list(kept[first:end]))
+
+
+def _without_insertions(words: list[str], template: list[str]) -> list[int]:
+    """The places of the words that may belong to the template."""
+    size = min(PHRASE_WORDS, len(template))
+    known, kept = set(_phrases(template, size)), np.ones(len(words), bool)
+    starts = [start for start, phrase in enumerate(_phrases(words, size)) if phrase in known]
+    for before, after in itertools.pairwise([-size, *starts, len(words)]):
+        if after - before - size >= MIN_INSERTION:
+            kept[before + size + INSERTION_MARGIN : after - INSERTION_MARGIN] = False
+    return np.flatnonzero(kept).tolist()

@@ -1,6 +1,8 @@
 """Patience alignment and the license scan."""
 
 import itertools
+import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -8,9 +10,11 @@ from hypothesis import strategies as st
 
 from hemalake.llm import queries
 from hemalake.llm.alignment import longest_increasing, patience_alignment
-from hemalake.llm.license_templates import BSD_2_CLAUSE, BSD_THIRD_CLAUSE, MIT, TEMPLATES, Template
+from hemalake.llm.license_templates import BSD_2_CLAUSE, BSD_THIRD_CLAUSE, GNU_NOTICE, MIT, TEMPLATES, Template
 from hemalake.llm.licenses import scan_licenses
-from tests.llm.corpus import documents, in_order, prose, stored_texts
+from tests.llm.corpus import documents, edited, in_order, prose, stored_texts
+
+BODIES = {template.license: template.text for template in TEMPLATES if not (template.name or template.omitted)}
 
 
 def is_rising(pairs) -> bool:
@@ -43,7 +47,7 @@ def test_every_template_is_found_as_itself_and_not_as_a_relative(spark):
     found = in_order(scan_licenses(documents(spark, texts)), "licenses")
     for template, text, (match,) in zip(TEMPLATES, texts, found, strict=True):
         assert (match.license, match.coverage) == (template.license, 1.0)
-        assert text[match.start : match.end] == template.text.strip().rstrip(".")
+        assert text[match.start : match.end] == re.sub(r"\W+$", "", template.text.strip())
 
 
 def test_edits_lower_the_coverage_and_scattered_words_do_not_match(spark):
@@ -97,3 +101,65 @@ def test_the_query_finds_the_notices_that_a_plain_search_finds(spark, medium_dir
         ",".join(name for name, notice in notices.items() if notice in text) for text in stored_texts(medium_dir)
     ]
     assert in_order(queries.license_matches(spark, medium_dir), "license_ids") == expected and any(expected)
+
+
+def recursively_aligned(text: list[str], template: list[str]) -> int:
+    """The number of aligned words, with the longest chain of anchors found by trying every predecessor."""
+    shared = [word for word in template if word in text]
+    unique = [word for word in shared if text.count(word) == template.count(word) == 1]
+    chains = [[]]
+    for anchor in sorted((text.index(word), template.index(word)) for word in unique or shared[:1]):
+        fitting = (chain for chain in reversed(chains) if not chain or chain[-1][1] < anchor[1])
+        chains.append([*max(fitting, key=len), anchor])
+    chain = max(reversed(chains), key=len)
+    gaps = itertools.pairwise([(-1, -1), *chain, (len(text), len(template))] if chain else [])
+    return len(chain) + sum(recursively_aligned(text[a + 1 : c], template[b + 1 : d]) for (a, b), (c, d) in gaps)
+
+
+def test_coverage_is_that_of_a_plain_recursive_alignment(spark):
+    template, texts = re.findall("[a-z]+", BODIES["MIT"].lower()), []
+    for seed in range(60):
+        draw, words = random.Random(seed), edited(" ".join(template), seed, seed // 3).split()
+        cut, size = draw.randrange(len(words)), draw.randrange(30)
+        moved, rest, at = words[cut : cut + size], words[:cut] + words[cut + size :], draw.randrange(len(words))
+        texts.append(rest[:at] + moved + rest[at:])
+    only = [Template("MIT", "software", " ".join(template))]
+    found = in_order(scan_licenses(documents(spark, list(map(" ".join, texts))), only), "licenses.coverage")
+    shares = [recursively_aligned(text, template) / len(template) for text in texts]
+    assert found == [[share] if share >= 0.8 else [] for share in shares] and 20 < sum(map(bool, found)) < 60
+
+
+def test_long_licenses_are_told_apart_side_by_side_and_survive_an_insertion_of_any_length(spark):
+    names = ["GPL-2.0", "LGPL-2.1", "LGPL-2.0", "LGPL-3.0", "GPL-3.0", "Apache-2.0", "Apache-2.0", "MPL-2.0"]
+    halves = BODIES["MIT"].split("subject to")
+    texts = [
+        "\n\n".join(map(BODIES.get, names)),
+        f"{halves[0]} {prose(1, 900)} All rights reserved. {prose(2, 900)} subject to {halves[1]}",
+        BODIES["GPL-3.0"].replace("8. Termination.", f"{prose(3, 9000)} 8. Termination."),
+        BODIES["Apache-2.0"].partition("APPENDIX")[0],
+    ]
+    found = in_order(scan_licenses(documents(spark, texts)), "licenses")
+    assert [[(match.license, round(match.full_coverage, 2)) for match in matches] for matches in found] == [
+        [(name, 1) for name in names],
+        [("MIT", 1), ("LicenseRef-all-rights-reserved", 0)],
+        [("GPL-3.0", 1)],
+        [("Apache-2.0", 0.89)],
+    ]
+
+
+def test_notices_and_tags_name_a_license_without_covering_it(spark):
+    expected = {
+        GNU_NOTICE.format(name="GNU Library General Public License", version=2): ["LGPL-2.0"],
+        GNU_NOTICE.format(name="GNU Lesser General Public License", version=2): [],
+        "released under the MIT License": ["MIT"],
+        "// SPDX-License-Identifier: MIT.\nOR else": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note) OR MIT-0 */": ["GPL-2.0", "MIT-0"],
+    }
+    found = in_order(scan_licenses(documents(spark, list(expected))), "licenses")
+    assert [[match.license for match in matches] for matches in found] == list(expected.values())
+    assert {(match.is_notice, match.full_coverage) for matches in found for match in matches} == {(True, 0)}
+
+
+def test_of_two_templates_that_fit_equally_the_first_by_name_is_reported(spark):
+    twins = [Template(name, "granted", MIT) for name in ("Zed", "Abe")]
+    assert in_order(scan_licenses(documents(spark, [MIT]), twins), "licenses.license") == [["Abe"]]
