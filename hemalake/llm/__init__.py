@@ -7,6 +7,8 @@ its findings as further columns. Unless its docstring says otherwise:
 - Repeated rows all come back, with equal findings. A null or repeated ``doc_id`` is carried along.
 - Other columns pass through, null or not. One that has the name of a finding is replaced by it.
 - An empty table gives an empty table with the same columns as any other.
+
+If the session has no limit on the size of Arrow batches, the first operator that runs Python gives it one for good.
 """
 
 import sys

@@ -119,6 +119,9 @@ def _reuse_freed_memory() -> None:
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    """A task holds dozens of bytes per byte of its batch, so batches are small unless the session says otherwise."""
+    """A task holds dozens of bytes per byte of its batch, so batches are small unless the session says otherwise.
+
+    Spark reads the setting only when a plan runs, so it has to stay in the session, for later queries too.
+    """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
