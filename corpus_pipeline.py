@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but
 the last return the columns that they were given. Null and empty texts pass through every stage and end with no
-tokens, repeated rows end as one, and an empty table gives an empty corpus.
+tokens, repeated rows end as one, and an empty table gives an empty corpus. Every stage reads texts of any length
+whole, and leaves other columns as they are, null or not, even one that is named like a finding.
 """
 
 from __future__ import annotations
@@ -28,13 +29,16 @@ from hemalake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the labelled documents of the folder, rejects."""
+    """Drop what a classifier, fitted on the labelled documents of the folder, scores at 0.7 or more."""
     scored = score_toxicity(_set_aside(docs), toxicity_model(spark, sf_dir))
     return _restored(scored.where("predicted = 0"), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that five documents share in the last of them. A document that loses all its words goes."""
+    """Leave each long line that five documents share in the last of them. A document that loses all its words goes.
+
+    Rows with the same id are one document, so all that have the largest keep the line.
+    """
     deduplicated = dedup_lines(_set_aside(docs), keep="last")
     changed, text = F.col("n_dropped") > 0, F.col("kept_text")
     kept = deduplicated.where(~changed | text.rlike(WORD))
@@ -46,18 +50,27 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a similarity of 0.8 or more between 5-word shingles."""
+    """Keep the first document of each group linked by a similarity of 0.8 or more between 5-word shingles.
+
+    Rows with the same id are ordered by a hash of their text, and then by their other columns.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark, as it is or with other numbers and names."""
+    """Drop the documents that hold an item of the folder's benchmark, as it is or with other numbers and names.
+
+    A match exactly at a limit counts. Wording that many items share, such as an instruction, drops nothing.
+    """
     flagged = flag_contamination(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
     return _restored(flagged.where("NOT contaminated"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens``, and ``round_trips``: whether the ids decode to the text again."""
+    """``doc_id``, ``token_ids``, ``n_tokens``, and ``round_trips``: whether the ids decode to the text again.
+
+    Of equal merges within a word, the leftmost is made first.
+    """
     vocabulary = read_vocabulary(tokenizer_path(BPE_FILE))
     return decode_tokens(encode_texts(_set_aside(docs), vocabulary), vocabulary).select(
         "doc_id",

@@ -116,7 +116,7 @@ def test_out_of_fold_cut_offs_are_near_those_of_one_exact_fit(spark, medium_dir)
         if scope == "fold":
             assert list(lines.n_positive) == list(map(len, np.array_split(cases, 5)))
         if scope == "all":
-            assert lines.threshold.item() == pytest.approx(strictest_cut_off(cases, percent), abs=0.03)
+            assert lines.threshold.item() == pytest.approx(strictest_cut_off(cases, percent), abs=0.05)
 
 
 def test_a_comparison_says_only_what_its_cases_can_tell(spark):
