@@ -25,6 +25,11 @@ def without_marker(field: Column) -> Column:
     return F.when(~F.array_contains(constant_array(MISSING_MARKERS, "string"), field), field)
 
 
+def without_marker_sql(field: str) -> str:
+    """`without_marker` as SQL, which a wide table can send to the JVM in one piece."""
+    return f"if({field} IN {MISSING_MARKERS}, NULL, {field})"
+
+
 def split_fields(record: Column, separator: str) -> Column:
     """The unquoted, untrimmed fields of a record. Most records have no quote and take a plain split."""
     unquoted = F.transform(fields_as_written(record, separator), _unquoted)

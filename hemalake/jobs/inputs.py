@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from hemalake.operators.columns import MissingColumnsError, require_columns
 from hemalake.operators.sampling import stratified_split, with_content_ids
-from hemalake.operators.unions import union_sources
 from hemalake.plans.districts import DistrictRegister
 from hemalake.plans.records import Source
 from hemalake.registry import (
@@ -92,15 +90,18 @@ class RegistryFiles:
 
         Regional files with the same columns and types are stacked, so that they share one shuffle.
         """
-        files = [*(file for _, file in self._records), self.districts]
-        scan = CsvScan(spark, files)
-        *tables, districts = map_concurrently(spark, lambda file: _lower_cased(scan.table(file, SOURCE_FILE)), files)
-        alike = defaultdict(list)
-        for (layout, file), table in zip(self._records, tables):
-            require_columns(table, stored_names(layout.required), file.name)
-            alike[layout, frozenset(table.dtypes)].append(table)
-        sources = [Source(layout, union_sources(group)) for (layout, _), group in alike.items()]
-        return RegistryContent(sources, DistrictRegister(districts), scan.malformed_lines)
+        scan = CsvScan(spark, [*(file for _, file in self._records), self.districts])
+
+        def sources() -> Iterator[Source]:
+            for layout in LAYOUTS:
+                for files, table in scan.stacked([file for own, file in self._records if own is layout], SOURCE_FILE):
+                    names = ", ".join(file.name for file in files)
+                    yield Source(layout, require_columns(_lower_cased(table), stored_names(layout.required), names))
+
+        def register() -> DistrictRegister:
+            return DistrictRegister(_lower_cased(scan.table(self.districts)))
+
+        return RegistryContent(*run_concurrently(spark, lambda: list(sources()), register), scan.malformed_lines)
 
     @property
     def _records(self) -> list[tuple[Layout, CsvSource]]:

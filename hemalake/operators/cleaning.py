@@ -17,11 +17,18 @@ _SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
 def infer_types(table: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that holds all of its values, found in one pass."""
-    texts = {name: F.col(quoted(name)) for name, kind in table.dtypes if kind == "string"}
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    types = narrowest_types(table, texts)
+    return table.withColumns({name: F.col(quoted(name)).cast(kind) for (name,), kind in types.items()})
+
+
+def narrowest_types(table: DataFrame, texts: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, str]:
+    """The SQL type of each text column within each of a few groups, keyed by the group's values and the name."""
     if not texts:
-        return table
-    found = table.agg(*map(inferred_type, texts.values())).first()
-    return table.withColumns({name: texts[name].cast(_SPARK_TYPES[kind]) for name, kind in zip(texts, found)})
+        return {}
+    cells = table.selectExpr(*by, f"posexplode(array({', '.join(map(quoted, texts))})) AS (place, cell)")
+    found = cells.groupBy(*by, "place").agg(inferred_type(F.col("cell"))).collect()
+    return {(*group, texts[place]): _SPARK_TYPES[kind] for *group, place, kind in found}
 
 
 def coerce_numeric(table: DataFrame, columns: Sequence[str]) -> DataFrame:

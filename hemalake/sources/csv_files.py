@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hemalake.functions.csv_fields import fields_as_written, without_marker
+from hemalake.functions.csv_fields import fields_as_written, without_marker_sql
 from hemalake.functions.literals import constant_array, quoted
-from hemalake.operators.cleaning import infer_types
-from hemalake.runtime import map_concurrently, new_scratch_folder
+from hemalake.operators.cleaning import narrowest_types
+from hemalake.runtime import new_scratch_folder
 from hemalake.sources.deliveries import Deliveries, by_separator, malformed_among, warn_of_malformed
 from hemalake.sources.folders import Folder, VersionedFolder, glob_escaped
 from hemalake.sources.record_lines import join_record_lines, scan_lines
@@ -54,44 +55,80 @@ class CsvSource:
 
 
 class CsvScan:
-    """Some sources, each read by its own header and separator.
+    """Some sources, each read by its own header and separator. Their number does not add to the plan or the jobs.
 
     Every line is split once, into one Parquet copy in the shared folder that serves all later reads. The scan
     stops with the names of all absent sources, and warns of each file with malformed lines.
     """
 
     def __init__(self, spark: SparkSession, sources: Sequence[CsvSource]):
-        if missing := [source for source in sources if not Folder(spark, source.path).exists()]:
+        folders = {source.path: Folder(spark, source.path) for source in sources}
+        if missing := [source for source in sources if not folders[source.path].exists()]:
             listing = ", ".join(f"{source.name} ({source.path})" for source in missing)
             raise FileNotFoundError(f"These sources are missing: {listing}")
-        self._numbers = {path: no for no, path in enumerate(dict.fromkeys(source.path for source in sources))}
-        separators = {str(self._numbers[source.path]): source.separator for source in sources}
-        kinds = {path: F.lit(str(number)) for path, number in self._numbers.items()}
-        records, headers = join_record_lines(scan_lines(spark, kinds, F.col("_metadata.file_path")), separators)
-        deliveries = Deliveries(records, separators, headers)
-        self._columns = _columns_by_source(deliveries, len(self._numbers))
-        body, folder = _with_aligned_cells(deliveries, self._columns, separators), new_scratch_folder(spark, "csv")
-        body.write.partitionBy("kind").parquet(folder)
+        self._numbers = {path: no for no, path in enumerate(folders)}
+        paths = defaultdict(list)
+        for path, separator in {source.path: source.separator for source in sources}.items():
+            paths[separator].append(folders[path].path)
+        # Here the kind of a file is its separator.
+        separators, groups = {mark: mark for mark in paths}, [(paths[mark], F.lit(mark)) for mark in paths]
+        records, headers = join_record_lines(scan_lines(spark, groups, F.col("_metadata.file_path")), separators)
+        deliveries, source_no = Deliveries(records, separators, headers), _source_number(folders.values())
+
+        self._columns = _columns_by_source(deliveries.headers.withColumn("source_no", source_no), len(folders))
+        body, folder = _with_cells(deliveries, source_no, self._columns, separators), new_scratch_folder(spark, "csv")
+        body.write.partitionBy("source_no").parquet(folder)
         self._body = spark.read.schema(body.schema).parquet(glob_escaped(folder))
         self.malformed_lines = malformed_among(self._body)
         warn_of_malformed(self.malformed_lines)
 
     def text(self, source: CsvSource) -> DataFrame:
         """The lines that are not set aside, as untrimmed text. In a hand-made export, markers are nulls."""
-        number = self._numbers[source.path]
-        cells = [F.col("cells")[position] for position in range(len(self._columns[number]))]
-        records = self._body.filter(f"kind = '{number}' AND NOT is_set_aside")
-        return records.select(*(cells if source.types else map(without_marker, cells))).toDF(*self._columns[number])
+        return self._rows([source], dict.fromkeys(self._columns[self._numbers[source.path]], "string"))
 
     def table(self, source: CsvSource, tag: str | None = None) -> DataFrame:
         """A source with typed columns, and with its name in a first column called ``tag``, if that is given."""
-        rows = self.text(source)
-        if source.types:
-            typed = (name for name in rows.columns if name in source.types)
-            rows = rows.withColumns({name: F.col(quoted(name)).cast(source.types[name]) for name in typed})
-        else:
-            rows = infer_types(rows)
-        return rows.drop(tag).select(F.lit(source.name).alias(tag), "*") if tag else rows
+        return self.tables([source], tag)[0]
+
+    def tables(self, sources: Sequence[CsvSource], tag: str | None = None) -> list[DataFrame]:
+        """The `table` of each source. One pass infers the types of all."""
+        return [self._rows([source], types, tag) for source, types in zip(sources, self._types(sources))]
+
+    def stacked(self, sources: Sequence[CsvSource], tag: str) -> list[tuple[list[CsvSource], DataFrame]]:
+        """Like `tables`, but sources with the same columns and types come together, as one table from one scan."""
+        alike, times_listed = defaultdict(list), Counter()
+        for source, types in zip(sources, self._types(sources)):
+            alike[tuple(types.items()), bool(source.types), times_listed[source.path]].append(source)
+            times_listed[source.path] += 1
+        return [(group, self._rows(group, dict(types), tag)) for (types, *_), group in alike.items()]
+
+    def _rows(self, sources: Sequence[CsvSource], types: Mapping[str, str], tag: str | None = None) -> DataFrame:
+        cells = [f"cell_{no}" if sources[0].types else without_marker_sql(f"cell_{no}") for no in range(len(types))]
+        typed = (f"CAST({cell} AS {kind}) AS {quoted(name)}" for cell, (name, kind) in zip(cells, types.items()))
+        if not tag:
+            return self._records(sources).selectExpr(*typed)
+        names = {self._numbers[source.path]: source.name for source in sources}
+        name = constant_array(map(names.get, self._numbers.values()), "string")[F.col("source_no")]
+        others = (column for column, own in zip(typed, types) if own.lower() != tag.lower())
+        return self._records(sources).withColumn("source_name", name).selectExpr(f"source_name {quoted(tag)}", *others)
+
+    def _records(self, sources: Sequence[CsvSource]) -> DataFrame:
+        numbers = ", ".join(str(self._numbers[source.path]) for source in sources)
+        return self._body.filter(f"source_no IN ({numbers}) AND NOT is_set_aside")
+
+    def _types(self, sources: Sequence[CsvSource]) -> list[dict[str, str]]:
+        """The SQL type of each column of each source: as given, or else the narrowest that holds all its values."""
+        inferred, cells = {}, [f"cell_{no}" for no in range(max(map(len, self._columns)))]
+        if exports := [source for source in sources if not source.types]:
+            values = self._records(exports).withColumns({cell: F.expr(without_marker_sql(cell)) for cell in cells})
+            inferred = narrowest_types(values, cells, ["source_no"])
+
+        def of(source: CsvSource, number: int) -> dict[str, str]:
+            if source.types:
+                return {name: source.types.get(name, "string") for name in self._columns[number]}
+            return {name: inferred.get((number, cell), "string") for name, cell in zip(self._columns[number], cells)}
+
+        return [of(source, self._numbers[source.path]) for source in sources]
 
 
 def csv_scan(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
@@ -107,8 +144,7 @@ def read_source(spark: SparkSession, source: CsvSource) -> DataFrame:
 
 def multi_source_scan(spark: SparkSession, sources: Sequence[CsvSource], tag: str) -> list[DataFrame]:
     """Each source with typed columns, and its name in a first column called ``tag``."""
-    scan = CsvScan(spark, sources)
-    return map_concurrently(spark, lambda source: scan.table(source, tag), sources)
+    return CsvScan(spark, sources).tables(sources, tag)
 
 
 def write_csv(
@@ -145,27 +181,45 @@ def read_plain_csv(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(glob_escaped(folder), columns, multiLine=True, mode="FAILFAST")
 
 
-def _columns_by_source(deliveries: Deliveries, n_sources: int) -> list[list[str]]:
+def _source_number(folders: Iterable[Folder]) -> Column:
+    """A generator of the number of each source that a ``file_name`` belongs to."""
+    roots = constant_array((f"{folder.uri}/" for folder in folders), "string")
+
+    def comparable(uri: Column) -> Column:
+        return F.regexp_replace(uri, ":/+", ":/")
+
+    def number(root: Column, no: Column) -> Column:
+        return F.when(comparable(F.concat("file_name", F.lit("/"))).startswith(comparable(root)), no)
+
+    return F.explode(F.array_compact(F.transform(roots, number)))
+
+
+def _columns_by_source(headers: DataFrame, n_sources: int) -> list[list[str]]:
     """The names in the headers of each source's files. Of those that differ at most in case, the first counts."""
     columns = [{} for _ in range(n_sources)]
-    headers = deliveries.headers.groupBy("kind", "names").agg(F.min("file_name").alias("first_file"))
-    for header in sorted(headers.collect(), key=lambda header: header.first_file):
+    distinct = headers.groupBy("source_no", "names").agg(F.min("file_name").alias("first_file"))
+    for header in sorted(distinct.collect(), key=lambda header: header.first_file):
         for name in header.names:
-            columns[int(header.kind)].setdefault(name.lower(), name)
+            columns[header.source_no].setdefault(name.lower(), name)
     return [list(names.values()) for names in columns]
 
 
-def _with_aligned_cells(deliveries: Deliveries, columns: list[list[str]], separators: Mapping[str, str]) -> DataFrame:
-    """The body with ``cells`` in the order of its source's columns. Only malformed lines keep their text."""
+def _with_cells(
+    deliveries: Deliveries, source_no: Column, columns: list[list[str]], separators: Mapping[str, str]
+) -> DataFrame:
+    """The body with ``cell_0`` and on, in the order of its source's columns. Only malformed lines keep their text."""
+    wanted = constant_array(columns, "array<string>")[F.col("source_no")]
+    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     as_written = by_separator(lambda separator: fields_as_written(F.col("line_text"), separator), separators)
-
-    def cell(position: Column) -> Column:
-        field = F.get("fields", position)
-        is_empty_text = F.col("line_text").contains('""') & (F.get(as_written, position) == '""')
-        return F.when((field != "") | is_empty_text, field)
-
-    wanted = constant_array(columns, "array<string>")[F.col("kind").cast("int")]
-    body = deliveries.body(positions=F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1))
-    evidence = (F.when(F.col("problem").isNotNull(), F.col(name)).alias(name) for name in ("line_text", "fields"))
-    aligned = body.withColumn("cells", F.transform("positions", cell))
-    return aligned.select("file_name", "line_no", "problem", "is_set_aside", "width", *evidence, "cells", "kind")
+    body = deliveries.body(source_no=source_no, positions=positions)
+
+    def cell(no: int) -> str:
+        field, is_empty_text = f"get(fields, get(positions, {no}))", f"""get(written, get(positions, {no})) = '""'"""
+        return f"if({field} != '' OR {is_empty_text}, {field}, NULL) AS cell_{no}"
+
+    return body.withColumn("written", F.when(F.col("line_text").contains('""'), as_written)).selectExpr(
+        *("file_name", "line_no", "problem", "is_set_aside", "width"),
+        *(f"nvl2(problem, {name}, NULL) AS {name}" for name in ("line_text", "fields")),
+        *map(cell, range(max(map(len, columns)))),
+        "source_no",
+    )

@@ -86,13 +86,18 @@ class Deliveries:
         """The non-empty lines below each header, with ``fields``, any ``problem``, and ``is_set_aside``.
 
         A line with a bad quote or more fields than its header is set aside, as its values cannot be told apart.
-        ``header_facts`` are further columns, computed from `headers` once per file rather than per line.
+        ``header_facts`` are further columns, computed in turn from `headers`, once per file rather than per line.
         """
-        facts = [fact.alias(name) for name, fact in header_facts.items()]
-        files = self._header_lookup.reduced(
-            lambda headers: headers.select("file_name", "header_line_no", F.size("names").alias("width"), *facts)
-        )
-        lines = files.join(spread(self._lines).filter("line_text != ''"), ["file_name"], "inner", match_nulls=False)
+
+        def with_facts(headers: DataFrame) -> DataFrame:
+            for name, fact in header_facts.items():
+                headers = headers.withColumn(name, fact)
+            return headers.selectExpr("file_name", "header_line_no", "size(names) width", *map(quoted, header_facts))
+
+        files = self._header_lookup.reduced(with_facts)
+        # Lines that come with their headers are read straight from text files, which Spark has split already.
+        lines = spread(self._lines) if self._header_lines is None else self._lines
+        lines = files.join(lines.filter("line_text != ''"), ["file_name"], "inner", match_nulls=False)
         return self._with_fields(lines.filter("line_no > header_line_no")).selectExpr(
             "*", f"{_PROBLEM} AS problem", "size(fields) > width OR NOT is_well_quoted AS is_set_aside"
         )

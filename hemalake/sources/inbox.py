@@ -18,7 +18,7 @@ from hemalake.sources.tables import ANY_FILE_AGE
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The records of all files in the inbox: ``file_name``, ``line_no``, ``kind`` and ``line_text``."""
     file_name, kind = _file_name_and_kind(spark, inbox)
-    return materialize(join_record_lines(scan_lines(spark, {inbox: kind}, file_name)).records)
+    return materialize(join_record_lines(scan_lines(spark, [([str(inbox)], kind)], file_name)).records)
 
 
 def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:

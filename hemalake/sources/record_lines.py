@@ -12,7 +12,7 @@ fetched and joined; all other text stays in its files until the caller reads it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +43,8 @@ class RecordLines(NamedTuple):
     headers: DataFrame
 
 
-def scan_lines(spark: SparkSession, kinds: Mapping[str, Column], file_name: Column) -> DataFrame:
-    """The `placed_lines` below some paths, each path with its kind. Every scan cuts them into the same blocks.
+def scan_lines(spark: SparkSession, groups: Iterable[tuple[Sequence[str], Column]], file_name: Column) -> DataFrame:
+    """The `placed_lines` below some groups of paths, each with its kind. Every scan cuts them into the same blocks.
 
     Spark sizes blocks by the cores that the cluster has at the moment, so these get settings that never change.
     """
@@ -53,7 +53,7 @@ def scan_lines(spark: SparkSession, kinds: Mapping[str, Column], file_name: Colu
     for name, value in settings.items() - pinned.conf.getAll.items():
         pinned.conf.set(name, value)
     reader = pinned.read.options(**TEXT_OPTIONS)
-    scans = [placed_lines(reader.text(glob_escaped(str(path))), file_name, kind) for path, kind in kinds.items()]
+    scans = [placed_lines(reader.text(list(map(glob_escaped, paths))), file_name, kind) for paths, kind in groups]
     # A union belongs to the session of its first table.
     return union_sources([literal_table(spark, [], scans[0].schema.toDDL()), *scans])
 
