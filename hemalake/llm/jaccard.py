@@ -8,7 +8,7 @@
 5. Connected components of the verified links are the groups.
 
 Copies count as one set from step 2 on. Near copies that are all linked with their anchor cost one comparison each,
-however many they are. Step 4 is spread evenly, but its work is the loose members times all members.
+however many they are. Step 4 is spread evenly, but compares the sketches of loose members with those of all.
 """
 
 from __future__ import annotations
@@ -71,14 +71,18 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each group of `group_near_duplicates`: that with the smallest id, once, even if it is repeated."""
+    """One row of each group of `group_near_duplicates`: that with the smallest id, once, even if it is repeated.
+
+    Of rows with that id and the same text, the one whose JSON form sorts first stays.
+    """
     similarity = Similarity.of(shingle_words, threshold)
     groups = _groups(_candidates(docs, similarity), similarity)
     exceptions = groups.where("NOT is_keeper OR n_rows > 1").select("row_key", "is_keeper")
     flag = unused_name(docs)
     reserved = docs.withColumn(flag, F.lit(None))
     flagged = with_sparse_findings(reserved, exceptions, lambda found: F.struct(found["is_keeper"].alias(flag)))
-    repeated = flagged.where(F.col(flag)).dropDuplicates(["doc_id", "text"])
+    first = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("first")
+    repeated = flagged.where(F.col(flag)).groupBy("doc_id", "text").agg(first).select("first.*")
     return flagged.where(F.col(flag).isNull()).union(repeated).drop(flag)
 
 

@@ -138,9 +138,9 @@ def spanning_links(
     ``groups`` labels what is known to be connected, and is updated. Pairs within a group are not compared,
     and neither are those whose one-bit sketches are too far apart.
     """
-    shingles, sketches = sets.each(), _bit_sketches(sets)
+    shingles, sketches = sets.each(), _same_width(*bit_sketches(sets))
     for one in left:
-        close = _not_too_far(sets, sketches, one, right[groups[right] != groups[one]], similarity)
+        close = _not_too_far(sets.sizes, sketches, one, right[groups[right] != groups[one]], similarity)
         while len(close):
             other, close = close[0], close[1:]
             n_shared = len(np.intersect1d(shingles[one], shingles[other], assume_unique=True))
@@ -154,29 +154,49 @@ def all_links(
     sets: ShingleSets, left: np.ndarray, right: np.ndarray, similarity: Similarity
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each of the ``left`` sets with all its verified partners on the ``right``. No pair comes twice."""
-    shingles, sketches, starts = sets.each(), _bit_sketches(sets), offsets_of(sets.sizes)
+    shingles, sketches, starts = sets.each(), _same_width(*bit_sketches(sets)), offsets_of(sets.sizes)
     for one in left:
         right = right[right != one]
-        close = _not_too_far(sets, sketches, one, right, similarity)
+        close = _not_too_far(sets.sizes, sketches, one, right, similarity)
         theirs = sets.shingles[ranges(starts[close], sets.sizes[close])]
         is_shared = shingles[one].take(np.searchsorted(shingles[one], theirs), mode="clip") == theirs
         n_shared = counts_where(is_shared, sets.sizes[close])
         yield one, close[similarity.holds(n_shared, sets.sizes[close] + sets.sizes[one])]
 
 
+def may_have_partner(
+    sizes: np.ndarray, sketches: pa.ListArray, left: np.ndarray, right: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Flags the sets whose `bit_sketches` do not rule out every set on the other side."""
+    words = _same_width(sketches.flatten().to_numpy().view(np.uint64), sketches.value_lengths().to_numpy())
+    flags = np.zeros(len(sizes), bool)
+    for one in left:
+        right = right[right != one]
+        close = _not_too_far(sizes, words, one, right, similarity)
+        flags[close], flags[one] = True, flags[one] or len(close) > 0
+    return flags
+
+
+def bit_sketches(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of 64-bit words with two bits or more per shingle, and their lengths, which are powers of two."""
+    n_words = 1 << np.frexp(sets.sizes // 32)[1].astype(np.int64)
+    within = (sets.shingles >> 32).view(np.int64) & np.repeat(n_words - 1, sets.sizes)
+    words = np.zeros(n_words.sum(), np.uint64)
+    places = np.repeat(offsets_of(n_words)[:-1], sets.sizes) + within
+    np.bitwise_xor.at(words, places, np.uint64(1) << (sets.shingles & np.uint64(63)))
+    return words, n_words
+
+
+def _same_width(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """One row per sketch. Folding a longer one onto itself gives just what the shortest width would have given."""
+    width = n_words.min()
+    return np.bitwise_xor.reduceat(words.reshape(-1, width), offsets_of(n_words // width)[:-1])
+
+
 def _not_too_far(
-    sets: ShingleSets, sketches: np.ndarray, one: int, others: np.ndarray, similarity: Similarity
+    sizes: np.ndarray, sketches: np.ndarray, one: int, others: np.ndarray, similarity: Similarity
 ) -> np.ndarray:
     """Those of the others that would be linked with the one if they differed in no more than their sketches do."""
     distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-    summed_sizes = sets.sizes[others] + sets.sizes[one]
+    summed_sizes = sizes[others] + sizes[one]
     return others[similarity.holds((summed_sizes - distances) // 2, summed_sizes)]
-
-
-def _bit_sketches(sets: ShingleSets) -> np.ndarray:
-    """Rows of 64-bit words, with two bits or more per shingle of the largest set."""
-    n_words = int(sets.sizes.max()) // 32 + 1
-    sketches = np.zeros(len(sets.sizes) * n_words, np.uint64)
-    places = owners_of(sets.sizes) * n_words + ((sets.shingles >> 32).view(np.int64) * n_words >> 32)
-    np.bitwise_xor.at(sketches, places, np.uint64(1) << (sets.shingles & np.uint64(63)))
-    return sketches.reshape(-1, n_words)

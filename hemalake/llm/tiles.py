@@ -2,33 +2,43 @@
 
 ``members`` has a row of ``anchor``, ``set_id``, ``size`` and ``is_linked``, with the anchor, for each set in each
 gathering. ``sets`` has the ``shingles`` of each ``set_id``. No tile emits more rows than it has sets.
+
+A member of a large gathering lies in many tiles, so at first only its sketch, a thirtieth of its size, goes there.
+Its shingles follow to just those tiles in which the sketches leave it a possible partner.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hemalake.llm.parity import ShingleSets, Similarity, all_links, spanning_links
+from hemalake.llm.arrays import as_lists
+from hemalake.llm.documents import map_batches
+from hemalake.llm.parity import ShingleSets, Similarity, all_links, bit_sketches, may_have_partner, spanning_links
 from hemalake.llm.staging import settle
 
 # A tile compares two chunks, each with about this many sets, and this many shingles, at most.
 CHUNK_SETS = 256
 CHUNK_SHINGLES = 2**20
 
+_TILE = ("anchor", "first", "second")
+_SKETCHES = "set_id binary, sketch array<bigint>"
+
 
 def links_of_loose_members(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of set ids that connect the members not linked with their anchor to all that they are linked with."""
 
     def links(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         groups = np.where(tile["is_linked"].to_numpy(), -1, np.arange(len(tile)))
-        found = list(spanning_links(*_sides(key, tile), groups, similarity))
+        found = list(spanning_links(_shingles(tile), *_sides(key, tile), groups, similarity))
         ones, others = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"one": tile["set_id"].take(ones), "other": tile["set_id"].take(others)})
 
-    return _tiles(members, sets).applyInArrow(links, "one binary, other binary")
+    return _tiles(members, sets, similarity).applyInArrow(links, "one binary, other binary")
 
 
 def rows_of_linked_sets(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -40,7 +50,7 @@ def rows_of_linked_sets(members: DataFrame, sets: DataFrame, similarity: Similar
     def count(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         earlier = [{anchor for anchor in own if anchor < key[0].as_py()} for own in tile["anchors"].to_pylist()]
         copies, n_linked = tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64)
-        for one, partners in all_links(*_sides(key, tile), similarity):
+        for one, partners in all_links(_shingles(tile), *_sides(key, tile), similarity):
             new = [other for other in partners.tolist() if earlier[one].isdisjoint(earlier[other])]
             n_linked[one] += copies[new].sum()
             n_linked[new] += copies[one]
@@ -50,11 +60,27 @@ def rows_of_linked_sets(members: DataFrame, sets: DataFrame, similarity: Similar
     anchors = everyone.groupBy("set_id").agg(F.collect_list("anchor").alias("anchors"))
     described = settle(sets.join(anchors, "set_id"))
     loose = described.selectExpr("explode(anchors) AS anchor", "set_id", "size(shingles) AS size", "false AS is_linked")
-    counts = _tiles(loose, described).applyInArrow(count, "set_id binary, n_linked bigint")
+    counts = _tiles(loose, described, similarity).applyInArrow(count, "set_id binary, n_linked bigint")
     return counts.groupBy("set_id").agg(F.sum("n_linked").alias("n_linked"))
 
 
-def _tiles(members: DataFrame, sets: DataFrame) -> GroupedData:
+def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> GroupedData:
+    """The members that may have a partner in each tile, with the columns of their sets."""
+
+    def sketched(batch: pa.RecordBatch) -> Iterator[tuple]:
+        words, n_words = bit_sketches(ShingleSets.of_lists(batch["shingles"]))
+        yield batch["set_id"], as_lists(words.view(np.int64), n_words)
+
+    def screened(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        sizes, sketches = tile["size"].to_numpy().astype(np.int64), tile["sketch"].combine_chunks()
+        return tile.drop_columns("sketch").filter(may_have_partner(sizes, sketches, *_sides(key, tile), similarity))
+
+    seats = _seated(members, map_batches(sets.select("set_id", "shingles"), sketched, _SKETCHES))
+    hopeful = seats.groupBy(*_TILE).applyInArrow(screened, seats.drop("sketch").schema)
+    return hopeful.join(sets.hint("merge"), "set_id").groupBy(*_TILE)
+
+
+def _seated(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Loose members are hashed into the first chunks, linked ones into the rest. A tile's first chunk is loose."""
 
     def n_chunks(chosen: Column) -> Column:
@@ -71,14 +97,16 @@ def _tiles(members: DataFrame, sets: DataFrame) -> GroupedData:
     opposite = F.expr("explode(sequence(0L, n_loose + if(is_linked, 0, n_linked) - 1))")
     return (
         members.join(layouts, "anchor")
-        .join(sets, "set_id")
-        .select("anchor", "is_linked", *sets.columns, chunk.alias("chunk"), opposite.alias("opposite"))
+        .join(sketches.hint("merge"), "set_id")
+        .select("anchor", "is_linked", "size", *sketches.columns, chunk.alias("chunk"), opposite.alias("opposite"))
         .withColumns({"first": F.least("chunk", "opposite"), "second": F.greatest("chunk", "opposite")})
-        .groupBy("anchor", "first", "second")
     )
 
 
-def _sides(key: tuple[pa.Scalar, ...], tile: pa.Table) -> tuple[ShingleSets, np.ndarray, np.ndarray]:
-    """The sets of a tile, and which of them are in its first and in its second chunk."""
-    left, right = (np.flatnonzero(tile["chunk"].to_numpy() == chunk.as_py()) for chunk in key[1:])
-    return ShingleSets.of_lists(tile["shingles"].combine_chunks()), left, right
+def _shingles(tile: pa.Table) -> ShingleSets:
+    return ShingleSets.of_lists(tile["shingles"].combine_chunks())
+
+
+def _sides(key: tuple[pa.Scalar, ...], tile: pa.Table) -> list[np.ndarray]:
+    """Which sets of a tile are in its first chunk, and which in its second."""
+    return [np.flatnonzero(tile["chunk"].to_numpy() == chunk.as_py()) for chunk in key[1:]]
