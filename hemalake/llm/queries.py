@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hemalake.llm import bpe, secret_scan, subword_model, toxicity, word_model
 from hemalake.llm.decontamination import flag_contamination
 from hemalake.llm.documents import text_or_empty
-from hemalake.llm.expressions import words_of
+from hemalake.llm.expressions import total, words_of
 from hemalake.llm.fill_in_middle import fill_in_middle, restored_text
 from hemalake.llm.filter_audit import audit_filters, flag_later_copies
 from hemalake.llm.jaccard import group_near_duplicates
@@ -123,14 +123,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all strings of 400 bytes that occur twice are removed."""
+    """What each document loses when all strings of 400 bytes that occur twice are removed.
+
+    A copied paragraph is often shorter than that, so the passages of over 50 words that also stand in another
+    document are reported as well.
+    """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
+    return remove_repeated_substrings(read_documents(spark, data_dir), passage_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         _length(F.col("removed_spans")).alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("shared_passages") > 0).alias("has_repeated_passage"),
+        total(F.col("shared_passages"), lambda at: at["end"] - at["start"]).alias("n_repeated_words"),
     )
 
 
@@ -150,7 +156,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names or quotes, its best coverage of a whole one, and where the matches are."""
+    """The licenses that each document names or quotes, where they are, and the most that it quotes of any one."""
     spans = F.transform("licenses", lambda at: F.concat_ws(":", at["license"], at["start"], at["end"]))
     return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
@@ -158,6 +164,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.sort_array(F.array_distinct("licenses.license")), ",").alias("license_ids"),
         F.coalesce(F.array_max("licenses.full_coverage"), F.lit(0.0)).alias("coverage"),
         F.array_join(spans, ",").alias("spans"),
+        _length(F.filter("licenses", lambda match: match["is_notice"])).alias("n_notices"),
     )
 
 

@@ -6,60 +6,108 @@
    common prefix are the repeats.
 4. Where too many segments share an anchor, as at the edges of a common passage, they go through the same steps
    with longer anchors. At the last, the anchor is the window itself, and merging leaves one segment each.
+
+The same search finds the passages that documents share. For that, every word is written as a short code, and
+every segment has an owner, whose own repeats count once.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemalake.llm import minimizers
-from hemalake.llm.arrays import flat_bytes, offsets_of, ranges
-from hemalake.llm.documents import map_batches, map_partitions, row_key, with_findings
+from hemalake.llm import bloom, minimizers
+from hemalake.llm.arrays import Words, flat_bytes, offsets_of, owners_of, ranges, run_starts, string_hashes
+from hemalake.llm.documents import (
+    ROW_KEY_TYPE,
+    map_batches,
+    map_partitions,
+    row_key,
+    text_or_empty,
+    with_sparse_findings,
+)
 from hemalake.llm.expressions import let
 from hemalake.llm.staging import settle, staged
 from hemalake.llm.suffix_array import SuffixArray
 from hemalake.operators.lookup import Lookup
+from hemalake.operators.unions import union_sources
 
 # Each further cut leaves a window this many times fewer anchors to choose from.
 NARROWING = 16
+# Two different words have the same code once in 17 million times.
+CODE_BYTES = 3
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, max_group: int = 512) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_bytes: int = 400, max_group: int = 512, passage_words: int | None = None
+) -> DataFrame:
     """Add ``removed_spans``, the ``start`` and exclusive ``end`` of each run of repeated bytes, and ``kept_bytes``.
 
     A byte of the UTF-8 text goes if it lies in ``min_bytes`` bytes that also start anywhere else in the input,
     be it in the same text, overlapping or not, or in a repeated row. No copy is kept, and no match crosses
     texts. A cut may fall within a character, so the rest is bytes; it is empty for a null text.
 
+    ``passage_words`` adds ``shared_passages``, which removes nothing: the spans, in words, that are covered by
+    runs of that many which another document has too. Words lie between ASCII white space, with A to Z in lower
+    case. A row with the same id and text is no other document.
+
     ``max_group`` bounds the segments with one anchor that meet in a task. The result does not depend on it.
+    Texts without a repeat are never shuffled.
 
     Texts of any length are read whole. Repeated rows all come back, a column named like a finding is replaced,
     and an empty table stays empty.
     """
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    texts = docs.select(row_key().alias("piece"), content.alias("bytes"), F.lit(1).cast("bigint").alias("copies"))
-    spans = _repeated_spans(texts, min_bytes, max(1, min_bytes * 2 // 3), max_group)
-    listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    findings = settle(spans.groupBy(F.col("piece").alias("row_key")).agg(listed))
+    piece, once = row_key().alias("piece"), F.lit(1).cast("bigint").alias("copies")
+    texts = docs.select(piece, content.alias("bytes"), once, F.lit(None).cast("bigint").alias("owner"))
+    searches = {"removed_spans": _repeated_spans(texts, min_bytes, _first_choices(min_bytes), max_group)}
+    if passage_words:
+        searches["shared_passages"] = _shared_passages(docs.select(piece, text_or_empty()), passage_words, max_group)
+    spans = (found.selectExpr("piece AS row_key", f"struct(start, end) AS {name}") for name, found in searches.items())
+    listed = (F.sort_array(F.collect_list(name)).alias(name) for name in searches)
+    findings = settle(union_sources(spans).groupBy("row_key").agg(*listed))
 
     def without(spans: Column, text: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
         parts = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
-        return F.struct(spans.alias("removed_spans"), F.array_join(parts, "").cast("binary").alias("kept_bytes"))
+        return F.array_join(parts, "").cast("binary")
 
     def rewritten(found: Column) -> Column:
-        return let(content, lambda text: without(F.coalesce(found["spans"], F.array()), text))
+        removed, *shared = (F.coalesce(found[name], F.array()).alias(name) for name in searches)
+        return F.struct(removed, let(content, lambda text: without(removed, text)).alias("kept_bytes"), *shared)
+
+    return with_sparse_findings(docs, findings, rewritten)
+
+
+def _shared_passages(texts: DataFrame, min_words: int, max_group: int) -> DataFrame:
+    """``piece``, and the ``start`` and ``end`` in words, of each passage that another piece has too."""
+
+    def coded(batch: pa.RecordBatch) -> Iterator[tuple]:
+        words = Words.split(batch["text"])
+        codes = string_hashes(words.distinct).view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].take(words.codes, axis=0)
+        bounds = itertools.pairwise(offsets_of(words.counts))
+        yield batch["piece"], [codes[start:end].tobytes() for start, end in bounds]
 
-    return with_findings(docs, findings, rewritten)
+    window = CODE_BYTES * min_words
+    with staged(map_batches(texts, coded, f"piece {ROW_KEY_TYPE}, bytes binary")) as stored:
+        pieces = stored.selectExpr("*", "1L AS copies", "xxhash64(piece) AS owner")
+        spans = _repeated_spans(pieces, window, _first_choices(window), max_group)
+    whole_words = f"(start + {CODE_BYTES - 1}) DIV {CODE_BYTES} AS start", f"end DIV {CODE_BYTES} AS end"
+    return spans.selectExpr("piece", *whole_words).where(f"end - start >= {min_words}")
+
+
+def _first_choices(window: int) -> int:
+    return max(1, window * 2 // 3)
 
 
 def _repeated_spans(pieces: DataFrame, window: int, choices: int, max_group: int) -> DataFrame:
-    """``piece``, ``start`` and ``end`` of the repeats in a table of ``piece``, ``bytes`` and number of ``copies``."""
+    """``piece``, ``start`` and ``end`` of the repeats in a table of ``piece``, ``bytes``, ``copies`` and ``owner``."""
     with staged(_suspected_segments(pieces, window, choices)) as segments:
         variety = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("n_distinct"))
         crowded = Lookup.measured(settle(variety.where((F.col("n_distinct") > max_group) & F.lit(choices > 1)))).hinted
@@ -77,20 +125,28 @@ def _suspected_segments(pieces: DataFrame, window: int, choices: int) -> DataFra
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         rows, anchors, starts, sizes, is_periodic = minimizers.segments(*flat_bytes(batch["bytes"]), window, choices)
-        occurrences = batch["copies"].to_numpy()[rows] + is_periodic
-        yield batch["piece"].take(rows), occurrences, anchors, starts.astype(np.int32), sizes.astype(np.int32)
+        owners = batch["owner"].take(rows)
+        copies = batch["copies"].to_numpy()[rows] + (is_periodic & np.asarray(owners.is_null()))
+        yield batch["piece"].take(rows), copies, owners, anchors, starts.astype(np.int32), sizes.astype(np.int32)
 
     def excerpts(text: Column) -> Column:
         return F.transform("cuts", lambda at: at.withField("bytes", F.substring(text, at["start"] + 1, at["size"])))
 
     key_type = pieces.schema["piece"].dataType.simpleString()
-    schema = f"piece {key_type}, occurrences bigint, anchor bigint, start int, size int"
+    schema = f"piece {key_type}, copies bigint, owner bigint, anchor bigint, start int, size int"
     with staged(map_batches(pieces, cut, schema)) as cuts:
-        repeated = settle(cuts.groupBy("anchor").agg(F.sum("occurrences").alias("in_all")).where("in_all > 1"))
+        repeated = settle(cuts.groupBy("anchor").agg(_all_copies()).where("copies > 1"))
         listed = F.collect_set(F.struct("anchor", "start", "size")).alias("cuts")
         wanted = settle(cuts.join(repeated, "anchor", "semi").groupBy("piece").agg(listed))
-    suspects = pieces.join(wanted.hint("merge"), "piece")
-    return suspects.select("piece", "copies", F.inline(let(F.col("bytes"), excerpts))).withColumn("digest", _digest())
+    likely, _ = bloom.split_by_keys(pieces, F.col("piece"), wanted.select("piece"))
+    suspects = likely.join(wanted.hint("merge"), "piece")
+    segments = suspects.select("piece", "copies", "owner", F.inline(let(F.col("bytes"), excerpts)))
+    return segments.withColumn("digest", _digest())
+
+
+def _all_copies() -> Column:
+    """Aggregate: the copies of a group, of which those of one and the same owner count once."""
+    return F.expr("if(min(owner) = max(owner), max(copies), sum(copies)) AS copies")
 
 
 def _digest() -> Column:
@@ -98,13 +154,23 @@ def _digest() -> Column:
 
 
 def _merged_copies(segments: DataFrame) -> DataFrame:
-    return segments.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies")).withColumn("piece", _digest())
+    merged = segments.groupBy("anchor", "bytes").agg(_all_copies(), F.min("owner").alias("owner"))
+    return merged.withColumn("piece", _digest())
 
 
 def _search_suffix_arrays(segments: DataFrame, window: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _with_whole_groups(batches):
-            rows, starts, ends = repeats_within(*flat_bytes(batch["bytes"]), batch["copies"].to_numpy(), window)
+            # Where every segment of an anchor has a copy, all of their windows are repeats as they stand.
+            anchors = batch["anchor"].to_numpy()
+            is_open = np.isin(anchors, anchors[batch["copies"].to_numpy() == 1])
+            whole, batch = batch.filter(~is_open), batch.filter(is_open)
+            ends = pc.binary_length(whole["bytes"]).cast(pa.int32())
+            yield pa.record_batch({"piece": whole["piece"], "start": np.zeros(len(whole), np.int32), "end": ends})
+
+            copies = batch["copies"].to_numpy()
+            owners = None if batch["owner"].null_count else batch["owner"].to_numpy()
+            rows, starts, ends = repeats_within(*flat_bytes(batch["bytes"]), copies, owners, window)
             yield pa.record_batch({"piece": batch["piece"].take(rows), "start": starts, "end": ends})
 
     by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor")
@@ -123,19 +189,25 @@ def _with_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield from held
 
 
-def repeats_within(data: np.ndarray, lengths: np.ndarray, copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The segment, start and end of each run of repeated windows, where each segment stands for some copies."""
+def repeats_within(
+    data: np.ndarray, lengths: np.ndarray, copies: np.ndarray, owners: np.ndarray | None, window: int
+) -> tuple[np.ndarray, ...]:
+    """The segment, start and end of each run of repeated windows, where each segment stands for some copies.
+
+    With ``owners``, equal windows repeat each other only if not all of them have the same one.
+    """
     bounds, n_windows = offsets_of(lengths), lengths - window + 1
-    occurrences = np.zeros(len(data), np.uint8)
-    occurrences[ranges(bounds[:-1], n_windows)] = np.repeat(np.minimum(copies, 2), n_windows)
+    segment_at = np.full(len(data), -1, np.int32)
+    segment_at[ranges(bounds[:-1], n_windows)] = owners_of(n_windows)
 
     suffixes = SuffixArray(data, window)
-    windows = suffixes.order[occurrences[suffixes.order] > 0]
-    is_new = np.ones(len(windows), bool)
+    windows = suffixes.order[segment_at[suffixes.order] >= 0]
+    segments, is_new = segment_at[windows], np.ones(len(windows), bool)
     is_new[1:] = suffixes.common_prefixes(windows[1:], windows[:-1]) < window
+    is_again = ~is_new if owners is None else ~is_new & run_starts(owners[segments])
     strings = np.cumsum(is_new)
     repeated = np.zeros(len(data), np.int8)
-    repeated[windows] = np.bincount(strings, occurrences[windows])[strings] > 1
+    repeated[windows] = np.bincount(strings, is_again | (copies[segments] > 1))[strings] > 0
 
     continues = np.roll(repeated, 1) & repeated
     continues[bounds[:-1]] = 0

@@ -117,3 +117,17 @@ def segmentations(spelling: bytes, pieces: Mapping[bytes, float]) -> list[tuple[
         for head in heads
         for rest, chance in segmentations(spelling[len(head) :], pieces)
     ]
+
+
+def shared_passages(texts: Sequence[str | None], window: int) -> list[list[tuple[int, int]]]:
+    """The runs of each text's words that lie in a window which another text has too."""
+    split = [tuple(words(ascii_lower(text))) for text in texts]
+    holders = Counter(each for text in split for each in {text[at : at + window] for at in range(len(text))})
+    results = []
+    for text in split:
+        shared = bytearray(len(text))
+        for at in range(len(text) - window + 1):
+            if holders[text[at : at + window]] > 1:
+                shared[at : at + window] = b"x" * window
+        results.append([run.span() for run in re.finditer(b"x+", shared)])
+    return results
