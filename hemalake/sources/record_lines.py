@@ -13,8 +13,10 @@ fetched and joined; all other text stays in its files until the caller reads it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,9 @@ def scan_lines(spark: SparkSession, groups: Iterable[tuple[Sequence[str], Column
     pinned = spark.newSession()
     settings = {_MIN_SPLITS_SETTING: str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
     for name, value in settings.items() - pinned.conf.getAll.items():
-        pinned.conf.set(name, value)
+        # A session that was joined may list settings of the whole application, which no session can change.
+        with suppress(AnalysisException):
+            pinned.conf.set(name, value)
     reader = pinned.read.options(**TEXT_OPTIONS)
     scans = [placed_lines(reader.text(list(map(glob_escaped, paths))), file_name, kind) for paths, kind in groups]
     # A union belongs to the session of its first table.
