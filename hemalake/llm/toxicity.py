@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from hemalake.llm.arrays import as_lists, code_points, offsets_of, owners_of, run_starts, sums_of
 from hemalake.llm.documents import batch_function, map_partitions, text_or_empty, with_fields
-from hemalake.llm.staging import settle, staged
+from hemalake.llm.staging import settle
 
 NGRAM_SIZES = (4, 5, 6)
 BUCKET_BITS = 22
@@ -30,8 +30,8 @@ WORD_BREAKS = b'\t\n\r.,;:!?"()'
 HASH_FACTOR = np.uint32(0x9E3779B1)
 # The G statistic that an n-gram unrelated to the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
-# The solver makes a hundred passes. Smaller tasks would spend their time on being scheduled.
-ROWS_PER_SOLVER_TASK = 20_000
+# The solver makes a hundred passes, and in each, every task but a lone one shuffles a gradient of all the features.
+ROWS_PER_SOLVER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -61,16 +61,18 @@ def fit_toxicity(labelled: DataFrame, smoothing: float = 10.0, penalty: float =
 
     The features are all n-grams whose counts differ between the classes beyond chance; the number of hash
     buckets bounds the model. Both classes weigh the same in the fit. If they cannot be told apart, as with no
-    rows or one class, the model gives every text the smoothed share of toxic rows. The table is read once.
-    """
-    with staged(labelled.select(text_or_empty(), F.col("label").cast("int")).where("label IN (0, 1)")) as stored:
-        n_rows, n_toxic = stored.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        buckets, ratios = _telling_ngrams(stored, smoothing)
-        if not len(buckets):
-            return ToxicityModel(buckets, ratios, np.zeros(0), math.log((n_toxic + 1) / (n_rows - n_toxic + 1)))
-        weight = F.when(F.col("label") == 1, n_rows / 2 / n_toxic).otherwise(n_rows / 2 / (n_rows - n_toxic))
-        vectors = settle(_feature_vectors(stored, buckets, ratios).withColumn("weight", weight))
+    rows or one class, the model gives every text the smoothed share of toxic rows.
 
+    The table is read three times rather than copied. Store it first if it is costly to compute.
+    """
+    rows = labelled.select(text_or_empty(), F.col("label").cast("int")).where("label IN (0, 1)")
+    n_rows, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    buckets, ratios = _telling_ngrams(rows, smoothing)
+    if not len(buckets):
+        return ToxicityModel(buckets, ratios, np.zeros(0), math.log((n_toxic + 1) / (n_rows - n_toxic + 1)))
+
+    weight = F.when(F.col("label") == 1, n_rows / 2 / n_toxic).otherwise(n_rows / 2 / (n_rows - n_toxic))
+    vectors = settle(_feature_vectors(rows, buckets, ratios).withColumn("weight", weight))
     solver = LogisticRegression(regParam=penalty / n_rows, standardization=False, weightCol="weight", tol=1e-5)
     fitted = solver.fit(vectors.coalesce(math.ceil(n_rows / ROWS_PER_SOLVER_TASK)))
     return ToxicityModel(buckets, ratios, fitted.coefficients.toArray(), fitted.intercept)
