@@ -112,6 +112,9 @@ def decode_tokens(table: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded_text`` to a table with ``token_ids``, special tokens included.
 
     Null and unknown ids are skipped, a null array is an empty one, and bytes that are not UTF-8 become U+FFFD.
+    Arrays of any length are decoded whole.
+
+    Repeated rows all come back, a column named like a finding is replaced, and an empty table stays empty.
     """
     shared = table.sparkSession.sparkContext.broadcast(pa.array(vocabulary.tokens, pa.binary()))
 

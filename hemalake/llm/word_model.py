@@ -63,7 +63,9 @@ def score_by_words(docs: DataFrame, counts: WordCounts, smoothing: float = 0.1,
 
     Every count, and one more for all unknown words, is raised by ``smoothing``. A null or empty text has one
     token. Up to ``max_frequent`` words are looked up where the text is, and all others by a join; the result
-    does not depend on that number.
+    does not depend on that number. Texts of any length are read whole.
+
+    Repeated rows all come back, a column named like a finding is replaced, and an empty table stays empty.
     """
     spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(_most_frequent(counts.table, max_frequent))
