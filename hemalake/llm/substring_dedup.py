@@ -66,6 +66,7 @@ def remove_repeated_substrings(
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     piece, once = row_key().alias("piece"), F.lit(1).cast("bigint").alias("copies")
     texts = docs.select(piece, content.alias("bytes"), once, F.lit(None).cast("bigint").alias("owner"))
+    # One search after the other: each needs about twice the corpus in scratch space.
     searches = {"removed_spans": _repeated_spans(texts, min_bytes, _first_choices(min_bytes), max_group)}
     if passage_words:
         searches["shared_passages"] = _shared_passages(docs.select(piece, text_or_empty()), passage_words, max_group)
@@ -109,17 +110,27 @@ def _first_choices(window: int) -> int:
 def _repeated_spans(pieces: DataFrame, window: int, choices: int, max_group: int) -> DataFrame:
     """``piece``, ``start`` and ``end`` of the repeats in a table of ``piece``, ``bytes``, ``copies`` and ``owner``."""
     with staged(_suspected_segments(pieces, window, choices)) as segments:
-        variety = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("n_distinct"))
-        crowded = Lookup.measured(settle(variety.where((F.col("n_distinct") > max_group) & F.lit(choices > 1)))).hinted
-        found = _search_suffix_arrays(_merged_copies(segments.join(crowded, "anchor", "anti")), window)
-        if crowded.count():
-            with staged(_merged_copies(segments.join(crowded, "anchor", "semi")).drop("anchor")) as recut:
-                found = found.union(_repeated_spans(recut, window, max(1, choices // NARROWING), max_group))
+        found = _repeats_in_segments(segments, window, choices, max_group)
         places = segments.select("piece", "digest", F.col("start").alias("offset"))
         spans = places.join(found.toDF("digest", "start", "end"), "digest")
         return settle(_joined_up(spans.selectExpr("piece", "offset + start AS start", "offset + end AS end")))
 
 
+def _repeats_in_segments(segments: DataFrame, window: int, choices: int, max_group: int) -> DataFrame:
+    """The digest of each distinct segment that has repeats, with the ``start`` and ``end`` of each."""
+    if choices == 1:
+        # Each segment is one window, so merging has already brought all its copies together.
+        return _merged_copies(segments).where("copies > 1").select("piece", F.lit(0), F.lit(window))
+    variety = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("n_distinct"))
+    crowded = settle(variety.where(F.col("n_distinct") > max_group))
+    if not crowded.count():
+        return _search_suffix_arrays(_merged_copies(segments), window)
+    anchors = Lookup.measured(crowded).hinted
+    found = _search_suffix_arrays(_merged_copies(segments.join(anchors, "anchor", "anti")), window)
+    with staged(_merged_copies(segments.join(anchors, "anchor", "semi")).drop("anchor")) as recut:
+        return found.union(_repeated_spans(recut, window, max(1, choices // NARROWING), max_group))
+
+
 def _suspected_segments(pieces: DataFrame, window: int, choices: int) -> DataFrame:
     """The segments whose anchor occurs again. Anchors are counted before any of the bytes are moved."""
 
@@ -138,8 +149,10 @@ def _suspected_segments(pieces: DataFrame, window: int, choices: int) -> DataFra
         repeated = settle(cuts.groupBy("anchor").agg(_all_copies()).where("copies > 1"))
         listed = F.collect_set(F.struct("anchor", "start", "size")).alias("cuts")
         wanted = settle(cuts.join(repeated, "anchor", "semi").groupBy("piece").agg(listed))
-    likely, _ = bloom.split_by_keys(pieces, F.col("piece"), wanted.select("piece"))
-    suspects = likely.join(wanted.hint("merge"), "piece")
+    # Nearly all segments that are cut again are wanted, so only whole texts are worth screening.
+    if choices == _first_choices(window):
+        pieces, _ = bloom.split_by_keys(pieces, F.col("piece"), wanted.select("piece"))
+    suspects = pieces.join(wanted.hint("merge"), "piece")
     segments = suspects.select("piece", "copies", "owner", F.inline(let(F.col("bytes"), excerpts)))
     return segments.withColumn("digest", _digest())
 
