@@ -92,6 +92,23 @@ def weighted_logistic_scores(training: pd.DataFrame, rows: pd.DataFrame) -> np.n
     return logistic_scores(prepared(training, rows).to_numpy(), weights)
 
 
+def weighted_tree_scores(training: pd.DataFrame, rows: pd.DataFrame, depth: int) -> np.ndarray:
+    """The scores of ``rows`` under the exact greedy Gini tree of ``training`` in which both classes weigh the same."""
+    x, unseen = prepared(training).to_numpy(), prepared(training, rows).to_numpy()
+    target = training.target.to_numpy()
+    weights = class_weights(target)
+
+    def scores(node: np.ndarray, levels: int) -> np.ndarray:
+        if not levels or not (split := best_split(x[node], target[node], weights[node])):
+            return np.full(len(unseen), np.average(target[node], weights=weights[node]))
+        feature, threshold = split
+        left = x[node, feature] <= threshold
+        below = scores(node[left], levels - 1), scores(node[~left], levels - 1)
+        return np.where(unseen[:, feature] <= threshold, *below)
+
+    return scores(np.arange(len(x)), depth)
+
+
 def sampling_margin(target) -> float:
     """How far a measure may stray from that of an exact fit, given the size of the rarer class."""
     return 0.03 + 3 / np.sqrt(np.bincount(target).min())
