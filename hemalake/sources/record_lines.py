@@ -5,9 +5,10 @@ field that its first line leaves open is validly closed on a later one. Otherwis
 as a malformed record, and reading resumes on the next: a stray quote costs one line.
 
 A sequential reader would carry one piece of state: the line, if any, at which the open record began. Here a first
-scan sums up each block of a file, by its number of lines and by what it makes of that state. A prefix scan over the
-summaries gives every block its first line number and its true state. Only the records that span lines are then
-fetched and joined; all other text stays in its files until the caller reads it.
+scan sums up each block of a file in one row: its number of lines, and what it makes of that state. A prefix scan over
+those rows gives every block its first line number and the records that cross its two borders. Only these and the
+headers are fetched through a shuffle. Any other record is put together by the task that reads its block, so what is
+shuffled, stored or broadcast grows with the number of blocks, however many fields are quoted or span lines.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from hemalake.functions.csv_fields import ends_inside_quotes, is_well_quoted
 from hemalake.operators.lookup import Lookup
 from hemalake.operators.unions import union_sources
-from hemalake.runtime import literal_table, materialize, run_concurrently
+from hemalake.runtime import literal_table, materialize
+from hemalake.sources import blocks
+from hemalake.sources.blocks import CARRIED, CLOSED
 from hemalake.sources.deliveries import KIND_SEPARATORS, by_separator
 from hemalake.sources.folders import glob_escaped
 
@@ -31,8 +34,7 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _WITHOUT_RETURN = "if(endswith(text, '\\r'), left(text, length(text) - 1), text)"
-# The states other than a line: no record is open, or the one that was open before still is.
-_CLOSED, _CARRIED = -1, -2
+_FETCHED_SPANS = ("head", "tail", "header")
 
 
 class RecordLines(NamedTuple):
@@ -71,118 +73,98 @@ def placed_lines(text: DataFrame, file_name: Column, kind: Column) -> DataFrame:
 def join_record_lines(text_lines: DataFrame, separators: Mapping[str, str] = KIND_SEPARATORS) -> RecordLines:
     """The records of `scan_lines`, or of the `placed_lines` in one batch of a stream. File names are decoded."""
     # One task reads a block from start to end, so the position rises along it, the same in every scan.
-    lines = text_lines.withColumn("position", F.monotonically_increasing_id() % 2**33)
-    outlines = materialize(_outlines(_steps(lines, separators)))
-    blocks = materialize(_block_summaries(outlines))
-    shifts, members = run_concurrently(
-        lines.sparkSession,
-        lambda: Lookup.measured(blocks.select("file_name", "block", "shift")),
-        lambda: Lookup.measured(materialize(_members(outlines, blocks))),
+    place = {"block_key": F.xxhash64("file_name", "block"), "position": F.monotonically_increasing_id() % 2**33}
+    lines = text_lines.withColumns(place | _quoting(separators))
+    layout = Lookup.measured(materialize(_block_layout(lines)))
+    firsts = (f"if(line_no BETWEEN {span}.first AND {span}.last, {span}.first, NULL)" for span in _FETCHED_SPANS)
+    numbered = (
+        lines.join(layout.hinted, "block_key")
+        .withColumn("line_no", F.expr("position + shift"))
+        .withColumn("first", F.coalesce(*map(F.expr, firsts)))
     )
-    numbered = lines.join(shifts.hinted, ["file_name", "block"]).withColumn("line_no", F.expr("position + shift"))
-    joined = F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') AS text")
-    gathered = materialize(
-        numbered.join(members.hinted, ["file_name", "line_no"])
-        .groupBy("file_name", F.col("first").alias("line_no"), "kind", "is_header")
-        .agg(joined)
+    fetched = materialize(
+        numbered.filter("first IS NOT NULL")
+        .groupBy("file_name", F.col("first").alias("line_no"), "kind")
+        .agg(
+            F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') AS text"),
+            F.expr("any(first = header.first) AS is_header"),
+        )
+    )
+    others = numbered.filter("first IS NULL").selectExpr(
+        "block_key", "file_name", "line_no", "kind", "binary(text) AS text", "opens", "closes"
     )
-    others = numbered.join(members.hinted, ["file_name", "line_no"], "anti")
-    return RecordLines(_as_records(others).union(_as_records(gathered)), _as_records(gathered.filter("is_header")))
+    if not layout.broadcastable:
+        others = others.sortWithinPartitions("block_key", "line_no")
+    records = _as_records(others.mapInArrow(blocks.records, blocks.RECORD)).union(_as_records(fetched))
+    return RecordLines(records, _as_records(fetched.filter("is_header")))
 
 
 def _as_records(lines: DataFrame) -> DataFrame:
     decoded = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
-    return lines.selectExpr(decoded, "line_no", "kind", f"{_WITHOUT_RETURN} AS line_text")
+    readable = lines.withColumn("text", F.col("text").cast("string"))
+    return readable.selectExpr(decoded, "line_no", "kind", f"{_WITHOUT_RETURN} AS line_text")
 
 
-def _steps(lines: DataFrame, separators: Mapping[str, str]) -> DataFrame:
-    """One row per line that opens or ends a quoted field and one for the rest of its block, for both ``start`` states.
-
-    Read as the start of a record, a line ``opens`` a field or not. Read as the rest of an open field, it ``closes``
-    that validly or badly, or, where that is null, leaves one open.
-    """
+def _quoting(separators: Mapping[str, str]) -> dict[str, Column]:
+    """The marks that `blocks` follows."""
 
     def test(holds: Callable[[Column, str], Column], line: Column) -> Column:
         return by_separator(lambda separator: holds(line, separator), separators)
 
     has_quote, text = F.col("text").contains('"'), F.expr(_WITHOUT_RETURN)
     continued = F.concat(F.lit('"'), text)
-    closes = F.when(has_quote & ~test(ends_inside_quotes, continued), test(is_well_quoted, continued))
-    afresh = f"if(opens, at, {_CLOSED})"
-    steps = (
-        lines.withColumns({"opens": has_quote & test(ends_inside_quotes, text), "closes": closes})
-        .groupBy("file_name", "block", "opens", "closes", F.expr("if(opens OR closes IS NOT NULL, position, NULL) at"))
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("max(position) AS last_position"),
-            F.expr("min(position) FILTER (WHERE text NOT IN ('', '\\r')) AS first_with_text"),
-        )
-        .selectExpr(
-            "*",
-            f"{afresh} AS if_closed",
-            f"CASE WHEN closes IS NULL THEN {_CARRIED} WHEN closes THEN {_CLOSED} ELSE {afresh} END AS if_open",
-            f"explode(array({_CLOSED}, {_CARRIED})) AS start",
-        )
-    )
-    return _with_states(steps, ["file_name", "block", "start"], "at")
+    return {
+        "opens": has_quote & test(ends_inside_quotes, text),
+        "closes": F.when(has_quote & ~test(ends_inside_quotes, continued), test(is_well_quoted, continued)),
+    }
+
 
+def _block_layout(lines: DataFrame) -> DataFrame:
+    """Per ``block_key``: the ``shift`` from positions to line numbers, and up to three spans of lines to fetch.
 
-def _outlines(steps: DataFrame) -> DataFrame:
-    """Of each block and start, one row per ``span`` of lines that ends in it, and one for all its other steps."""
-    span = F.expr(f"if(closes AND before != {_CLOSED}, named_struct('first', before, 'last', at), NULL) AS span")
-    return steps.groupBy("file_name", "block", "start", span).agg(
-        F.expr("sum(n_lines) AS n_lines"),
-        F.expr("max(last_position) AS last_position"),
-        F.expr("min(first_with_text) AS first_with_text"),
-        F.expr("max(struct(at, after)) AS last_step"),
+    These are the record that ends in the block but began before, its ``head``; the one that goes on after it, its
+    ``tail``; and the ``header`` of its file, if that begins in it.
+    """
+    summaries = lines.selectExpr(
+        *("file_name", "block.file_name AS part", "block.file_block_start AS start", "block_key", "position"),
+        *("text NOT IN ('', '\\r') AS has_text", "opens", "closes"),
+    ).mapInArrow(blocks.summaries, blocks.SUMMARY)
+    numbered = summaries.withColumn("top", F.expr(f"1 + nvl(sum(n_lines) {_over_blocks('ASC')}, 0)")).withColumns(
+        {state: F.expr(f"if({state} < 0, {state}, top + {state})") for state in ("if_closed", "if_open")}
     )
 
+    def span(first: str, last: str) -> str:
+        return f"nvl2({first} + {last}, named_struct('first', {first}, 'last', {last}), NULL)"
 
-def _block_summaries(outlines: DataFrame) -> DataFrame:
-    """Per block: the ``shift`` from positions to line numbers, the state ``before`` it, and its file's ``header``."""
-    ends = {"if_closed": _CLOSED, "if_open": _CARRIED}
-    blocks = outlines.groupBy("file_name", "block").agg(
-        F.expr(f"sum(n_lines) FILTER (WHERE start = {_CLOSED}) AS n_lines"),
-        F.expr("max(last_position) AS last_position"),
-        F.expr("min(first_with_text) AS first_with_text"),
-        *(F.expr(f"max(if(start = {state}, last_step, NULL)).after AS {end}") for end, state in ends.items()),
-    )
-    shift = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block ROWS UNBOUNDED PRECEDING) - last_position"
-    numbered = blocks.withColumn("shift", F.expr(shift)).selectExpr(
-        *("file_name", "block", "shift", f"{_CLOSED} AS start"),
-        *(f"if({end} < 0, {end}, {end} + shift) AS {end}" for end in ends),
-        "min(first_with_text + shift) OVER (PARTITION BY file_name) AS header",
+    return (
+        _with_states(numbered)
+        .withColumn("head", F.expr(span(f"nullif(before, {CLOSED})", "top + head_last")))
+        .withColumn("opening", F.expr(span("top + opening_first", "top + opening_last")))
+        .withColumn("next_head", F.expr(f"last(head, true) {_over_blocks('DESC')}"))
+        .selectExpr(
+            *("block_key", "top - position AS shift", "head"),
+            "if(next_head.first < top + n_lines, next_head, NULL) AS tail",
+            "if(opening = min(opening) OVER (PARTITION BY file_name), opening, NULL) AS header",
+        )
     )
-    return _with_states(numbered, ["file_name"], "block").select("file_name", "block", "shift", "before", "header")
 
 
-def _with_states(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The prefix scan: add the states ``before`` and ``after`` each step, where the first finds the state ``start``.
+def _with_states(summaries: DataFrame) -> DataFrame:
+    """The prefix scan: add the state ``before`` each block.
 
-    A step leaves the state ``if_closed`` or ``if_open``, by what it finds. As to whether a record is open, it can
-    only settle that, keep it or flip it. So the last step that settled it, and the flips since, tell what it finds.
+    A block leaves the state ``if_closed`` or ``if_open``, by what it finds. As to whether a record is open, it can
+    only settle that, keep it or flip it. So the last block that settled it, and the flips since, tell what it finds.
     """
-    ordered = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
-    earlier = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opens, stays_open = f"(if_closed != {_CLOSED})", f"(if_open != {_CLOSED})"
+    earlier, opens, stays_open = _over_blocks("ASC"), f"(if_closed != {CLOSED})", f"(if_open != {CLOSED})"
     settled = f"last(if({opens} = {stays_open}, {opens} != flipped, NULL), true) {earlier}"
     return (
-        steps.withColumn("flipped", F.expr(f"count_if({opens} AND NOT {stays_open}) {earlier} % 2 = 1"))
-        .withColumn("left", F.expr(f"if(nvl({settled}, start != {_CLOSED}) != flipped, if_open, if_closed)"))
-        .withColumn("before", F.expr(f"nvl(last(nullif(left, {_CARRIED}), true) {earlier}, start)"))
-        .withColumn("after", F.expr(f"if(left = {_CARRIED}, before, left)"))
-        .drop("flipped", "left", "if_closed", "if_open")
+        summaries.withColumn("flipped", F.expr(f"count_if({opens} AND NOT {stays_open}) {earlier} % 2 = 1"))
+        .withColumn("left", F.expr(f"if(nvl({settled}, false) != flipped, if_open, if_closed)"))
+        .withColumn("before", F.expr(f"nvl(last(nullif(left, {CARRIED}), true) {earlier}, {CLOSED})"))
     )
 
 
-def _members(outlines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each ``line_no`` of a header or of a record that spans lines, with the ``first`` line of its record."""
-    spans = (
-        outlines.filter("span IS NOT NULL")
-        .join(blocks.hint("merge"), ["file_name", "block"])
-        .filter(f"(start = {_CLOSED}) = (before = {_CLOSED})")
-        .withColumn("first", F.expr(f"if(span.first = {_CARRIED}, before, span.first + shift)"))
-        .selectExpr("file_name", "first", "first = header", "explode(sequence(first, span.last + shift))")
-    )
-    headers = blocks.selectExpr("file_name", "header AS first", "true AS is_header", "header AS line_no")
-    return headers.union(spans).distinct()
+def _over_blocks(direction: str) -> str:
+    """The window of the blocks that a walk through a file has passed."""
+    order = f"ORDER BY part {direction}, start {direction}"
+    return f"OVER (PARTITION BY file_name {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

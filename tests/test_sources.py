@@ -31,7 +31,7 @@ from hemalake.sources.deliveries import Deliveries
 from hemalake.sources.folders import RollingFolder, VersionedFolder, version_number
 from hemalake.sources.inbox import read_inbox
 from hemalake.sources.stores import KeyedTables, publish_table, read_published
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.tables import AWKWARD_TEXTS
 
 TRICKY_TEXT = st.text('",;\\\r\n #añ', max_size=6)
@@ -158,6 +158,42 @@ def test_a_scan_stores_its_input_once_and_survives_a_change_of_split_size(spark,
     assert written < 1.2 * (tmp_path / "a.csv").stat().st_size
 
 
+def test_only_records_across_block_borders_are_stored_though_all_span_lines(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    configure(BROADCAST_LIMIT_SETTING, "2000")
+    texts = [csv_line([no, "a,b\nc,d\ne"], quoting=csv.QUOTE_ALL) for no in range(5000)]
+    (tmp_path / "a.csv").write_text("\n".join(texts))
+    stored = []
+
+    def noting(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    monkeypatch.setattr(record_lines, "materialize", noting)
+    lines = record_lines.scan_lines(spark, [([str(tmp_path)], F.lit("regional"))], F.lit("a.csv"))
+    records, headers = record_lines.join_record_lines(lines)
+    assert "hashpartitioning" not in plan_of(records)
+    assert rows_of(records, "line_no", "line_text") == [(1 + 3 * no, text) for no, text in enumerate(texts)]
+    assert rows_of(headers, "line_no", "line_text") == [(1, texts[0])]
+    n_blocks, n_fetched = (table.count() for table in stored)
+    assert 1 < n_fetched <= n_blocks == 5
+
+
+def test_a_quote_left_open_stays_in_its_file_and_bytes_that_are_no_utf8_pass(spark, configure, tmp_path):
+    configure("spark.sql.files.minPartitionNum", "1")
+    (tmp_path / "regional").mkdir()
+    contents = {"a.csv": b'h,i\nx",1\n2,"open', "b.csv": b'h,i\ny",3\n4,"Ni\xf1o\nsano"\n5,"open', "c.csv": b"\n\n"}
+    for name, content in contents.items():
+        (tmp_path / "regional" / name).write_bytes(content)
+    found = read_inbox(spark, str(tmp_path)).selectExpr("file_name", "line_no", "hex(line_text)")
+    assert [(name, no, bytes.fromhex(text)) for name, no, text in rows_of(found)] == [
+        ("a.csv", 1, b"h,i"), ("a.csv", 2, b'x",1'), ("a.csv", 3, b'2,"open'),
+        ("b.csv", 1, b"h,i"), ("b.csv", 2, b'y",3'), ("b.csv", 3, b'4,"Ni\xf1o\nsano"'), ("b.csv", 5, b'5,"open'),
+        ("c.csv", 1, b""), ("c.csv", 2, b""),
+    ]
+
+
 def test_the_parts_of_a_typed_source_are_aligned_by_name_and_keep_empty_text(spark, tmp_path):
     (tmp_path / "1.csv").write_text('n,word\n1,""\n2,\n')
     (tmp_path / "2.csv").write_text("word,extra,n\nNA,x,3\n")
