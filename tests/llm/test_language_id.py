@@ -134,3 +134,16 @@ def test_held_out_documents_are_recognized_without_their_labels(spark, medium_di
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").withColumns({"lang": spoiled, "source": F.lit("")})
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(queries.document_languages(spark, str(tmp_path))) == rows_of(found)
+
+
+def test_two_held_out_documents_in_one_text_get_both_languages_in_their_shares(spark, medium_dir):
+    texts, truth = (stored(medium_dir, "documents", "doc_id", column) for column in ("text", "lang"))
+    sizes = {no: len(language_id.LETTER_RUN.findall(text)) for no, text in texts.items() if no % 4 == 0}
+    pairs = [(a, b) for a, b in itertools.pairwise(no for no in sizes if sizes[no] >= 100) if truth[a] != truth[b]]
+    fitted = fit_languages(spark.read.parquet(f"{medium_dir}/documents.parquet").where("doc_id % 4 != 0"))
+    mixed = identify_languages(documents(spark, [f"{texts[a]}\n{texts[b]}" for a, b in pairs]), fitted)
+    n_right = sum(
+        dict(found) == pytest.approx({truth[no]: sizes[no] / (sizes[a] + sizes[b]) for no in (a, b)}, abs=0.1)
+        for (a, b), found in zip(pairs, in_order(mixed, "languages"), strict=True)
+    )
+    assert n_right > 0.9 * len(pairs) > 45
