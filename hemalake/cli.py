@@ -135,7 +135,7 @@ def restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def check_inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """report the malformed records of all files of an inbox, and write the others"""
-    malformed = check_files_job(Deliveries(read_inbox(spark, options.inbox)), options.out)
+    malformed = check_files_job(Deliveries.stored(read_inbox(spark, options.inbox)), options.out)
     return class_balance(malformed, "problem", ["file_name"])
 
 
@@ -148,7 +148,7 @@ def intake(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def prepare_inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """build the national dataset from all files of an inbox"""
     register = DistrictRegister(read_rows(spark, options.districts))
-    dataset = delivered_files_job(Deliveries(read_inbox(spark, options.inbox)), register, options.out)
+    dataset = delivered_files_job(Deliveries.stored(read_inbox(spark, options.inbox)), register, options.out)
     return class_balance(dataset, LABEL)
 
 

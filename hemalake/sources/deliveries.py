@@ -56,9 +56,16 @@ class Deliveries:
         self._separators = separators
         self._header_lines = header_lines
 
+    @classmethod
+    def stored(cls, lines: DataFrame, separators: Mapping[str, str] = KIND_SEPARATORS) -> Deliveries:
+        """For lines that are costly to read again: split and checkpoint them, and find the headers in that copy."""
+        return cls(materialize(cls(lines, separators)._with_fields(lines)), separators)
+
     def split_once(self) -> Deliveries:
         """The same files with their lines split and checkpointed, for a job that reads them several times."""
-        stored = Deliveries(materialize(self._with_fields(spread(self._lines))), self._separators)
+        if "fields" in self._lines.columns:
+            return self
+        stored = Deliveries.stored(spread(self._lines), self._separators)
         stored.headers = self.headers
         return stored
 

@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemalake.runtime import materialize
 from hemalake.sources.folders import Folder, glob_escaped
 from hemalake.sources.record_lines import TEXT_OPTIONS, join_record_lines, placed_lines, scan_lines
 from hemalake.sources.tables import ANY_FILE_AGE
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The records of all files in the inbox: ``file_name``, ``line_no``, ``kind`` and ``line_text``."""
+    """The records of all files in the inbox: ``file_name``, ``line_no``, ``kind`` and ``line_text``.
+
+    Every action on them reads the files again. A job with several takes `Deliveries.stored`.
+    """
     file_name, kind = _file_name_and_kind(spark, inbox)
-    return materialize(join_record_lines(scan_lines(spark, [([str(inbox)], kind)], file_name)).records)
+    return join_record_lines(scan_lines(spark, [([str(inbox)], kind)], file_name)).records
 
 
 def stream_inbox(spark: SparkSession, inbox: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from hemalake.operators.unions import union_sources
 from hemalake.plans.files import is_accepted, required_columns_check
 from hemalake.registry import LAYOUTS
-from hemalake.runtime import materialize
 from hemalake.sources.deliveries import Deliveries
 from hemalake.sources.inbox import stream_inbox
 from hemalake.sources.record_lines import join_record_lines
@@ -30,7 +29,7 @@ def start_file_intake(spark: SparkSession, inbox: str, folder: str, every: str |
     store = landing_store(spark, folder)
 
     def load(text_lines: DataFrame, batch_no: int) -> None:
-        deliveries = Deliveries(materialize(join_record_lines(text_lines).records)).split_once()
+        deliveries = Deliveries.stored(join_record_lines(text_lines).records)
         loaded = deliveries.only(is_accepted())
         set_aside = deliveries.body(accepted=is_accepted()).filter("is_set_aside OR NOT accepted")
         reason = "if(accepted, problem, 'refused_file') AS reason"

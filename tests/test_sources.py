@@ -158,6 +158,18 @@ def test_a_scan_stores_its_input_once_and_survives_a_change_of_split_size(spark,
     assert written < 1.2 * (tmp_path / "a.csv").stat().st_size
 
 
+def test_an_inbox_is_stored_once_and_then_needs_its_files_no_more(spark, tmp_path):
+    draw, file = random.Random(6), tmp_path / "regional" / "a.csv"
+    file.parent.mkdir()
+    n_bytes = file.write_text("\n".join(f"{no},{draw.randbytes(100).hex()}" for no in range(2000)))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    deliveries = Deliveries.stored(read_inbox(spark, str(tmp_path))).split_once()
+    copies = {part.parent for part in set(shared.rglob("part-*")) - before if part.stat().st_size > n_bytes / 20}
+    file.write_text("")
+    assert len(copies) == 1 and deliveries.records().count() == 1999
+
+
 def test_only_records_across_block_borders_are_stored_though_all_span_lines(spark, configure, monkeypatch, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "20000")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
