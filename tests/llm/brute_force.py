@@ -86,7 +86,7 @@ def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, min_length in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
