@@ -7,19 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from hemalake.runtime import materialize
+from hemalake.runtime import settle
 from hemalake.sources.folders import glob_escaped, temporary_folder
 
-
-def settle(table: DataFrame) -> DataFrame:
-    """Checkpoint a table and release the shuffle files that led to it, which no retry needs any more.
-
-    An aggregate is settled before it is joined back to its rows. Otherwise the join would build on the
-    aggregate's partitioning, and Spark could not split the rows of a hot key among several tasks.
-    """
-    settled = materialize(table)
-    table.rdd.cleanShuffleDependencies(blocking=True)
-    return settled
+__all__ = ["settle", "staged"]
 
 
 @contextmanager
