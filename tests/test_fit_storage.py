@@ -7,6 +7,8 @@ import pytest
 from hemalake.jobs.regions import region_holdout_job
 from hemalake.ml import training_sets
 from hemalake.ml.classifiers import Tree
+from hemalake.ml.pipelines import out_of_fold_scores
+from hemalake.ml.training_sets import unbalanced
 
 
 @pytest.fixture
@@ -36,3 +38,9 @@ def test_large_regions_are_held_out_one_at_a_time_and_leave_no_training_set(rows
     lines = region_holdout_job(dataset, [Tree(max_depth=1)], str(tmp_path)).collect()
     assert [line.tn + line.fp + line.fn + line.tp for line in lines] == [60, 60]
     assert [folder.exists() for folder in stored] == [False] * 2
+
+
+def test_large_folds_are_fitted_one_at_a_time_and_leave_no_training_set(rows, stored):
+    scored = out_of_fold_scores(rows.selectExpr("*", "int(row_id % 2) AS fold"), Tree(max_depth=1), 2, unbalanced)
+    assert [folder.exists() for folder in stored] == [False] * 2
+    assert scored.filter("score BETWEEN 0 AND 1").count() == 120
