@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from hemalake.jobs.regions import region_holdout_job
-from hemalake.ml import training_sets
+from hemalake.ml import training_sets, tuning
 from hemalake.ml.classifiers import Tree
 from hemalake.ml.pipelines import out_of_fold_scores
 from hemalake.ml.training_sets import unbalanced
@@ -44,3 +44,8 @@ def test_large_folds_are_fitted_one_at_a_time_and_leave_no_training_set(rows, st
     scored = out_of_fold_scores(rows.selectExpr("*", "int(row_id % 2) AS fold"), Tree(max_depth=1), 2, unbalanced)
     assert [folder.exists() for folder in stored] == [False] * 2
     assert scored.filter("score BETWEEN 0 AND 1").count() == 120
+
+
+def test_a_search_and_its_refit_leave_no_training_set(rows, stored):
+    tuning.refit_best(tuning.grid_search(rows, [Tree(max_depth=1)], 2, unbalanced, folds_at_once=1))
+    assert [folder.exists() for folder in stored] == [False] * 3
