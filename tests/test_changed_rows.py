@@ -17,3 +17,17 @@ def test_text_columns_cross_the_shuffle_as_one_and_come_back_unchanged(spark):
     gains.subtract(old)
     assert re.search(r"hashpartitioning\([^,]+, \d+\)", plan_of(changed))
     assert Counter(map(tuple, changed.collect())) == Counter((*row, gain) for row, gain in gains.items() if gain)
+
+
+def test_tables_that_can_share_no_row_are_not_shuffled(spark):
+    narrow = literal_table(spark, [("a",), ("b",)], "x string")
+    wide = literal_table(spark, [("a", "1"), ("b", None)], "x string, y string")
+    cases = [
+        (narrow.limit(0), False, {("a", 1), ("b", 1)}),
+        (wide.dropna(), False, {("a", 1, None), ("b", 1, None), ("a", -1, "1")}),
+        (wide, True, {("a", 1, None), ("a", -1, "1")}),
+    ]
+    for before, is_shuffled, expected in cases:
+        changed = changed_rows(before, narrow, "n")
+        assert ("hashpartitioning" in plan_of(changed)) == is_shuffled
+        assert Counter(map(tuple, changed.collect())) == Counter(expected)
