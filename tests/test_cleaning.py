@@ -159,3 +159,18 @@ def test_fingerprints_are_equal_exactly_when_rows_are(spark):
     reordered = table.select("t", "x", "b", "a")
     digests = table.select(row_fingerprint(table.schema)).union(reordered.select(row_fingerprint(reordered.schema)))
     assert digests.distinct().count() == table.distinct().count() == 32
+
+
+@pytest.mark.parametrize("then_drop", [[], ["note"]])
+def test_a_large_table_is_merged_in_bounded_tasks_whatever_its_crowds(spark, monkeypatch, then_drop):
+    table = spark.range(0, 9000, numPartitions=1).selectExpr(
+        "if(id < 6000, id DIV 2, NULL) AS `the.key`",
+        "if(id < 8000, if(id % 2 = 0, 0.0D, -0.0D), double('NaN')) AS x",
+        "if(id < 100, string(id), NULL) AS note",
+    )
+    expected = rows_of(cleaning.dedup_rows(table, "n", then_drop).drop("x"))
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 500)
+    distinct = cleaning.dedup_rows(table, "n", then_drop)
+    assert rows_of(distinct.drop("x")) == expected
+    assert max(distinct.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()) < 250
+    assert cleaning.dedup_rows(table, then_drop=then_drop).count() == len(expected)
