@@ -1,5 +1,8 @@
 """How much one file, and one task that writes files, has to hold."""
 
+import time
+from pathlib import Path
+
 from hemalake.sources import csv_files
 from tests.compare import rows_of
 
@@ -10,3 +13,20 @@ def test_an_export_is_cut_into_files_of_bounded_length(spark, tmp_path, monkeypa
     csv_files.csv_sink(table, str(tmp_path))
     assert len(list(tmp_path.rglob("part-*.csv"))) == 3
     assert rows_of(csv_files.read_csv_sink(spark, str(tmp_path))) == rows_of(table)
+
+
+def test_a_partitioned_write_passes_its_rows_on_unsorted(spark, tmp_path):
+    """Behind a sort, no file could be open before the last row has been computed."""
+    folder = str(tmp_path / "out")
+
+    def late_rows(batches):
+        yield from batches
+        deadline = time.monotonic() + 60
+        while len(list(Path(folder).rglob("part-*.csv"))) < 3:
+            assert time.monotonic() < deadline, "The rows are held back."
+            time.sleep(0.1)
+
+    table = spark.range(0, 60_000, numPartitions=1).selectExpr("id", "id % 3 AS part")
+    csv_files.write_csv(table.mapInArrow(late_rows, table.schema), folder, partition_by=["part"])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert rows_of(spark.read.csv(folder, header=True, inferSchema=True)) == rows_of(table)
