@@ -8,7 +8,6 @@ it. A depth-first walk carries these tokens down the trie, and words share the w
 from __future__ import annotations
 
 import array
-import functools
 import itertools
 import json
 import math
@@ -31,6 +30,8 @@ from hemalake.llm.documents import batch_function, text_or_empty, with_fields
 
 # How byte-level tokenizers cut text into the words within which they merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for ASCII text, which the standard library's engine cuts faster.
+ASCII_WORD_PATTERN = r"(?a) [A-Za-z]+|[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 # The bytes that a vocabulary file writes as themselves. The others get the code points from 256 on, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 REMEMBERED_PAIRS = 2**18
@@ -142,7 +143,7 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.stay_apart = functools.lru_cache(REMEMBERED_PAIRS)(vocabulary.stay_apart)
+        self.apart: dict[int, bool] = {}
         self.encodings_of = remembering(self._encode_words)
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -156,11 +157,15 @@ class _Encoder:
 
     def _split(self, texts: list[str]) -> Iterator[list[str]]:
         """Unicode versions differ on whether the newest characters are letters; the tokenizers library decides."""
-        present = map(chr, np.flatnonzero(np.bincount(code_points(texts))))
+        points = code_points(itertools.filterfalse(str.isascii, texts))
+        present = map(chr, np.unique(points[points > 0x7F]))
         newest = {character for character in present if unicodedata.category(character) == "Cn"}
-        find_words = regex.compile(WORD_PATTERN).findall
+        find_words, find_ascii_words = regex.compile(WORD_PATTERN).findall, re.compile(ASCII_WORD_PATTERN).findall
         for text in texts:
-            split = _split_by_library if newest and not newest.isdisjoint(text) else find_words
+            if text.isascii():
+                split = find_ascii_words
+            else:
+                split = _split_by_library if newest and not newest.isdisjoint(text) else find_words
             parts = self.special_pattern.split(text)
             words = split(parts[0])
             for special, part in zip(parts[1::2], parts[2::2], strict=True):
@@ -168,19 +173,34 @@ class _Encoder:
             yield words
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids, packed. ``last[n]`` is the last token of the first n bytes of the trie's path."""
+        """Each word with its ids, packed. ``last[n]`` is the last token of the first n bytes of the trie's path.
+
+        Just one suffix fits, so the likeliest is tried first: the token before it, one byte longer.
+        """
         tokens, special = self.vocabulary.tokens, self.vocabulary.special
-        token_of, stay_apart = self.vocabulary.reachable.get, self.stay_apart
+        token_of, stay_apart = self.vocabulary.reachable.get, self.vocabulary.stay_apart
+        apart, n_tokens = self.apart, len(tokens)
         yield from ((word, array.array("i", [special[word]]).tobytes()) for word in special.keys() & words)
         last: list[int | None] = [None]
         for word, n_shared in _depth_first(_trie(word.encode() for word in words if word not in special)):
             del last[n_shared + 1 :]
+            start = n_shared - len(tokens[last[-1]]) if n_shared else 0
             for end in range(n_shared + 1, len(word) + 1):
-                for start in range(end - 1, -1, -1):
+                untried = end
+                while True:
                     token = token_of(word[start:end])
-                    if token is not None and (not start or stay_apart(last[start], token)):
-                        last.append(token)
-                        break
+                    if token is not None:
+                        if not start:
+                            break
+                        fits = apart.get(pair := last[start] * n_tokens + token)
+                        if fits is None:
+                            fits = stay_apart(last[start], token)
+                            if len(apart) < REMEMBERED_PAIRS:
+                                apart[pair] = fits
+                        if fits:
+                            break
+                    start = untried = untried - 1
+                last.append(token)
             backwards, rest = [], len(word)
             while rest:
                 backwards.append(last[rest])

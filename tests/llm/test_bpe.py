@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -84,3 +85,13 @@ def test_the_query_digests_the_ids_and_the_decoded_text(spark, medium_dir):
     encoded = zip(library_ids(PATH, texts), texts, strict=True)
     expected = [(len(ids), sha256(",".join(map(str, ids))), sha256(text)) for ids, text in encoded]
     assert in_order(queries.bpe_round_trip(spark, medium_dir), "n_tokens", "ids_sha256", "decoded_sha256") == expected
+
+
+def test_ascii_texts_get_the_ids_of_the_library_with_few_tests_of_token_pairs(monkeypatch):
+    vocabulary, pairs, stay_apart = bpe.read_vocabulary(PATH), [], bpe.Vocabulary.stay_apart
+    monkeypatch.setattr(bpe.Vocabulary, "stay_apart", lambda own, *pair: pairs.append(pair) or stay_apart(own, *pair))
+    encode, draw = bpe._Encoder(vocabulary), random.Random(4)
+    assert encode(pa.array([" there"]))[0].to_pylist() == library_ids(PATH, [" there"]) and not pairs
+    parts = [*map(chr, range(128)), *"     '''", "'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "the"]
+    texts = ["".join(draw.choices(parts, k=200)) for _ in range(300)]
+    assert encode(pa.array(texts))[0].to_pylist() == library_ids(PATH, texts)
